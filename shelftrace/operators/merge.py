@@ -1,6 +1,7 @@
 """Keyed changes of stored tables. The key must determine a row's partition."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from shelftrace.sources.tables import Table
 
 
 def upsert(table: Table, batch: DataFrame, key: Sequence[str], newest_by: Sequence[str] = ()) -> None:
-    """Merge a batch with one row per key: it replaces all stored rows with its key, or is added.
+    """Merge a batch by a never-null key: its rows take the place of all stored rows with their keys.
 
     With ``newest_by``, a stored row that is greater in those columns wins instead, once. Only partitions
     with batch rows are read and written, and merging a batch again changes nothing.
@@ -32,7 +33,14 @@ def upsert(table: Table, batch: DataFrame, key: Sequence[str], newest_by: Sequen
         table.replace(stored.join(keys, list(key), "left_anti").unionByName(batch))
 
 
-def insert_missing(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
-    """Add one row for each key of the batch that the table lacks. No stored file is rewritten."""
-    stored_keys = table.read(table.partitions_of(batch)).select(*key)
+def insert_missing(
+    table: Table, batch: DataFrame, key: Sequence[str], partitions: list[date] | None = None
+) -> list[date] | None:
+    """Add one row for each key of the batch that the table lacks. No stored file is rewritten.
+
+    Returns the partitions of the batch. A caller that knows them passes them in and saves a scan.
+    """
+    partitions = table.partitions_of(batch) if partitions is None else partitions
+    stored_keys = table.read(partitions).select(*key)
     table.add(batch.dropDuplicates(list(key)).join(stored_keys, list(key), "left_anti"))
+    return partitions

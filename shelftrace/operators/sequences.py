@@ -120,9 +120,13 @@ class Sequences:
         a shuffle of its own, before which each task drops the copies that it holds.
         """
         if self.has_pile:
-            return rows.dropDuplicates([*self.keys, *self.order])
+            return self.thinned(rows)
         return self._sliced(rows).repartition(*self._parts).dropDuplicates([*self._parts, *self.order])
 
+    def thinned(self, rows: DataFrame) -> DataFrame:
+        """The rows without piles, though maybe with a few copies: enough where copies change no result."""
+        return rows.dropDuplicates([*self.keys, *self.order]) if self.has_pile else rows
+
     def scan(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one column per look to rows that each have their own position. Helper columns may come too."""
         sliced = self._sliced(rows)

@@ -15,9 +15,14 @@ _SAMPLES_PER_HEAVY_GROUP = 100
 _MAX_TILED_KEYS = 10_000
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_shares(spark: SparkSession) -> int:
-    """Into how many shares a table is thought divided: two per shuffle partition."""
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """A group is heavy if it holds more than one of this many equal shares of its table."""
+    return 2 * shuffle_partitions(spark)
 
 
 @dataclass(frozen=True)
@@ -110,3 +115,12 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 500
 
     matches = tiles(left, "_left", "_right").join(tiles(right, "_right", "_left"), [key, "_left", "_right"])
     return matches.drop("_left", "_right")
+
+
+def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of the rows, each once, as the right side of a semi or anti join.
+
+    Adaptive execution splits a skewed join only if both sides come straight from its own shuffle, so the
+    keys must not keep the partitioning in which they were made distinct.
+    """
+    return rows.select(*key).distinct().hint("rebalance")

@@ -12,8 +12,8 @@ from shelftrace.operators.sequences import Sequences, after, before
 def as_of_join(timeline: Sequences, events: DataFrame, versions: DataFrame, valid_from: str) -> DataFrame:
     """Add to each event the columns of its key's last version that starts at or before it, else nulls.
 
-    ``timeline`` is fitted to the events, which have one row per key and time. Both sides are sorted into
-    one sequence; a join on a range would compare every event with every version of its key.
+    ``timeline`` is fitted to the events; events equal in key and time are copies and come back once. Both
+    sides are sorted into one sequence, as a range join would compare each event with each version of its key.
     """
     (time,) = timeline.order
     attributes = [name for name in versions.columns if name not in (*timeline.keys, valid_from)]
@@ -22,7 +22,8 @@ def as_of_join(timeline: Sequences, events: DataFrame, versions: DataFrame, vali
     )
     merged = events.unionByName(starts, allowMissingColumns=True)
     merged = merged.withColumn("_is_event", F.col("_version").isNull())
-    scanned = replace(timeline, order=[time, "_is_event"]).scan(merged, _in_force=before(F.max, "_version"))
+    both = replace(timeline, order=[time, "_is_event"])
+    scanned = both.scan(both.distinct(merged), _in_force=before(F.max, "_version"))
     return scanned.where("_is_event").select(*events.columns, "_in_force.*")
 
 

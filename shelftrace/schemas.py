@@ -53,6 +53,12 @@ SNAPSHOT_KEY = ["product_id", "scraped_at"]
 
 RAW = struct_of(*SCRAPED, _source_file=StringType(), _loaded_at=TimestampType())
 
+
+def raw_columns(*names: str) -> StructType:
+    """The schema of some columns of the raw table."""
+    return struct_of(*(RAW[name] for name in names))
+
+
 PAGES = struct_of(
     crawl_id=LongType(),
     department_slug=StringType(),
