@@ -22,17 +22,18 @@ PLACEMENT = ("department_slug", "category_slug", "department_name", "category_na
 TRACKED = IDENTITY + PLACEMENT
 ATTRIBUTES = ("tsin", "offer_id", *TRACKED)
 
-_SCHEMA = struct_of(
+DIMENSION_SCHEMA = struct_of(
     *struct_of(product_key=StringType()),
     *staging_columns("product_id", *ATTRIBUTES),
     *VALIDITY,
-    **{"is_current": BooleanType(), LAST_SEEN: TimestampType()},
+    is_current=BooleanType(),
 )
+_STORED = struct_of(*DIMENSION_SCHEMA, **{LAST_SEEN: TimestampType()})
 
 
 def dimension_table(warehouse: Warehouse) -> Table:
     """The stored dimension. Its current versions form a partition of their own."""
-    return warehouse.table(DIMENSION, _SCHEMA, BY_CLOSING_WEEK)
+    return warehouse.table(DIMENSION, _STORED, BY_CLOSING_WEEK)
 
 
 def product_dimension(
@@ -54,7 +55,7 @@ def product_dimension(
         raise ValueError("untracked must be 'least' or 'last'")
     product_key = fingerprint("product_id", F.unix_micros("valid_from"))
     keyed = derived.withColumns({"product_key": product_key, "is_current": F.col("valid_to").isNull()})
-    return keyed.select(*_SCHEMA.names)
+    return keyed.select(*_STORED.names)
 
 
 def refresh_dimension(warehouse: Warehouse, history: Table, batch: DataFrame) -> None:

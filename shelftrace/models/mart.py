@@ -15,7 +15,7 @@ from shelftrace.sources.warehouse import Warehouse
 MART = "price_mart"
 
 _LABELS = ["title", "brand", "category_slug", "category_name", "department_name"]
-_SCHEMA = struct_of(
+MART_SCHEMA = struct_of(
     *staging_columns("product_id", *_LABELS, "scraped_at"),
     *struct_of(scrape_date=DateType()),
     *staging_columns("price_min", "price_max", "listing_price", "discount_pct", "is_multi_offer"),
@@ -24,13 +24,13 @@ _SCHEMA = struct_of(
 
 def mart_table(warehouse: Warehouse) -> Table:
     """The stored price mart, partitioned by crawl day."""
-    return warehouse.table(MART, _SCHEMA, BY_SCRAPE_DATE)
+    return warehouse.table(MART, MART_SCHEMA, BY_SCRAPE_DATE)
 
 
 def prices_with_current_version(prices: DataFrame, dimension: DataFrame) -> DataFrame:
     """The price mart: every price row under its product's present title, brand and category."""
     current = dimension.where("is_current").select("product_id", *_LABELS)
-    return lookup(prices, current, "product_id").withColumn("scrape_date", utc_day()).select(*_SCHEMA.names)
+    return lookup(prices, current, "product_id").withColumn("scrape_date", utc_day()).select(*MART_SCHEMA.names)
 
 
 def prices_with_valid_version(prices: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ Fold = Callable[[Column | str], Column]
 
 _SLICE = "_slice"
 _CUTS_PER_SHARE = 8
+_WITH_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _FOLD_OF_TWO = {F.min: F.least, F.max: F.greatest, F.sum: lambda a, b: F.coalesce(a + b, a, b)}
 
 
@@ -100,10 +101,9 @@ class Sequences:
             return cls(keys, order, heavy)
         positions = rows.where(heavy.is_heavy).select(*keys, *order)
         drawn = (
-            positions.sample(min(1.0, _CUTS_PER_SHARE / heavy.row_limit), seed=1)
-            .groupBy(F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}))
-            .count()
-            .toDF("position", "draws")
+            positions.sample(fraction=min(1.0, _CUTS_PER_SHARE / heavy.row_limit), seed=1)
+            .groupBy(F.to_json(F.struct(*keys, *order), _WITH_MICROSECONDS).alias("position"))
+            .agg(F.count("*").alias("draws"))
             .orderBy(F.desc("draws"), F.xxhash64("position"))
             .limit(2 * _CUTS_PER_SHARE * task_shares(rows.sparkSession))
             .collect()

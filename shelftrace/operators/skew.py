@@ -49,7 +49,7 @@ class HeavyGroups:
         identity = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
         largest = (
             rows.select(identity.alias("value"))
-            .sample(rate, seed=1)
+            .sample(fraction=rate, seed=1)
             .rollup("value")
             .agg((F.count("*") / rate).alias("size"), F.grouping_id().alias("is_total"))
             .where(F.col("size") > min_rows)

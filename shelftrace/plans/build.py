@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from shelftrace.functions.times import utc_day
-from shelftrace.models.dimension import DIMENSION, dimension_table, product_dimension, read_dimension
+from shelftrace.models.dimension import (
+    DIMENSION,
+    DIMENSION_SCHEMA,
+    dimension_table,
+    product_dimension,
+    read_dimension,
+)
 from shelftrace.models.facts import FACTS, PRICE_FACT, append_newer, fact_table
-from shelftrace.models.mart import MART, mart_table, prices_with_current_version
+from shelftrace.models.mart import MART, MART_SCHEMA, mart_table, prices_with_current_version
 from shelftrace.models.staging import STAGING_VIEW, staging_model, staging_view
 from shelftrace.models.versions import LAST_SEEN, STILL_OPEN
 from shelftrace.quality.rules import Models, run_rules
@@ -32,7 +38,8 @@ LAYERS = (
     dict.fromkeys([DIMENSION, *FACTS], [STAGING_VIEW]),
     {MART: [DIMENSION, PRICE_FACT]},
 )
-STORED_MODELS = (DIMENSION, *FACTS, MART)
+MODEL_SCHEMAS = {DIMENSION: DIMENSION_SCHEMA, **FACTS, MART: MART_SCHEMA}
+STORED_MODELS = tuple(MODEL_SCHEMAS)
 
 _TEST_RESULTS = struct_of(
     model=StringType(), column_name=StringType(), rule=StringType(), failures=LongType(), status=StringType()

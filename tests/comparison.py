@@ -26,9 +26,11 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
     columns = [[(field.name, _type_name(field.type)) for field in table.schema] for table in tables]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
-    found, wanted = map(_sorted_rows, tables)
-    for row, other in zip(found, wanted):
-        assert row == other or all(map(_close, row, other)), f"{row} != {other}"
+    found, wanted = map(_sorted, tables)
+    for name in found.column_names:
+        if not found[name].equals(wanted[name]):
+            for at, pair in enumerate(zip(found[name].to_pylist(), wanted[name].to_pylist())):
+                assert _close(*pair), f"{name}: {found.take([at]).to_pylist()} != {wanted.take([at]).to_pylist()}"
     assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
 
 
@@ -36,11 +38,9 @@ def _type_name(kind: pa.DataType) -> str:
     return "instant" if pa.types.is_timestamp(kind) and kind.tz else str(kind)
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in exact_first if not pa.types.is_nested(field.type)])
-    columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in ordered.columns]
-    return list(zip(*(column.to_pylist() for column in columns)))
+    return table.sort_by([(field.name, "ascending") for field in exact_first if not pa.types.is_nested(field.type)])
 
 
 def _close(value: object, other: object) -> bool:
