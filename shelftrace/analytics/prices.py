@@ -14,15 +14,16 @@ from shelftrace.schemas import SNAPSHOT_KEY
 
 def price_changes(snapshots: DataFrame) -> DataFrame:
     """One row per change of a product's price, with its size and since when the old price held."""
-    timeline = product_timeline(priced(snapshots))
-    levels = timeline.runs(timeline.thinned(priced(snapshots)), ["price_min"], {})
-    changes = timeline.scan(levels, old=previous("scraped_at", "price_min")).where(F.col("old").isNotNull())
-    return changes.select(
-        *SNAPSHOT_KEY,
-        F.col("old.scraped_at").alias("old_since"),
-        F.col("old.price_min").alias("old_price"),
-        F.col("price_min").alias("new_price"),
-        ((F.col("price_min") / F.col("old.price_min") - 1) * 100).alias("change_pct"),
+    prices = priced(snapshots)
+    timeline = product_timeline(prices)
+    levels = timeline.runs(timeline.thinned(prices), ["price_min"], {}, with_next=["scraped_at", "price_min"])
+    return levels.where(F.col("next_scraped_at").isNotNull()).select(
+        "product_id",
+        F.col("next_scraped_at").alias("scraped_at"),
+        F.col("scraped_at").alias("old_since"),
+        F.col("price_min").alias("old_price"),
+        F.col("next_price_min").alias("new_price"),
+        ((F.col("next_price_min") / F.col("price_min") - 1) * 100).alias("change_pct"),
     )
 
 

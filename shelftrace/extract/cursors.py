@@ -25,8 +25,7 @@ def walk_cursors(pages: DataFrame) -> DataFrame:
     applies, so an ordinary crawl is walked within a task and a heavy one by joins.
     """
     heavy = HeavyGroups.find(pages, ["crawl_id"])
-    light_crawls = _links(pages.where(heavy.is_light)).groupBy("crawl_id")
-    steps = light_crawls.applyInArrow(_walk_one_crawl, "crawl_id bigint, page_no int, step int")
+    steps = _walk_in_tasks(_links(pages.where(heavy.is_light)))
     if heavy:
         steps = steps.unionByName(_walk_by_joins(_links(pages.where(heavy.is_heavy))))
     return steps.withColumn("in_order", F.col("step").eqNullSafe(F.col("page_no")))
@@ -36,10 +35,20 @@ def _links(pages: DataFrame) -> DataFrame:
     return distinct_pages(pages).select(*PAGE_KEY, "page_cursor", "next_cursor")
 
 
-def _walk_one_crawl(links: pa.Table) -> pa.Table:
-    asked = links["page_cursor"].to_pylist()
+def _walk_in_tasks(links: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<int>")
+    def steps_of(asked: pa.Array, handed_out: pa.Array) -> pa.Array:
+        return pa.array(map(_breadth_first, asked.to_pylist(), handed_out.to_pylist()), pa.list_(pa.int32()))
+
+    crawls = links.groupBy("crawl_id").agg(F.collect_list(F.struct(*links.columns)).alias("pages"))
+    walked = crawls.select("crawl_id", "pages.page_no", steps_of("pages.page_cursor", "pages.next_cursor").alias("step"))
+    return walked.select("crawl_id", F.inline(F.arrays_zip("page_no", "step")))
+
+
+def _breadth_first(asked: list[str | None], handed_out: list[str | None]) -> list[int | None]:
+    """The steps of one crawl's pages, given the cursor that each was asked for and the one it hands out."""
     leads_to = defaultdict(list)
-    for cursor, next_cursor in zip(asked, links["next_cursor"].to_pylist()):
+    for cursor, next_cursor in zip(asked, handed_out):
         leads_to[cursor].append(next_cursor)
     step_of, queue = {None: 1}, deque([None])
     while queue:
@@ -48,7 +57,7 @@ def _walk_one_crawl(links: pa.Table) -> pa.Table:
             if next_cursor not in step_of:
                 step_of[next_cursor] = step_of[cursor] + 1
                 queue.append(next_cursor)
-    return links.select(PAGE_KEY).append_column("step", pa.array(map(step_of.get, asked), pa.int32()))
+    return [step_of.get(cursor) for cursor in asked]
 
 
 def _walk_by_joins(links: DataFrame) -> DataFrame:

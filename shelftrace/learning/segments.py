@@ -1,7 +1,8 @@
 """Groups of products that are priced in a similar way."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,9 @@ def segment_products(snapshots: DataFrame, segments: int = 5) -> DataFrame:
     behaviour = materialize(pricing_behaviour(snapshots).sortWithinPartitions("product_id"))
     if behaviour.isEmpty():
         return behaviour.withColumn("segment", F.lit(0))
-    vectors = VectorAssembler(inputCols=BEHAVIOUR, outputCol="values").transform(behaviour)
+    # Scaling would blow up the floating-point noise in a feature that is really constant.
+    vectors = behaviour.withColumn("values", array_to_vector(F.array(*(F.round(name, 9) for name in BEHAVIOUR))))
     points = StandardScaler(inputCol="values", outputCol="features", withMean=True).fit(vectors).transform(vectors)
-    clusters = KMeans(k=segments, predictionCol="segment", maxIter=40, tol=0.01, seed=1).fit(points)
-    return clusters.transform(points).select(*behaviour.columns, "segment")
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=segments, predictionCol="segment", solver="row", maxIter=40, tol=0.01, seed=1)
+    return k_means.fit(points).transform(points).select(*behaviour.columns, "segment")

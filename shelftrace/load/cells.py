@@ -10,6 +10,8 @@ from shelftrace.functions.text import null_if_empty
 from shelftrace.schemas import SCRAPED, SNAPSHOT_KEY
 from shelftrace.sources.inbox import in_blocks
 
+_CONVERTED_KINDS = list(dict.fromkeys(field.dataType for field in SCRAPED if field.dataType != StringType()))
+
 
 def with_cells(records: DataFrame) -> DataFrame:
     """Add ``cells``: the texts of the scraped columns in declared order, null where empty or lacking."""
@@ -37,18 +39,19 @@ def with_values(records: DataFrame) -> DataFrame:
 
     A cell is unusable if it lacks the form of its column's type, or is part of the key and empty.
     """
-    rows, values, faults = with_cells(records), {}, {}
-    for kind in dict.fromkeys(field.dataType for field in SCRAPED):
-        places, converted = _places_of(kind), f"_{kind.simpleString()}_values"
-        texts = F.expr(f"array({', '.join(f'cells[{at}]' for at in places)})")
-        rows = rows.withColumn(converted, evaluated_once(F.transform(texts, lambda cell: cell_value(cell, kind))))
-        for index, at in enumerate(places):
-            values[at] = f"{converted}[{index}] AS {SCRAPED.names[at]}"
-            needs_value = "true" if SCRAPED.names[at] in SNAPSHOT_KEY else f"cells[{at}] IS NOT NULL"
-            if kind != StringType():
-                faults[at] = f"IF({needs_value} AND {converted}[{index}] IS NULL, {at}, NULL)"
-    faulty = f"array_compact(array({', '.join(faults[at] for at in sorted(faults))})) AS faulty"
-    return rows.selectExpr(*records.columns, "cells", *(values[at] for at in sorted(values)), faulty)
+    # The cells of a type are converted together, so that the plan holds each conversion only once.
+    converted = F.struct(*(_converted(kind).alias(kind.simpleString()) for kind in _CONVERTED_KINDS))
+    values, faults = [], []
+    for at, field in enumerate(SCRAPED):
+        value = f"cells[{at}]"
+        if field.dataType in _CONVERTED_KINDS:
+            needs_value = "true" if field.name in SNAPSHOT_KEY else f"{value} IS NOT NULL"
+            value = f"_converted.{field.dataType.simpleString()}[{_places_of(field.dataType).index(at)}]"
+            faults.append(f"IF({needs_value} AND {value} IS NULL, {at}, -1)")
+        values.append(f"{value} AS {field.name}")
+    faulty = f"array_remove(array({', '.join(faults)}), -1) AS faulty"
+    typed = with_cells(records).withColumn("_converted", evaluated_once(converted))
+    return typed.selectExpr(*records.columns, "cells", *values, faulty)
 
 
 def integer_repairs(records: DataFrame) -> DataFrame:
@@ -60,5 +63,10 @@ def integer_repairs(records: DataFrame) -> DataFrame:
     return cells.where(~is_plain).withColumn("repaired", whole_number(F.col("cell")))
 
 
+def _converted(kind: DataType) -> Column:
+    texts = F.array(*(F.expr(f"cells[{at}]") for at in _places_of(kind)))
+    return F.transform(texts, lambda cell: cell_value(cell, kind))
+
+
 def _places_of(kind: DataType) -> list[int]:
     return [at for at, field in enumerate(SCRAPED) if field.dataType == kind]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelftrace.functions.times import utc_day
 from shelftrace.operators.merge import upsert
 from shelftrace.operators.picks import last_per
-from shelftrace.operators.skew import distinct_keys
+from shelftrace.operators.skew import once_per_key
 from shelftrace.schemas import RAW, SCRAPED, SNAPSHOT_KEY
 from shelftrace.sources.tables import BY_SCRAPE_DATE, Table
 from shelftrace.sources.warehouse import Warehouse
@@ -88,4 +88,5 @@ def merge_changes(raw: DataFrame, staged: DataFrame) -> DataFrame:
 
 def _replaced_rows(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """The raw rows with a staged key, once each. Matching comes first, so the history is not deduplicated."""
-    return raw.join(distinct_keys(staged, SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi").dropDuplicates(SNAPSHOT_KEY)
+    staged_keys = once_per_key(staged.select(*SNAPSHOT_KEY), SNAPSHOT_KEY)
+    return raw.join(staged_keys, SNAPSHOT_KEY, "left_semi").dropDuplicates(SNAPSHOT_KEY)

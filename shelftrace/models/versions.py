@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from shelftrace.functions.times import utc_day, utc_week
-from shelftrace.operators.sequences import Fold, following, product_timeline
+from shelftrace.operators.sequences import Fold, product_timeline
 from shelftrace.operators.skew import lookup
 from shelftrace.schemas import struct_of
 from shelftrace.sources.scratch import Stage, staging_area
@@ -36,16 +36,8 @@ def versions(
     timeline = product_timeline(snapshots)
     if LAST_SEEN not in snapshots.columns:
         snapshots = snapshots.withColumn(LAST_SEEN, F.col("scraped_at"))
-    runs = timeline.runs(timeline.thinned(snapshots), tracked, {**folds, LAST_SEEN: F.max})
-    return timeline.scan(runs, next=following("scraped_at", *with_next)).select(
-        "product_id",
-        *tracked,
-        *folds,
-        F.col("scraped_at").alias("valid_from"),
-        F.col("next.scraped_at").alias("valid_to"),
-        LAST_SEEN,
-        *(F.col("next")[name].alias(f"next_{name}") for name in with_next),
-    )
+    runs = timeline.runs(timeline.thinned(snapshots), tracked, {**folds, LAST_SEEN: F.max}, ["scraped_at", *with_next])
+    return runs.withColumnsRenamed({"scraped_at": "valid_from", "next_scraped_at": "valid_to"})
 
 
 def refresh_versions(

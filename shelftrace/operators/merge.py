@@ -11,30 +11,38 @@ from shelftrace.sources.scratch import staging_area
 from shelftrace.sources.tables import Table
 
 
-def upsert(table: Table, batch: DataFrame, key: Sequence[str], newest_by: Sequence[str] = ()) -> None:
+def upsert(table: Table, batch: DataFrame, key: list[str], newest_by: Sequence[str] = ()) -> None:
     """Merge a batch by a never-null key: its rows take the place of all stored rows with their keys.
 
-    With ``newest_by``, a stored row that is greater in those columns wins instead, once. Only partitions
-    with batch rows are read and written, and merging a batch again changes nothing.
+    With ``newest_by``, a stored row that is greater in those columns wins instead, once. Only partitions in
+    which a key matches are rewritten; the rest of the batch is appended. Merging it again changes nothing.
     """
     table.recover()
     with staging_area(table.spark) as stage:
         # Stored, the batch has a known size: Spark broadcasts a small one and splits skew for a large one.
         batch = stage(batch.to(table.schema))
-        stored = table.read(table.partitions_of(batch))
-        if not stored.inputFiles():
-            table.add(batch)
+        if table.partitioning is None:
+            table.replace(_merged(table.read(), batch, key, newest_by))
             return
-        keys = batch.select(*key)
-        if newest_by:
-            rivals = stored.join(keys, list(key), "left_semi").withColumn("_is_new", F.lit(False))
-            contest = rivals.unionByName(batch.withColumn("_is_new", F.lit(True)))
-            batch = last_per(contest, key, *newest_by, "_is_new").drop("_is_new")
-        table.replace(stored.join(keys, list(key), "left_anti").unionByName(batch))
+        nearby = table.read(table.partitions_of(batch))
+        contested = table.partitions_of(nearby.join(batch.select(*key), key, "left_semi"))
+        is_contested = table.partitioning.value().isin(contested)
+        if contested:
+            table.replace(_merged(table.read(contested), batch.where(is_contested), key, newest_by))
+        table.add(batch.where(~is_contested))
+
+
+def _merged(stored: DataFrame, batch: DataFrame, key: list[str], newest_by: Sequence[str]) -> DataFrame:
+    keys = batch.select(*key)
+    if newest_by:
+        rivals = stored.join(keys, key, "left_semi").withColumn("_is_new", F.lit(False))
+        contest = rivals.unionByName(batch.withColumn("_is_new", F.lit(True)))
+        batch = last_per(contest, key, *newest_by, "_is_new").drop("_is_new")
+    return stored.join(keys, key, "left_anti").unionByName(batch)
 
 
 def insert_missing(
-    table: Table, batch: DataFrame, key: Sequence[str], partitions: list[date] | None = None
+    table: Table, batch: DataFrame, key: list[str], partitions: list[date] | None = None
 ) -> list[date] | None:
     """Add one row for each key of the batch that the table lacks. No stored file is rewritten.
 
@@ -42,5 +50,5 @@ def insert_missing(
     """
     partitions = table.partitions_of(batch) if partitions is None else partitions
     stored_keys = table.read(partitions).select(*key)
-    table.add(batch.dropDuplicates(list(key)).join(stored_keys, list(key), "left_anti"))
+    table.add(batch.dropDuplicates(key).join(stored_keys, key, "left_anti"))
     return partitions

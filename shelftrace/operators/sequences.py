@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelftrace.operators.skew import HeavyGroups, task_shares
+from shelftrace.operators.skew import HeavyGroups
 
 # F.min, F.max or F.sum: an aggregate that can be applied again to its own partial results.
 Fold = Callable[[Column | str], Column]
 
 _SLICE = "_slice"
-_CUTS_PER_SHARE = 8
+_CUTS_PER_SHARE = 32
+_MAX_CUTS = 50_000
 _WITH_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _FOLD_OF_TWO = {F.min: F.least, F.max: F.greatest, F.sum: lambda a, b: F.coalesce(a + b, a, b)}
 
@@ -105,7 +106,7 @@ class Sequences:
             .groupBy(F.to_json(F.struct(*keys, *order), _WITH_MICROSECONDS).alias("position"))
             .agg(F.count("*").alias("draws"))
             .orderBy(F.desc("draws"), F.xxhash64("position"))
-            .limit(2 * _CUTS_PER_SHARE * task_shares(rows.sparkSession))
+            .limit(_MAX_CUTS)
             .collect()
         )
         listed = F.lit("[" + ",".join(cut.position for cut in drawn) + "]")
@@ -149,36 +150,46 @@ class Sequences:
         answers = {name: look.combine(F.col(name), F.col("_across")[name]) for name, look in looks.items()}
         return joined.withColumns(answers).drop("_part", "_across")
 
-    def runs(self, rows: DataFrame, state: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    def runs(
+        self, rows: DataFrame, state: Sequence[str], folds: Mapping[str, Fold], with_next: Sequence[str] = ()
+    ) -> DataFrame:
         """Collapse each longest run of rows that agree in ``state``, where null equals null, to one row.
 
         That row has the keys, the state, the run's first position and each column of ``folds`` folded over
-        the run. It is shaped like an input row, so runs can be scanned or collapsed again.
+        the run. Each position or state column in ``with_next`` also comes as ``next_<name>``, from the
+        following run. Runs are shaped like the input rows, so they can be scanned in turn.
         """
-        pieces = self._collapse(self._sliced(rows), state, folds, may_continue=F.lit(True))
-        if not self.heavy:
-            return pieces
-        # Only the first and the last run of a slice can go on in another; these meet in a null slice.
+        (position,) = self.order
         window, _ = _windows(self._parts, self.order)
-        opens, closes = (shift(self.order[0]).over(window).isNull() for shift in (F.lag, F.lead))
-        marked = pieces.withColumns({"_opens": opens, "_is_inner": ~opens & ~closes})
-        regrouped = marked.withColumn(_SLICE, F.when(F.col("_is_inner"), F.col(_SLICE)))
-        return self._collapse(regrouped, state, folds, may_continue=F.col("_opens")).drop(_SLICE)
+        folded = [fold(name).alias(name) for name, fold in {position: F.min, **folds}.items()]
+        upcoming = {f"next_{name}": F.lead(name).over(window) for name in with_next}
+        pieces = self._collapse(self._sliced(rows), state, folded, may_continue=F.lit(True))
+        if not self.heavy:
+            return pieces.withColumns(upcoming)
+
+        # Only the first and the last piece of a slice can go on in another; these meet in a null slice.
+        opens, closes = (shift(position).over(window).isNull() for shift in (F.lag, F.lead))
+        regrouped = (
+            pieces.withColumns({**upcoming, "_opens": opens, "_closes": closes})
+            .withColumn(_SLICE, F.when(~F.col("_opens") & ~F.col("_closes"), F.col(_SLICE)))
+            .withColumns({name: F.when(F.col("_closes"), upcoming[name]).otherwise(F.col(name)) for name in upcoming})
+        )
+        folded += [F.max_by(name, position).alias(name) for name in upcoming]
+        return self._collapse(regrouped, state, folded, may_continue=F.col("_opens")).drop(_SLICE)
 
     def _collapse(
-        self, rows: DataFrame, state: Sequence[str], folds: Mapping[str, Fold], may_continue: Column
+        self, rows: DataFrame, state: Sequence[str], aggregates: Sequence[Column], may_continue: Column
     ) -> DataFrame:
-        (position,) = self.order
         window, _ = _windows(self._parts, self.order)
-        unchanged = F.struct(*(F.lag(name).over(window).alias(name) for name in state)) == F.struct(*state)
-        starts = rows.withColumn("_starts", (~(may_continue & unchanged)).cast("int"))
-        run_no = F.sum("_starts").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return (
-            starts.withColumn("_run", run_no)
-            .groupBy(*self._parts, "_run", *state)
-            .agg(*(fold(name).alias(name) for name, fold in {position: F.min, **folds}.items()))
-            .drop("_run")
+        continues = may_continue & F.lag("_state").over(window).eqNullSafe(F.col("_state"))
+        # Only a run's first row keeps the state. Counting those rows numbers the runs.
+        numbered = (
+            rows.withColumn("_state", F.struct(*state))
+            .withColumn("_state", F.when(~continues, F.col("_state")))
+            .withColumn("_run", F.count("_state").over(window.rowsBetween(Window.unboundedPreceding, 0)))
         )
+        runs = numbered.groupBy(*self._parts, "_run").agg(F.first("_state", ignorenulls=True).alias("_state"), *aggregates)
+        return runs.select("*", "_state.*").drop("_run", "_state")
 
     @property
     def _parts(self) -> list[str]:

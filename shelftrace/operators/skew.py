@@ -117,10 +117,10 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 500
     return matches.drop("_left", "_right")
 
 
-def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys of the rows, each once, as the right side of a semi or anti join.
+def once_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key, as the right side of a join whose left side may be skewed.
 
-    Adaptive execution splits a skewed join only if both sides come straight from its own shuffle, so the
-    keys must not keep the partitioning in which they were made distinct.
+    Adaptive execution splits a skewed join only if both sides come straight from the join's own shuffle, so
+    the rows must not keep the partitioning in which their copies were dropped.
     """
-    return rows.select(*key).distinct().hint("rebalance")
+    return rows.dropDuplicates(key).hint("rebalance")

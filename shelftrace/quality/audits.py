@@ -3,13 +3,11 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from shelftrace.functions.keys import fingerprint
 from shelftrace.functions.times import utc_day
-from shelftrace.operators.skew import distinct_keys
+from shelftrace.operators.skew import once_per_key
 from shelftrace.schemas import SCRAPED, SNAPSHOT_KEY
 
 
@@ -21,7 +19,7 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def repeated(name: str, table: DataFrame) -> DataFrame:
         keys = table.groupBy(*SNAPSHOT_KEY).count().where(F.col("count") > 1)
-        rows = table.join(distinct_keys(keys, SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
+        rows = table.join(once_per_key(keys, SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
         return rows.withColumn("table_name", F.lit(name))
 
     suspects = reduce(DataFrame.unionByName, (repeated(name, table) for name, table in tables.items()))
@@ -33,21 +31,29 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def drift_between(prod: DataFrame, dev: DataFrame) -> DataFrame:
-    """Per day: the snapshots that only one target has, and those that both have with equal or other values."""
-    both = prod.withColumn("is_prod", F.lit(True)).unionByName(dev.withColumn("is_prod", F.lit(False)))
-    keys = (
-        both.withColumn("content", _scraped_content())
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(
-            F.max(F.when(F.col("is_prod"), F.col("content"))).alias("prod"),
-            F.max(F.when(~F.col("is_prod"), F.col("content"))).alias("dev"),
-        )
+    """Per day: the snapshots that only one target has, and those that both have with equal or other values.
+
+    Values are read and compared only within the time span of ``dev``. Elsewhere the keys are enough.
+    """
+    first, last = (dev.agg(extreme("scraped_at")).scalar() for extreme in (F.min, F.max))
+    in_span = prod.where(F.col("scraped_at").between(first, last))
+    content = F.struct(*SCRAPED.names)
+    pairs = in_span.select(*SNAPSHOT_KEY, content.alias("a")).join(
+        once_per_key(dev.select(*SNAPSHOT_KEY, content.alias("b")), SNAPSHOT_KEY), SNAPSHOT_KEY
     )
-    return keys.groupBy(utc_day().alias("scrape_date")).agg(
-        F.count_if(F.col("dev").isNull()).alias("only_prod"),
-        F.count_if(F.col("prod").isNull()).alias("only_dev"),
-        F.count_if(F.col("prod") == F.col("dev")).alias("matching"),
-        F.count_if(F.col("prod") != F.col("dev")).alias("differing"),
+    findings = [
+        prod.select(*SNAPSHOT_KEY, F.lit("prod").alias("finding")),
+        dev.select(*SNAPSHOT_KEY, F.lit("dev")),
+        pairs.select(*SNAPSHOT_KEY, F.when(F.col("a") == F.col("b"), "matching").otherwise("differing")),
+    ]
+    keys = {name: F.count_if(F.col("finding") == name) for name in ("prod", "dev", "matching", "differing")}
+    in_both = keys["matching"] + keys["differing"]
+    days = reduce(DataFrame.union, findings).distinct().groupBy(utc_day().alias("scrape_date"))
+    return days.agg(
+        (keys["prod"] - in_both).alias("only_prod"),
+        (keys["dev"] - in_both).alias("only_dev"),
+        keys["matching"].alias("matching"),
+        keys["differing"].alias("differing"),
     )
 
 
@@ -60,9 +66,3 @@ def missed_by_nightly_builds(raw: DataFrame) -> DataFrame:
     missed = loads.join(F.broadcast(marks), "load_date").where(F.col("scraped_at") <= F.col("high_water_mark"))
     days_late = F.datediff("load_date", utc_day()).alias("days_late")
     return missed.select(*loads.columns, "high_water_mark", days_late).distinct()
-
-
-def _scraped_content() -> Column:
-    """A fingerprint of a snapshot's values, to shuffle in their place. Adding zero turns -0.0 into 0.0."""
-    compared = [field for field in SCRAPED if field.name not in SNAPSHOT_KEY]
-    return fingerprint(*(F.col(field.name) + 0.0 if field.dataType == DoubleType() else field.name for field in compared))

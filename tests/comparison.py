@@ -1,6 +1,8 @@
-"""Comparing Spark results with DuckDB's, whatever the order of their rows."""
+"""Comparing Spark results with DuckDB's, whatever the order of their rows, and looking at their plans."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -47,3 +49,11 @@ def _close(value: object, other: object) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9)
     return value == other
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that computing the rows ends up with."""
+    rows.toArrow()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
