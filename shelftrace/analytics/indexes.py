@@ -57,10 +57,11 @@ def fixed_effects_index(snapshots: DataFrame) -> DataFrame:
     these equations are added up by the tasks that hold the products. What one task then solves per category
     is a system of days by days, however many products there are.
     """
+    price = F.struct(F.unix_date("scrape_date").alias("day"), F.log("price_min").alias("log"))
     histories = (
         daily_listings(priced(snapshots), "price_min")
         .groupBy("category_slug", "product_id")
-        .agg(F.collect_list(F.struct(F.unix_date("scrape_date").alias("day"), F.log("price_min").alias("log"))).alias("prices"))
+        .agg(F.collect_list(price).alias("prices"))
         .select("category_slug", F.col("prices.day").alias("days"), F.col("prices.log").alias("log_prices"))
     )
     partial_sums = histories.mapInPandas(

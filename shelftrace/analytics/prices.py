@@ -51,16 +51,15 @@ def price_summary(snapshots: DataFrame) -> DataFrame:
 def outliers(snapshots: DataFrame, factor: float = 5, min_snapshots: int = 5) -> DataFrame:
     """The snapshots whose price is ``factor`` times above or below their product's exact median price."""
     prices = priced(snapshots).select(*SNAPSHOT_KEY, "price_min", "_source_file")
+    price, median = F.col("price_min"), F.col("median_price")
     usual = (
         distribution(prices.select(*SNAPSHOT_KEY, "price_min").distinct(), ["product_id"], "price_min")
         .where(F.col("total") >= min_snapshots)
         .groupBy("product_id")
-        .agg(median_of("price_min").alias("median_price"), F.min("price_min").alias("low"), F.max("price_min").alias("high"))
+        .agg(median_of("price_min").alias("median_price"), F.min(price).alias("low"), F.max(price).alias("high"))
     )
-    median = F.col("median_price")
     # Few products have an outlier, so only those are joined back to their snapshots.
     suspects = usual.where((F.col("high") >= factor * median) | (factor * F.col("low") <= median))
-    price = F.col("price_min")
     found = lookup(prices, suspects, "product_id").where((price >= factor * median) | (factor * price <= median))
     return found.select(*SNAPSHOT_KEY, price, median, (price / median).alias("ratio"), "_source_file").distinct()
 

@@ -4,7 +4,7 @@ import logging
 import sys
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
 
@@ -37,9 +37,7 @@ def _parser() -> ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *option_groups: Options) -> ArgumentParser:
-        sub = subparsers.add_parser(
-            command.__name__, help=command.__doc__, description=command.__doc__, formatter_class=RawDescriptionHelpFormatter
-        )
+        sub = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         for add_options in (*option_groups, _session_options):
             add_options(sub)
@@ -50,6 +48,8 @@ def _parser() -> ArgumentParser:
     load.add_argument("--dry-run", action="store_true", help="only check headers and count records")
     merge = add(commands.merge, _warehouse_options)
     merge.add_argument("--input", required=True, help="Parquet rows with the columns of the raw table")
+    compact = add(commands.compact, _warehouse_options)
+    compact.add_argument("--since", type=date.fromisoformat, required=True, help="first crawl day to rewrite")
     build = add(commands.build, _warehouse_options, _source_option)
     build.add_argument("--full-refresh", action="store_true", help="rebuild the facts instead of appending")
     build.add_argument("--no-tests", action="store_true", help="write all models without testing them")
@@ -72,6 +72,7 @@ def _parser() -> ArgumentParser:
     add(commands.sql, _data_option, _output_option).add_argument("statement")
     query = add(commands.query, _data_option, _output_option)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
+    query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:30}{function.__doc__}" for name, function in named_queries().items())
     return parser
 

@@ -32,7 +32,15 @@ from shelftrace.streaming.runner import parquet_stream
 
 STREAM_JOBS = {
     job.name: job
-    for job in (CSV_INGEST, PAGE_EXTRACT, RAW_UPSERT, DIMENSION_UPDATES, LATEST_STATE, PRICE_DROP_ALERTS, CATEGORY_WINDOWS)
+    for job in (
+        CSV_INGEST,
+        PAGE_EXTRACT,
+        RAW_UPSERT,
+        DIMENSION_UPDATES,
+        LATEST_STATE,
+        PRICE_DROP_ALERTS,
+        CATEGORY_WINDOWS,
+    )
 }
 
 
@@ -62,14 +70,22 @@ def load(spark: SparkSession, args: Namespace) -> bool:
 def merge(spark: SparkSession, args: Namespace) -> bool:
     """Upsert typed Parquet rows into the raw table, for example to take over an existing history."""
     table, staged = raw_table(_warehouse(spark, args)), spark.read.schema(RAW).parquet(args.input).to(RAW)
-    _show(merge_counts(table.read(table.partitions_of(staged)), staged).orderBy("scrape_date"), args)
+    table.recover()
+    _show(merge_counts(table.read_around(staged), staged).orderBy("scrape_date"), args)
     merge_staged(table, staged)
     return True
 
 
+def compact(spark: SparkSession, args: Namespace) -> bool:
+    """Merge the small files that frequent loads leave in the raw table's recent days."""
+    raw_table(_warehouse(spark, args)).compact(args.since)
+    return True
+
+
 def build(spark: SparkSession, args: Namespace) -> bool:
     """Build the models and test them. Fails if a test does; the models downstream of it are skipped."""
     warehouse = _warehouse(spark, args)
+    raw_table(warehouse).recover()
     job = Build(warehouse, _raw(warehouse, args), args.full_refresh)
     if args.no_tests:
         job.run()

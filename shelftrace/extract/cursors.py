@@ -11,37 +11,37 @@ from pyspark.sql import functions as F
 from shelftrace.extract.pages import PAGE_KEY, distinct_pages
 from shelftrace.functions.keys import fingerprint
 from shelftrace.operators.graphs import hops_from_start
-from shelftrace.operators.skew import HeavyGroups, lookup
+from shelftrace.operators.skew import lookup
 from shelftrace.sources.scratch import materialize
 
 # Tasks receive this module's functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def walk_cursors(pages: DataFrame) -> DataFrame:
+def walk_cursors(pages: DataFrame, max_pages_per_task: int = 10_000) -> DataFrame:
     """Each page's ``step`` on the shortest way from a page without cursor; null if there is no way.
 
     A sound page leads to the pages of its crawl that were asked for with its next cursor. No page cap
-    applies, so an ordinary crawl is walked within a task and a heavy one by joins.
+    applies. A crawl of ordinary length is walked within a task, a longer one by joins.
     """
-    heavy = HeavyGroups.find(pages, ["crawl_id"])
-    steps = _walk_in_tasks(_links(pages.where(heavy.is_light)))
-    if heavy:
-        steps = steps.unionByName(_walk_by_joins(_links(pages.where(heavy.is_heavy))))
+    links = materialize(distinct_pages(pages).select(*PAGE_KEY, "page_cursor", "next_cursor"))
+    long_crawls = links.groupBy("crawl_id").count().where(F.col("count") > max_pages_per_task)
+    if long_crawls.isEmpty():
+        steps = _walk_in_tasks(links)
+    else:
+        ordinary, long = (lookup(links, long_crawls, "crawl_id", how) for how in ("left_anti", "left_semi"))
+        steps = _walk_in_tasks(ordinary).unionByName(_walk_by_joins(long))
     return steps.withColumn("in_order", F.col("step").eqNullSafe(F.col("page_no")))
 
 
-def _links(pages: DataFrame) -> DataFrame:
-    return distinct_pages(pages).select(*PAGE_KEY, "page_cursor", "next_cursor")
-
-
 def _walk_in_tasks(links: DataFrame) -> DataFrame:
     @F.arrow_udf("array<int>")
     def steps_of(asked: pa.Array, handed_out: pa.Array) -> pa.Array:
         return pa.array(map(_breadth_first, asked.to_pylist(), handed_out.to_pylist()), pa.list_(pa.int32()))
 
     crawls = links.groupBy("crawl_id").agg(F.collect_list(F.struct(*links.columns)).alias("pages"))
-    walked = crawls.select("crawl_id", "pages.page_no", steps_of("pages.page_cursor", "pages.next_cursor").alias("step"))
+    steps = steps_of("pages.page_cursor", "pages.next_cursor")
+    walked = crawls.select("crawl_id", "pages.page_no", steps.alias("step"))
     return walked.select("crawl_id", F.inline(F.arrays_zip("page_no", "step")))
 
 
@@ -64,7 +64,8 @@ def _walk_by_joins(links: DataFrame) -> DataFrame:
     def node(cursor: str) -> Column:
         return F.when(F.col(cursor).isNotNull(), fingerprint("crawl_id", cursor))
 
-    edges = materialize(links.select(*PAGE_KEY, node("page_cursor").alias("source"), node("next_cursor").alias("target")))
+    ends = node("page_cursor").alias("source"), node("next_cursor").alias("target")
+    edges = materialize(links.select(*PAGE_KEY, *ends))
     reached = hops_from_start(edges.where(F.col("target").isNotNull())).withColumnRenamed("target", "source")
     step = F.when(F.col("source").isNull(), 0).otherwise(F.col("hops")) + 1
     return lookup(edges, reached, "source", "left").select(*PAGE_KEY, step.cast("int").alias("step"))

@@ -8,7 +8,7 @@ from shelftrace.inspection import tables
 from shelftrace.plans.build import unbuilt_models
 from shelftrace.schemas import INPUT_TABLES, SNAPSHOT_KEY
 from shelftrace.sources.csv_output import read_csv
-from shelftrace.sources.datasets import read_snapshots, read_table
+from shelftrace.sources.datasets import read_snapshots, read_table, table_path
 from shelftrace.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ GROUP BY department_name, measure
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the input tables with their exact numbers of rows and columns."""
-    return tables.inventory({name: read_table(spark, data_dir, name) for name in INPUT_TABLES})
+    return tables.inventory({name: spark.read.parquet(table_path(data_dir, name)) for name in INPUT_TABLES})
 
 
 def table_profile(spark: SparkSession, data_dir: str, table: str = "raw_products") -> DataFrame:

@@ -28,7 +28,8 @@ def predict_departments(snapshots: DataFrame, cutoff: datetime) -> DataFrame:
 
     Products first seen before the cutoff train the model, and the others are returned.
     """
-    known, new = _first_listings(snapshots.dropna(subset=["title", "department_slug"]), cutoff, "title", "department_slug")
+    needed = ["title", "department_slug"]
+    known, new = _first_listings(snapshots.dropna(subset=needed), cutoff, *needed)
     shown = ["product_id", "department_slug"]
     if known.isEmpty():
         return new.select(*shown, F.lit(None).cast("string").alias("predicted_department"))

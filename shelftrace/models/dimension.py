@@ -78,3 +78,15 @@ def change_flags(snapshots: DataFrame, tracked: Sequence[str] = TRACKED) -> Data
     return timeline.scan(flagged, changes_before=before(F.sum, "is_change")).select(
         *SNAPSHOT_KEY, "product_hash", "is_change", version_number.alias("version_number")
     )
+
+
+def change_causes(snapshots: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
+    """Per set of tracked attributes that changed together: the versions it started, and in how many products."""
+    timeline = product_timeline(snapshots)
+    runs = timeline.runs(timeline.thinned(snapshots), tracked, {}, with_next=["scraped_at", *tracked])
+    changed = [F.expr(f"IF({name} <=> next_{name}, NULL, '{name}')") for name in tracked]
+    return (
+        runs.where(F.col("next_scraped_at").isNotNull())
+        .groupBy(F.concat_ws(",", *changed).alias("changed_columns"))
+        .agg(F.count("*").alias("versions"), F.count_distinct("product_id").alias("products"))
+    )

@@ -65,7 +65,7 @@ def merge_by_key(fact: Table, staging: DataFrame) -> None:
     Their ``arrival`` is 'replaced' if the fact had the key, 'late' if it had a snapshot as new, else 'new'.
     """
     fact.recover()
-    known = fact.read(fact.partitions_of(staging)).select(*SNAPSHOT_KEY, F.lit(True).alias("is_known"))
+    known = fact.read_around(staging).select(*SNAPSHOT_KEY, F.lit(True).alias("is_known"))
     arrival = (
         F.when(F.col("is_known"), "replaced")
         .when(F.col("scraped_at") <= high_water_mark(fact), "late")

@@ -54,6 +54,11 @@ def product_change_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.change_flags(read_snapshots(spark, data_dir))
 
 
+def version_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which attributes start the dimension's new versions, to decide which ones are worth tracking."""
+    return dimension.change_causes(read_snapshots(spark, data_dir))
+
+
 def fct_price_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the price fact over two builds; the second appends only snapshots newer than all stored."""
     return _fact_after_two_builds(spark, data_dir, facts.PRICE_FACT)

@@ -1,7 +1,7 @@
 """The models, stated in DuckDB SQL."""
 
 from shelftrace.schemas import STAR_COLUMNS
-from shelftrace.sql import DAY, SNAPSHOTS, STAGED_WINNERS, decimals, latest, runs, upserted
+from shelftrace.sql import DAY, SNAPSHOTS, STAGED_WINNERS, TIMELINE, decimals, latest, runs, upserted
 
 _IDENTITY = "title, brand, slug, product_url"
 _PLACEMENT = "department_slug, category_slug, department_name, category_name"
@@ -60,6 +60,19 @@ SELECT product_id, scraped_at, {_fingerprint(*_TRACKED.split(", "))} AS product_
 FROM {runs(SNAPSHOTS, _TRACKED)}
 """
 
+_CHANGED = ", ".join(
+    f"CASE WHEN lag({name}) OVER timeline IS DISTINCT FROM {name} THEN '{name}' END" for name in _TRACKED.split(", ")
+)
+
+VERSION_CHANGE_CAUSES = f"""
+SELECT changed_columns, count(*) AS versions, count(DISTINCT product_id) AS products
+FROM (
+    SELECT product_id, concat_ws(',', {_CHANGED}) AS changed_columns
+    FROM {SNAPSHOTS} {TIMELINE} QUALIFY row_number() OVER timeline > 1
+)
+WHERE changed_columns <> '' GROUP BY changed_columns
+"""
+
 _AFTER_TWO_BUILDS = """(
     WITH first_build AS (SELECT * FROM raw_products WHERE _loaded_at < TIMESTAMPTZ '2026-04-20 00:00:00+00')
     SELECT * FROM first_build

@@ -9,7 +9,7 @@ from pyspark.sql.types import TimestampType
 
 from shelftrace.functions.times import utc_day, utc_week
 from shelftrace.operators.sequences import Fold, product_timeline
-from shelftrace.operators.skew import lookup
+from shelftrace.operators.skew import MAX_BROADCAST_KEYS, lookup
 from shelftrace.schemas import struct_of
 from shelftrace.sources.scratch import Stage, staging_area
 from shelftrace.sources.tables import Partitioning, Table
@@ -72,9 +72,23 @@ def _snapshots_behind(affected: DataFrame, changes: DataFrame, history: Table, s
     """What affected versions are derived from. One that was last seen before the change stands for itself."""
     is_intact = F.col(LAST_SEEN) < F.col("changed_at")
     reopened = affected.where(~is_intact).select("product_id", "valid_from")
-    starts = stage(changes.union(reopened).groupBy("product_id").agg(F.min("changed_at").alias("start")))
-    days = history.partitions(since=starts.agg(F.min(utc_day("start"))).first()[0])
-    snapshots = lookup(history.read(days), starts, "product_id").where(F.col("scraped_at") >= F.col("start"))
+    starts = stage(changes.union(reopened).groupBy("product_id").agg(F.min("changed_at").alias("scraped_at")))
     shared = [name for name in history.schema.names if name in affected.columns]
-    intact = affected.where(is_intact).select(*shared, "valid_from", LAST_SEEN)
-    return snapshots.select(*shared, "scraped_at", F.col("scraped_at").alias(LAST_SEEN)).union(intact)
+    snapshots = _history_from(starts, history).select(*shared, "scraped_at", F.col("scraped_at").alias(LAST_SEEN))
+    return snapshots.union(affected.where(is_intact).select(*shared, "valid_from", LAST_SEEN))
+
+
+def _history_from(starts: DataFrame, history: Table) -> DataFrame:
+    """The snapshots of some products, each from its own ``scraped_at`` on.
+
+    Few products reach far back. As long as they are few, they are broadcast, so that a single late row
+    doesn't get the whole history shuffled.
+    """
+    starting = history.partitions_of(starts)
+    days = history.partitions(since=min(starting))
+    early = [day for day in days if sum(starting[first] for first in starting if first <= day) <= MAX_BROADCAST_KEYS]
+    bounds = starts.withColumnRenamed("scraped_at", "start")
+    early_bounds = F.broadcast(bounds.where(utc_day("start").isin(early)))
+    snapshots = history.read(early).join(early_bounds, "product_id")
+    later = lookup(history.read(days[len(early) :]), bounds, "product_id")
+    return snapshots.union(later).where(F.col("scraped_at") >= F.col("start"))

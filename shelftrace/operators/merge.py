@@ -1,54 +1,68 @@
-"""Keyed changes of stored tables. The key must determine a row's partition."""
+"""Keyed changes of stored tables. Keys are never null, and a row's key determines its partition.
 
-from collections.abc import Sequence
+A typical batch has many rows for new days and a few for old ones. The old days are large, so they are not
+shuffled for those few: the batch's keys are counted and broadcast to them. Too many keys are joined by a
+shuffle, whose skew adaptive execution splits.
+"""
+
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.operators.picks import last_per
+from shelftrace.operators.skew import broadcast_if_few
 from shelftrace.sources.scratch import staging_area
 from shelftrace.sources.tables import Table
 
 
 def upsert(table: Table, batch: DataFrame, key: list[str], newest_by: Sequence[str] = ()) -> None:
-    """Merge a batch by a never-null key: its rows take the place of all stored rows with their keys.
+    """Merge a batch: its rows take the place of all stored rows with their keys.
 
     With ``newest_by``, a stored row that is greater in those columns wins instead, once. Only partitions in
     which a key matches are rewritten; the rest of the batch is appended. Merging it again changes nothing.
     """
     table.recover()
     with staging_area(table.spark) as stage:
-        # Stored, the batch has a known size: Spark broadcasts a small one and splits skew for a large one.
         batch = stage(batch.to(table.schema))
         if table.partitioning is None:
-            table.replace(_merged(table.read(), batch, key, newest_by))
+            table.replace(_merged(table.read(), batch, batch.select(*key), newest_by))
             return
-        nearby = table.read(table.partitions_of(batch))
-        contested = table.partitions_of(nearby.join(batch.select(*key), key, "left_semi"))
+        keys, matches = _overlap(table, batch, key, table.partitions_of(batch))
+        contested = list(table.partitions_of(matches))
         is_contested = table.partitioning.value().isin(contested)
         if contested:
-            table.replace(_merged(table.read(contested), batch.where(is_contested), key, newest_by))
+            table.replace(_merged(table.read(contested), batch.where(is_contested), keys, newest_by))
         table.add(batch.where(~is_contested))
 
 
-def _merged(stored: DataFrame, batch: DataFrame, key: list[str], newest_by: Sequence[str]) -> DataFrame:
-    keys = batch.select(*key)
-    if newest_by:
-        rivals = stored.join(keys, key, "left_semi").withColumn("_is_new", F.lit(False))
-        contest = rivals.unionByName(batch.withColumn("_is_new", F.lit(True)))
-        batch = last_per(contest, key, *newest_by, "_is_new").drop("_is_new")
-    return stored.join(keys, key, "left_anti").unionByName(batch)
+def insert_missing(table: Table, batch: DataFrame, key: list[str]) -> list[date]:
+    """Add one row for each key of the batch that the table lacks, and return the batch's partitions.
 
+    No stored file is rewritten.
+    """
+    distinct = batch.dropDuplicates(key)
+    if table.partitioning is None:
+        table.add(distinct.join(table.read(), key, "left_anti"))
+        return []
+    sizes = table.partitions_of(batch)
+    _, matches = _overlap(table, distinct, key, sizes)
+    table.add(distinct.join(matches, key, "left_anti"))
+    return list(sizes)
 
-def insert_missing(
-    table: Table, batch: DataFrame, key: list[str], partitions: list[date] | None = None
-) -> list[date] | None:
-    """Add one row for each key of the batch that the table lacks. No stored file is rewritten.
 
-    Returns the partitions of the batch. A caller that knows them passes them in and saves a scan.
-    """
-    partitions = table.partitions_of(batch) if partitions is None else partitions
-    stored_keys = table.read(partitions).select(*key)
-    table.add(batch.dropDuplicates(key).join(stored_keys, key, "left_anti"))
-    return partitions
+def _overlap(table: Table, batch: DataFrame, key: list[str], sizes: Mapping[date, int]) -> tuple[DataFrame, DataFrame]:
+    """The batch's keys that fall in stored partitions, and the stored rows that have such a key."""
+    shared = sizes.keys() & table.partitions()
+    keys = batch.where(table.partitioning.value().isin(shared)).select(*key)
+    keys = broadcast_if_few(keys, at_most=sum(sizes[day] for day in shared))
+    return keys, table.read(shared).join(keys, key, "left_semi")
+
+
+def _merged(stored: DataFrame, batch: DataFrame, keys: DataFrame, newest_by: Sequence[str]) -> DataFrame:
+    if newest_by:
+        rivals = stored.join(keys, keys.columns, "left_semi").withColumn("_is_new", F.lit(False))
+        contest = rivals.unionByName(batch.withColumn("_is_new", F.lit(True)))
+        batch = last_per(contest, keys.columns, *newest_by, "_is_new").drop("_is_new")
+    return stored.join(keys, keys.columns, "left_anti").unionByName(batch)

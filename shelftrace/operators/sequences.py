@@ -188,7 +188,8 @@ class Sequences:
             .withColumn("_state", F.when(~continues, F.col("_state")))
             .withColumn("_run", F.count("_state").over(window.rowsBetween(Window.unboundedPreceding, 0)))
         )
-        runs = numbered.groupBy(*self._parts, "_run").agg(F.first("_state", ignorenulls=True).alias("_state"), *aggregates)
+        kept_state = F.first("_state", ignorenulls=True).alias("_state")
+        runs = numbered.groupBy(*self._parts, "_run").agg(kept_state, *aggregates)
         return runs.select("*", "_state.*").drop("_run", "_state")
 
     @property

@@ -13,6 +13,8 @@ MIN_HEAVY_ROWS = "spark.shelftrace.minHeavyRows"
 _DEFAULT_MIN_HEAVY_ROWS = 20_000
 _SAMPLES_PER_HEAVY_GROUP = 100
 _MAX_TILED_KEYS = 10_000
+# Rows of a few fixed-width columns, so some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -104,17 +106,24 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 500
         .orderBy(F.desc(F.col("_left_tiles") * F.col("_right_tiles")), key)
         .limit(_MAX_TILED_KEYS)
     )
+    tile = [key, "_left", "_right"]
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_count, other_count = (F.coalesce(f"{side}_tiles", F.lit(1)) for side in (own, other))
-        return rows.join(crowded, key, "left").select(
+        placed = rows.join(crowded, key, "left").select(
             *rows.columns,
             (F.pmod(F.xxhash64(*rows.columns), own_count) + 1).alias(own),
             F.explode(F.sequence(F.lit(1), other_count)).alias(other),
         )
+        # Spark would size the tasks by their input, which says little about the number of matches.
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
 
-    matches = tiles(left, "_left", "_right").join(tiles(right, "_right", "_left"), [key, "_left", "_right"])
-    return matches.drop("_left", "_right")
+    return tiles(left, "_left", "_right").join(tiles(right, "_right", "_left"), tile).drop("_left", "_right")
+
+
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+    """Mark fixed-width keys for a broadcast if their counted number allows it; else the join shuffles."""
+    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
 
 
 def once_per_key(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Audits of raw tables: repeated keys, drift between the targets, and rows that the facts miss."""
+"""Audits of raw tables: repeated keys, drift between the targets, contradictions, and late loads."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelftrace.functions.numbers import discount_pct
 from shelftrace.functions.times import utc_day
 from shelftrace.operators.skew import once_per_key
 from shelftrace.schemas import SCRAPED, SNAPSHOT_KEY
@@ -57,6 +58,33 @@ def drift_between(prod: DataFrame, dev: DataFrame) -> DataFrame:
     )
 
 
+def contradictions(snapshots: DataFrame) -> DataFrame:
+    """Per snapshot, each way in which its price columns contradict each other."""
+    low, high = F.col("price_min"), F.col("price_max")
+    shown = F.replace(F.regexp_extract("pretty_price", r"\d[\d,]*(\.\d+)?", 0), F.lit(",")).try_cast("double")
+    checks = {
+        "lowest_above_highest": low > high,
+        "range_without_several_offers": (low < high) & ~F.col("is_multi_offer"),
+        "displayed_price_differs": F.abs(shown - low) >= 1,
+        "discount_differs": F.abs(F.col("discount_pct") - discount_pct(low, F.col("listing_price"))) > 0.15,
+    }
+    findings = F.array_compact(F.array(*(F.when(is_found, name) for name, is_found in checks.items())))
+    return snapshots.select(*SNAPSHOT_KEY, F.explode(findings).alias("finding"), low, "_source_file").distinct()
+
+
+def load_delays(raw: DataFrame) -> DataFrame:
+    """Per crawl day and number of days until loading: the snapshots, and how complete the day was by then."""
+    delays = (
+        raw.select(*SNAPSHOT_KEY, F.datediff(utc_day("_loaded_at"), utc_day()).alias("days_late"))
+        .distinct()
+        .groupBy(utc_day().alias("scrape_date"), "days_late")
+        .agg(F.count("*").alias("snapshots"))
+    )
+    day = Window.partitionBy("scrape_date")
+    loaded_by_then = F.sum("snapshots").over(day.orderBy("days_late"))
+    return delays.withColumn("complete_share", loaded_by_then / F.sum("snapshots").over(day))
+
+
 def missed_by_nightly_builds(raw: DataFrame) -> DataFrame:
     """The snapshots that were loaded after a nightly build had already moved the facts past their time."""
     loads = raw.select(*SNAPSHOT_KEY, "_source_file", utc_day("_loaded_at").alias("load_date"))

@@ -78,3 +78,13 @@ def target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the late snapshots that nightly incremental builds never add to the facts."""
     return audits.missed_by_nightly_builds(read_snapshots(spark, data_dir))
+
+
+def dq_price_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find snapshots whose prices contradict each other, their displayed price or their discount."""
+    return audits.contradictions(read_snapshots(spark, data_dir))
+
+
+def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days each crawl day took to be loaded in full, which says when its figures are final."""
+    return audits.load_delays(read_snapshots(spark, data_dir))

@@ -127,3 +127,24 @@ SELECT product_id, scraped_at, _source_file, load_date,
     (load_date - {DAY})::INT AS days_late
 FROM (SELECT *, {day("_loaded_at")} AS load_date FROM {SNAPSHOTS}) QUALIFY scraped_at <= high_water_mark
 """
+
+_SHOWN_PRICE = r"TRY_CAST(replace(regexp_extract(pretty_price, '\d[\d,]*(\.\d+)?'), ',', '') AS DOUBLE)"
+_DISCOUNT = "round_even((1 - price_min / listing_price) * 100, 1)"
+_CONTRADICTIONS = {
+    "lowest_above_highest": "price_min > price_max",
+    "range_without_several_offers": "price_min < price_max AND NOT is_multi_offer",
+    "displayed_price_differs": f"abs({_SHOWN_PRICE} - price_min) >= 1",
+    "discount_differs": f"listing_price > 0 AND price_min <> 0 AND abs(discount_pct - {_DISCOUNT}) > 0.15",
+}
+
+DQ_PRICE_CONTRADICTIONS = " UNION ALL ".join(
+    f"SELECT product_id, scraped_at, '{finding}' AS finding, price_min, _source_file FROM {SNAPSHOTS} WHERE {condition}"
+    for finding, condition in _CONTRADICTIONS.items()
+)
+
+LOAD_DELAY_PROFILE = f"""
+SELECT {DAY} AS scrape_date, ({day("_loaded_at")} - {DAY})::INT AS days_late, count(*) AS snapshots,
+    sum(snapshots) OVER (PARTITION BY scrape_date ORDER BY days_late)
+        / sum(snapshots) OVER (PARTITION BY scrape_date) AS complete_share
+FROM {SNAPSHOTS} GROUP BY 1, 2
+"""

@@ -61,16 +61,18 @@ class Table:
         days = (date.fromisoformat(folder.name.partition("=")[2]) for folder in folders)
         return sorted(day for day in days if day >= since)
 
-    def partitions_of(self, rows: DataFrame) -> list[date] | None:
-        """The partitions that rows belong in, at most one per calendar day. None without partitioning."""
-        if self.partitioning is None:
-            return None
-        return sorted(rows.agg(F.collect_set(self.partitioning.value())).first()[0])
+    def partitions_of(self, rows: DataFrame) -> dict[date, int]:
+        """How many of the rows belong in which partition. There is at most one entry per calendar day."""
+        return dict(rows.groupBy(self.partitioning.value()).count().collect())
 
     def read(self, partitions: Iterable[date] | None = None) -> DataFrame:
         """The declared columns of the whole table, or of some partitions without listing the others."""
         return self.scan(partitions).to(self.schema)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that some rows belong in."""
+        return self.read(self.partitions_of(rows) if self.partitioning else None)
+
     def scan(self, partitions: Iterable[date] | None = None) -> DataFrame:
         """Like ``read``, with the partition column, so that the caller's filters can prune by it."""
         schema = self.schema
@@ -81,7 +83,7 @@ class Table:
         else:
             folders = [self._folder(day) for day in sorted(set(partitions) & set(self.partitions()))]
         if not folders:
-            return self.spark.read.schema(schema).parquet().limit(0)
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*(folder.pattern for folder in folders))
 
@@ -106,13 +108,18 @@ class Table:
         """
         self._change(rows, {"action": "replace", "clear": [day.isoformat() for day in clear]})
 
+    def compact(self, since: date = date.min) -> None:
+        """Rewrite the partitions from a date on, which turns many small appends into few sorted files."""
+        self.recover()
+        self.replace(self.read(self.partitions(since) if self.partitioning else None))
+
     def recover(self) -> None:
         """Finish the change of a stopped job, if there is one. Writers call this before they read."""
         for change in self._unfinished_changes():
             intent = json.loads((change / _INTENT).read_marker())
             rows = self._rows_of(change)
             if intent["action"] == "append":
-                rows = rows.exceptAll(self.read(self.partitions_of(rows)))
+                rows = rows.exceptAll(self.read_around(rows))
             self._apply(rows, intent)
             (change / _SETTLED).write_marker()
             log.warning("finished an interrupted write; %s is no longer needed", change.path)

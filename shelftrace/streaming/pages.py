@@ -41,8 +41,8 @@ def _extract(warehouse: Warehouse, parsed: DataFrame) -> None:
         days = insert_missing(landed, batch, PAGE_KEY)
         crawls = landed.read(days).join(batch.select("crawl_id").distinct(), "crawl_id", "left_semi")
         products = first_sightings(mark_chains(crawls.repartition("crawl_id")))
-        products = products.withColumn("price_min", F.array_min("prices"))
-        insert_missing(sightings_table(warehouse), products, ["crawl_id", "product_id"], days)
+        sightings = stage(products.withColumn("price_min", F.array_min("prices")).to(_SIGHTINGS))
+        insert_missing(sightings_table(warehouse), sightings, ["crawl_id", "product_id"])
 
 
 PAGE_EXTRACT = StreamJob("page_extract", _parse, _extract)

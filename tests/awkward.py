@@ -10,13 +10,14 @@ from random import Random
 from shelftrace.schemas import SCRAPED, STAR_COLUMNS
 from tests.builders import at, body, csv_text, page, snapshot
 
-_TITLES = [None, "", "NA", " Red Mug ", "red mug", 'Big "Red" Tea Mug, 2\r\nparts\\', "Big red tea mug 2", "Größe 🎁", "#1"]
+_TITLES = [None, "", "NA", " Red Mug ", "red mug", "Größe 🎁", "#1"]
+_TITLES += ['Big "Red" Tea Mug, 2\r\nparts\\', "Big red tea mug 2"]
 _CHOICES = {
     "title": _TITLES,
     "brand": [None, "", " ", "Acme", " ACME ", "Ébène", "null"],
     "slug": [None, "", "mug"],
     "department_slug": [None, "home", "home", "Home"],
-    "category_slug": [None, "", "cups", "cups", "cups", "Cups", "\U0001f375", "～"],
+    "category_slug": [None, "", "cups", "cups", "cups", "Cups", "\U0001f375", "\uff5e"],
     "price_min": [None, 0.0, -0.0, -1.0, 2.0, 9.0, 10.0, 10.0, 10.0, 50.0, 19.99, 1e7 / 3],
     "listing_price": [None, 0.0, 10.0, 55.0, 1e8],
     "discount_pct": [None, 0.0, -5.0, 10.0, 10.0, 100.0, 100.5],
@@ -32,7 +33,13 @@ _ODD_CELLS = {
     "tsin": ["1e3", "12.00", "123.5", "007", "-0", "+5", "9223372036854775807", "9223372036854775808", "120e-1"],
     "price_min": ["1,5", " 2.5 ", "NaN", "1d", "-1e-2"],
     "in_stock": ["TRUE", "yes", "1", " true"],
-    "scraped_at": ["", "2026-02-30T00:00:00Z", "2026-03-03T02:00:00+02:00", "2026-03-03 00:00:00", "2026-03-03T00:00:00Z"],
+    "scraped_at": [
+        "",
+        "2026-02-30T00:00:00Z",
+        "2026-03-03T02:00:00+02:00",
+        "2026-03-03 00:00:00",
+        "2026-03-03T00:00:00Z",
+    ],
 }
 
 
@@ -105,11 +112,15 @@ def _item(random: Random) -> dict | None:
 
 def _pages(random: Random) -> list[dict]:
     sound = body([])
-    broken = [None, "", "null", "<html>", sound[:-1], sound + "}", sound * 2, f"[{sound}]", sound.replace("paging", "Paging")]
+    broken = [None, "", "null", "<html>", sound[:-1], sound + "}", sound * 2, f"[{sound}]"]
+    broken += [sound.replace("paging", "Paging")]
     broken += [json.dumps({"sections": {"products": {"results": {}, "paging": {"limits": [[{"page": 1}]]}}}})]
     pages = []
     for crawl_id in range(30):
-        crawl = {"category_slug": random.choice(["cups", "a b/c=%[1]"]), "scraped_at": at(random.choice([0, 0.99999, 1]))}
+        crawl = {
+            "category_slug": random.choice(["cups", "a b/c=%[1]"]),
+            "scraped_at": at(random.choice([0, 0.99999, 1])),
+        }
         for page_no in range(1, 60 if crawl_id == 9 else random.randrange(2, 7)):
             crumbs = [(random.choice(["Type", "Category", "type"]), random.choice(_TITLES)) for _ in range(3)]
             is_regular = random.random() < (0.95 if crawl_id == 9 else 0.75)
@@ -127,13 +138,14 @@ def _pages(random: Random) -> list[dict]:
 def _files(random: Random, raw: list[dict]) -> list[dict]:
     def records(count: int) -> list[dict]:
         rows = [{**random.choice(raw[:15] + [snapshot(90, 60)]), **_drawn(random), "extra": "x"} for _ in range(count)]
-        spoilt = ({name: random.choice(cells) for name, cells in _ODD_CELLS.items() if random.random() < 0.12} for _ in rows)
-        return [row | cells for row, cells in zip(rows, spoilt)]
+        for row in rows:
+            row |= {name: random.choice(cells) for name, cells in _ODD_CELLS.items() if random.random() < 0.12}
+        return rows
 
     texts = {f"crawl {number}.csv": csv_text(records(12)) for number in range(8)}
     texts |= {
         "long.csv": csv_text(records(120), line_end="\n"),
-        "reordered.csv": "﻿\r\n" + csv_text(records(9), ["extra", *reversed(SCRAPED.names)]) + '\r\n\r\n1,2\r\n""',
+        "reordered.csv": "\ufeff\r\n" + csv_text(records(9), ["extra", *reversed(SCRAPED.names)]) + '\r\n\r\n1,2\r\n""',
         "lacking.csv": csv_text(records(5), ["Title", *SCRAPED.names[4:], "tsin"]),
         "at budget.csv": csv_text([snapshot(91, 60)] + [{"title": "no key"}] * 100),
         "over budget.csv": csv_text([snapshot(92, 60)] + [{"title": "no key"}] * 101),
@@ -142,7 +154,8 @@ def _files(random: Random, raw: list[dict]) -> list[dict]:
         **dict.fromkeys(["old/a.csv", "b.CSV", "c.csv.tmp"], csv_text([snapshot(93, 60)])),
     }
     return [
-        {"file_path": name, "arrived_at": at(random.randrange(60, 63)), "csv_text": text} for name, text in texts.items()
+        {"file_path": name, "arrived_at": at(random.randrange(60, 63)), "csv_text": text}
+        for name, text in texts.items()
     ]
 
 

@@ -48,7 +48,7 @@ def item(product_id: int | None, kind: str = "product_views", core: dict | None
     return {"type": kind, "product_views": details}
 
 
-def body(items: Sequence[object], next_cursor: str | None = None, crumbs: Sequence[tuple] = (), **paging: object) -> str:
+def body(items: Sequence, next_cursor: str | None = None, crumbs: Sequence[tuple] = (), **paging: object) -> str:
     """The JSON of a sound page."""
     trail = [{"breadcrumb": {"filter_name": name, "display_value": value}} for name, value in crumbs]
     products = {"results": list(items), "paging": {"next_is_after": next_cursor, **paging}}

@@ -66,6 +66,7 @@ def test_typed_rows_are_merged_at_once_or_as_a_stream(call, tmp_path):
     write_data_folder(tmp_path, raw_products=[snapshot(1, 0)], staged_products=[snapshot(1, 0), snapshot(2, 0)])
     assert call("merge --input ~/raw_products.parquet --warehouse ~/wh")[0] == 0
     assert call("stream raw_upsert --input ~/staged_products.parquet --warehouse ~/wh")[0] == 0
+    assert call("compact --since 2026-03-01 --warehouse ~/wh")[0] == 0
     assert "|raw_products|2|30|" in call("tables --data ~/wh/dev")[1]
 
 

@@ -35,7 +35,10 @@ def test_distinct_counts_are_close_at_every_grain(spark, data_dir):
 
 def test_distinct_counts_stay_close_far_beyond_the_size_of_a_sketch(spark):
     rows = spark.range(1_000_000).selectExpr(
-        "id % 400000 AS product_id", "BIGINT(NULL) AS offer_id", "'cups' AS category_slug", "timestamp_seconds(id) AS scraped_at"
+        "id % 400000 AS product_id",
+        "BIGINT(NULL) AS offer_id",
+        "'cups' AS category_slug",
+        "timestamp_seconds(id) AS scraped_at",
     )
     total = distinct_estimates(rows).where("category_slug IS NULL AND week_start IS NULL").first()
     assert (total.products, total.offers) == (pytest.approx(400_000, rel=0.03), 0)
@@ -62,7 +65,8 @@ def test_fixed_effects_equal_least_squares_on_dummy_variables(spark, data_dir):
         WHERE category_slug IS NOT NULL {latest("category_slug, day, product_id")}"""
     expected = {}
     for category, prices in run_sql(statement, data_dir).to_pandas().groupby("category_slug"):
-        (days, day), (products, product) = (np.unique(prices[name], return_inverse=True) for name in ("day", "product_id"))
+        days, day = np.unique(prices["day"], return_inverse=True)
+        products, product = np.unique(prices["product_id"], return_inverse=True)
         dummies = np.hstack([np.eye(len(days))[day][:, 1:], np.eye(len(products))[product]])
         inverse = np.linalg.pinv(dummies, rcond=1e-10)
         effects = [0, *(inverse @ prices["log_price"])]
@@ -77,5 +81,6 @@ def test_fixed_effects_equal_least_squares_on_dummy_variables(spark, data_dir):
 def test_days_that_no_product_ties_to_the_first_have_no_index(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     prices = [(1, 0, 10.0), (1, 3, 20.0), (2, 1, 3.0), (2, 3, 6.0), (3, 2, 5.0), (3, 4, 6.0)]
-    index = fixed_effects_index(frame(spark, [snapshot(product, day, price_min=price) for product, day, price in prices]))
-    assert [value for _, value in values(index, "scrape_date", "price_index")] == pytest.approx([100, 100, None, 200, None])
+    rows = frame(spark, [snapshot(product, day, price_min=price) for product, day, price in prices])
+    index = dict(values(fixed_effects_index(rows), "scrape_date", "price_index"))
+    assert list(index.values()) == pytest.approx([100, 100, None, 200, None])

@@ -10,9 +10,12 @@ from shelftrace.extract.cursors import walk_cursors
 from shelftrace.extract.items import page_verdicts
 from shelftrace.extract.job import extract_to_csv
 from shelftrace.extract.products import extract_products
+from shelftrace.extract.sql import CURSOR_CHAIN_WALK
 from shelftrace.extract.structure import json_paths, keys_like
 from shelftrace.schemas import CATEGORY_KEY, PAGES, SCRAPED
+from shelftrace.sources.datasets import read_table
 from tests.builders import body, data_files, frame, item, page, values, write_files
+from tests.comparison import assert_same_table, run_sql
 
 SOUND = body([item(1)])
 
@@ -30,7 +33,8 @@ def written_rows(folder):
 def test_only_one_complete_object_of_the_right_shape_is_sound(spark):
     bodies = {
         "no_response": [None],
-        "invalid_json": ["", "null", "3", "<html>", SOUND[:-1], SOUND + "x", SOUND + "}", f"{SOUND},{SOUND}", f"[{SOUND}]"]
+        "invalid_json": ["", "null", "3", "<html>", SOUND[:-1], SOUND + "x", SOUND + "}"]
+        + [f"{SOUND},{SOUND}", f"[{SOUND}]"]
         + [SOUND.replace('"Mug"', text) for text in ("NaN", "'Mug'", '"a\tb"', '"\\q"', "01")],
         "bad_shape": ["{}", '{"sections": 3}', SOUND.replace("paging", "Paging"), body([]).replace("[]", "{}")],
         "sound": [SOUND, f" \n{SOUND}\r\n", body([]), body([3, None, item("not a number")])],
@@ -74,14 +78,20 @@ def test_the_first_sighting_wins_and_page_one_names_the_crawl(spark):
     ]
 
 
-def test_cursors_give_the_shortest_way_to_each_page(spark, either_way):
+@pytest.mark.parametrize("max_pages_per_task", [100, 2], ids=["in a task", "by joins"])
+def test_cursors_give_the_shortest_way_to_each_page(spark, max_pages_per_task):
     links = {1: (None, "a"), 7: ("a", "b"), 3: ("b", "a"), 4: ("b", "c"), 5: ("c", None), 6: ("x", "x")}
     pages = [page(1, number, body([], gives), asked) for number, (asked, gives) in links.items()]
     pages += [page(1, 2, "<html>", "a"), page(2, 2, SOUND, "a")]
-    steps = values(walk_cursors(frame(spark, pages, PAGES)), "crawl_id", "page_no", "step")
+    steps = values(walk_cursors(frame(spark, pages, PAGES), max_pages_per_task), "crawl_id", "page_no", "step")
     assert [step for *_, step in steps] == [1, 2, 3, 3, 4, None, 2, None]
 
 
+def test_walking_by_joins_copes_with_awkward_crawls(spark, awkward_dir, small_groups_are_heavy):
+    steps = walk_cursors(read_table(spark, awkward_dir, "crawl_pages"), max_pages_per_task=3)
+    assert_same_table(steps, run_sql(CURSOR_CHAIN_WALK, awkward_dir))
+
+
 def test_extraction_writes_a_folder_per_crawl_and_never_a_row_twice(spark, tmp_path):
     title = ' "Big",\r\nmug \\ é '
     early = [page(1, 1, body([item(2, core={"title": title}), item(1)], "a")), page(2, 1, SOUND, category_slug="tea")]

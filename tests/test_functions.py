@@ -44,7 +44,7 @@ def test_calendar_ignores_the_session_time_zone(spark, configure, zone):
 def test_normal_forms_of_text(spark):
     assert_maps(spark, slugify, {"Flat Screen TV's": "flat_screen_tvs", "(Café / Tea)": "caf_tea", "限定": ""})
     assert_maps(spark, folded, {" ÉBÈNE ": "ébène", "  ": None, "NA": "na", None: None})
-    assert_maps(spark, words, {"Red, red 4x4-Größe": ["red", "4x4", "gr", "e"], "K": [], None: []})
+    assert_maps(spark, words, {"Red, red 4x4-Größe": ["red", "4x4", "gr", "e"], "\u212a": [], None: []})
 
 
 def test_fingerprint_tells_nulls_and_moved_text_apart(spark):
@@ -86,7 +86,7 @@ def test_whole_numbers_are_exact_in_any_notation(spark):
         "-9.223372036854775808e18": -(2**63),
     }
     junk = ["123.5", "1.0000000000000000000000001", "9223372036854775808", "1e19", "1e99999999999", "1e-1"]
-    junk += ["abc", "1 2", "1,000", "0x10", "٣", "7\n", ".", "e3", "-", " ", None]
+    junk += ["abc", "1 2", "1,000", "0x10", "\u0663", "7\n", ".", "e3", "-", " ", None]
     assert_maps(spark, whole_number, repaired | dict.fromkeys(junk))
 
 
@@ -121,5 +121,5 @@ def test_csv_text_gives_back_what_python_wrote(spark):
     for rows in tables:
         text = io.StringIO(newline="")
         csv.writer(text, quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerows(rows)
-        texts.append(random.choice(["", "﻿", "\n\r\n"]) + text.getvalue())
+        texts.append(random.choice(["", "\ufeff", "\n\r\n"]) + text.getvalue())
     assert apply(spark, parsed, texts) == tables

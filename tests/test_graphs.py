@@ -41,7 +41,8 @@ def test_hops_through_a_long_chain_with_loops_short_cuts_and_islands(spark):
                 hops[target] = hops[node] + 1
                 frontier.append(target)
     del hops[None]
-    assert values(hops_from_start(edge_frame(spark, edges, "source", "target")), "target", "hops") == sorted(hops.items())
+    found = hops_from_start(edge_frame(spark, edges, "source", "target"))
+    assert values(found, "target", "hops") == sorted(hops.items())
 
 
 @pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(11, 20), Fraction(1)], ids=str)

@@ -11,7 +11,8 @@ from shelftrace.sources.csv_output import read_csv
 from tests.builders import data_files, frame, snapshot, values
 from tests.comparison import assert_same_table
 
-TEXTS = ["a\r\nb", "a\rb", "\n", " padded\t", '"', 'a\\"b', "\\", "#", "NA", "null", "\0", "﻿x", "é🎁", "x" * 100_000]
+TEXTS = ["a\r\nb", "a\rb", "\n", " padded\t", '"', 'a\\"b', "\\", "#", "NA", "null"]
+TEXTS += ["\0", "\ufeffx", "é🎁", "x" * 100_000]
 
 
 def test_an_export_reads_back_in_spark_and_in_python(spark, tmp_path):

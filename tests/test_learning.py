@@ -57,8 +57,10 @@ def test_prices_beat_the_overall_and_the_category_median(spark, sample_dir):
 
 
 def test_prices_are_predicted_for_unknown_listings_and_never_from_them(spark):
-    new = [snapshot(2, 9, price_min=1e6), snapshot(3, 9, title=None, category_slug=None), snapshot(4, 9, category_slug="x")]
-    assert values(predict_prices(frame(spark, [snapshot(1, 0), *new]), at(5)), "predicted_price") == pytest.approx([10] * 3)
+    new = [snapshot(2, 9, price_min=1e6), snapshot(3, 9, title=None, category_slug=None)]
+    new += [snapshot(4, 9, category_slug="x")]
+    predicted = predict_prices(frame(spark, [snapshot(1, 0), *new]), at(5))
+    assert values(predicted, "predicted_price") == pytest.approx([10] * 3)
     assert values(predict_prices(frame(spark, new), at(5)), "predicted_price") == [None] * 3
 
 
@@ -70,7 +72,8 @@ def test_risk_ranks_stockouts_above_other_cases(spark, sample_dir):
         QUALIFY in_stock AND scraped_at >= '{queries.STOCKOUT_CASES_FROM}'"""
     assert_same_table(risks.drop_columns("risk"), run_sql(cases, sample_dir))
     sold_out, stayed = (
-        np.array([row["risk"] for row in risks.to_pylist() if row["sold_out_next"] is outcome]) for outcome in (True, False)
+        np.array([row["risk"] for row in risks.to_pylist() if row["sold_out_next"] is outcome])
+        for outcome in (True, False)
     )
     assert (np.sign(sold_out[:, None] - stayed).mean() + 1) / 2 >= 0.75
 
@@ -90,7 +93,8 @@ def test_risk_is_even_without_training_cases_and_after_an_observation(spark):
 def test_segments_are_tight_clusters_of_the_right_features(spark, sample_dir):
     segmented = queries.pricing_segments(spark, sample_dir).toArrow()
     behaviour = f"""
-        SELECT product_id, avg(ln(price_min)) AS log_price, count(*) FILTER (discount_pct > 0) / count(*) AS promo_share,
+        SELECT product_id, avg(ln(price_min)) AS log_price,
+            count(*) FILTER (discount_pct > 0) / count(*) AS promo_share,
             avg((price_min <> old_price)::INT) AS change_share
         FROM (SELECT *, lag(price_min) OVER timeline AS old_price FROM {PRICED} {TIMELINE})
         GROUP BY product_id HAVING count(*) >= 5"""

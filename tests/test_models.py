@@ -50,7 +50,10 @@ def apply_batch(spark, warehouse, rows):
     refresh_dimension(warehouse, raw_table(warehouse), frame(spark, rows))
 
 
-def test_refreshing_with_any_batches_equals_a_rebuild(spark, warehouse):
+@pytest.mark.parametrize("broadcast_limit", [1_000, 2], ids=["broadcast", "shuffled"])
+def test_refreshing_with_any_batches_equals_a_rebuild(spark, warehouse, monkeypatch, broadcast_limit):
+    for module in ("operators.skew", "models.versions"):
+        monkeypatch.setattr(f"shelftrace.{module}.MAX_BROADCAST_KEYS", broadcast_limit)
     random = Random(1)
     for size in (60, 12, 12, 3):
         keys = {(random.randrange(6), random.randrange(40)) for _ in range(size)}

@@ -27,7 +27,8 @@ def test_a_failed_staging_test_leaves_all_tables_as_they_were(spark, warehouse):
     status = Build(warehouse, frame(spark, [snapshot(1, 0), snapshot(2, 1, rating=6.0)])).run_gated()
     assert with_status(status, "fail") == {STAGING_VIEW} and with_status(status, "skipped") == set(STORED_MODELS)
     assert data_files(warehouse.root) - data_files(results_table(warehouse).location.path) == published
-    assert values(results_table(warehouse).read().where("status = 'fail'"), "column_name", "rule") == [("rating", "range")]
+    failed = results_table(warehouse).read().where("status = 'fail'")
+    assert values(failed, "column_name", "rule") == [("rating", "range")]
 
 
 def test_only_models_that_read_a_failed_one_are_skipped(spark, warehouse):

@@ -97,8 +97,9 @@ def test_medians_are_exact(spark, either_way):
 
 def test_trailing_span_includes_its_start_and_excludes_its_end(spark, either_way):
     random = Random(5)
-    prices = {(product, hour): float(random.randrange(99)) for product in (1, 2) for hour in random.sample(range(200), 90)}
-    rows = frame(spark, [snapshot(product, hour / 24, price_min=price) for (product, hour), price in prices.items()] * 2)
+    keys = [(product, hour) for product in (1, 2) for hour in random.sample(range(200), 90)]
+    prices = {key: float(random.randrange(99)) for key in keys}
+    rows = frame(spark, [snapshot(product, hour / 24, price_min=prices[product, hour]) for product, hour in keys] * 2)
     expected = []
     for product, hour in sorted(prices):
         past = [prices.get((product, earlier)) for earlier in range(hour - 7, hour)]

@@ -104,6 +104,15 @@ def test_replace_can_empty_a_partition(spark, table):
     assert values(table.read(), "scraped_at", "product_id") == [(at(0), 7), (at(2), 1), (at(2), 1), (at(2), 2)]
 
 
+def test_compaction_unites_files_and_keeps_the_rows(spark, table):
+    for product in (8, 7):
+        table.add(frame(spark, [snapshot(product, 0), snapshot(product, 2)]))
+    rows = values(table.read(), *RAW.names)
+    table.compact(since=at(1).date())
+    assert [len(files_of_day(table, day)) for day in range(3)] == [3, 1, 1]
+    assert values(table.read(), *RAW.names) == rows
+
+
 def test_insert_missing_adds_each_new_key_once(spark, table):
     for _ in range(2):
         insert_missing(table, frame(spark, [snapshot(2, 0), snapshot(3, 0), snapshot(3, 0)]), SNAPSHOT_KEY)
