@@ -48,7 +48,8 @@ def read_category_file(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(file.pattern, wholetext=True)
     if path.endswith((".yml", ".yaml")):
         return categories_of(spark, _yaml_entries("".join(row.value for row in text.take(1))))
-    lines = text.select(F.posexplode(F.split(F.ltrim("value", F.lit("\ufeff")), r"\r?\n")).alias("at", "line_text"))
+    without_mark = F.btrim("value", F.lit("\ufeff"))
+    lines = text.select(F.posexplode(F.split(without_mark, r"\r?\n")).alias("at", "line_text"))
     entries = parse_category_lines(lines.withColumns({"list_name": F.lit(path), "line_no": F.col("at") + 1}))
     bad_line = entries.where(~F.col("line_valid")).agg(F.min("line_no")).first()[0]
     if bad_line is not None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, TimestampType
 
 # The quantifiers are possessive, so matching takes linear time and constant stack on texts of any length.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++'
+_RECORD = r'(?:\A\ufeff)?+((?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++)'
 _CELL = r'((?:"[^"]*+"?+)*+[^,]*+)(?:,|\z)'
 _QUOTES = r'\A"|"("?)'
 
@@ -21,7 +21,7 @@ _BIGINT_DIGITS = 19
 
 def split_records(text: Column | str) -> Column:
     """The records of an RFC 4180 text. A byte-order mark and empty lines are passed over."""
-    return F.regexp_extract_all(F.ltrim(text, F.lit("\ufeff")), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
 def split_cells(record: Column | str) -> Column:
@@ -45,10 +45,10 @@ def whole_number(cell: Column) -> Column:
     The decimal point is moved within the digits. Going through a double would damage ids above 2**53.
     """
     sign, whole, fraction, exponent = (F.regexp_extract(cell, _NUMBER, group) for group in range(1, 5))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    digits = F.regexp_replace(F.concat(whole, fraction), r"\A0+", "")
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
     width = F.length(digits) - F.length(fraction) + shift
-    fits = width.between(F.length(F.rtrim(digits, F.lit("0"))), _BIGINT_DIGITS)
+    fits = width.between(F.length(F.btrim(digits, F.lit("0"))), _BIGINT_DIGITS)
     return (
         F.when(cell.isNull() | cell.rlike(_PLAIN_INTEGER), cell)
         .when(~cell.rlike(_NUMBER), None)

@@ -22,6 +22,6 @@ def positive(name: str) -> Column:
 
 def strict_cast(name: str, kind: DataType) -> Column:
     """Cast a column and fail the job on a value that doesn't fit, also when ANSI mode is off."""
-    value = F.col(name)
-    complaint = F.format_string(f"{name} value %s does not fit {kind.simpleString()}", value)
-    return F.coalesce(value.try_cast(kind), F.when(value.isNotNull(), F.raise_error(complaint)))
+    target = kind.simpleString()
+    failure = f"raise_error(concat('{name} value ', {name}, ' does not fit {target}'))"
+    return F.expr(f"coalesce(try_cast({name} AS {target}), IF({name} IS NULL, NULL, {failure}))")

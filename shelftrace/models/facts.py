@@ -38,6 +38,11 @@ def high_water_mark(fact: Table) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
+def rebuild(fact: Table, staging: DataFrame) -> None:
+    """Replace a fact by all snapshots. Coming from the partitioned raw table, they need no shuffle."""
+    fact.overwrite(staging, grouped=BY_SCRAPE_DATE.name in staging.columns)
+
+
 def append_newer(fact: Table, staging: DataFrame) -> None:
     """Store all snapshots on the first run; later, append those newer than any stored one.
 
@@ -46,7 +51,7 @@ def append_newer(fact: Table, staging: DataFrame) -> None:
     """
     fact.recover()
     if not fact.is_built():
-        fact.overwrite(staging)
+        rebuild(fact, staging)
         return
     mark = high_water_mark(fact)
     if BY_SCRAPE_DATE.name in staging.columns:

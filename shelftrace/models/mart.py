@@ -5,6 +5,7 @@ from pyspark.sql.types import DateType
 
 from shelftrace.functions.times import utc_day
 from shelftrace.models.staging import staging_columns
+from shelftrace.operators.picks import last_per
 from shelftrace.operators.sequences import product_timeline
 from shelftrace.operators.skew import lookup
 from shelftrace.operators.temporal import as_of_join
@@ -27,10 +28,16 @@ def mart_table(warehouse: Warehouse) -> Table:
     return warehouse.table(MART, MART_SCHEMA, BY_SCRAPE_DATE)
 
 
-def prices_with_current_version(prices: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The price mart: every price row under its product's present title, brand and category."""
-    current = dimension.where("is_current").select("product_id", *_LABELS)
-    return lookup(prices, current, "product_id").withColumn("scrape_date", utc_day()).select(*MART_SCHEMA.names)
+def prices_with_current_version(prices: DataFrame, current: DataFrame) -> DataFrame:
+    """The price mart: every price row under the labels of its product's one row in ``current``."""
+    labelled = lookup(prices, current.select("product_id", *_LABELS), "product_id")
+    return labelled.withColumn("scrape_date", utc_day()).select(*MART_SCHEMA.names)
+
+
+def mart_from_staging(staging: DataFrame) -> DataFrame:
+    """The price mart without stored models. A product's current version has its latest snapshot's labels."""
+    current = last_per(staging.select(*SNAPSHOT_KEY, *_LABELS), ["product_id"], "scraped_at")
+    return prices_with_current_version(staging.drop(*_LABELS), current)
 
 
 def prices_with_valid_version(prices: DataFrame, dimension: DataFrame) -> DataFrame:

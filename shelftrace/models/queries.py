@@ -85,13 +85,14 @@ def fct_price_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the dashboard table: every price with its product's current title, brand and category."""
     table = mart.mart_table(Warehouse.scratch(spark))
-    table.overwrite(mart.prices_with_current_version(*_prices_and_dimension(spark, data_dir)))
+    table.overwrite(mart.mart_from_staging(staging_model(read_snapshots(spark, data_dir))))
     return table.read()
 
 
 def price_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each price snapshot the product version that was valid when it was taken."""
-    return mart.prices_with_valid_version(*_prices_and_dimension(spark, data_dir))
+    staging = staging_model(read_snapshots(spark, data_dir))
+    return mart.prices_with_valid_version(staging, dimension.product_dimension(staging))
 
 
 def _fact_after_two_builds(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,8 +101,3 @@ def _fact_after_two_builds(spark: SparkSession, data_dir: str, name: str) -> Dat
     facts.append_newer(fact, staging.where(F.col("_loaded_at") < FIRST_BUILD_AT))
     facts.append_newer(fact, staging)
     return fact.read()
-
-
-def _prices_and_dimension(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    staging = staging_model(read_snapshots(spark, data_dir))
-    return staging.to(facts.FACTS[facts.PRICE_FACT]), dimension.product_dimension(staging)

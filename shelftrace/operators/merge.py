@@ -27,13 +27,16 @@ def upsert(table: Table, batch: DataFrame, key: list[str], newest_by: Sequence[s
     with staging_area(table.spark) as stage:
         batch = stage(batch.to(table.schema))
         if table.partitioning is None:
-            table.replace(_merged(table.read(), batch, batch.select(*key), newest_by))
+            kept, winners = _merge(table.read(), batch, batch.select(*key), newest_by)
+            table.replace(kept.unionByName(winners))
             return
         keys, matches = _overlap(table, batch, key, table.partitions_of(batch))
         contested = list(table.partitions_of(matches))
         is_contested = table.partitioning.value().isin(contested)
         if contested:
-            table.replace(_merged(table.read(contested), batch.where(is_contested), keys, newest_by))
+            kept, winners = _merge(table.read(contested), batch.where(is_contested), keys, newest_by)
+            by_partition = winners.withColumn("_day", table.partitioning.value()).hint("rebalance", "_day")
+            table.replace(kept.unionByName(by_partition.drop("_day")), grouped=True)
         table.add(batch.where(~is_contested))
 
 
@@ -60,9 +63,12 @@ def _overlap(table: Table, batch: DataFrame, key: list[str], sizes: Mapping[date
     return keys, table.read(shared).join(keys, key, "left_semi")
 
 
-def _merged(stored: DataFrame, batch: DataFrame, keys: DataFrame, newest_by: Sequence[str]) -> DataFrame:
+def _merge(
+    stored: DataFrame, batch: DataFrame, keys: DataFrame, newest_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that the batch doesn't touch, and the rows that its keys end up with."""
     if newest_by:
         rivals = stored.join(keys, keys.columns, "left_semi").withColumn("_is_new", F.lit(False))
         contest = rivals.unionByName(batch.withColumn("_is_new", F.lit(True)))
         batch = last_per(contest, keys.columns, *newest_by, "_is_new").drop("_is_new")
-    return stored.join(keys, keys.columns, "left_anti").unionByName(batch)
+    return stored.join(keys, keys.columns, "left_anti"), batch

@@ -19,8 +19,8 @@ from shelftrace.models.dimension import (
     product_dimension,
     read_dimension,
 )
-from shelftrace.models.facts import FACTS, PRICE_FACT, append_newer, fact_table
-from shelftrace.models.mart import MART, MART_SCHEMA, mart_table, prices_with_current_version
+from shelftrace.models.facts import FACTS, PRICE_FACT, append_newer, fact_table, rebuild
+from shelftrace.models.mart import MART, MART_SCHEMA, mart_from_staging, mart_table, prices_with_current_version
 from shelftrace.models.staging import STAGING_VIEW, staging_model, staging_view
 from shelftrace.models.versions import LAST_SEEN, STILL_OPEN
 from shelftrace.quality.rules import Models, run_rules
@@ -97,10 +97,9 @@ class Build:
         elif name == MART:
             current = dimension_table(warehouse).read([STILL_OPEN])
             mart_table(warehouse).overwrite(prices_with_current_version(read_model(warehouse, PRICE_FACT), current))
-        elif self.full_refresh:
-            fact_table(warehouse, name).overwrite(staging_model(self.raw))
         else:
-            append_newer(fact_table(warehouse, name), staging_model(self.raw))
+            write = rebuild if self.full_refresh else append_newer
+            write(fact_table(warehouse, name), staging_model(self.raw))
 
 
 def results_table(warehouse: Warehouse) -> Table:
@@ -125,8 +124,7 @@ def unbuilt_models(raw: DataFrame) -> dict[str, DataFrame]:
     staging = staging_model(raw)
     dimension = product_dimension(staging).drop(LAST_SEEN)
     facts = {name: staging.to(schema) for name, schema in FACTS.items()}
-    mart = prices_with_current_version(facts[PRICE_FACT], dimension)
-    return {STAGING_VIEW: staging, DIMENSION: dimension, **facts, MART: mart}
+    return {STAGING_VIEW: staging, DIMENSION: dimension, **facts, MART: mart_from_staging(staging)}
 
 
 def rows_per_day(models: Models) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     # Parquet keeps no usable statistics for Spark's default timestamp encoding.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs of many steps, and streams in every batch, come back to the same generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -87,11 +87,14 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*(folder.pattern for folder in folders))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table by rows that come from elsewhere."""
+    def overwrite(self, rows: DataFrame, grouped: bool = False) -> None:
+        """Replace the whole table by rows that come from elsewhere.
+
+        Rows that are ``grouped`` by partition already, as those read from a like table are, need no shuffle.
+        """
         for change in self._unfinished_changes():
             (change / _SETTLED).write_marker()
-        self._write(rows, "overwrite")
+        self._write(rows, "overwrite", grouped=grouped)
 
     def add(self, rows: DataFrame) -> None:
         """Add rows directly. A stopped job may leave a part of them, so the caller must be repeatable."""
@@ -101,12 +104,12 @@ class Table:
         """Add rows so that, after ``recover``, the table has all of them or none."""
         self._change(rows, {"action": "append"})
 
-    def replace(self, rows: DataFrame, clear: Iterable[date] = ()) -> None:
+    def replace(self, rows: DataFrame, clear: Iterable[date] = (), grouped: bool = False) -> None:
         """Replace the partitions that rows fall in, and empty those of ``clear`` that get no rows.
 
         The rows may be derived from this table. Without partitioning, the whole table is replaced.
         """
-        self._change(rows, {"action": "replace", "clear": [day.isoformat() for day in clear]})
+        self._change(rows, {"action": "replace", "clear": [day.isoformat() for day in clear], "grouped": grouped})
 
     def compact(self, since: date = date.min) -> None:
         """Rewrite the partitions from a date on, which turns many small appends into few sorted files."""
@@ -139,31 +142,32 @@ class Table:
         if intent["action"] == "append":
             self._write(rows, "append")
             return
-        self._write(rows, "overwrite", overwrite_mode="dynamic")
+        self._write(rows, "overwrite", overwrite_mode="dynamic", grouped=intent["grouped"])
         if intent["clear"]:
             nothing = rows.drop(self.partitioning.name).limit(0)
             for day in set(map(date.fromisoformat, intent["clear"])) - set(self.partitions_of(rows)):
                 nothing.write.mode("overwrite").parquet(self._folder(day).path)
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
-        writer = self._arranged(rows.to(self.schema)).write.mode(mode)
+    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static", grouped: bool = False) -> None:
+        writer = self._arranged(rows.to(self.schema), grouped).write.mode(mode)
         if self.partitioning:
             writer = writer.partitionBy(self.partitioning.name)
         # With the default attempt id, this write would also commit task output that a killed job left.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.location.path)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, grouped: bool) -> DataFrame:
         """Rows laid out for few files of even size. A large partition is written by many tasks."""
         if self.partitioning is None:
             return rows.hint("rebalance")
         day = self.partitioning.name
         dated = rows.withColumn(day, self.partitioning.value())
-        if not self.cluster_by:
-            return dated.hint("rebalance", day)
-        # The last range key lets rows that agree in all others be cut apart too.
-        ranged = dated.repartitionByRange(day, *self.cluster_by, F.spark_partition_id())
-        return ranged.sortWithinPartitions(day, *self.cluster_by)
+        if self.cluster_by and not grouped:
+            # The last range key lets rows that agree in all others be cut apart too.
+            dated = dated.repartitionByRange(day, *self.cluster_by, F.spark_partition_id())
+        elif not grouped:
+            dated = dated.hint("rebalance", day)
+        return dated.sortWithinPartitions(day, *self.cluster_by)
 
     def _folder(self, day: date) -> Location:
         return self.location / f"{self.partitioning.name}={day.isoformat()}"

@@ -41,7 +41,8 @@ def test_untracked_attributes_are_the_least_or_the_last(spark):
 def test_prices_get_the_current_or_the_valid_version(spark):
     staging = staging_model(frame(spark, titled(1, "AB")))
     prices, dimension = staging.to(facts.FACTS[facts.PRICE_FACT]), product_dimension(staging)
-    assert values(prices_with_current_version(prices, dimension), "scraped_at", "title") == [(at(0), "B"), (at(1), "B")]
+    current = dimension.where("is_current")
+    assert values(prices_with_current_version(prices, current), "scraped_at", "title") == [(at(0), "B"), (at(1), "B")]
     assert values(prices_with_valid_version(prices, dimension), "scraped_at", "title") == [(at(0), "A"), (at(1), "B")]
 
 

@@ -46,6 +46,12 @@ def test_a_full_refresh_replaces_the_facts(spark, warehouse):
     assert dict(spark.table(STAGING_VIEW).dtypes)["price_min"] == "decimal(38,9)"
 
 
+def test_a_value_that_does_not_fit_stops_the_build(spark, warehouse):
+    with pytest.raises(Exception, match="reviews value 3000000000 does not fit int"):
+        Build(warehouse, frame(spark, [snapshot(1, 0, reviews=3_000_000_000)])).run()
+    assert read_model(warehouse, MART).isEmpty()
+
+
 def test_reruns_double_nothing_and_the_greater_crawl_wins(spark, warehouse, tmp_path):
     crawls = [(9, "tea", 1.0), (10, "cups", 2.0)]
     pages = [page(crawl, 1, body([item(1, prices=[price])]), category_slug=slug) for crawl, slug, price in crawls]
