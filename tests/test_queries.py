@@ -1,11 +1,13 @@
 """Every named query against its statement in SQL: on the sample tables, on awkward ones and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from shelftrace.catalog import named_queries
+from shelftrace.operators.skew import MIN_HEAVY_ROWS
 from tests.comparison import assert_same_table, run_sql
 
 QUERIES = named_queries()
@@ -19,6 +21,18 @@ def statement_of(name: str) -> str | None:
 
 EXACT = [name for name in QUERIES if statement_of(name)]
 
+# The awkward tables also get an unusual session, in which a handful of rows count as a heavy group.
+SETTINGS = {
+    "sample_dir": {},
+    "awkward_dir": {
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.ansi.enabled": "false",
+        MIN_HEAVY_ROWS: "3",
+    },
+    "empty_dir": {},
+}
+CASES = [(folder, name) for folder in SETTINGS for name in (QUERIES if folder == "empty_dir" else EXACT)]
+
 
 def test_only_estimates_and_fitted_models_lack_a_statement():
     assert set(QUERIES) - set(EXACT) == {
@@ -32,24 +46,33 @@ def test_only_estimates_and_fitted_models_lack_a_statement():
     }
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_sample_tables(spark, sample_dir, name):
-    assert_same_table(QUERIES[name](spark, sample_dir), run_sql(statement_of(name), sample_dir))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result of each selected case. The cases run side by side, each in a session of its own."""
 
+    def compute(name, data_dir, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", EXACT)
-def test_awkward_tables_in_an_unusual_session(spark, awkward_dir, configure, small_groups_are_heavy, name):
-    configure({"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"})
-    assert_same_table(QUERIES[name](spark, awkward_dir), run_sql(statement_of(name), awkward_dir))
+    pool, futures = ThreadPoolExecutor(max_workers=5), {}
+    for test in request.session.items:
+        if test.function is test_query:
+            folder, name = test.callspec.params["folder"], test.callspec.params["name"]
+            futures[folder, name] = pool.submit(compute, name, request.getfixturevalue(folder), SETTINGS[folder])
+    yield futures
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    if name in NEED_CATEGORIES:
+@pytest.mark.parametrize(("folder", "name"), CASES)
+def test_query(request, results, folder, name):
+    result = results[folder, name].result
+    if folder == "empty_dir" and name in NEED_CATEGORIES:
         with pytest.raises(ValueError, match="category list is empty"):
-            QUERIES[name](spark, empty_dir)
+            result()
     elif name in EXACT:
-        assert_same_table(QUERIES[name](spark, empty_dir), run_sql(statement_of(name), empty_dir))
+        assert_same_table(result(), run_sql(statement_of(name), request.getfixturevalue(folder)))
     else:
         expected = [(None, None, 0, 0)] if name == "approx_distinct_products" else []
-        assert QUERIES[name](spark, empty_dir).collect() == expected
+        assert [tuple(row.values()) for row in result().to_pylist()] == expected
