@@ -33,7 +33,8 @@ def extract_to_csv(
         pages = pages.join(_configured(categories), CATEGORY_KEY, "left_semi")
     products = materialize(extract_products(pages, page_cap, shop_url))
     crawl = F.format_string("%s_%d", utc_stamp("scraped_at"), "crawl_id")
-    placed = _not_yet_written(products.withColumns({"category": F.col("category_slug"), "crawl": crawl}), output)
+    folders = {"category": F.url_encode("category_slug"), "crawl": crawl}
+    placed = _not_yet_written(products.withColumns(folders), output)
     # The cost here is per file, not per byte, so the number of tasks is fixed rather than left to Spark.
     by_crawl = placed.repartition(shuffle_partitions(pages.sparkSession), "crawl_id")
     in_order = by_crawl.sortWithinPartitions(*_LAYOUT, "page_no", "item_no")

@@ -32,7 +32,7 @@ def extract_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def quick_listing_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a short product list per category as CSV, with the first sighting of each id."""
     listing = materialize(items.short_listing(_pages(spark, data_dir)))
-    by_category = listing.withColumn("category", F.col("category_slug")).hint("rebalance", "category")
+    by_category = listing.withColumn("category", F.url_encode("category_slug")).hint("rebalance", "category")
     write_csv(by_category, new_folder(spark, "listing"), ["category"])
     return listing
 

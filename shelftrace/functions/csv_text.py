@@ -4,10 +4,14 @@ Spark's CSV reader binds cells by position under one header for all files. Worki
 every file have its own header within a single job.
 """
 
+from datetime import MAXYEAR, MINYEAR
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, TimestampType
 
+from shelftrace.functions.times import utc_day
+
 # The quantifiers are possessive, so matching takes linear time and constant stack on texts of any length.
 _RECORD = r'(?:\A\ufeff)?+((?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++)'
 _CELL = r'((?:"[^"]*+"?+)*+[^,]*+)(?:,|\z)'
@@ -68,7 +72,8 @@ def _truth_value(cell: Column) -> Column:
 
 
 def _instant(cell: Column) -> Column:
-    return F.when(cell.rlike(_INSTANT), cell.try_cast("timestamp"))
+    value = cell.try_cast("timestamp")
+    return F.when(cell.rlike(_INSTANT) & F.year(utc_day(value)).between(MINYEAR, MAXYEAR), value)
 
 
 _READERS = {

@@ -102,6 +102,7 @@ class Inspection:
 
     @classmethod
     def of(cls, records: DataFrame, stage: Stage, budget: int = BAD_RECORD_BUDGET) -> Inspection:
+        """Check records and stage the outcome, so that all later steps see the files as they were now."""
         checked = stage(check_records(records))
         return cls(checked, stage(judge_files(checked, budget)))
 

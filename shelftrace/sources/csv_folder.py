@@ -15,8 +15,8 @@ from shelftrace.functions.evaluation import evaluated_once
 from shelftrace.functions.times import utc_day
 from shelftrace.operators.sequences import Sequences, before
 from shelftrace.operators.skew import lookup
-from shelftrace.sources.inbox import FileTable, column_positions, header_names
-from shelftrace.sources.locations import Location
+from shelftrace.sources.inbox import FileTable, column_positions, header_names, is_input_file
+from shelftrace.sources.locations import Location, stream_options
 from shelftrace.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -43,9 +43,11 @@ class CsvFolder:
             log.warning("Spark cannot read %s; give it a name without the leading underscore", hidden.path)
 
     def listing(self) -> DataFrame:
+        """The files' paths. No text is read for this."""
         return self._listing.select("file_path")
 
     def records(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The records of all files, or of the wanted ones."""
         chosen = materialize(self._listing if wanted is None else self._listing.join(wanted, "file_path", "semi"))
         days, largest = chosen.agg(F.collect_set(utc_day("arrived_at")), F.max("bytes")).first()
         # Spark applies filters on file metadata while it plans, so files of other days are never opened.
@@ -66,14 +68,15 @@ class CsvFolder:
         return records.unionByName(_records_from_lines(materialize(lines.join(chosen, "file_path", "semi"))))
 
     def stream(self, files_per_batch: int) -> DataFrame:
-        """The folder's files as they arrive, with ``file_path``, ``arrived_at`` and ``csv_text``."""
+        """The folder's own files as they arrive, with ``file_path``, ``arrived_at`` and ``csv_text``."""
         reader = self.location.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        files = reader.options(**self._options, maxFilesPerTrigger=files_per_batch).load(self.location.pattern)
+        files = reader.options(**stream_options(files_per_batch)).load(f"{self.location.pattern}/*.csv")
         return self._whole_texts(files)
 
     @cached_property
     def _options(self) -> dict:
-        return {"pathGlobFilter": "*.csv", "recursiveFileLookup": self.recursive} if self.location.is_folder() else {}
+        """Without recursion, one subfolder named like a partition would make Spark hide all other files."""
+        return {"pathGlobFilter": "*.csv", "recursiveFileLookup": True} if self.location.is_folder() else {}
 
     @cached_property
     def _files(self) -> DataFrame:
@@ -84,6 +87,8 @@ class CsvFolder:
         """Scans pass over empty files, so the names come from the list that Spark made to plan the scan."""
         uris = pa.table({"uri": pa.array(self._files.inputFiles(), pa.string())})
         names = self.location.spark.createDataFrame(uris).select(self._relative_path(F.col("uri")))
+        if self.location.is_folder() and not self.recursive:
+            names = names.where(is_input_file())
         sizes = self._files.select(*self._identity(), F.col("_metadata.file_size").alias("bytes"))
         return materialize(names.join(sizes, "file_path", "left"))
 

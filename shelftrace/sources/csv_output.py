@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelftrace.sources.locations import Location
+from shelftrace.sources.locations import Location, fresh_attempt
 
 # RFC 4180 quoting in UTF-8. Lines end in LF: with CRLF, Spark would also rewrite line breaks inside cells.
 _DIALECT = {
@@ -24,7 +24,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), append: bool = False) -> None:
     """Write files with a header each. Nothing is overwritten: an existing folder is an error or is added to."""
-    writer = rows.write.mode("append" if append else "errorifexists").options(**_DIALECT)
+    writer = rows.write.mode("append" if append else "errorifexists").options(**_DIALECT, **fresh_attempt())
     writer.partitionBy(*partition_by).csv(folder)
 
 

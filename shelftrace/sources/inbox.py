@@ -43,9 +43,11 @@ class FileTable:
         return cls(read_table(spark, data_dir, "scrape_files").where(is_input_file()))
 
     def listing(self) -> DataFrame:
+        """The files' paths. No text is read for this."""
         return self.files.select("file_path")
 
     def records(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The records of all files, or of the wanted ones."""
         files = self.files if wanted is None else self.files.join(wanted, "file_path", "left_semi")
         numbered = (
             files.withColumn("records", evaluated_once(split_records("csv_text")))

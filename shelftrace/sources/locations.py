@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -31,9 +32,11 @@ class Location:
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)
 
     def is_folder(self) -> bool:
+        """Whether there is a folder at this path."""
         return self._file_system.isDirectory(self._path)
 
     def absolute_path(self) -> str:
@@ -69,6 +72,16 @@ class Location:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def fresh_attempt() -> dict[str, int]:
+    """Writer options. With the default attempt id, a write also commits task output that a killed job left."""
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+
+
+def stream_options(files_per_batch: int) -> dict[str, int | str]:
+    """Options of a file stream. By default, it would pass over files that land with a week-old time stamp."""
+    return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+
+
 class OwnFolder:
     """A folder with a new unique name that this run creates, and so the only kind that it may remove."""
 

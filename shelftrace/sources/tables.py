@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import logging
-import secrets
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -20,7 +19,7 @@ from pyspark.sql.types import DateType, StructType
 
 from shelftrace.functions.times import utc_day
 from shelftrace.schemas import struct_of
-from shelftrace.sources.locations import Location, OwnFolder
+from shelftrace.sources.locations import Location, OwnFolder, fresh_attempt
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +48,7 @@ class Table:
 
     @property
     def spark(self) -> SparkSession:
+        """The session that reads and writes the table."""
         return self.location.spark
 
     def is_built(self) -> bool:
@@ -152,9 +152,7 @@ class Table:
         writer = self._arranged(rows.to(self.schema), grouped).write.mode(mode)
         if self.partitioning:
             writer = writer.partitionBy(self.partitioning.name)
-        # With the default attempt id, this write would also commit task output that a killed job left.
-        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.location.path)
+        writer.options(partitionOverwriteMode=overwrite_mode, **fresh_attempt()).parquet(self.location.path)
 
     def _arranged(self, rows: DataFrame, grouped: bool) -> DataFrame:
         """Rows laid out for few files of even size. A large partition is written by many tasks."""

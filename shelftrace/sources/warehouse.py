@@ -32,6 +32,7 @@ class Warehouse:
 
     @property
     def folder(self) -> Location:
+        """The folder of the target's tables."""
         return Location(self.spark, self.root) / self.target
 
     def table(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, TimestampType
 
 from shelftrace.functions.times import utc_week
-from shelftrace.models.dimension import ATTRIBUTES, refresh_dimension
+from shelftrace.models.dimension import ATTRIBUTES, dimension_table, refresh_dimension
 from shelftrace.models.versions import BY_CLOSING_WEEK, LAST_SEEN, VALIDITY, refresh_versions, versions
 from shelftrace.operators.merge import insert_missing
 from shelftrace.schemas import SNAPSHOT_KEY, raw_columns, struct_of
@@ -38,6 +38,8 @@ def alerts_table(warehouse: Warehouse) -> Table:
 
 def _update_dimension(warehouse: Warehouse, batch: DataFrame) -> None:
     history = warehouse.table("attribute_history", _ATTRIBUTE_HISTORY, BY_SCRAPE_DATE)
+    if dimension_table(warehouse).is_built() and not history.location.exists():
+        raise ValueError("this warehouse's dimension comes from builds; the stream needs a warehouse of its own")
     insert_missing(history, batch, SNAPSHOT_KEY)
     refresh_dimension(warehouse, history, batch)
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelftrace.sources.locations import Location
+from shelftrace.sources.locations import Location, stream_options
 from shelftrace.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1_000
@@ -22,7 +22,7 @@ def parquet_stream(
     # A stream takes a single file only as a wildcard pattern, which braces around its name make of it.
     folder, slash, name = source.pattern.rpartition("/")
     pattern = source.pattern if source.is_folder() else f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(**stream_options(files_per_batch), recursiveFileLookup=True)
     return reader.parquet(pattern)
 
 

@@ -118,7 +118,7 @@ def _pages(random: Random) -> list[dict]:
     pages = []
     for crawl_id in range(30):
         crawl = {
-            "category_slug": random.choice(["cups", "a b/c=%[1]"]),
+            "category_slug": random.choice(["cups", "é b/c=%[1]"]),
             "scraped_at": at(random.choice([0, 0.99999, 1])),
         }
         for page_no in range(1, 60 if crawl_id == 9 else random.randrange(2, 7)):

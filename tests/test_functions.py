@@ -98,7 +98,8 @@ def test_whole_numbers_are_exact_in_any_notation(spark):
         (
             TimestampType(),
             {"2026-04-29T02:00:00.1234567+02:00": datetime(2026, 4, 29, 0, 0, 0, 123456, UTC)},
-            ["2026-02-29T00:00:00Z", "2026-04-29T00:00:00", "2026-04-29 00:00:00Z", "2026-04-29T25:00:00Z"],
+            ["2026-02-29T00:00:00Z", "2026-04-29T00:00:00", "2026-04-29 00:00:00Z", "2026-04-29T25:00:00Z"]
+            + ["0000-01-01T00:00:00Z", "9999-12-31T23:00:00-02:00"],
         ),
     ],
 )

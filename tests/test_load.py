@@ -26,6 +26,7 @@ FILES = {
     "junk.csv": csv_text([snapshot(4, 0), {"title": "no key"}, {"title": "no key"}]),
     "narrow.csv": csv_text([snapshot(5, 0)], SCRAPED.names[:-2] + ["scraped_at"]),
     "old/nested.csv": csv_text([snapshot(6, 0)]),
+    "year=2025/like a partition.csv": csv_text([snapshot(6, 0)]),
     "upper.CSV": csv_text([snapshot(7, 0)]),
 }
 

@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the order, the batch boundaries and the restarts."""
 
 import os
+import time
 from dataclasses import replace
 from random import Random
 
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelftrace.load.raw import raw_table
 from shelftrace.load.validation import quarantine_table
-from shelftrace.models.dimension import read_dimension
+from shelftrace.models.dimension import dimension_table, product_dimension, read_dimension
 from shelftrace.schemas import INPUT_TABLES, PAGES, RAW
 from shelftrace.sources.csv_folder import CsvFolder
 from shelftrace.sources.datasets import read_snapshots
@@ -22,7 +23,7 @@ from shelftrace.streaming.monitors import CATEGORY_WINDOWS, LATEST_STATE, latest
 from shelftrace.streaming.pages import PAGE_EXTRACT, sightings_table
 from shelftrace.streaming.runner import parquet_stream
 from tests.awkward import awkward_tables
-from tests.builders import arrow_table, at, body, data_files, item, page, snapshot, values, write_files
+from tests.builders import arrow_table, at, body, data_files, frame, item, page, snapshot, values, write_files
 from tests.comparison import assert_same_table, run_sql
 
 CASES = [
@@ -105,3 +106,17 @@ def test_products_wait_for_the_pages_before_them(spark, warehouse, landing):
     assert products_after(3, body([item(20), item(30)])) == []
     assert products_after(1, body([item(10)], "a")) == [(10, 1)]
     assert products_after(2, body([item(20)], "b")) == [(10, 1), (20, 2), (30, 3)]
+
+
+def test_a_file_that_lands_with_an_old_time_stamp_is_not_passed_over(spark, warehouse, landing):
+    for product, age in enumerate([0, 30 * 86_400]):
+        land(landing, [snapshot(product, 0)])
+        os.utime(landing / f"{product}.parquet", (time.time() - age,) * 2)
+        LATEST_STATE.run(warehouse, parquet_stream(spark, str(landing), RAW))
+    assert values(latest_state_table(warehouse).read(), "product_id") == [0, 1]
+
+
+def test_the_dimension_stream_refuses_a_dimension_whose_history_it_lacks(spark, warehouse):
+    dimension_table(warehouse).overwrite(product_dimension(frame(spark, [snapshot(1, 5)])))
+    with pytest.raises(ValueError, match="warehouse of its own"):
+        DIMENSION_UPDATES.apply(warehouse, frame(spark, [snapshot(1, 0)]))
