@@ -1,5 +1,7 @@
 """Control over how often a costly expression is computed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def evaluated_once(value: Column) -> Column:
     times. It does not do so with the output of a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once even if the body reads it for each element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -43,17 +43,25 @@ class Location:
         """The path from the root of its file system, without scheme and host."""
         return self._file_system.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The full, percent-encoded address, for readers and writers other than Spark's."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def glob(self, pattern: str) -> list[Location]:
         """What matches a wildcard pattern below this folder, sorted by path."""
         found = self._file_system.globStatus(Location(self.spark, f"{self.pattern}/{pattern}")._path) or []
         return [Location(self.spark, status.getPath().toString()) for status in found]
 
     def write_marker(self, text: str = "") -> None:
-        """Create a small new file, which appears with all of its text or not at all."""
+        """Create a small new text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small new file, which appears with all of its content or not at all."""
         draft = Location(self.spark, f"{self.path}.draft")._path
         stream = self._file_system.create(draft)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._file_system.rename(draft, self._path):
