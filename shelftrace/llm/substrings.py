@@ -81,9 +81,9 @@ class RepeatedPassages:
 
     def _window_starts_near_shared_anchors(self, texts: DataFrame) -> DataFrame:
         """Per ``doc_id``, the ``spans`` in which the windows start that hold an anchor of another document."""
-        anchors = texts.mapInArrow(self._anchors, "doc_id long, position int, key long")
+        anchors = texts.mapInArrow(self._anchors, "doc_id long, position int, key long, is_shared boolean")
         same = Window.partitionBy(_spread_key())
-        is_shared = F.col("key").isNull() | (F.min("doc_id").over(same) < F.max("doc_id").over(same))
+        is_shared = F.col("is_shared") | (F.min("doc_id").over(same) < F.max("doc_id").over(same))
         shared = anchors.withColumn("is_shared", is_shared).where("is_shared")
         return _spans(shared, F.col("doc_id"), before=self.period - 1, after=1)
 
@@ -98,7 +98,7 @@ class RepeatedPassages:
         return _spans(repeats, F.struct("doc_id", "variant").alias("identity"), before=0, after=self.window)
 
     def _anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The anchors of whole texts. The key is null if an earlier document of the batch has the anchor."""
+        """The anchors of whole texts, and whether their batch shares them. Only its earliest document has the key."""
         width = self.window - self.period + 1
         in_cover = np.isin(np.arange(self.period), np.mod(self.cover, self.period))
         for batch in bounded(batches, _BATCH_BYTES):
@@ -108,8 +108,15 @@ class RepeatedPassages:
             row, position = row[chosen], position[chosen]
             doc_ids = batch["doc_id"].to_numpy()[row]
             keys = window_hashes(words.hashes(), width)[words.offsets[row] + position].view(np.int64)
-            key_column = pa.array(keys, mask=_follows_earlier(doc_ids, keys))
-            yield pa.record_batch({"doc_id": doc_ids, "position": position.astype(np.int32), "key": key_column})
+            least, greatest = _id_range(doc_ids, keys)
+            yield pa.record_batch(
+                {
+                    "doc_id": doc_ids,
+                    "position": position.astype(np.int32),
+                    "key": pa.array(keys, mask=least < doc_ids),
+                    "is_shared": least < greatest,
+                }
+            )
 
     def _extensions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The windows that start in the spans. Their hashes are null if an earlier document of the batch has them."""
@@ -123,7 +130,7 @@ class RepeatedPassages:
             doc_ids, hashes, at = batch["doc_id"].to_numpy()[row], words.hashes(), words.offsets[row] + position
             keys = window_hashes(hashes, self.window)[at].view(np.int64)
             checks = window_hashes(mix(hashes), self.window)[at].astype(np.int32)
-            is_settled = _follows_earlier(doc_ids, keys, checks)
+            is_settled = _id_range(doc_ids, keys, checks)[0] < doc_ids
             yield pa.record_batch(
                 {
                     "doc_id": doc_ids,
@@ -135,13 +142,13 @@ class RepeatedPassages:
             )
 
 
-def _follows_earlier(doc_ids: np.ndarray, *hashes: np.ndarray) -> np.ndarray:
-    """Whether an element with the same hashes has a smaller id."""
+def _id_range(doc_ids: np.ndarray, *hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element, the least and the greatest id among those with the same hashes."""
     order = np.argsort(hashes[0])
-    starts = run_starts(*(column[order] for column in hashes))
-    least = np.empty_like(doc_ids)
-    least[order] = np.repeat(np.minimum.reduceat(doc_ids[order], starts), np.diff(starts, append=len(order)))
-    return least < doc_ids
+    starts, ordered = run_starts(*(column[order] for column in hashes)), doc_ids[order]
+    run = np.empty_like(order)
+    run[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
+    return np.minimum.reduceat(ordered, starts)[run], np.maximum.reduceat(ordered, starts)[run]
 
 
 def _spread_key() -> Column:
