@@ -6,6 +6,7 @@ restored text is never scanned again, and a changed rule runs alone. The ledger
 """
 
 import hashlib
+from codecs import BOM_UTF32_BE
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -180,7 +181,9 @@ def _without_spans(text: Column, spans: Column, placeholder: str) -> Column:
     gaps = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), (end - start).alias("size")))
     kept = F.filter(gaps, lambda gap, at: (gap.size > 0) | (at == 0) | (at == F.size(spans)))
 
-    def pieces(wide: Column) -> Column:
-        return F.transform(kept, lambda gap: F.decode(F.substring(wide, 4 * gap.start + 1, 4 * gap.size), "UTF-32"))
+    def piece(wide: Column, gap: Column) -> Column:
+        """The decoder drops one leading byte-order mark, which must not be the text's own."""
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * gap.start + 1, 4 * gap.size)), "UTF-32")
 
-    return F.array_join(let(F.encode(text, "UTF-32"), pieces), placeholder)
+    pieces = let(F.encode(text, "UTF-32"), lambda wide: F.transform(kept, lambda gap: piece(wide, gap)))
+    return F.array_join(pieces, placeholder)
