@@ -5,22 +5,22 @@ takes O(n log n) steps, however long it is. Both operators work row by row, with
 """
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelftrace.llm.documents import texts_of
 from shelftrace.llm.tokenizing import SLICE_BYTES, Tokens, WordwiseEncoder, binary_values, bytes_of
 from shelftrace.llm.words import bounded
 from shelftrace.sources.shipping import for_python_tasks
 
-# How byte-level tokenizers split a text before they merge, and the bytes that their files show as themselves.
-_PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The bytes that the files of byte-level tokenizers show as themselves.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
@@ -71,12 +71,14 @@ class ByteBpe:
         hidden = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
         byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
-        self._byte_ids = {byte: vocabulary[letter] for letter, byte in byte_of.items()}
+        # What counts as a letter changes with the Unicode version, so words are split by the file's own library.
+        self._splitter = ByteLevel(add_prefix_space=False)
+        self._byte_ids = {letter: vocabulary[letter] for letter in byte_of}
         self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
         self._merged = [vocabulary[left + right] for left, right in merges]
         self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         spellings = {token_id: bytes(map(byte_of.get, token)) for token, token_id in vocabulary.items()}
         spellings |= {token_id: content.encode() for content, token_id in self._added.items()}
@@ -95,8 +97,8 @@ class ByteBpe:
             if part in self._added:
                 ids.append(self._added[part])
                 continue
-            for word in _PRE_TOKEN.findall(part):
-                ids += merge_symbols([self._byte_ids[byte] for byte in word.encode()], self._ranks, self._merged)
+            for word, _ in self._splitter.pre_tokenize_str(part):
+                ids += merge_symbols([self._byte_ids[letter] for letter in word], self._ranks, self._merged)
         return ids
 
 
