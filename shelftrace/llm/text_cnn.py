@@ -1,14 +1,14 @@
 """A small convolutional text classifier (after Kim 2014) in numpy.
 
 A word's vector is the sum of the embeddings of its hashed spelling and its hashed beginnings, so unseen forms of
-a known stem count too. Filters of several widths slide over the whole text, each keeps its greatest response,
-and a logistic unit weighs those.
+a known stem count too. Filters of several widths slide over the whole text, max pooling keeps the few
+greatest responses of each, and a logistic unit weighs those. One stray word thus counts less than several.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,13 @@ import pyarrow.compute as pc
 
 from shelftrace.llm.words import Words, bounded, expand, hash_strings, mix, offsets_of
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (3, 4, 5, 6, 7)
 _EDGE_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…"
-# Words are hashed into this many buckets. Only those met in training are stored; the others embed as zero.
+# Words are hashed into this many buckets. Only those met in training are stored; the others embed as zero, as
+# does bucket 0, which stands for a stem that a word is too short for.
 _BUCKET_BITS = 40
+# For the start: the smoothing of a feature's counts, and how close to a text's best evidence is good enough.
+_PRIOR_WORDS, _NEAR_BEST = 10, 0.7
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,8 @@ class Training:
 
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
-    filters_per_width: int = 8
+    filters_per_width: int = 4
+    maxima: int = 3
     epochs: int = 3
     min_steps: int = 400
     batch_size: int = 16
@@ -49,10 +53,10 @@ class _Texts:
         for batch in bounded([pa.record_batch({"text": texts})], 8 << 20):
             words = Words.of(batch["text"])
             plain = pc.utf8_lower(pc.utf8_trim(words.vocabulary, _EDGE_PUNCTUATION)).dictionary_encode()
-            hashes = [hash_strings(plain.dictionary)]
+            hashes, lengths = [hash_strings(plain.dictionary)], pc.utf8_length(plain.dictionary).to_numpy()
             for length in _STEM_LENGTHS:
                 stems = pc.utf8_slice_codeunits(plain.dictionary, 0, length).dictionary_encode()
-                hashes.append(mix(hash_strings(stems.dictionary) + length)[stems.indices.to_numpy()])
+                hashes.append(mix(hash_strings(stems.dictionary))[stems.indices.to_numpy()] * (lengths > length))
             features.append((np.column_stack(hashes) >> (64 - _BUCKET_BITS)).view(np.int64))
             codes += np.split(plain.indices.to_numpy()[words.codes] + known, words.offsets[1:-1])
             known += len(plain.dictionary)
@@ -65,20 +69,20 @@ class TextCnn:
     def __init__(self, buckets: np.ndarray, training: Training, random: np.random.Generator):
         widths = np.repeat(training.widths, training.filters_per_width)
         self.buckets = buckets
-        self.embeddings = random.normal(0, 0.02, (len(buckets) + 1, training.dimensions)).astype(np.float32)
+        self.embeddings = random.normal(0, 0.005, (len(buckets) + 1, training.dimensions)).astype(np.float32)
         self.embeddings[0] = 0
         # Indexed by tap, filter and dimension. The taps beyond a filter's width stay zero.
         self._taps = (np.arange(widths.max())[:, None] < widths)[:, :, None]
         shape = (*self._taps.shape[:2], training.dimensions)
         self.filters = (random.normal(0, 0.3, shape) * self._taps).astype(np.float32)
-        self.weights = np.full(len(widths), 0.3)
+        self.weights = np.full((len(widths), training.maxima), 0.3)
         self.bias = 0.0
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> TextCnn:
         """Train on texts with labels of 0 and 1. Without both kinds, every text scores as the kind there is, or 0."""
         random, hashed = np.random.default_rng(training.seed), _Texts.of(texts)
-        model = cls(np.unique(hashed.features), training, random)
+        model = cls(np.unique(hashed.features[hashed.features > 0]), training, random)
         if labels.all() or not labels.any():
             model.weights[:], model.bias = 0, 10.0 if labels.any() else -10.0
             return model
@@ -100,9 +104,12 @@ class TextCnn:
         return self._probabilities(self._pool(inputs, offsets)[0])
 
     def _embedding_rows(self, hashed: _Texts) -> _Texts:
-        distinct, inverse = np.unique(hashed.features, return_inverse=True)
-        before, through = (np.searchsorted(self.buckets, distinct, side) for side in ("left", "right"))
-        return _Texts(np.where(through > before, through, 0).astype(np.int32)[inverse], hashed.codes)
+        encoded = pa.array(hashed.features.ravel()).dictionary_encode()
+        distinct, inverse = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(hashed.features.shape)
+        order, rows = np.argsort(distinct), np.empty(len(distinct), np.int32)
+        before, through = (np.searchsorted(self.buckets, distinct[order], side) for side in ("left", "right"))
+        rows[order] = np.where(through > before, through, 0)
+        return _Texts(rows[inverse], hashed.codes)
 
     def _word_vectors(self, rows: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(column, axis=0) for column in rows.T)
@@ -117,13 +124,18 @@ class TextCnn:
         return inputs, places, offsets
 
     def _pool(self, inputs: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per text and filter, the greatest response and its place. The margins respond with 0, as a ReLU would."""
+        """Per text and filter, the greatest responses and their places. Margins respond with 0, as a ReLU would."""
         responses = sum(tap @ inputs[step : step + offsets[-1]].T for step, tap in enumerate(self.filters))
-        peaks = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in pairwise(offsets)])
-        return responses[np.arange(len(responses)), peaks], peaks
+        shape, filters = (len(offsets) - 1, *self.weights.shape), np.arange(len(responses))
+        pooled, peaks = np.empty(shape), np.empty(shape, np.intp)
+        for rank in range(shape[-1]):
+            peaks[..., rank] = [start + responses[:, start:end].argmax(axis=1) for start, end in pairwise(offsets)]
+            pooled[..., rank] = responses[filters, peaks[..., rank]]
+            responses[filters, peaks[..., rank]] = 0
+        return pooled, peaks
 
     def _probabilities(self, pooled: np.ndarray) -> np.ndarray:
-        return np.exp(-np.logaddexp(0, -((pooled * self.weights).sum(axis=1) + self.bias)))
+        return np.exp(-np.logaddexp(0, -((pooled * self.weights).sum(axis=(1, 2)) + self.bias)))
 
     def _descend(self, features: np.ndarray, codes: list[np.ndarray], labels: np.ndarray, rate: float) -> None:
         """One step against the gradient of the log loss, which reaches only the windows that were pooled."""
@@ -133,28 +145,31 @@ class TextCnn:
         rows[places] = word_rows
         pooled, peaks = self._pool(inputs, offsets)
         errors = rate * (self._probabilities(pooled) - labels) / len(labels)
-        by_filter = (errors[:, None] * self.weights)[:, :, None].astype(np.float32)
+        by_peak = (errors[:, None, None] * self.weights)[..., None].astype(np.float32)
         for step, tap in enumerate(self.filters):
-            np.subtract.at(self.embeddings, rows[peaks + step], (by_filter * tap)[:, :, None, :])
-            tap -= (by_filter * inputs[peaks + step]).sum(axis=0) * self._taps[step]
+            np.subtract.at(self.embeddings, rows[peaks + step], (by_peak * tap[:, None])[..., None, :])
+            tap -= (by_peak * inputs[peaks + step]).sum(axis=(0, 2)) * self._taps[step]
         self.embeddings[0] = 0
-        self.weights -= errors @ pooled
+        self.weights -= np.tensordot(errors, pooled, 1)
         self.bias -= errors.sum()
 
     def _start_from_evidence(self, sample: _Texts, labels: np.ndarray) -> None:
-        """Mark, in the first dimension, the feature of each positive text that best tells the labels apart.
+        """Mark, in the first dimension, the features of each positive text that best tell the labels apart.
 
         Max pooling learns only from the windows that it picks. From a random start it would seldom pick the few
         telling words of a long text, and would learn rare words by heart instead.
         """
         counts = np.zeros((2, len(self.embeddings)))
         for codes, label in zip(sample.codes, labels):
-            counts[label, sample.features[codes].ravel()] += 1
-        share = labels.mean()
-        evidence = np.log((counts[1] + 2 * share) / share) - np.log((counts[0] + 2 * (1 - share)) / (1 - share))
-        for codes, label in zip(sample.codes, labels):
+            np.add.at(counts[label], sample.features[np.unique(codes)].ravel(), 1.0)
+        share = (counts[1].sum() + 1) / (counts.sum() + 2)
+        evidence = np.log(counts[1] / share + _PRIOR_WORDS) - np.log(counts[0] / (1 - share) + _PRIOR_WORDS)
+        evidence[0] = 0
+        self.embeddings[:, 0] = 0
+        for codes in compress(sample.codes, labels):
             rows = sample.features[codes].ravel()
-            if label and len(rows) and evidence[best := rows[evidence[rows].argmax()]] > 1:
-                self.embeddings[best, 0] = 1
-        self.filters[:, :, 0] = np.abs(self.filters[:, :, 0]) + self._taps[:, :, 0]
-        self.bias = -5.0
+            best = rows[evidence[rows] > _NEAR_BEST * evidence[rows].max(initial=0)]
+            self.embeddings[best, 0] = np.tanh(evidence[best] / 2)
+        self.filters[:, :, 0] = 0
+        self.filters[0, :, 0] = 1
+        self.bias = -self.weights.sum() / 2
