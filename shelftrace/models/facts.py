@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 
 from shelftrace.functions.times import utc_day
 from shelftrace.models.staging import staging_columns
-from shelftrace.operators.merge import upsert
+from shelftrace.operators.merge import matching_rows, upsert
 from shelftrace.schemas import SNAPSHOT_KEY, STAR_COLUMNS, struct_of
 from shelftrace.sources.tables import BY_SCRAPE_DATE, Table
 from shelftrace.sources.warehouse import Warehouse
@@ -70,7 +70,7 @@ def merge_by_key(fact: Table, staging: DataFrame) -> None:
     Their ``arrival`` is 'replaced' if the fact had the key, 'late' if it had a snapshot as new, else 'new'.
     """
     fact.recover()
-    known = fact.read_around(staging).select(*SNAPSHOT_KEY, F.lit(True).alias("is_known"))
+    known = matching_rows(fact, staging, SNAPSHOT_KEY).select(*SNAPSHOT_KEY, F.lit(True).alias("is_known"))
     arrival = (
         F.when(F.col("is_known"), "replaced")
         .when(F.col("scraped_at") <= high_water_mark(fact), "late")

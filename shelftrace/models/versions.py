@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from shelftrace.functions.times import utc_day, utc_week
+from shelftrace.operators.merge import exchange
 from shelftrace.operators.sequences import Fold, product_timeline
-from shelftrace.operators.skew import MAX_BROADCAST_KEYS, lookup
+from shelftrace.operators.skew import MAX_BROADCAST_KEYS, broadcast_if_few, lookup
 from shelftrace.schemas import struct_of
 from shelftrace.sources.scratch import Stage, staging_area
 from shelftrace.sources.tables import Partitioning, Table
@@ -47,7 +48,8 @@ def refresh_versions(
 
     The result equals ``derive`` over the whole history, however often this is repeated. Only versions that
     reach up to their product's first batch row are derived again. A batch of new crawls therefore reads no
-    earlier day of the history; a late row reopens the versions from the one that it falls in.
+    earlier day of the history; a late row reopens the versions from the one that it falls in. Only the weeks in
+    which a version comes out different are rewritten.
 
     Returns the first closing week that may have changed, or None if nothing did.
     """
@@ -60,11 +62,11 @@ def refresh_versions(
         first_week = changes.agg(F.min(utc_week("changed_at"))).first()[0]
         if first_week is None:
             return None
-        weeks = table.partitions(since=first_week)
-        stored = lookup(table.read(weeks), changes, "product_id", "left")
-        is_affected = F.expr("changed_at IS NOT NULL AND (valid_to IS NULL OR valid_to >= changed_at)")
-        rebuilt = derive(stage(_snapshots_behind(stored.where(is_affected), changes, history, stage)))
-        table.replace(stored.where(~is_affected).to(table.schema).union(rebuilt.to(table.schema)), clear=weeks)
+        recent = table.read(table.partitions(since=first_week))
+        stored = recent.join(broadcast_if_few(changes, at_most=changes.count()), "product_id")
+        affected = stage(stored.where("valid_to IS NULL OR valid_to >= changed_at"))
+        rebuilt = derive(stage(_snapshots_behind(affected, changes, history, stage)))
+        exchange(table, affected, rebuilt, ["product_id", "valid_from"])
     return first_week
 
 

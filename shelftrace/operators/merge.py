@@ -27,34 +27,59 @@ def upsert(table: Table, batch: DataFrame, key: list[str], newest_by: Sequence[s
     with staging_area(table.spark) as stage:
         batch = stage(batch.to(table.schema))
         if table.partitioning is None:
-            kept, winners = _merge(table.read(), batch, batch.select(*key), newest_by)
-            table.replace(kept.unionByName(winners))
+            keys = broadcast_if_few(batch.select(*key), at_most=batch.count())
+            if table.read().join(keys, key, "left_semi").isEmpty():
+                table.append(batch)
+            else:
+                kept, winners = _merge(table.read(), batch, keys, newest_by)
+                table.replace(kept.unionByName(winners))
             return
         keys, matches = _overlap(table, batch, key, table.partitions_of(batch))
         contested = list(table.partitions_of(matches))
         is_contested = table.partitioning.value().isin(contested)
         if contested:
             kept, winners = _merge(table.read(contested), batch.where(is_contested), keys, newest_by)
-            by_partition = winners.withColumn("_day", table.partitioning.value()).hint("rebalance", "_day")
-            table.replace(kept.unionByName(by_partition.drop("_day")), grouped=True)
+            table.replace(kept.unionByName(_grouped(table, winners)), grouped=True)
         table.add(batch.where(~is_contested))
 
 
 def insert_missing(table: Table, batch: DataFrame, key: list[str]) -> list[date]:
-    """Add one row for each key of the batch that the table lacks, and return the batch's partitions.
+    """Add one row for each key of the batch that a partitioned table lacks, and return the batch's partitions.
 
     No stored file is rewritten.
     """
     distinct = batch.dropDuplicates(key)
-    if table.partitioning is None:
-        table.add(distinct.join(table.read(), key, "left_anti"))
-        return []
     sizes = table.partitions_of(batch)
     _, matches = _overlap(table, distinct, key, sizes)
     table.add(distinct.join(matches, key, "left_anti"))
     return list(sizes)
 
 
+def exchange(table: Table, old: DataFrame, new: DataFrame, key: list[str]) -> None:
+    """Put new rows in the place of some stored ones, in a partitioned table with one row per key.
+
+    Here a key's row may move to another partition. Only partitions in which the old and new rows differ are
+    rewritten, and their other rows pass through without a shuffle.
+    """
+    with staging_area(table.spark) as stage:
+        signed = [rows.to(table.schema).withColumn("_sign", F.lit(sign)) for rows, sign in ((old, -1), (new, 1))]
+        balances = signed[0].union(signed[1]).groupBy(*table.schema.names).agg(F.sum("_sign").alias("_sign"))
+        changes = stage(balances.where(F.col("_sign") != 0))
+        if sizes := table.partitions_of(changes):
+            gone = broadcast_if_few(changes.where(F.col("_sign") < 0).select(*key), at_most=sum(sizes.values()))
+            added = _grouped(table, changes.where(F.col("_sign") > 0).drop("_sign"))
+            table.replace(table.read(sizes).join(gone, key, "left_anti").unionByName(added), clear=sizes, grouped=True)
+
+
+def matching_rows(table: Table, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of a partitioned table that have a key of the batch."""
+    return _overlap(table, batch, key, table.partitions_of(batch))[1]
+
+
+def _grouped(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_day", table.partitioning.value()).hint("rebalance", "_day").drop("_day")
+
+
 def _overlap(table: Table, batch: DataFrame, key: list[str], sizes: Mapping[date, int]) -> tuple[DataFrame, DataFrame]:
     """The batch's keys that fall in stored partitions, and the stored rows that have such a key."""
     shared = sizes.keys() & table.partitions()

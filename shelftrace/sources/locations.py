@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import secrets
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cached_property
 from uuid import uuid4
 
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder, local or remote. Only names and tiny marker files are handled here, never data."""
+    """A file or folder, local or remote. No data passes through Python here, only names and small files."""
 
     spark: SparkSession
     path: str
@@ -49,8 +50,26 @@ class Location:
 
     def glob(self, pattern: str) -> list[Location]:
         """What matches a wildcard pattern below this folder, sorted by path."""
-        found = self._file_system.globStatus(Location(self.spark, f"{self.pattern}/{pattern}")._path) or []
-        return [Location(self.spark, status.getPath().toString()) for status in found]
+        return [Location(self.spark, status.getPath().toString()) for status in self._matches(pattern)]
+
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything below this folder matches a wildcard pattern. No names are fetched."""
+        return len(self._matches(pattern)) > 0
+
+    def modified_at(self) -> datetime:
+        """When a file was last changed."""
+        return datetime.fromtimestamp(self._file_system.getFileStatus(self._path).getModificationTime() / 1000, UTC)
+
+    def copy_to(self, target: Location) -> None:
+        """Stream a file's bytes into a new file."""
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        copy(self._file_system.open(self._path), target._file_system.create(target._path, False), 1 << 16, True)
+
+    def move_to(self, target: Location) -> None:
+        """Give a file another path on the same file system."""
+        self._file_system.mkdirs(target._path.getParent())
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_marker(self, text: str = "") -> None:
         """Create a small new text file."""
@@ -58,19 +77,21 @@ class Location:
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small new file, which appears with all of its content or not at all."""
-        draft = Location(self.spark, f"{self.path}.draft")._path
-        stream = self._file_system.create(draft)
+        draft = Location(self.spark, f"{self.path}.draft")
+        stream = self._file_system.create(draft._path)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if not self._file_system.rename(draft, self._path):
-            raise OSError(f"could not create {self.path}")
+        draft.move_to(self)
 
     def read_marker(self) -> str:
         """The text of a file that ``write_marker`` made."""
         return self.spark.read.text(self.pattern, wholetext=True).first().value
 
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus(Location(self.spark, f"{self.pattern}/{pattern}")._path) or []
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -1,8 +1,8 @@
 """Stored Parquet tables, partitioned by date, whose changes survive a stopped job.
 
-Spark cannot change several Parquet folders at once, so a job that dies while it replaces partitions could
-lose their rows. A change is therefore written beside the table first and applied from there. The next
-writer finds an unfinished change and applies it again. A table has one writer at a time.
+New rows are written once, in their final layout and out of the readers' sight. Only a write that has succeeded
+is swapped in, so a failed one leaves the table as it was. The swap takes a step per folder; if a job dies in
+between, the next writer finds the noted intent and finishes it. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from shelftrace.sources.locations import Location, OwnFolder, fresh_attempt
 
 log = logging.getLogger(__name__)
 
-_ROWS, _INTENT, _SETTLED = "rows", "intent.json", "settled"
+_ROWS, _INTENT, _SETTLED, _SUCCESS = "rows", "intent.json", "settled", "_SUCCESS"
+# Tables rely on Spark's success markers, so their writes make them whatever the session says.
+_WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class Table:
 
     def is_built(self) -> bool:
         """Whether a write of the whole table has run to its end."""
-        return (self.location / "_SUCCESS").exists()
+        return (self.location / _SUCCESS).exists()
 
     def partitions(self, since: date = date.min) -> list[date]:
         """The stored partitions from a date on, in order."""
@@ -92,9 +94,13 @@ class Table:
 
         Rows that are ``grouped`` by partition already, as those read from a like table are, need no shuffle.
         """
-        for change in self._unfinished_changes():
-            (change / _SETTLED).write_marker()
-        self._write(rows, "overwrite", grouped=grouped)
+        self.recover()
+        if not self.location.exists():
+            self._write(rows, "append", grouped=grouped)
+            return
+        self.replace(rows, self.partitions() if self.partitioning else (), grouped)
+        if not self.is_built():
+            (self.location / _SUCCESS).write_marker()
 
     def add(self, rows: DataFrame) -> None:
         """Add rows directly. A stopped job may leave a part of them, so the caller must be repeatable."""
@@ -102,14 +108,23 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows so that, after ``recover``, the table has all of them or none."""
-        self._change(rows, {"action": "append"})
+        self._change({"action": "append"}, rows)
 
     def replace(self, rows: DataFrame, clear: Iterable[date] = (), grouped: bool = False) -> None:
         """Replace the partitions that rows fall in, and empty those of ``clear`` that get no rows.
 
-        The rows may be derived from this table. Without partitioning, the whole table is replaced.
+        The rows may be derived from this table. Without partitioning, the whole table is replaced, from a copy.
         """
-        self._change(rows, {"action": "replace", "clear": [day.isoformat() for day in clear], "grouped": grouped})
+        if self.partitioning is None:
+            self._change({"action": "copy"}, rows)
+            return
+        clear = [day.isoformat() for day in clear]
+        intent = {"action": "swap", "clear": clear, "before": self._a_file_per_partition() if clear else {}}
+        change = OwnFolder(self._changes, "change")
+        (change.location / _INTENT).write_marker(json.dumps(intent))
+        self._write(rows, "overwrite", grouped=grouped)
+        self._clear(intent)
+        change.remove(first=_INTENT)
 
     def compact(self, since: date = date.min) -> None:
         """Rewrite the partitions from a date on, which turns many small appends into few sorted files."""
@@ -119,40 +134,58 @@ class Table:
     def recover(self) -> None:
         """Finish the change of a stopped job, if there is one. Writers call this before they read."""
         for change in self._unfinished_changes():
-            intent = json.loads((change / _INTENT).read_marker())
-            rows = self._rows_of(change)
-            if intent["action"] == "append":
-                rows = rows.exceptAll(self.read_around(rows))
-            self._apply(rows, intent)
+            self._finish(change, json.loads((change / _INTENT).read_marker()))
             (change / _SETTLED).write_marker()
-            log.warning("finished an interrupted write; %s is no longer needed", change.path)
+            log.warning("settled an interrupted write; %s is no longer needed", change.path)
 
-    def _change(self, rows: DataFrame, intent: dict) -> None:
+    def _change(self, intent: dict, rows: DataFrame) -> None:
         change = OwnFolder(self._changes, "change")
         try:
-            rows.to(self.schema).write.parquet((change.location / _ROWS).path)
+            self._at(change.location / _ROWS).add(rows)
         except Exception:
             change.remove()
             raise
         (change.location / _INTENT).write_marker(json.dumps(intent))
-        self._apply(self._rows_of(change.location), intent)
+        self._finish(change.location, intent)
         change.remove(first=_INTENT)
 
-    def _apply(self, rows: DataFrame, intent: dict) -> None:
+    def _finish(self, change: Location, intent: dict) -> None:
+        """Bring a change from any point after its intent to its end."""
         if intent["action"] == "append":
-            self._write(rows, "append")
+            for file in (change / _ROWS).glob("*/part-*" if self.partitioning else "part-*"):
+                file.move_to(self.location / file.path.rpartition(f"/{_ROWS}/")[2])
+        elif intent["action"] == "copy":
+            self._write(self._at(change / _ROWS).read(), "overwrite")
+        else:
+            # Spark swaps partitions in from such a folder, which it marks once all of them are written.
+            for staged in self.location.glob(".spark-staging-*"):
+                if (staged / _SUCCESS).exists() and not (staged / _SETTLED).exists():
+                    waiting = self._at(staged)
+                    self._write(waiting.read(waiting.partitions()), "overwrite", grouped=True)
+                    (staged / _SETTLED).write_marker()
+            if self._a_file_per_partition() != intent["before"]:
+                self._clear(intent)
+
+    def _clear(self, intent: dict) -> None:
+        """Empty the partitions to be cleared that still have their old files."""
+        if not intent["clear"]:
             return
-        self._write(rows, "overwrite", overwrite_mode="dynamic", grouped=intent["grouped"])
-        if intent["clear"]:
-            nothing = rows.drop(self.partitioning.name).limit(0)
-            for day in set(map(date.fromisoformat, intent["clear"])) - set(self.partitions_of(rows)):
-                nothing.write.mode("overwrite").parquet(self._folder(day).path)
-
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static", grouped: bool = False) -> None:
+        before, now = intent["before"], self._a_file_per_partition()
+        nothing = self.read([]).drop(self.partitioning.name)
+        for day in intent["clear"]:
+            if day in before and now.get(day) in (before[day], None):
+                nothing.write.mode("overwrite").parquet(self._folder(date.fromisoformat(day)).path)
+
+    def _a_file_per_partition(self) -> dict[str, str]:
+        """Spark names each file anew, so one name tells whether a partition has been replaced."""
+        files = self.location.glob(f"{self.partitioning.name}=*/[^_.]*")
+        return dict(file.path.rpartition(f"/{self.partitioning.name}=")[2].split("/") for file in files)
+
+    def _write(self, rows: DataFrame, mode: str, grouped: bool = False) -> None:
         writer = self._arranged(rows.to(self.schema), grouped).write.mode(mode)
         if self.partitioning:
             writer = writer.partitionBy(self.partitioning.name)
-        writer.options(partitionOverwriteMode=overwrite_mode, **fresh_attempt()).parquet(self.location.path)
+        writer.options(partitionOverwriteMode="dynamic", **_WITH_MARKER, **fresh_attempt()).parquet(self.location.path)
 
     def _arranged(self, rows: DataFrame, grouped: bool) -> DataFrame:
         """Rows laid out for few files of even size. A large partition is written by many tasks."""
@@ -178,5 +211,5 @@ class Table:
         changes = self._changes.glob("change-*")
         return [change for change in changes if (change / _INTENT).exists() and not (change / _SETTLED).exists()]
 
-    def _rows_of(self, change: Location) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet((change / _ROWS).pattern)
+    def _at(self, location: Location) -> Table:
+        return Table(location, self.schema, self.partitioning, self.cluster_by)

@@ -10,7 +10,8 @@ from pyspark.sql.types import DoubleType, LongType, TimestampType
 from shelftrace.functions.times import utc_week
 from shelftrace.models.dimension import ATTRIBUTES, dimension_table, refresh_dimension
 from shelftrace.models.versions import BY_CLOSING_WEEK, LAST_SEEN, VALIDITY, refresh_versions, versions
-from shelftrace.operators.merge import insert_missing
+from shelftrace.operators.merge import exchange, insert_missing
+from shelftrace.operators.skew import broadcast_if_few
 from shelftrace.schemas import SNAPSHOT_KEY, raw_columns, struct_of
 from shelftrace.sources.tables import BY_SCRAPE_DATE, Partitioning, Table
 from shelftrace.sources.warehouse import Warehouse
@@ -45,7 +46,7 @@ def _update_dimension(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def _update_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Refresh the runs of equal price, then write the alerts of the weeks in which such runs changed."""
+    """Refresh the runs of equal price, then the alerts of the batch's products. Only weeks that differ are written."""
     history = warehouse.table("price_history", _PRICE_HISTORY, BY_SCRAPE_DATE)
     levels = warehouse.table("price_levels", _PRICE_LEVELS, BY_CLOSING_WEEK)
     insert_missing(history, batch, SNAPSHOT_KEY)
@@ -53,8 +54,12 @@ def _update_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
     if first_week is not None:
         alerts = alerts_table(warehouse)
         alerts.recover()
-        changed = levels.read(levels.partitions(since=first_week))
-        alerts.replace(_drops(changed), clear=alerts.partitions(since=first_week))
+        products = broadcast_if_few(batch.select("product_id"), at_most=batch.count())
+
+        def recent(table: Table) -> DataFrame:
+            return table.read(table.partitions(since=first_week)).join(products, "product_id", "left_semi")
+
+        exchange(alerts, recent(alerts), _drops(recent(levels)), SNAPSHOT_KEY)
 
 
 def _price_levels(snapshots: DataFrame) -> DataFrame:

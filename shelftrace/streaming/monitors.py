@@ -6,7 +6,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from shelftrace.functions.numbers import positive
 from shelftrace.functions.times import utc_week
-from shelftrace.operators.merge import insert_missing, upsert
+from shelftrace.operators.merge import exchange, insert_missing, upsert
+from shelftrace.operators.skew import broadcast_if_few
 from shelftrace.schemas import SNAPSHOT_KEY, raw_columns, struct_of
 from shelftrace.sources.tables import BY_SCRAPE_DATE, Partitioning, Table
 from shelftrace.sources.warehouse import Warehouse
@@ -31,8 +32,11 @@ _WINDOWS = struct_of(
 
 
 def latest_state_table(warehouse: Warehouse) -> Table:
-    """One row per product: when it was first and last seen, and its last price, stock and rating."""
-    return warehouse.table("latest_state", _LATEST)
+    """One row per product: when it was first and last seen, and its last price, stock and rating.
+
+    It is stored by the week of the last sighting, so products that are no longer crawled are not written again.
+    """
+    return warehouse.table("latest_state", _LATEST, Partitioning("last_week", lambda: utc_week("last_seen_at")))
 
 
 def windows_table(warehouse: Warehouse) -> Table:
@@ -48,9 +52,18 @@ def _update_states(warehouse: Warehouse, batch: DataFrame) -> None:
     """Fold a batch into the stored states. Least and greatest don't mind seeing a row twice."""
     table = latest_state_table(warehouse)
     table.recover()
+    if not table.is_built():
+        table.overwrite(_folded(batch))
+        return
+    products = broadcast_if_few(batch.select("product_id"), at_most=batch.count())
+    touched = table.read().join(products, "product_id", "left_semi")
+    exchange(table, touched, _folded(touched.unionByName(batch)), ["product_id"])
+
+
+def _folded(states: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct("last_seen_at", *_STATE), "last_seen_at").alias("newest")
-    states = table.read().union(batch).groupBy("product_id").agg(F.min("first_seen_at").alias("first_seen_at"), newest)
-    table.replace(states.select("product_id", "first_seen_at", "newest.*"))
+    per_product = states.groupBy("product_id").agg(F.min("first_seen_at").alias("first_seen_at"), newest)
+    return per_product.select("product_id", "first_seen_at", "newest.*")
 
 
 def _update_windows(warehouse: Warehouse, batch: DataFrame) -> None:

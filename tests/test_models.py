@@ -107,3 +107,15 @@ def test_a_fact_that_was_built_empty_takes_rows_only_by_key(spark, warehouse):
         facts.merge_by_key(keyed, staging)
     assert appended.read().isEmpty()
     assert values(keyed.read(), "arrival") == ["new"]
+
+
+def test_a_late_row_rewrites_only_the_weeks_whose_versions_change(spark, warehouse):
+    history, dimension = raw_table(warehouse), dimension_table(warehouse)
+    history.add(frame(spark, [snapshot(n, day, title=f"week {day // 7}") for n in (1, 2) for day in range(0, 35, 7)]))
+    refresh_dimension(warehouse, history, history.read())
+    before, late = data_files(dimension.location.path), frame(spark, [snapshot(1, 8, title="late")])
+    history.add(late)
+    refresh_dimension(warehouse, history, late)
+    rewritten = {file.parent.name for file in before ^ data_files(dimension.location.path)}
+    assert rewritten == {f"closing_week={at(day).date()}" for day in (7, 14)}
+    assert_same_table(dimension.read(), product_dimension(history.read()))

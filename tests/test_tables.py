@@ -3,6 +3,7 @@
 import logging
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from shelftrace.load.raw import merge_staged, raw_table
 from shelftrace.operators.merge import insert_missing
 from shelftrace.schemas import RAW, SNAPSHOT_KEY
+from shelftrace.sources.locations import Location
 from shelftrace.sources.scratch import shared_folder, staging_area
 from shelftrace.sources.tables import Table
 from shelftrace.sources.warehouse import Warehouse
@@ -60,32 +62,60 @@ def test_a_merge_rewrites_only_days_in_which_a_key_matches(spark, table):
 
 
 def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, table, monkeypatch):
-    def lose_a_day(*args, **kwargs):
-        for file in files_of_day(table, 0):
+    write = Table._write
+
+    def die_in_the_second_swap(self, rows, mode, grouped):
+        """Leave what Spark has at that moment: day 0 swapped, day 1 gone but staged, day 2 old and staged."""
+        staging = self._at(self.location / ".spark-staging-1")
+        write(staging, rows, "append")
+        for file in files_of_day(table, 0) | files_of_day(table, 1):
             file.unlink()
+        for file in files_of_day(staging, 0):
+            file.rename(Path(table.location.path) / file.parent.name / file.name)
         raise Stopped
 
-    batch = frame(spark, [snapshot(1, 0, price_min=5.0)])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "_write", lose_a_day)
-        merge_staged(table, batch)
-    merge_staged(table, batch)
-    assert values(table.read([at(0).date()]), "product_id", "price_min") == [(1, 5.0), (2, 10.0)]
+        patch.setattr(Table, "_write", die_in_the_second_swap)
+        merge_staged(table, frame(spark, [snapshot(1, day, price_min=5.0) for day in range(3)]))
+    table.recover()
+    assert values(table.read(), "product_id", "price_min") == [(1, 5.0)] * 3 + [(2, 10.0)] * 3
+
+    merge_staged(table, frame(spark, [snapshot(2, 1, price_min=6.0)]))
+    table.recover()
+    assert values(table.read([at(1).date()]), "product_id", "price_min") == [(1, 5.0), (2, 6.0)]
+
 
-    merge_staged(table, frame(spark, [snapshot(2, 0, price_min=6.0)]))
+def test_a_merge_writes_a_matched_day_once(spark, table, monkeypatch):
+    written, write = [], Table._write
+
+    def count_and_write(self, rows, *args, **options):
+        written.append(rows.count())
+        write(self, rows, *args, **options)
+
+    monkeypatch.setattr(Table, "_write", count_and_write)
+    monkeypatch.setattr(Table, "_change", None)
+    merge_staged(table, frame(spark, [snapshot(2, 0, price_min=5.0)]))
+    assert sum(written) == table.read([at(0).date()]).count() == 3
+
+
+def test_a_rebuild_that_dies_after_its_swap_still_empties_the_other_days(spark, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "_clear", Mock(side_effect=Stopped))
+        table.overwrite(frame(spark, [snapshot(7, 0)]))
     table.recover()
-    assert values(table.read([at(0).date()]), "product_id", "price_min") == [(1, 5.0), (2, 6.0)]
+    assert values(table.read(), "product_id") == [7]
 
 
 def test_an_append_that_dies_halfway_is_completed_without_doubles(spark, table, monkeypatch):
-    write = Table._write
+    move = Location.move_to
 
-    def write_one_day(self, rows, mode):
-        write(self, rows.where(rows.scraped_at == at(6)), mode)
-        raise Stopped
+    def move_one_day(self, target):
+        if f"={at(6).date()}" in target.path:
+            raise Stopped
+        move(self, target)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "_write", write_one_day)
+        patch.setattr(Location, "move_to", move_one_day)
         table.append(frame(spark, [snapshot(9, day) for day in (5, 5, 6)]))
     table.recover()
     assert values(table.read().where("product_id = 9"), "scraped_at") == [at(5), at(5), at(6)]
