@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.functions.keys import fingerprint
-from shelftrace.operators.skew import lookup, tiled_join
+from shelftrace.operators.skew import HeavyGroups, lookup, tiled_join
 from shelftrace.sources.scratch import materialize
 
 # Sets of up to this many words are found by pairs of their rare words, longer ones by single words.
@@ -85,9 +85,11 @@ def _token_pairs(prefix: Column) -> Column:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    candidates = materialize(candidates)
+    hubs = {side: HeavyGroups.find(candidates, [f"set_{side}"]) for side in "ab"}
     for side in "ab":
         words = sets.select(F.col("set_id").alias(f"set_{side}"), F.col("words").alias(f"words_{side}"))
-        candidates = candidates.join(words, f"set_{side}")
+        candidates = lookup(candidates, words, f"set_{side}", heavy=hubs[side])
     shared = F.size(F.array_intersect("words_a", "words_b"))
     either = F.size("words_a") + F.size("words_b") - shared
     similar = candidates.where(_at_least(shared, either, threshold))

@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftrace.sources.scratch import materialize
+
 # A group with fewer rows than this setting is never treated as heavy.
 MIN_HEAVY_ROWS = "spark.shelftrace.minHeavyRows"
 _DEFAULT_MIN_HEAVY_ROWS = 20_000
 _SAMPLES_PER_HEAVY_GROUP = 100
-_MAX_TILED_KEYS = 10_000
-# Rows of a few fixed-width columns, so some tens of megabytes.
+# Rows of a few fixed-width columns or of a file name, so some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -92,20 +93,19 @@ def lookup(
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 500) -> DataFrame:
     """A many-to-many inner join that spreads the matches of a crowded key over many tasks.
 
-    The largest keys are cut into tiles of about ``tile_rows`` rows on each side; their number is limited so
-    that their sizes can be broadcast. All other keys are joined as one tile. Both sides are read twice.
+    Every key with more than ``tile_rows`` rows on a side is cut into tiles of about that size. Both sides are
+    read twice.
     """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    crowded = F.broadcast(
+    crowded = materialize(
         sides.groupBy(key)
         .agg(
             F.ceil(F.count_if("is_left") / tile_rows).alias("_left_tiles"),
             F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_right_tiles"),
         )
         .where(F.col("_left_tiles") * F.col("_right_tiles") > 1)
-        .orderBy(F.desc(F.col("_left_tiles") * F.col("_right_tiles")), key)
-        .limit(_MAX_TILED_KEYS)
     )
+    crowded = broadcast_if_few(crowded, at_most=crowded.count())
     tile = [key, "_left", "_right"]
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -122,7 +122,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 500
 
 
 def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
-    """Mark fixed-width keys for a broadcast if their counted number allows it; else the join shuffles."""
+    """Mark short keys for a broadcast if their counted number allows it; else the join shuffles."""
     return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
 
 
