@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrace.models.staging import STAGING_VIEW, staging_model
+from shelftrace.models.staging import STAGING_VIEW
 from shelftrace.quality import audits, freshness, rules
 from shelftrace.quality.suites import SUITES
 from shelftrace.schemas import SNAPSHOT_KEY
@@ -18,7 +18,8 @@ HOURLY_CHECK_TIMES = tuple(CHECK_TIME + timedelta(hours=hours) for hours in rang
 
 def dq_staging_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared tests of the staging model and count the failures of each."""
-    models = {STAGING_VIEW: staging_model(read_snapshots(spark, data_dir))}
+    # The values are tested as loaded. Casting them first could round a fault away, or fail on it.
+    models = {STAGING_VIEW: read_snapshots(spark, data_dir)}
     return rules.run_rules(models, {STAGING_VIEW: SUITES[STAGING_VIEW]}).drop("model")
 
 

@@ -28,7 +28,11 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), ap
     writer.partitionBy(*partition_by).csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote. Empty text comes back as null; a damaged record fails the job."""
+def read_csv(spark: SparkSession, folder: str, schema: StructType, subfolders: Sequence[str] = ()) -> DataFrame:
+    """Read what ``write_csv`` wrote, or some of its partitions. Empty text is null; a damaged record fails the job."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(Location(spark, folder).pattern)
+    root = Location(spark, folder)
+    if subfolders:
+        reader = reader.option("basePath", folder)
+    # By default, the parser takes NUL for a second escape character and drops it before a quote.
+    return reader.csv([(root / name).pattern for name in subfolders] or root.pattern, charToEscapeQuoteEscaping='"')

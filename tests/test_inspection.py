@@ -12,7 +12,7 @@ from tests.builders import data_files, frame, snapshot, values
 from tests.comparison import assert_same_table
 
 TEXTS = ["a\r\nb", "a\rb", "\n", " padded\t", '"', 'a\\"b', "\\", "#", "NA", "null"]
-TEXTS += ["\0", "\ufeffx", "é🎁", "x" * 100_000]
+TEXTS += ["\0", 'a,\0"b', '"\0\0,"\0', "\ufeffx", "é🎁", "x" * 100_000]
 
 
 def test_an_export_reads_back_in_spark_and_in_python(spark, tmp_path):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from shelftrace.quality import rules
 from shelftrace.quality.audits import drift_between, duplicate_keys
 from shelftrace.quality.freshness import table_freshness, volume_drops
-from tests.builders import at, frame, snapshot, values
+from shelftrace.quality.queries import dq_failing_rows, dq_staging_report
+from tests.builders import at, frame, snapshot, values, write_data_folder
 
 SUITE = [
     *rules.not_null("title"),
@@ -73,3 +74,10 @@ def test_copies_are_told_from_conflicts(spark):
     rows = [snapshot(1, 0), snapshot(1, 0, _source_file="again.csv"), snapshot(2, 0), snapshot(2, 0, title=None)]
     found = duplicate_keys({"staged": frame(spark, [*rows, snapshot(3, 0)])})
     assert values(found, "product_id", "variants", "files") == [(1, 1, 2), (2, 2, 1)]
+
+
+def test_the_report_and_the_row_list_agree_on_values_that_a_cast_would_change(spark, tmp_path):
+    rows = [snapshot(1, 0, price_min=-1e-10), snapshot(2, 0, rating=5.0000000001), snapshot(3, 0, reviews=-3 * 10**9)]
+    folder = write_data_folder(tmp_path, raw_products=rows)
+    for found in (dq_staging_report(spark, folder).where("failures = 1"), dq_failing_rows(spark, folder)):
+        assert values(found, "column_name") == ["price_min", "rating", "reviews"]
