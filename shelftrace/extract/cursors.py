@@ -1,10 +1,5 @@
 """The order of a crawl's pages according to their cursors alone."""
 
-import sys
-from collections import defaultdict, deque
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,58 +9,20 @@ from shelftrace.operators.graphs import hops_from_start
 from shelftrace.operators.skew import lookup
 from shelftrace.sources.scratch import materialize
 
-# Tasks receive this module's functions with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
-def walk_cursors(pages: DataFrame, max_pages_per_task: int = 10_000) -> DataFrame:
+def walk_cursors(pages: DataFrame) -> DataFrame:
     """Each page's ``step`` on the shortest way from a page without cursor; null if there is no way.
 
-    A sound page leads to the pages of its crawl that were asked for with its next cursor. No page cap
-    applies. A crawl of ordinary length is walked within a task, a longer one by joins.
+    A sound page leads to the pages of its crawl that were asked for with its next cursor. No page cap applies,
+    and the passes grow with the logarithm of the longest crawl.
     """
-    links = materialize(distinct_pages(pages).select(*PAGE_KEY, "page_cursor", "next_cursor"))
-    long_crawls = links.groupBy("crawl_id").count().where(F.col("count") > max_pages_per_task)
-    if long_crawls.isEmpty():
-        steps = _walk_in_tasks(links)
-    else:
-        ordinary, long = (lookup(links, long_crawls, "crawl_id", how) for how in ("left_anti", "left_semi"))
-        steps = _walk_in_tasks(ordinary).unionByName(_walk_by_joins(long))
+    ends = _node("page_cursor").alias("source"), _node("next_cursor").alias("target")
+    edges = materialize(distinct_pages(pages).select(*PAGE_KEY, *ends))
+    reached = hops_from_start(edges.where(F.col("target").isNotNull())).withColumnRenamed("target", "source")
+    step = F.when(F.col("source").isNull(), 0).otherwise(F.col("hops")) + 1
+    steps = lookup(edges, reached, "source", "left").select(*PAGE_KEY, step.cast("int").alias("step"))
     return steps.withColumn("in_order", F.col("step").eqNullSafe(F.col("page_no")))
 
 
-def _walk_in_tasks(links: DataFrame) -> DataFrame:
-    @F.arrow_udf("array<int>")
-    def steps_of(asked: pa.Array, handed_out: pa.Array) -> pa.Array:
-        return pa.array(map(_breadth_first, asked.to_pylist(), handed_out.to_pylist()), pa.list_(pa.int32()))
-
-    crawls = links.groupBy("crawl_id").agg(F.collect_list(F.struct(*links.columns)).alias("pages"))
-    steps = steps_of("pages.page_cursor", "pages.next_cursor")
-    walked = crawls.select("crawl_id", "pages.page_no", steps.alias("step"))
-    return walked.select("crawl_id", F.inline(F.arrays_zip("page_no", "step")))
-
-
-def _breadth_first(asked: list[str | None], handed_out: list[str | None]) -> list[int | None]:
-    """The steps of one crawl's pages, given the cursor that each was asked for and the one it hands out."""
-    leads_to = defaultdict(list)
-    for cursor, next_cursor in zip(asked, handed_out):
-        leads_to[cursor].append(next_cursor)
-    step_of, queue = {None: 1}, deque([None])
-    while queue:
-        cursor = queue.popleft()
-        for next_cursor in leads_to[cursor]:
-            if next_cursor not in step_of:
-                step_of[next_cursor] = step_of[cursor] + 1
-                queue.append(next_cursor)
-    return [step_of.get(cursor) for cursor in asked]
-
-
-def _walk_by_joins(links: DataFrame) -> DataFrame:
-    def node(cursor: str) -> Column:
-        return F.when(F.col(cursor).isNotNull(), fingerprint("crawl_id", cursor))
-
-    ends = node("page_cursor").alias("source"), node("next_cursor").alias("target")
-    edges = materialize(links.select(*PAGE_KEY, *ends))
-    reached = hops_from_start(edges.where(F.col("target").isNotNull())).withColumnRenamed("target", "source")
-    step = F.when(F.col("source").isNull(), 0).otherwise(F.col("hops")) + 1
-    return lookup(edges, reached, "source", "left").select(*PAGE_KEY, step.cast("int").alias("step"))
+def _node(cursor: str) -> Column:
+    return F.when(F.col(cursor).isNotNull(), fingerprint("crawl_id", cursor))

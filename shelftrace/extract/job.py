@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelftrace.extract.chains import PAGE_CAP
+from shelftrace.extract.chains import PAGE_CAP, audit_chains
 from shelftrace.extract.products import SHOP_URL, extract_products
+from shelftrace.functions.text import folder_name
 from shelftrace.functions.times import utc_day, utc_stamp
 from shelftrace.operators.skew import shuffle_partitions
 from shelftrace.schemas import CATEGORY_KEY, SCRAPED, struct_of
@@ -13,7 +14,7 @@ from shelftrace.sources.csv_output import read_csv, write_csv
 from shelftrace.sources.locations import Location
 from shelftrace.sources.scratch import materialize
 
-_LAYOUT = ["category", "crawl"]
+_LAYOUT = ["day", "category", "crawl"]
 _WRITTEN = struct_of(*SCRAPED, **dict.fromkeys(_LAYOUT, StringType()))
 
 
@@ -26,14 +27,13 @@ def extract_to_csv(
 ) -> DataFrame:
     """Write the crawls of the given categories, or all crawls, as CSV, and return their product rows.
 
-    The layout is ``category=<slug>/crawl=<yyyyMMdd_HHmmss>_<crawl_id>/``. Rows that the folder has already
-    are not written again: a rerun adds nothing, and a crawl whose last pages landed late gets a second file.
+    The layout is ``day=<UTC day>/category=<short name>/crawl=<yyyyMMdd_HHmmss>_<crawl_id>/``. Rows that the
+    folder has already are not written again: a rerun adds nothing, and a crawl whose last pages landed late gets
+    a second file. Only the pages' own days are listed for that.
     """
-    if categories is not None:
-        pages = pages.join(_configured(categories), CATEGORY_KEY, "left_semi")
-    products = materialize(extract_products(pages, page_cap, shop_url))
+    products = materialize(extract_products(_chosen(pages, categories), page_cap, shop_url))
     crawl = F.format_string("%s_%d", utc_stamp("scraped_at"), "crawl_id")
-    folders = {"category": F.url_encode("category_slug"), "crawl": crawl}
+    folders = {"day": utc_day().cast("string"), "category": folder_name(F.col("category_slug")), "crawl": crawl}
     placed = _not_yet_written(products.withColumns(folders), output)
     # The cost here is per file, not per byte, so the number of tasks is fixed rather than left to Spark.
     by_crawl = placed.repartition(shuffle_partitions(pages.sparkSession), "crawl_id")
@@ -42,6 +42,19 @@ def extract_to_csv(
     return products.select("crawl_id", *SCRAPED.names)
 
 
+def day_folders(crawled: DataFrame, output: Location) -> list[str]:
+    """The existing subfolders of an output for the days on which some pages or rows were crawled."""
+    if not output.exists():
+        return []
+    names = (f"day={day}" for day in sorted(crawled.agg(F.collect_set(utc_day().cast("string"))).first()[0]))
+    return [name for name in names if (output / name).exists()]
+
+
+def cut_crawls(pages: DataFrame, categories: DataFrame | None = None, page_cap: int = PAGE_CAP) -> DataFrame:
+    """The audit of each extracted crawl that ended early: at the page cap, in a loop, or at a bad or missing page."""
+    return audit_chains(_chosen(pages, categories), page_cap).where(F.col("end_reason") != "complete")
+
+
 def crawl_id_of(file_path: Column | str) -> Column:
     """The crawl that a file written by ``extract_to_csv`` belongs to."""
     return F.regexp_extract(file_path, r"crawl=\d+_\d+_(-?\d+)/", 1).try_cast("long")
@@ -77,11 +90,13 @@ def run_totals(report: DataFrame) -> DataFrame:
 
 def _not_yet_written(placed: DataFrame, output: str) -> DataFrame:
     spark = placed.sparkSession
-    if not Location(spark, output).exists():
+    if not (days := day_folders(placed, Location(spark, output))):
         return placed
-    days = placed.agg(F.collect_set(F.left("crawl", F.lit(8)))).first()[0]
-    written = read_csv(spark, output, _WRITTEN).where(F.left("crawl", F.lit(8)).isin(days))
-    return placed.join(written, ["crawl", "product_id"], "left_anti")
+    return placed.join(read_csv(spark, output, _WRITTEN, days), ["crawl", "product_id"], "left_anti")
+
+
+def _chosen(pages: DataFrame, categories: DataFrame | None) -> DataFrame:
+    return pages if categories is None else pages.join(_configured(categories), CATEGORY_KEY, "left_semi")
 
 
 def _configured(categories: DataFrame) -> DataFrame:

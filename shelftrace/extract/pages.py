@@ -1,5 +1,6 @@
 """Landed answers of the shop's search service, read against their declared shape."""
 
+import secrets
 from collections.abc import Sequence
 from functools import reduce
 
@@ -42,6 +43,8 @@ ITEM_FIELDS = {
     ),
 }
 
+# A key that no body can have.
+SEAL = f"seal_{secrets.token_hex(8)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -89,6 +92,14 @@ def page_items(parsed: DataFrame) -> DataFrame:
     return exploded.select("*", (F.col("at") + 1).alias("item_no"), "item.*").drop("items", "at", "item")
 
 
+def sealed(body: Column) -> Column:
+    """JSON with a list at the key ``SEAL``, whose second element has that key just if the body is one value.
+
+    Spark's JSON readers would ignore whatever follows the first value of a bare body.
+    """
+    return F.concat(F.lit(f'{{"{SEAL}":['), body, F.lit(f',{{"{SEAL}":true}}]}}'))
+
+
 def _page_schema(fields: Sequence[str]) -> StructType:
     details = StructType()
     for path, kind in (ITEM_FIELDS[name] for name in fields):
@@ -111,19 +122,19 @@ def _nested_struct(parent: StructType, name: str) -> StructType:
 def _with_document(pages: DataFrame, schema: StructType) -> DataFrame:
     """Add ``document``, which is null unless the body is exactly one JSON object.
 
-    Spark's JSON readers ignore what follows the first value, so the body is parsed inside an envelope whose
-    end must be reached. The rare body that the fast reader stumbles on is read again as a variant, which
-    tells broken syntax from a field of an unexpected type.
+    The rare body that the fast reader stumbles on is read again as a variant, which tells broken syntax from a
+    field of an unexpected type.
     """
-    envelope = struct_of(values=ArrayType(schema), closed=BooleanType(), unexpected=StringType())
-    text = F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
+    page_or_seal = struct_of(*schema, **{SEAL: BooleanType()})
+    envelope = struct_of(**{SEAL: ArrayType(page_or_seal)}, unexpected=StringType())
+    text = sealed(F.col("body"))
     careful = F.try_variant_get(F.try_parse_json(text), "$", envelope.simpleString())
-    best = F.when(F.col("_fast.unexpected").isNull(), F.col("_fast")).otherwise(careful)
-    is_single = F.col("_best.closed") & (F.size("_best.values") == 1)
+    best = F.when(F.col("_fast.unexpected").isNull(), F.col("_fast")).otherwise(careful)[SEAL]
+    is_single = F.get("_best", 1)[SEAL] & (F.size("_best") == 2)
     return (
         pages.withColumn("_fast", evaluated_once(F.from_json(text, envelope, _STRICT_JSON)))
         .withColumn("_best", evaluated_once(best))
-        .withColumn("document", F.when(is_single, F.get("_best.values", 0)))
+        .withColumn("document", F.when(is_single, F.get("_best", 0)))
         .drop("_fast", "_best")
     )
 

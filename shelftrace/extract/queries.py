@@ -7,6 +7,7 @@ from shelftrace.extract import items, job, products, structure
 from shelftrace.extract.categories import parse_category_lines
 from shelftrace.extract.chains import audit_chains, follow_chains
 from shelftrace.extract.cursors import walk_cursors
+from shelftrace.functions.text import folder_name
 from shelftrace.sources.csv_output import write_csv
 from shelftrace.sources.datasets import read_table
 from shelftrace.sources.scratch import materialize, new_folder
@@ -32,7 +33,7 @@ def extract_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def quick_listing_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a short product list per category as CSV, with the first sighting of each id."""
     listing = materialize(items.short_listing(_pages(spark, data_dir)))
-    by_category = listing.withColumn("category", F.url_encode("category_slug")).hint("rebalance", "category")
+    by_category = listing.withColumn("category", folder_name(F.col("category_slug"))).hint("rebalance", "category")
     write_csv(by_category, new_folder(spark, "listing"), ["category"])
     return listing
 

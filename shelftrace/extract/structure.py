@@ -1,22 +1,18 @@
 """The structure that landed JSON really has, for noticing when the search service changes.
 
-Bodies of unknown shape are walked in Python. Each batch of pages is reduced to counts before it returns.
+Bodies are parsed as variants and taken apart level by level, all within the scan. Only counts per page and path
+are shuffled, so the copies of a page are divided out afterwards.
 """
 
-import json
-import sys
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelftrace.extract.pages import PAGE_KEY
-
-# Tasks receive this module's functions with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from shelftrace.extract.pages import PAGE_KEY, SEAL, sealed
+from shelftrace.functions.evaluation import evaluated_once, let
+from shelftrace.sources.scratch import materialize
 
 # Words in the name of a JSON key that suggest a paging field.
 PAGING_KEYWORDS = (
@@ -36,81 +32,116 @@ PAGING_KEYWORDS = (
     "has_next",
 )
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
-Walk = Callable[[dict], list[tuple[str, str]]]
+_LEVELS_PER_PASS = 12
+# Spark's JSON parser accepts 1,000 levels, of which the seal takes two.
+_MAX_DEPTH = 998
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_PLACE = [*PAGE_KEY, "path", "name", "json_type"]
 
 
 def json_paths(pages: DataFrame) -> DataFrame:
-    """Per key path and JSON type: how many such values there are, and on how many pages."""
-    return _tally(pages, _typed_paths).withColumnRenamed("label", "json_type")
+    """Per key path and JSON type: how many such values there are, and on how many pages.
+
+    Bodies that are not one JSON object have none. One that is nested too deeply to be parsed fails the job.
+    """
+    is_root = F.col("path") == "root"
+    copies = F.max(F.when(is_root, F.col("count"))).over(Window.partitionBy(*PAGE_KEY))
+    return (
+        _walk(pages, first_elements=False)
+        .withColumn("count", (F.col("count") / copies).cast("long"))
+        .where(~is_root)
+        .groupBy("path", "json_type")
+        .agg(F.sum("count").alias("occurrences"), F.count_distinct(*PAGE_KEY).alias("pages"))
+    )
 
 
 def keys_like(pages: DataFrame, keywords: tuple[str, ...] = PAGING_KEYWORDS) -> DataFrame:
-    """Per key path and keyword in the key's name, ignoring case: on how many pages it occurs."""
-    lowered = [(keyword.lower(), keyword) for keyword in keywords]
-
-    def matches(document: dict) -> list[tuple[str, str]]:
-        names = ((path, key.lower()) for path, key in _leading_keys(document))
-        return [(path, keyword) for path, name in names for needle, keyword in lowered if needle in name]
-
-    return _tally(pages, matches).select("path", F.col("label").alias("keyword"), "pages")
-
-
-def _typed_paths(document: dict) -> list[tuple[str, str]]:
-    found, pending = [], [("root", document)]
-    while pending:
-        path, container = pending.pop()
-        if type(container) is dict:
-            children = [(f"{path}.{key}", value) for key, value in container.items()]
-        else:
-            children = [(f"{path}[]", value) for value in container]
-        found += [(place, _JSON_TYPES[type(value)]) for place, value in children]
-        pending += [child for child in children if type(child[1]) in (dict, list)]
-    return found
-
-
-def _leading_keys(document: dict) -> Iterator[tuple[str, str]]:
-    """The path and name of each key, where a list is represented by its first element."""
-    pending = [("root", document)]
-    while pending:
-        path, members = pending.pop()
-        for key, value in members.items():
-            yield f"{path}.{key}", key
-            if type(value) is dict:
-                pending.append((f"{path}.{key}", value))
-            elif type(value) is list and value and type(value[0]) is dict:
-                pending.append((f"{path}.{key}[0]", value[0]))
-
-
-def _document(body: str) -> dict:
-    """The body as an object, which is empty unless the body is one complete JSON object."""
+    """Per key path and keyword in the key's name, ignoring case: on how many pages it occurs.
+
+    A list is represented by its first element, if that is an object.
+    """
+    matching = F.filter(F.lit(list(keywords)), lambda keyword: F.contains(F.lower("name"), F.lower(keyword)))
+    matches = _walk(pages, first_elements=True).withColumn("keyword", F.explode(matching))
+    return matches.groupBy("path", "keyword").agg(F.count_distinct(*PAGE_KEY).alias("pages"))
+
+
+def _walk(pages: DataFrame, first_elements: bool) -> DataFrame:
+    """The ``count`` of values per page, ``path``, key ``name`` and ``json_type``, over all copies of the page."""
+    with _allowing_repeated_keys(pages.sparkSession):
+        nodes, found = _roots(pages), None
+        while True:
+            nodes = nodes.withColumn("json_type", F.lit(None).cast("string"))
+            for _ in range(_LEVELS_PER_PASS):
+                nodes = _open_values(nodes, first_elements)
+            places = nodes.groupBy(*_PLACE, F.to_json("value").alias("rest"))
+            level = materialize(places.agg(F.sum("count").alias("count")))
+            done, deeper = level.where(F.col("rest").isNull()), level.where(F.col("rest").isNotNull())
+            found = done if found is None else found.union(done)
+            if deeper.isEmpty():
+                return found.drop("rest")
+            nodes = deeper.withColumn("value", F.parse_json("rest"))
+
+
+def _roots(pages: DataFrame) -> DataFrame:
+    """A node for each body that is one JSON object."""
+    refusal = F.when(_depth(F.col("body")) > _MAX_DEPTH, F.raise_error("a body is nested too deeply to be parsed"))
+    nodes = pages.where(F.col("body").rlike(r"\A\s*+\{")).select(
+        *PAGE_KEY,
+        F.lit("root").alias("path"),
+        F.lit(None).cast("string").alias("name"),
+        F.lit(1).cast("long").alias("count"),
+        evaluated_once(F.coalesce(_single_value(F.col("body")), refusal)).alias("value"),
+    )
+    return nodes.where(F.col("value").isNotNull())
+
+
+def _open_values(nodes: DataFrame, first_elements: bool) -> DataFrame:
+    """Give each node that still has its ``value`` a type instead, and add a node for each of its children."""
+    elements, suffix = "elements", "[]"
+    if first_elements:
+        elements, suffix = "filter(slice(elements, 1, 1), e -> try_cast(e AS MAP<STRING, VARIANT>) IS NOT NULL)", "[0]"
+    json_type = """CASE WHEN value IS NULL THEN json_type WHEN members IS NOT NULL THEN 'object'
+        WHEN elements IS NOT NULL THEN 'array'
+        ELSE decode(schema_of_variant(value), 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number') END"""
+    itself = f"array(struct(path, name, {json_type} AS json_type, NULL AS value))"
+    member = "struct(concat(path, '.', m.key) AS path, m.key AS name, NULL AS json_type, m.value AS value)"
+    element = f"struct(concat(path, '{suffix}') AS path, NULL AS name, NULL AS json_type, e AS value)"
+    children = f"coalesce(transform(members, m -> {member}), transform({elements}, e -> {element}), array())"
+    opened = nodes.selectExpr(
+        "*",
+        "map_entries(try_cast(value AS MAP<STRING, VARIANT>)) AS members",
+        "try_cast(value AS ARRAY<VARIANT>) AS elements",
+    )
+    return opened.selectExpr(*PAGE_KEY, "count", f"inline(concat({itself}, {children}))")
+
+
+def _single_value(text: Column) -> Column:
+    """The text as a variant, or null unless it is exactly one JSON value."""
+
+    def content(envelope: Column) -> Column:
+        is_single = F.try_variant_get(envelope, f"$.{SEAL}[1].{SEAL}", "boolean")
+        return F.when(is_single, F.try_variant_get(envelope, f"$.{SEAL}[0]", "variant"))
+
+    return let(F.try_parse_json(sealed(text)), content)
+
+
+def _depth(text: Column) -> Column:
+    """How deeply the brackets outside strings are nested."""
+    brackets = F.split(F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++', ""), "")
+
+    def step(state: Column, bracket: Column) -> Column:
+        now = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(now, F.greatest(now, state[1]))
+
+    return F.aggregate(brackets, F.lit([0, 0]), step)[1]
+
+
+@contextmanager
+def _allowing_repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """By default, Spark would take a body in which an object repeats a key for invalid."""
+    former = spark.conf.get(_REPEATED_KEYS)
+    spark.conf.set(_REPEATED_KEYS, "true")
     try:
-        # JSON has no NaN or Infinity, and int refuses them.
-        value = json.loads(body, parse_int=float, parse_constant=int)
-    except (ValueError, RecursionError):
-        return {}
-    return value if type(value) is dict else {}
-
-
-def _tally(pages: DataFrame, walk: Walk) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            occurrences, on_pages = Counter(), Counter()
-            for body in batch["body"]:
-                found = walk(_document(body.as_py()))
-                occurrences.update(found)
-                on_pages.update(set(found))
-            if occurrences:
-                yield pa.record_batch(
-                    {
-                        "path": [path.encode(errors="replace").decode() for path, _ in occurrences],
-                        "label": [label for _, label in occurrences],
-                        "occurrences": list(occurrences.values()),
-                        "pages": [on_pages[entry] for entry in occurrences],
-                    }
-                )
-
-    bodies = pages.where(F.col("body").isNotNull()).dropDuplicates(PAGE_KEY).select("body")
-    counts = bodies.mapInArrow(count, "path string, label string, occurrences bigint, pages bigint")
-    return counts.groupBy("path", "label").agg(*(F.sum(name).alias(name) for name in ("occurrences", "pages")))
+        yield
+    finally:
+        spark.conf.set(_REPEATED_KEYS, former)

@@ -20,6 +20,12 @@ def slugify(text: Column | str) -> Column:
     return F.btrim(F.regexp_replace(plain, "[^a-z0-9]+", "_"), F.lit("_"))
 
 
+def folder_name(text: Column) -> Column:
+    """A short ASCII name that is the text's own: a plain slug as it is, any other as a stem and a hash of it all."""
+    hashed = F.concat(F.left(slugify(text), F.lit(32)), F.lit("_"), F.left(F.sha2(text, 256), F.lit(16)))
+    return F.when(text.rlike(r"\A[a-z0-9-]{1,64}\z"), text).otherwise(hashed)
+
+
 def words(text: Column | str) -> Column:
     """The distinct runs of ASCII letters and digits, in lower case. Null text has none."""
     spaced = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), "[^A-Za-z0-9]+", " "))

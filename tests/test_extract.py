@@ -3,6 +3,7 @@
 import csv
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from shelftrace.extract.categories import categories_of, read_category_file
 from shelftrace.extract.chains import audit_chains
@@ -35,6 +36,7 @@ def test_only_one_complete_object_of_the_right_shape_is_sound(spark):
         "no_response": [None],
         "invalid_json": ["", "null", "3", "<html>", SOUND[:-1], SOUND + "x", SOUND + "}"]
         + [f"{SOUND},{SOUND}", f"[{SOUND}]"]
+        + [SOUND + tail for tail in ('],"closed":true}', '],"x":[1', "]}", f'],"values":[{SOUND}')]
         + [SOUND.replace('"Mug"', text) for text in ("NaN", "'Mug'", '"a\tb"', '"\\q"', "01")],
         "bad_shape": ["{}", '{"sections": 3}', SOUND.replace("paging", "Paging"), body([]).replace("[]", "{}")],
         "sound": [SOUND, f" \n{SOUND}\r\n", body([]), body([3, None, item("not a number")])],
@@ -78,17 +80,16 @@ def test_the_first_sighting_wins_and_page_one_names_the_crawl(spark):
     ]
 
 
-@pytest.mark.parametrize("max_pages_per_task", [100, 2], ids=["in a task", "by joins"])
-def test_cursors_give_the_shortest_way_to_each_page(spark, max_pages_per_task):
+def test_cursors_give_the_shortest_way_to_each_page(spark):
     links = {1: (None, "a"), 7: ("a", "b"), 3: ("b", "a"), 4: ("b", "c"), 5: ("c", None), 6: ("x", "x")}
     pages = [page(1, number, body([], gives), asked) for number, (asked, gives) in links.items()]
     pages += [page(1, 2, "<html>", "a"), page(2, 2, SOUND, "a")]
-    steps = values(walk_cursors(frame(spark, pages, PAGES), max_pages_per_task), "crawl_id", "page_no", "step")
+    steps = values(walk_cursors(frame(spark, pages, PAGES)), "crawl_id", "page_no", "step")
     assert [step for *_, step in steps] == [1, 2, 3, 3, 4, None, 2, None]
 
 
 def test_walking_by_joins_copes_with_awkward_crawls(spark, awkward_dir, small_groups_are_heavy):
-    steps = walk_cursors(read_table(spark, awkward_dir, "crawl_pages"), max_pages_per_task=3)
+    steps = walk_cursors(read_table(spark, awkward_dir, "crawl_pages"))
     assert_same_table(steps, run_sql(CURSOR_CHAIN_WALK, awkward_dir))
 
 
@@ -100,9 +101,9 @@ def test_extraction_writes_a_folder_per_crawl_and_never_a_row_twice(spark, tmp_p
         extract_to_csv(frame(spark, pages, PAGES), str(tmp_path))
     rows = written_rows(tmp_path)
     assert [(row["folder"], row["product_id"]) for row in rows] == [
-        ("category=cups/crawl=20260302_120000_1", "2"),
-        ("category=cups/crawl=20260302_120000_1", "1"),
-        ("category=tea/crawl=20260302_120000_2", "1"),
+        ("day=2026-03-02/category=cups/crawl=20260302_120000_1", "2"),
+        ("day=2026-03-02/category=cups/crawl=20260302_120000_1", "1"),
+        ("day=2026-03-02/category=tea/crawl=20260302_120000_2", "1"),
     ]
     assert (rows[0]["title"], rows[0]["brand"], rows[0]["scraped_at"]) == (title, "", "2026-03-02T12:00:00.000000Z")
     extract_to_csv(frame(spark, early + late, PAGES), str(tmp_path))
@@ -143,3 +144,19 @@ def test_structure_is_found_at_any_depth(spark):
         ("root.a[][].b", "null", 1, 1),
     ]
     assert keys_like(pages).collect() == [("root.x.y[0].Limit", "limit", 1)]
+
+
+def test_structure_beyond_one_pass_is_walked_and_beyond_the_parser_is_an_error(spark):
+    def nested(levels):
+        return frame(spark, [page(1, 1, '{"a":' * levels + "[1, 1]" + "}" * levels)] * 2, PAGES)
+
+    paths = values(json_paths(nested(30)), "path", "json_type", "occurrences", "pages")
+    assert len(paths) == 31 and paths[-1] == ("root" + ".a" * 30 + "[]", "number", 2, 1)
+    with pytest.raises(SparkRuntimeException, match="nested too deeply"):
+        json_paths(nested(20_000)).collect()
+
+
+def test_structure_takes_repeated_keys_but_no_trailing_text(spark):
+    bodies = ['{"a": 1, "a": 2, "b": "{}"}', '{"c": 1} x', '{"c": 1}, {"d": 1}']
+    pages = frame(spark, [page(1, number, text) for number, text in enumerate(bodies)], PAGES)
+    assert values(json_paths(pages), "path", "json_type") == [("root.a", "number"), ("root.b", "string")]
