@@ -52,12 +52,12 @@ def _parser() -> ArgumentParser:
     compact.add_argument("--since", type=date.fromisoformat, required=True, help="first crawl day to rewrite")
     build = add(commands.build, _warehouse_options, _source_option)
     build.add_argument("--full-refresh", action="store_true", help="rebuild the facts instead of appending")
-    build.add_argument("--no-tests", action="store_true", help="write all models without testing them")
+    build.add_argument("--no-tests", dest="tests", action="store_false", help="write all models without testing them")
     add(commands.check, _warehouse_options, _source_option)
     freshness = add(commands.freshness, _warehouse_options, _source_option)
     freshness.add_argument("--at", type=_instant, help="ISO 8601 check time, UTC unless stated (default: now)")
-    add(commands.refresh, _warehouse_options, _inbox_options, _budget_option)
-    add(commands.run, _warehouse_options, _extract_options, _budget_option)
+    add(commands.refresh, _warehouse_options, _inbox_options, _budget_option, _tests_option)
+    add(commands.run, _warehouse_options, _extract_options, _budget_option, _tests_option)
     add(commands.stream, _warehouse_options, _stream_options)
 
     add(commands.tables, _data_option)
@@ -111,9 +111,14 @@ def _budget_option(parser: ArgumentParser) -> None:
     parser.add_argument("--bad-record-budget", type=int, default=BAD_RECORD_BUDGET, help="allowed per file")
 
 
+def _tests_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--tests", action="store_true", help="test each model, and skip what depends on a failed one")
+
+
 def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("job", choices=commands.STREAM_JOBS)
     parser.add_argument("--input", required=True, help="the folder in which files land")
+    parser.add_argument("--recursive", action="store_true", help="csv_ingest: include subfolders")
     parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     parser.add_argument("--follow", metavar="INTERVAL", help="keep looking for files, e.g. every '1 minute'")
 

@@ -1,5 +1,6 @@
 """What the commands of the command line do. Each returns whether it went well."""
 
+import logging
 from argparse import Namespace
 from datetime import UTC, datetime
 
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 
 from shelftrace.catalog import named_queries
 from shelftrace.extract.categories import categories_of, read_category_file
-from shelftrace.extract.job import category_report, extract_to_csv, run_totals
+from shelftrace.extract.job import category_report, cut_crawls, extract_to_csv, run_totals
 from shelftrace.inspection import tables as inspect
 from shelftrace.inspection.folders import tables_in
 from shelftrace.load.loader import Loader, any_file_failed
 from shelftrace.load.raw import merge_counts, merge_staged, raw_table
 from shelftrace.plans.build import Build, built_models, results_table, status_report
-from shelftrace.plans.daily import extract_load_and_build, load_and_build
+from shelftrace.plans.daily import load_extracted
 from shelftrace.quality.freshness import table_freshness
 from shelftrace.quality.rules import run_rules
 from shelftrace.quality.suites import SUITES
@@ -25,11 +26,13 @@ from shelftrace.sources.locations import Location
 from shelftrace.sources.scratch import materialize
 from shelftrace.sources.warehouse import Warehouse
 from shelftrace.streaming.history import DIMENSION_UPDATES, PRICE_DROP_ALERTS
-from shelftrace.streaming.ingest import CSV_INGEST, RAW_UPSERT
+from shelftrace.streaming.ingest import CSV_INGEST, RAW_UPSERT, ingest_folder
 from shelftrace.streaming.monitors import CATEGORY_WINDOWS, LATEST_STATE
 from shelftrace.streaming.pages import PAGE_EXTRACT
 from shelftrace.streaming.runner import parquet_stream
 
+log = logging.getLogger(__name__)
+
 STREAM_JOBS = {
     job.name: job
     for job in (
@@ -45,9 +48,13 @@ STREAM_JOBS = {
 
 
 def extract(spark: SparkSession, args: Namespace) -> bool:
-    """Turn landed search pages into CSV files. Fails if a listed category has no crawl."""
+    """Turn landed search pages into CSV files. Warns of crawls cut short, and fails if a listed category has no crawl."""
     pages, categories = _pages(spark, args), _categories(spark, args)
     products = extract_to_csv(pages, args.output, categories, args.max_pages, args.shop_url)
+    cut_short = materialize(cut_crawls(pages, categories, args.max_pages))
+    if count := cut_short.count():
+        log.warning("%d crawls were cut short; their earlier pages have been extracted", count)
+        _show(cut_short.orderBy("crawl_id"), args)
     if categories is None:
         print(f"extracted {products.count()} rows")
         return True
@@ -86,14 +93,7 @@ def build(spark: SparkSession, args: Namespace) -> bool:
     """Build the models and test them. Fails if a test does; the models downstream of it are skipped."""
     warehouse = _warehouse(spark, args)
     raw_table(warehouse).recover()
-    job = Build(warehouse, _raw(warehouse, args), args.full_refresh)
-    if args.no_tests:
-        job.run()
-        return True
-    status = job.run_gated()
-    _show(results_table(warehouse).read().orderBy("status", "model", "column_name"), args)
-    _show(status_report(job, status), args)
-    return set(status.values()) == {"pass"}
+    return _run_build(Build(warehouse, _raw(warehouse, args), args.full_refresh), args)
 
 
 def check(spark: SparkSession, args: Namespace) -> bool:
@@ -113,26 +113,26 @@ def freshness(spark: SparkSession, args: Namespace) -> bool:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> bool:
-    """Load CSV files, then build the models without tests."""
-    return _report_load(load_and_build(_loader(spark, args), _inbox(spark, args)), args)
+    """Load CSV files, then build the models. Fails, after doing all it can, if a stage does."""
+    metrics = _loader(spark, args).load(_inbox(spark, args))
+    return all([_report_load(metrics, args), _build_loaded(spark, args)])
 
 
 def run(spark: SparkSession, args: Namespace) -> bool:
-    """Extract landed pages, load the CSV files, then build the models without tests."""
-    metrics = extract_load_and_build(
-        _loader(spark, args), _pages(spark, args), args.output, _categories(spark, args), args.max_pages, args.shop_url
-    )
-    return _report_load(metrics, args)
+    """Extract landed pages, load the CSV files, then build the models. Fails, after doing all it can, if one does."""
+    is_extracted = extract(spark, args)
+    metrics = load_extracted(_loader(spark, args), _pages(spark, args), args.output)
+    return all([is_extracted, _report_load(metrics, args), _build_loaded(spark, args)])
 
 
 def stream(spark: SparkSession, args: Namespace) -> bool:
     """Run a streaming job on a folder in which CSV files (csv_ingest) or Parquet files (all others) land."""
-    job = STREAM_JOBS[args.job]
+    job, warehouse = STREAM_JOBS[args.job], _warehouse(spark, args)
     if job is CSV_INGEST:
-        source = CsvFolder(Location(spark, args.input)).stream(args.files_per_batch)
+        ingest_folder(warehouse, Location(spark, args.input), args.recursive, args.files_per_batch, args.follow)
     else:
         source = parquet_stream(spark, args.input, PAGES if job is PAGE_EXTRACT else RAW, args.files_per_batch)
-    job.run(_warehouse(spark, args), source, args.follow)
+        job.run(warehouse, source, args.follow)
     return True
 
 
@@ -212,6 +212,21 @@ def _table(spark: SparkSession, args: Namespace) -> DataFrame:
     return found[args.table]
 
 
+def _run_build(job: Build, args: Namespace) -> bool:
+    if not args.tests:
+        job.run()
+        return True
+    status = job.run_gated()
+    _show(results_table(job.warehouse).read().orderBy("status", "model", "column_name"), args)
+    _show(status_report(job, status), args)
+    return set(status.values()) == {"pass"}
+
+
+def _build_loaded(spark: SparkSession, args: Namespace) -> bool:
+    warehouse = _warehouse(spark, args)
+    return _run_build(Build(warehouse, raw_table(warehouse).scan()), args)
+
+
 def _report_load(metrics: DataFrame, args: Namespace) -> bool:
     _show(metrics.orderBy(F.desc("files_failed"), F.desc("rows_processed"), "file_path"), args)
     return not any_file_failed(metrics)

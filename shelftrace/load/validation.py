@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 
 from shelftrace.load.cells import text_columns, with_values
-from shelftrace.operators.merge import insert_missing
+from shelftrace.operators.skew import broadcast_if_few
 from shelftrace.schemas import SCRAPED, struct_of
 from shelftrace.sources.scratch import Stage
 from shelftrace.sources.tables import Table
@@ -135,8 +135,14 @@ class Inspection:
         return records.unionByName(files.fillna({"record": ""}), allowMissingColumns=True)
 
     def quarantine(self, warehouse: Warehouse) -> None:
-        """Store the rejects. Trying an unchanged file again adds none."""
-        insert_missing(quarantine_table(warehouse), self.rejects(), ["file_path", "record_no", "record"])
+        """Store the rejects. Trying an unchanged file again adds none; only these files' entries are compared."""
+        table, key = quarantine_table(warehouse), ["file_path", "record_no", "record_hash"]
+        names = broadcast_if_few(self.verdicts.select("file_path"), at_most=self.verdicts.count())
+        rejects, known = (
+            rows.withColumn("record_hash", F.xxhash64("record"))
+            for rows in (self.rejects(), table.read().join(names, "file_path", "left_semi"))
+        )
+        table.add(rejects.join(known, key, "left_anti"))
 
     @property
     def _refused(self) -> DataFrame:

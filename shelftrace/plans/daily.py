@@ -4,36 +4,39 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from shelftrace.extract.chains import PAGE_CAP
-from shelftrace.extract.job import crawl_id_of, extract_to_csv
-from shelftrace.extract.products import SHOP_URL
+from shelftrace.extract.job import crawl_id_of, day_folders, extract_to_csv
 from shelftrace.load.loader import Loader
 from shelftrace.load.raw import raw_table
 from shelftrace.plans.build import Build
+from shelftrace.schemas import INPUT_TABLES
 from shelftrace.sources.csv_folder import CsvFolder
-from shelftrace.sources.inbox import Inbox
+from shelftrace.sources.inbox import FileTable, Inbox
 from shelftrace.sources.locations import Location
 
 
 def load_and_build(loader: Loader, inbox: Inbox) -> DataFrame:
-    """Load the waiting files and refresh the models on top of them. Returns the metrics of the load."""
+    """Load the waiting files and refresh the models on top of them, untested. Returns the metrics of the load."""
     metrics = loader.load(inbox)
     Build(loader.warehouse, raw_table(loader.warehouse).scan()).run()
     return metrics
 
 
-def extract_load_and_build(
-    loader: Loader,
-    pages: DataFrame,
-    csv_folder: str,
-    categories: DataFrame | None = None,
-    page_cap: int = PAGE_CAP,
-    shop_url: str = SHOP_URL,
-) -> DataFrame:
-    """Take landed pages through CSV and the raw table to the models. Returns the metrics of the load.
+def load_extracted(loader: Loader, pages: DataFrame, csv_folder: str) -> DataFrame:
+    """Load what has been extracted for the days of some pages, and list no other day. Returns the load's metrics.
 
     Of two crawls that saw a product at the same instant, the one with the greater id wins.
     """
-    extract_to_csv(pages, csv_folder, categories, page_cap, shop_url)
-    inbox = CsvFolder(Location(pages.sparkSession, csv_folder), recursive=True)
-    return load_and_build(replace(loader, precedence=crawl_id_of("file_path")), inbox)
+    spark = pages.sparkSession
+    if days := day_folders(pages, Location(spark, csv_folder)):
+        inbox = CsvFolder(Location(spark, csv_folder), recursive=True, within=days)
+    else:
+        inbox = FileTable(spark.createDataFrame([], INPUT_TABLES["scrape_files"]))
+    return replace(loader, precedence=crawl_id_of("file_path")).load(inbox)
+
+
+def extract_load_and_build(loader: Loader, pages: DataFrame, csv_folder: str) -> DataFrame:
+    """Take landed pages through CSV and the raw table to the models, untested. Returns the metrics of the load."""
+    extract_to_csv(pages, csv_folder)
+    metrics = load_extracted(loader, pages, csv_folder)
+    Build(loader.warehouse, raw_table(loader.warehouse).scan()).run()
+    return metrics

@@ -1,9 +1,9 @@
-"""An inbox of real CSV files: one file, a folder, or a folder that is watched as a stream."""
+"""An inbox of real CSV files: one file, or a folder."""
 
 from __future__ import annotations
 
-import logging
 import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,51 +12,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.functions.evaluation import evaluated_once
-from shelftrace.functions.times import utc_day
 from shelftrace.operators.sequences import Sequences, before
-from shelftrace.operators.skew import lookup
+from shelftrace.operators.skew import broadcast_if_few, lookup
 from shelftrace.sources.inbox import FileTable, column_positions, header_names, is_input_file
-from shelftrace.sources.locations import Location, stream_options
-from shelftrace.sources.scratch import materialize
+from shelftrace.sources.locations import Location
+from shelftrace.sources.scratch import materialize, new_folder
 
-log = logging.getLogger(__name__)
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# So many chosen files are named in the scan's filter. More are narrowed down by their age, and then by a join.
+_MAX_NAMED_FILES = 100_000
 
 
 @dataclass(frozen=True)
 class CsvFolder:
     """One CSV file, or the ``*.csv`` files of a folder. Paths are given relative to the folder.
 
+    A ``recursive`` inbox includes the subfolders, or lists only those of ``within``. Subfolders whose names start
+    with ``_`` or ``.`` are work in progress and are left out; files with such names are taken like any other.
+
     Files of up to ``whole_file_bytes`` are each read in one piece. Larger ones are read by many tasks, which
     Spark's own reader cannot do when cells may hold line breaks.
     """
 
     location: Location
     recursive: bool = False
+    within: Sequence[str] = ()
     whole_file_bytes: int = 64 * 2**20
 
     def __post_init__(self) -> None:
         if not self.location.exists():
             raise FileNotFoundError(f"no such file or folder: {self.location.path}")
-        for hidden in self.location.glob("_*.csv"):
-            log.warning("Spark cannot read %s; give it a name without the leading underscore", hidden.path)
 
     def listing(self) -> DataFrame:
         """The files' paths. No text is read for this."""
         return self._listing.select("file_path")
 
     def records(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The records of all files, or of the wanted ones."""
+        """The records of all files, or of the wanted ones. No other file is opened."""
         chosen = materialize(self._listing if wanted is None else self._listing.join(wanted, "file_path", "semi"))
-        days, largest = chosen.agg(F.collect_set(utc_day("arrived_at")), F.max("bytes")).first()
-        # Spark applies filters on file metadata while it plans, so files of other days are never opened.
-        may_be_chosen = utc_day("_metadata.file_modification_time").isin(days)
+        records = self._visible_records(chosen.where(~F.col("is_hidden")))
+        if self._hidden_paths and (hidden := chosen.where("is_hidden").collect()):
+            records = records.unionByName(self._hidden_records([row.file_path for row in hidden]))
+        return records
+
+    def _visible_records(self, chosen: DataFrame) -> DataFrame:
+        count, largest, oldest = chosen.agg(F.count("*"), F.max("bytes"), F.unix_micros(F.min("arrived_at"))).first()
+        # Spark applies filters on file metadata while it plans, so the other files are never opened.
+        if count <= _MAX_NAMED_FILES:
+            hashes = chosen.agg(F.concat_ws(",", F.lit("0"), F.collect_list(F.col("uri_hash").cast("string")))).first()
+            may_be_chosen = F.expr(f"xxhash64(_metadata.file_path) IN ({hashes[0]})")
+        else:
+            may_be_chosen = F.unix_micros("_metadata.file_modification_time") >= oldest
         is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
+        names = broadcast_if_few(chosen.select("file_path"), at_most=count)
 
         empty = chosen.where(F.col("bytes").isNull()).select("file_path", "arrived_at", F.lit("").alias("csv_text"))
-        small = self._whole_texts(self._files.where(may_be_chosen & is_small)).join(chosen, "file_path", "semi")
-        records = FileTable(small.unionByName(empty)).records()
+        text = F.col("content").cast("string").alias("csv_text")
+        small = self._files.where(may_be_chosen & is_small).select(*self._identity(), text)
+        records = FileTable(small.join(names, "file_path", "semi").unionByName(empty)).records()
         if (largest or 0) <= self.whole_file_bytes:
             return records
         lines = self._read("text", lineSep="\n").where(may_be_chosen & ~is_small).select(
@@ -65,18 +77,42 @@ class CsvFolder:
             F.monotonically_increasing_id().alias("line_id"),
             F.col("value").alias("line"),
         )
-        return records.unionByName(_records_from_lines(materialize(lines.join(chosen, "file_path", "semi"))))
+        return records.unionByName(_records_from_lines(materialize(lines.join(names, "file_path", "semi"))))
+
+    def _hidden_records(self, paths: list[str]) -> DataFrame:
+        """Spark's readers refuse names that start with ``_`` or ``.``, so these files are read from copies."""
+        spark = self.location.spark
+        copies, originals = Location(spark, new_folder(spark, "csv-copies")), []
+        for number, path in enumerate(paths):
+            file = self._root / path
+            file.copy_to(copies / f"{number}.csv")
+            originals.append({"copy": f"{number}.csv", "file_path": path, "arrived_at": file.modified_at()})
+        records = CsvFolder(copies, whole_file_bytes=self.whole_file_bytes).records()
+        names = broadcast_if_few(spark.createDataFrame(pa.Table.from_pylist(originals)), at_most=len(originals))
+        return records.withColumnRenamed("file_path", "copy").drop("arrived_at").join(names, "copy").drop("copy")
+
+    @cached_property
+    def _root(self) -> Location:
+        """The folder that paths are relative to."""
+        parent = Location(self.location.spark, posixpath.dirname(self.location.path) or ".")
+        return self.location if self.location.is_folder() else parent
 
-    def stream(self, files_per_batch: int) -> DataFrame:
-        """The folder's own files as they arrive, with ``file_path``, ``arrived_at`` and ``csv_text``."""
-        reader = self.location.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        files = reader.options(**stream_options(files_per_batch)).load(f"{self.location.pattern}/*.csv")
-        return self._whole_texts(files)
+    @cached_property
+    def _tops(self) -> list[Location]:
+        return [self.location / name for name in self.within] or [self.location]
 
     @cached_property
-    def _options(self) -> dict:
-        """Without recursion, one subfolder named like a partition would make Spark hide all other files."""
-        return {"pathGlobFilter": "*.csv", "recursiveFileLookup": True} if self.location.is_folder() else {}
+    def _hidden_paths(self) -> list[str]:
+        if not self.location.is_folder():
+            return [self.location.name] if self.location.name.startswith(("_", ".")) else []
+        found = []
+        for top in self._tops:
+            level = ""
+            while level == "" or self.recursive and top.has_match(f"{level}*"):
+                found += top.glob(f"{level}{{[_.]*,}}.csv")
+                level += "[^_.]*/"
+        start = len(self._root.absolute_path().rstrip("/")) + 1
+        return [file.absolute_path()[start:] for file in found if not file.is_folder()]
 
     @cached_property
     def _files(self) -> DataFrame:
@@ -84,30 +120,36 @@ class CsvFolder:
 
     @cached_property
     def _listing(self) -> DataFrame:
-        """Scans pass over empty files, so the names come from the list that Spark made to plan the scan."""
-        uris = pa.table({"uri": pa.array(self._files.inputFiles(), pa.string())})
-        names = self.location.spark.createDataFrame(uris).select(self._relative_path(F.col("uri")))
+        """One row per file. Only files that Spark can scan have a time, ``bytes`` and a ``uri_hash``."""
+        spark = self.location.spark
+        metadata = F.col("_metadata.file_size").alias("bytes"), F.xxhash64("_metadata.file_path").alias("uri_hash")
+        files = materialize(self._files.select(*self._identity(), *metadata))
+        # Scans pass over empty files. If there are any, their names come from the list that Spark planned with.
+        if files.count() < len(self._files._jdf.inputFiles()):
+            uris = spark.createDataFrame(pa.table({"uri": pa.array(self._files.inputFiles(), pa.string())}))
+            files = materialize(uris.select(self._relative_path(F.col("uri"))).join(files, "file_path", "left"))
         if self.location.is_folder() and not self.recursive:
-            names = names.where(is_input_file())
-        sizes = self._files.select(*self._identity(), F.col("_metadata.file_size").alias("bytes"))
-        return materialize(names.join(sizes, "file_path", "left"))
+            files = files.where(is_input_file())
+        files = files.withColumn("is_hidden", F.lit(False))
+        if self._hidden_paths:
+            hidden = spark.createDataFrame(pa.table({"file_path": self._hidden_paths}))
+            files = files.unionByName(hidden.withColumn("is_hidden", F.lit(True)), allowMissingColumns=True)
+        return files
 
     def _read(self, file_format: str, **options: str) -> DataFrame:
-        reader = self.location.spark.read.format(file_format).options(**self._options, **options)
-        return reader.load(self.location.pattern)
-
-    def _whole_texts(self, files: DataFrame) -> DataFrame:
-        return files.select(*self._identity(), F.col("content").cast("string").alias("csv_text"))
+        reader = self.location.spark.read.format(file_format).options(**options)
+        if self.location.is_folder():
+            # Without recursion, one subfolder named like a partition would make Spark hide all other files.
+            reader = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+        return reader.load([top.pattern for top in self._tops])
 
     def _identity(self) -> list[Column]:
         arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
         return [self._relative_path(F.col("_metadata.file_path")), arrived_at]
 
     def _relative_path(self, uri: Column) -> Column:
-        root = self.location.absolute_path()
-        folder = (root if self.location.is_folder() else posixpath.dirname(root)).rstrip("/")
         path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(folder) + 2)).alias("file_path")
+        return F.substr(path, F.lit(len(self._root.absolute_path().rstrip("/")) + 2)).alias("file_path")
 
 
 def _records_from_lines(lines: DataFrame) -> DataFrame:

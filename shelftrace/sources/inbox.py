@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from shelftrace.functions.csv_text import split_cells, split_records, unquote
 from shelftrace.functions.evaluation import evaluated_once
+from shelftrace.operators.skew import broadcast_if_few
 from shelftrace.schemas import SCRAPED
 from shelftrace.sources.datasets import read_table
+from shelftrace.sources.scratch import materialize
 
 _RECORDS_PER_BLOCK = 1_000
 
@@ -47,8 +49,11 @@ class FileTable:
         return self.files.select("file_path")
 
     def records(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The records of all files, or of the wanted ones."""
-        files = self.files if wanted is None else self.files.join(wanted, "file_path", "left_semi")
+        """The records of all files, or of the wanted ones. The other texts are dropped as they are scanned."""
+        files = self.files
+        if wanted is not None:
+            names = materialize(wanted.select("file_path"))
+            files = files.join(broadcast_if_few(names, at_most=names.count()), "file_path", "left_semi")
         numbered = (
             files.withColumn("records", evaluated_once(split_records("csv_text")))
             .withColumn("header", evaluated_once(header_names(F.get("records", 0))))

@@ -1,31 +1,79 @@
 """Streams into the raw table. An older load never overwrites a newer one, so arrival order doesn't matter."""
 
+import time
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelftrace.load.raw import LOAD_ORDER, merge_staged, raw_table
 from shelftrace.load.validation import Inspection
 from shelftrace.operators.merge import upsert
 from shelftrace.operators.picks import last_per
-from shelftrace.schemas import RAW, SNAPSHOT_KEY
+from shelftrace.schemas import RAW, SNAPSHOT_KEY, struct_of
+from shelftrace.sources.csv_folder import CsvFolder
 from shelftrace.sources.inbox import FileTable, is_input_file
+from shelftrace.sources.locations import Location, fresh_attempt
 from shelftrace.sources.scratch import staging_area
+from shelftrace.sources.tables import Table
 from shelftrace.sources.warehouse import Warehouse
-from shelftrace.streaming.runner import StreamJob
+from shelftrace.streaming.runner import FILES_PER_BATCH, StreamJob, parquet_stream
+
+_NAMES = struct_of(file_path=StringType())
+
+
+def ingest_table(warehouse: Warehouse, files: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Ingest the CSV files that a table holds and that are new to the warehouse, a bounded number per batch."""
+    CSV_INGEST.run(warehouse, _queued(warehouse, CSV_INGEST, files.where(is_input_file()), files_per_batch))
+
+
+def ingest_folder(
+    warehouse: Warehouse,
+    folder: Location,
+    recursive: bool = False,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: str | None = None,
+) -> None:
+    """Ingest a folder's new CSV files, a bounded number per batch, and look again every ``follow`` interval.
 
+    Only the files' names are streamed. Each batch reads its files as a load does, so their size and their names
+    make no difference.
+    """
+    interval = warehouse.spark.range(1).select(F.expr(f"INTERVAL '{follow}'")).first()[0] if follow else None
+    while True:
+        inbox = CsvFolder(folder, recursive)
+        job = StreamJob("csv_folder", lambda names: names, lambda target, names: _ingest(target, inbox.records(names)))
+        job.run(warehouse, _queued(warehouse, job, inbox.listing(), files_per_batch))
+        if interval is None:
+            return
+        time.sleep(interval.total_seconds())
 
-def _ingest_files(warehouse: Warehouse, files: DataFrame) -> None:
+
+def _queued(warehouse: Warehouse, job: StreamJob, files: DataFrame, files_per_batch: int) -> DataFrame:
+    """Add the rows of new files to a job's stored queue, one Parquet file per batch, and stream that queue."""
+    queue = warehouse.folder / "progress" / f"{job.name}_queue"
+    new = files.join(Table(queue, _NAMES).read(), "file_path", "left_anti").hint("rebalance")
+    new.write.mode("append").options(maxRecordsPerFile=files_per_batch, **fresh_attempt()).parquet(queue.path)
+    return parquet_stream(warehouse.spark, queue.path, files.schema, files_per_batch=1)
+
+
+def _ingest(warehouse: Warehouse, records: DataFrame) -> None:
     """Upsert the good records of a batch of CSV files, and quarantine bad records and refused files."""
     with staging_area(warehouse.spark) as stage:
-        inspection = Inspection.of(FileTable(files).records(), stage)
+        inspection = Inspection.of(records, stage)
         rows = inspection.accepted().withColumnsRenamed({"file_path": "_source_file", "arrived_at": "_loaded_at"})
         winners = last_per(rows, SNAPSHOT_KEY, *LOAD_ORDER, "record_no")
         upsert(raw_table(warehouse), winners, SNAPSHOT_KEY, newest_by=LOAD_ORDER)
         inspection.quarantine(warehouse)
 
 
+def _ingest_texts(warehouse: Warehouse, files: DataFrame) -> None:
+    _ingest(warehouse, FileTable(files).records())
+
+
 def _merge_rows(warehouse: Warehouse, staged: DataFrame) -> None:
     merge_staged(raw_table(warehouse), staged, keep_newer=True)
 
 
-CSV_INGEST = StreamJob("csv_ingest", lambda files: files.where(is_input_file()), _ingest_files)
+CSV_INGEST = StreamJob("csv_ingest", lambda files: files, _ingest_texts)
 RAW_UPSERT = StreamJob("raw_upsert", lambda staged: staged.select(*RAW.names), _merge_rows)

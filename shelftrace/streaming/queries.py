@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from shelftrace.load.raw import raw_table
 from shelftrace.models.dimension import read_dimension
 from shelftrace.schemas import INPUT_TABLES
-from shelftrace.sources.datasets import read_snapshots, table_path
+from shelftrace.sources.datasets import read_snapshots, read_table, table_path
 from shelftrace.sources.warehouse import Warehouse
 from shelftrace.streaming import history, ingest, monitors, pages
 from shelftrace.streaming.runner import StreamJob, parquet_stream
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, files_per_batch: int = 200) -> DataFrame:
     """Ingest CSV files into the raw table as they arrive, each exactly once."""
-    return raw_table(_run(spark, ingest.CSV_INGEST, data_dir, "scrape_files")).read()
+    warehouse = Warehouse.scratch(spark)
+    ingest.ingest_table(warehouse, read_table(spark, data_dir, "scrape_files"), files_per_batch)
+    return raw_table(warehouse).read()
 
 
 def stream_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,22 @@ def test_extract_fails_if_a_listed_category_has_no_crawl(call, pages):
     assert code == 1 and "|tea|0|0|FAILED|" in output and "|2026-03-02|1|2|2|" in output
 
 
+def test_extract_warns_of_a_crawl_that_was_cut_short(call, pages, caplog):
+    code, output = call("extract --pages ~/pages.parquet --output ~/csv --max-pages 1")
+    assert code == 0 and "|page_cap|" in output and "1 crawls were cut short" in caplog.text
+
+
+def test_run_signals_a_category_without_a_crawl_after_building(call, pages, tmp_path):
+    code, _ = call("run --pages ~/pages.parquet --output ~/csv --warehouse ~/wh --category home cups --category a b")
+    assert code == 1 and data_files(tmp_path / "wh/dev/price_mart.parquet")
+
+
+def test_a_tested_refresh_publishes_nothing_on_top_of_bad_rows(call, tmp_path):
+    write_files(tmp_path / "in", {"a.csv": csv_text([snapshot(1, 0, price_min=-1.0)])})
+    code, output = call("refresh --input ~/in --warehouse ~/wh --tests")
+    assert code == 1 and "|price_mart|skipped|NULL|" in output
+
+
 def test_load_signals_a_refused_file_after_loading_the_others(call, tmp_path):
     write_files(tmp_path / "in", {"good.csv": csv_text([snapshot(1, 0)]), "narrow.csv": "title\nMug\n"})
     assert call("load --input ~/in --warehouse ~/wh --dry-run")[0] == 1

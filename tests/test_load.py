@@ -1,23 +1,23 @@
 """Loading real CSV files. Their contents are made up, and the bad records are bad on purpose."""
 
-import logging
 from pathlib import Path
 
 import pytest
 
 from shelftrace.load.cells import cells_by_header
-from shelftrace.load.ledger import ledger_table
+from shelftrace.load.ledger import ledger_table, unmerged_files
 from shelftrace.load.loader import Loader, any_file_failed
 from shelftrace.load.raw import raw_table
 from shelftrace.load.validation import check_headers, quarantine_table
 from shelftrace.schemas import RAW, SCRAPED
 from shelftrace.sources.csv_folder import CsvFolder
+from shelftrace.sources.datasets import read_table
 from shelftrace.sources.inbox import FileTable
 from shelftrace.sources.locations import Location
 from shelftrace.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import at, csv_text, data_files, snapshot, values, write_files
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, final_plan
 
 FILES = {
     "a.csv": csv_text([snapshot(1, 0, price_min=1), snapshot(2, 0, tsin="7.0"), snapshot(3, 0, in_stock="maybe")]),
@@ -118,7 +118,33 @@ def test_an_empty_folder_succeeds_and_a_missing_one_fails(spark, tmp_path, loade
         inbox(spark, tmp_path / "missing")
 
 
-def test_a_file_that_spark_hides_is_reported(spark, tmp_path, caplog):
-    with caplog.at_level(logging.WARNING):
-        inbox(spark, write_files(tmp_path, {"_20260302.csv": csv_text([])}))
-    assert "_20260302.csv" in caplog.text
+def test_files_with_names_that_spark_hides_are_loaded(spark, tmp_path, loader, warehouse):
+    names = ["a.csv", "_20260429_070509.csv", ".b [1].csv", ".csv", "x/y/_deep.csv", "_temporary/_unfinished.csv"]
+    folder = write_files(tmp_path / "in", {name: csv_text([snapshot(n, 0)]) for n, name in enumerate(names)})
+    assert values(loader.dry_run(inbox(spark, folder)), "file_path", "row_count") == [(n, 1) for n in sorted(names[:4])]
+    assert values(loader.dry_run(inbox(spark, folder / names[1])), "file_path", "row_count") == [(names[1], 1)]
+    write_files(folder, {"_empty.csv": ""})
+    assert any_file_failed(loader.load(inbox(spark, folder, recursive=True)))
+    assert values(raw_table(warehouse).read(), "product_id", "_source_file") == list(enumerate(names[:5]))
+
+
+def test_only_waiting_files_are_opened(spark, folder):
+    files = inbox(spark, folder)
+    wanted = files.listing().where("file_path = 'a.csv'")
+    (folder / "junk.csv").unlink()
+    assert values(files.records(wanted), "record_no") == [0, 1, 2, 3]
+
+
+def test_texts_of_merged_files_are_dropped_before_any_shuffle(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    files = FileTable.read(spark, sample_dir)
+    waiting = unmerged_files(files.listing(), read_table(spark, sample_dir, "load_ledger"), "prod")
+    assert "Exchange hashpartitioning" not in final_plan(files.records(waiting))
+
+
+def test_new_files_do_not_rewrite_the_ledger(spark, tmp_path, loader, warehouse):
+    stored = set()
+    for name in ("a.csv", "b.csv"):
+        loader.load(inbox(spark, write_files(tmp_path / "in", {name: csv_text([snapshot(1, 0)])})))
+        assert stored < (stored := data_files(ledger_table(warehouse).location.path))
+    assert values(ledger_table(warehouse).read(), "source_file") == ["a.csv", "b.csv"]

@@ -2,17 +2,18 @@
 
 import pytest
 
+from shelftrace.catalog import named_queries
 from shelftrace.extract.job import extract_to_csv
 from shelftrace.load.loader import Loader
 from shelftrace.models.dimension import DIMENSION
-from shelftrace.models.facts import PRICE_FACT, REVIEW_FACT
+from shelftrace.models.facts import PRICE_FACT, REVIEW_FACT, fact_table
 from shelftrace.models.mart import MART
 from shelftrace.models.staging import STAGING_VIEW
 from shelftrace.plans.build import STORED_MODELS, Build, read_model, results_table
 from shelftrace.plans.daily import extract_load_and_build
 from shelftrace.schemas import PAGES
 from shelftrace.sources.warehouse import Warehouse
-from tests.builders import body, data_files, frame, item, page, snapshot, values
+from tests.builders import at, body, data_files, frame, item, page, snapshot, values, write_data_folder
 
 
 def with_status(status, wanted):
@@ -52,6 +53,39 @@ def test_a_value_that_does_not_fit_stops_the_build(spark, warehouse):
     assert read_model(warehouse, MART).isEmpty()
 
 
+def test_a_failed_rebuild_leaves_the_earlier_table_whole(spark, warehouse):
+    Build(warehouse, frame(spark, [snapshot(1, 0), snapshot(2, 1)])).run()
+    with pytest.raises(Exception, match="does not fit int"):
+        Build(warehouse, frame(spark, [snapshot(3, 0, reviews=3_000_000_000)]), full_refresh=True).run()
+    for _ in range(2):
+        assert values(read_model(warehouse, REVIEW_FACT), "product_id") == [1, 2]
+        fact_table(warehouse, REVIEW_FACT).recover()
+
+
+def test_facts_stay_incremental_without_success_markers(spark, warehouse, configure):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    Build(warehouse, frame(spark, [snapshot(1, 5)])).run()
+    stored = data_files(fact_table(warehouse, PRICE_FACT).location.path)
+    Build(warehouse, frame(spark, [snapshot(1, 5), snapshot(2, 0), snapshot(3, 6)])).run()
+    assert values(read_model(warehouse, PRICE_FACT), "product_id") == [1, 3]
+    assert data_files(fact_table(warehouse, PRICE_FACT).location.path) > stored
+
+
+@pytest.mark.parametrize("name", ["extract_crawls_to_csv", "quick_listing_export", "pages_to_price_mart"])
+def test_any_slug_gets_a_folder(spark, tmp_path, name):
+    slugs = ["бытовая-техника-для-кухни-и-дома", "家用电器" * 20, "", "x" * 1000, "x" * 1001, "../a/b", "cups"]
+    pages = [page(n, 1, body([item(n + 1)]), category_slug=slug) for n, slug in enumerate(slugs)]
+    result = named_queries()[name](spark, write_data_folder(tmp_path, crawl_pages=pages))
+    assert [slug or "" for _, slug in values(result, "product_id", "category_slug")] == slugs
+
+
+def test_a_run_lists_only_its_own_days(spark, warehouse, tmp_path):
+    old, new = (frame(spark, [page(day, 1, body([item(day)]), scraped_at=at(day))], PAGES) for day in (1, 2))
+    extract_to_csv(old, str(tmp_path / "crawls"))
+    metrics = extract_load_and_build(Loader(warehouse), new, str(tmp_path / "crawls"))
+    assert [path[:14] for path in values(metrics.where("outcome <> 'total'"), "file_path")] == ["day=2026-03-04"]
+
+
 def test_reruns_double_nothing_and_the_greater_crawl_wins(spark, warehouse, tmp_path):
     crawls = [(9, "tea", 1.0), (10, "cups", 2.0)]
     pages = [page(crawl, 1, body([item(1, prices=[price])]), category_slug=slug) for crawl, slug, price in crawls]

@@ -3,7 +3,9 @@
 import os
 import time
 from dataclasses import replace
+from functools import partial
 from random import Random
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,17 +15,18 @@ from shelftrace.load.raw import raw_table
 from shelftrace.load.validation import quarantine_table
 from shelftrace.models.dimension import dimension_table, product_dimension, read_dimension
 from shelftrace.schemas import INPUT_TABLES, PAGES, RAW
-from shelftrace.sources.csv_folder import CsvFolder
 from shelftrace.sources.datasets import read_snapshots
+from shelftrace.sources.inbox import FileTable
 from shelftrace.sources.locations import Location
-from shelftrace.streaming import sql
+from shelftrace.streaming import ingest, sql
 from shelftrace.streaming.history import DIMENSION_UPDATES, PRICE_DROP_ALERTS, alerts_table
-from shelftrace.streaming.ingest import CSV_INGEST, RAW_UPSERT
+from shelftrace.streaming.ingest import RAW_UPSERT
 from shelftrace.streaming.monitors import CATEGORY_WINDOWS, LATEST_STATE, latest_state_table, windows_table
 from shelftrace.streaming.pages import PAGE_EXTRACT, sightings_table
+from shelftrace.streaming.queries import stream_csv_ingest
 from shelftrace.streaming.runner import parquet_stream
 from tests.awkward import awkward_tables
-from tests.builders import arrow_table, at, body, data_files, frame, item, page, snapshot, values, write_files
+from tests.builders import arrow_table, at, body, csv_text, data_files, frame, item, page, snapshot, values, write_files
 from tests.comparison import assert_same_table, run_sql
 
 CASES = [
@@ -75,11 +78,62 @@ def test_shuffled_batches_and_a_replay(spark, warehouse, landing, awkward_dir, j
     assert_same_table(result(warehouse), run_sql(statement, awkward_dir))
 
 
-def test_csv_files_are_ingested_once_each(spark, warehouse, landing, awkward_dir):
+@pytest.fixture
+def csv_batches(monkeypatch):
+    """The files of each batch that is ingested. The job dies after storing a batch whose number is in ``fatal``."""
+    batches, store = SimpleNamespace(files=[], fatal=()), ingest._ingest
+
+    def note_and_store(warehouse, records):
+        store(warehouse, records)
+        batches.files.append(values(records.select("file_path").distinct(), "file_path"))
+        if len(batches.files) in batches.fatal:
+            raise RuntimeError("stopped on purpose")
+
+    monkeypatch.setattr(ingest, "_ingest", note_and_store)
+    return batches
+
+
+def test_the_csv_query_takes_a_bounded_number_of_files_per_batch(spark, sample_dir, csv_batches):
+    result = stream_csv_ingest(spark, sample_dir, files_per_batch=20)
+    sizes = list(map(len, csv_batches.files))
+    assert len(sizes) > 2 and max(sizes) == 20 and sum(sizes) == FileTable.read(spark, sample_dir).listing().count()
+    assert_same_table(result, run_sql(sql.STREAM_CSV_INGEST, sample_dir))
+
+
+def test_a_followed_folder_gives_hidden_nested_and_later_files(spark, warehouse, landing, monkeypatch):
+    def land_one_more_and_then_stop(seconds):
+        if (landing / ".x.csv").exists():
+            raise KeyboardInterrupt(seconds)
+        write_files(landing, {".x.csv": csv_text([snapshot(3, 0)])})
+
+    write_files(landing, {"_x.csv": csv_text([snapshot(1, 0)]), "day=1/a.csv": csv_text([snapshot(2, 0)])})
+    monkeypatch.setattr(ingest, "time", SimpleNamespace(sleep=land_one_more_and_then_stop))
+    with pytest.raises(KeyboardInterrupt, match="120"):
+        ingest.ingest_folder(warehouse, Location(spark, str(landing)), recursive=True, follow="2 minutes")
+    assert values(raw_table(warehouse).read(), "_source_file") == [".x.csv", "_x.csv", "day=1/a.csv"]
+
+
+def test_a_batch_rewrites_only_the_states_of_its_products_weeks(spark, warehouse):
+    def files_after(*rows):
+        LATEST_STATE.apply(warehouse, LATEST_STATE.prepare(frame(spark, rows)))
+        return data_files(warehouse.root)
+
+    before, after = files_after(snapshot(1, 0), snapshot(2, 7)), files_after(snapshot(2, 14))
+    assert {file.parent.name for file in before & after} == {f"last_week={at(0).date()}"}
+    assert values(latest_state_table(warehouse).read(), "first_seen_at", "last_seen_at") == [(at(0),) * 2, (at(7), at(14))]
+
+
+def test_csv_files_are_ingested_once_each(spark, warehouse, landing, awkward_dir, csv_batches):
     for file in awkward_tables()["scrape_files"]:
         write_files(landing, {file["file_path"]: file["csv_text"]})
         os.utime(landing / file["file_path"], (file["arrived_at"].timestamp(),) * 2)
-    run_with_a_crash(CSV_INGEST, warehouse, CsvFolder(Location(spark, str(landing))).stream(files_per_batch=5))
+    run, csv_batches.fatal = partial(ingest.ingest_folder, warehouse, Location(spark, str(landing)), False, 5), [2]
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        run()
+    run()
+    stored = data_files(raw_table(warehouse).location.path)
+    run()
+    assert len(csv_batches.files) == 4 and data_files(raw_table(warehouse).location.path) == stored
     assert_same_table(raw_table(warehouse).read(), run_sql(sql.STREAM_CSV_INGEST, awkward_dir))
     quarantined = values(quarantine_table(warehouse).read(), "file_path", "record_no")
     assert len(quarantined) == len(set(quarantined))
