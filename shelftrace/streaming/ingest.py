@@ -10,11 +10,12 @@ from shelftrace.load.raw import LOAD_ORDER, merge_staged, raw_table
 from shelftrace.load.validation import Inspection
 from shelftrace.operators.merge import upsert
 from shelftrace.operators.picks import last_per
+from shelftrace.operators.skew import broadcast_if_few
 from shelftrace.schemas import RAW, SNAPSHOT_KEY, struct_of
 from shelftrace.sources.csv_folder import CsvFolder
 from shelftrace.sources.inbox import FileTable, is_input_file
 from shelftrace.sources.locations import Location, fresh_attempt
-from shelftrace.sources.scratch import staging_area
+from shelftrace.sources.scratch import materialize, staging_area
 from shelftrace.sources.tables import Table
 from shelftrace.sources.warehouse import Warehouse
 from shelftrace.streaming.runner import FILES_PER_BATCH, StreamJob, parquet_stream
@@ -52,8 +53,10 @@ def ingest_folder(
 def _queued(warehouse: Warehouse, job: StreamJob, files: DataFrame, files_per_batch: int) -> DataFrame:
     """Add the rows of new files to a job's stored queue, one Parquet file per batch, and stream that queue."""
     queue = warehouse.folder / "progress" / f"{job.name}_queue"
-    new = files.join(Table(queue, _NAMES).read(), "file_path", "left_anti").hint("rebalance")
-    new.write.mode("append").options(maxRecordsPerFile=files_per_batch, **fresh_attempt()).parquet(queue.path)
+    names = materialize(files.select("file_path").join(Table(queue, _NAMES).read(), "file_path", "left_anti"))
+    if (count := names.count()) or not queue.exists():
+        new = files.join(broadcast_if_few(names, at_most=count), "file_path", "left_semi").hint("rebalance")
+        new.write.mode("append").options(maxRecordsPerFile=files_per_batch, **fresh_attempt()).parquet(queue.path)
     return parquet_stream(warehouse.spark, queue.path, files.schema, files_per_batch=1)
 
 
