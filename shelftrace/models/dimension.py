@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, StringType, TimestampType
 from shelftrace.functions.keys import fingerprint
 from shelftrace.models.staging import staging_columns
 from shelftrace.models.versions import BY_CLOSING_WEEK, LAST_SEEN, VALIDITY, refresh_versions, versions
-from shelftrace.operators.sequences import before, previous, product_timeline
+from shelftrace.operators.sequences import Sequences, before, previous, product_timeline
 from shelftrace.schemas import SNAPSHOT_KEY, struct_of
 from shelftrace.sources.tables import Table
 from shelftrace.sources.warehouse import Warehouse
@@ -37,7 +37,10 @@ def dimension_table(warehouse: Warehouse) -> Table:
 
 
 def product_dimension(
-    snapshots: DataFrame, tracked: Sequence[str] = TRACKED, untracked: Literal["least", "last"] = "least"
+    snapshots: DataFrame,
+    tracked: Sequence[str] = TRACKED,
+    untracked: Literal["least", "last"] = "least",
+    timeline: Sequences | None = None,
 ) -> DataFrame:
     """One row per version of each product. A change in a ``tracked`` attribute starts a new version.
 
@@ -47,10 +50,10 @@ def product_dimension(
         raise ValueError(f"tracked columns must be some of {', '.join(ATTRIBUTES)}")
     others = [name for name in ATTRIBUTES if name not in tracked]
     if untracked == "least":
-        derived = versions(snapshots, tracked, dict.fromkeys(others, F.min))
+        derived = versions(snapshots, tracked, dict.fromkeys(others, F.min), timeline=timeline)
     elif untracked == "last":
         timed = snapshots.withColumn("last", F.struct("scraped_at", *others))
-        derived = versions(timed, tracked, {"last": F.max}).select("*", "last.*")
+        derived = versions(timed, tracked, {"last": F.max}, timeline=timeline).select("*", "last.*")
     else:
         raise ValueError("untracked must be 'least' or 'last'")
     product_key = fingerprint("product_id", F.unix_micros("valid_from"))

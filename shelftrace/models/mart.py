@@ -6,8 +6,8 @@ from pyspark.sql.types import DateType
 from shelftrace.functions.times import utc_day
 from shelftrace.models.staging import staging_columns
 from shelftrace.operators.picks import last_per
-from shelftrace.operators.sequences import product_timeline
-from shelftrace.operators.skew import lookup
+from shelftrace.operators.sequences import Sequences, product_timeline
+from shelftrace.operators.skew import HeavyGroups, lookup
 from shelftrace.operators.temporal import as_of_join
 from shelftrace.schemas import SNAPSHOT_KEY, struct_of
 from shelftrace.sources.tables import BY_SCRAPE_DATE, Table
@@ -28,9 +28,9 @@ def mart_table(warehouse: Warehouse) -> Table:
     return warehouse.table(MART, MART_SCHEMA, BY_SCRAPE_DATE)
 
 
-def prices_with_current_version(prices: DataFrame, current: DataFrame) -> DataFrame:
+def prices_with_current_version(prices: DataFrame, current: DataFrame, heavy: HeavyGroups | None = None) -> DataFrame:
     """The price mart: every price row under the labels of its product's one row in ``current``."""
-    labelled = lookup(prices, current.select("product_id", *_LABELS), "product_id")
+    labelled = lookup(prices, current.select("product_id", *_LABELS), "product_id", heavy=heavy)
     return labelled.withColumn("scrape_date", utc_day()).select(*MART_SCHEMA.names)
 
 
@@ -40,12 +40,12 @@ def mart_from_staging(staging: DataFrame) -> DataFrame:
     return prices_with_current_version(staging.drop(*_LABELS), current)
 
 
-def prices_with_valid_version(prices: DataFrame, dimension: DataFrame) -> DataFrame:
+def prices_with_valid_version(prices: DataFrame, dimension: DataFrame, timeline: Sequences | None = None) -> DataFrame:
     """Each price snapshot, once, with the version of its product that was valid when it was taken."""
     version = ["product_key", "valid_from", "valid_to", "tsin", "title", "brand", "category_slug"]
     measures = ["price_min", "discount_pct"]
     joined = as_of_join(
-        product_timeline(prices),
+        timeline or product_timeline(prices),
         prices.select(*SNAPSHOT_KEY, *measures),
         dimension.select("product_id", *version),
         "valid_from",

@@ -9,6 +9,7 @@ from shelftrace.load.raw import merge_staged, raw_table, winning_rows
 from shelftrace.models import dimension, facts, mart
 from shelftrace.models.staging import staging_model, staging_view
 from shelftrace.models.versions import LAST_SEEN
+from shelftrace.operators.sequences import product_timeline
 from shelftrace.session import run_together
 from shelftrace.sources.datasets import read_snapshots, read_table
 from shelftrace.sources.warehouse import Warehouse
@@ -92,7 +93,8 @@ def price_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each price snapshot the product version that was valid when it was taken."""
     staging = staging_model(read_snapshots(spark, data_dir))
-    return mart.prices_with_valid_version(staging, dimension.product_dimension(staging))
+    timeline = product_timeline(staging)
+    return mart.prices_with_valid_version(staging, dimension.product_dimension(staging, timeline=timeline), timeline)
 
 
 def _fact_after_two_builds(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import TimestampType
 
 from shelftrace.functions.times import utc_day, utc_week
 from shelftrace.operators.merge import exchange
-from shelftrace.operators.sequences import Fold, product_timeline
+from shelftrace.operators.sequences import Fold, Sequences, product_timeline
 from shelftrace.operators.skew import MAX_BROADCAST_KEYS, broadcast_if_few, lookup
 from shelftrace.schemas import struct_of
 from shelftrace.sources.scratch import Stage, staging_area
@@ -26,15 +26,19 @@ BY_CLOSING_WEEK = Partitioning("closing_week", lambda: F.coalesce(utc_week("vali
 
 
 def versions(
-    snapshots: DataFrame, tracked: Sequence[str], folds: Mapping[str, Fold], with_next: Sequence[str] = ()
+    snapshots: DataFrame,
+    tracked: Sequence[str],
+    folds: Mapping[str, Fold],
+    with_next: Sequence[str] = (),
+    timeline: Sequences | None = None,
 ) -> DataFrame:
     """One row per version, with its validity, its tracked columns and the columns of ``folds`` folded.
 
     Validity is half open, and ``valid_to`` is null in the last version. Each tracked column in ``with_next``
     also comes as ``next_<name>``, from the following version. An input row with ``LAST_SEEN`` stands for all
-    snapshots from its ``scraped_at`` to that time.
+    snapshots from its ``scraped_at`` to that time. Pass the snapshots' ``timeline`` if it is fitted already.
     """
-    timeline = product_timeline(snapshots)
+    timeline = timeline or product_timeline(snapshots)
     if LAST_SEEN not in snapshots.columns:
         snapshots = snapshots.withColumn(LAST_SEEN, F.col("scraped_at"))
     runs = timeline.runs(timeline.thinned(snapshots), tracked, {**folds, LAST_SEEN: F.max}, ["scraped_at", *with_next])

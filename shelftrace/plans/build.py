@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -23,6 +23,7 @@ from shelftrace.models.facts import FACTS, PRICE_FACT, append_newer, fact_table,
 from shelftrace.models.mart import MART, MART_SCHEMA, mart_from_staging, mart_table, prices_with_current_version
 from shelftrace.models.staging import STAGING_VIEW, staging_model, staging_view
 from shelftrace.models.versions import LAST_SEEN, STILL_OPEN
+from shelftrace.operators.sequences import Sequences, product_timeline
 from shelftrace.quality.rules import Models, run_rules
 from shelftrace.quality.suites import SUITES
 from shelftrace.schemas import struct_of
@@ -85,6 +86,11 @@ class Build:
         results_table(self.warehouse).overwrite(self.warehouse.spark.createDataFrame(report))
         return status
 
+    @cached_property
+    def _timeline(self) -> Sequences:
+        """The heavy products and their cuts, found once for all models."""
+        return product_timeline(self.raw)
+
     def _write(self, names: list[str]) -> None:
         run_together(self.warehouse.spark, *(partial(self._write_model, name) for name in names))
 
@@ -93,10 +99,11 @@ class Build:
         if name == STAGING_VIEW:
             staging_view(self.raw)
         elif name == DIMENSION:
-            dimension_table(warehouse).overwrite(product_dimension(staging_model(self.raw)))
+            dimension_table(warehouse).overwrite(product_dimension(staging_model(self.raw), timeline=self._timeline))
         elif name == MART:
             current = dimension_table(warehouse).read([STILL_OPEN])
-            mart_table(warehouse).overwrite(prices_with_current_version(read_model(warehouse, PRICE_FACT), current))
+            prices = read_model(warehouse, PRICE_FACT)
+            mart_table(warehouse).overwrite(prices_with_current_version(prices, current, self._timeline.heavy))
         else:
             write = rebuild if self.full_refresh else append_newer
             write(fact_table(warehouse, name), staging_model(self.raw))

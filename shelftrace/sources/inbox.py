@@ -80,5 +80,11 @@ def column_positions(names: Column) -> Column:
 
 
 def in_blocks(records: DataFrame) -> DataFrame:
-    """Deal records out in blocks, so that the work on a long file's cells is shared among tasks."""
-    return records.repartition("file_path", F.floor(F.col("record_no") / _RECORDS_PER_BLOCK))
+    """Deal records out in blocks, so that the work on a long file's cells is shared among tasks.
+
+    Nearly all files have the declared order of columns, and their records travel without ``positions``.
+    """
+    declared = F.sequence(F.lit(1).cast("long"), F.lit(len(SCRAPED)))
+    light = records.withColumn("positions", F.when(F.col("positions") != declared, F.col("positions")))
+    dealt = light.repartition("file_path", F.floor(F.col("record_no") / _RECORDS_PER_BLOCK))
+    return dealt.withColumn("positions", F.coalesce("positions", declared))
