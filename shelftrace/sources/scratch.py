@@ -37,17 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, location: Location) -> DataFrame:
+    """Write rows to a new Parquet folder, and return the stored copy."""
+    rows.write.parquet(location.path)
+    return location.spark.read.schema(rows.schema).parquet(location.pattern)
+
+
 @contextmanager
 def staging_area(spark: SparkSession) -> Iterator[Stage]:
     """Give a function that stores rows until the block ends and returns the stored copy."""
     folder = OwnFolder(shared_folder(spark), "staging")
-
-    def stage(rows: DataFrame) -> DataFrame:
-        table = folder.location / uuid4().hex
-        rows.write.parquet(table.path)
-        return spark.read.schema(rows.schema).parquet(table.pattern)
-
     try:
-        yield stage
+        yield lambda rows: store(rows, folder.location / uuid4().hex)
     finally:
         folder.remove()
