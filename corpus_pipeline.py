@@ -1,18 +1,23 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT``.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. Null and repeated ids and further columns pass through, as the operators
 of ``shelftrace.llm`` describe, and no rows in gives no rows out.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftrace.llm import quality_rules
+from shelftrace.llm.documents import new_location
 from shelftrace.llm.near_duplicates import NearDuplicates
-from shelftrace.llm.queries import new_location, packing_plan, read_corpus_table
+from shelftrace.llm.packing import Packer, assemble
+from shelftrace.llm.queries import read_corpus_table, training_pieces
 from shelftrace.llm.secret_scan import SecretLedger
 from shelftrace.llm.substrings import RepeatedPassages
-from shelftrace.sources.scratch import materialize, staging_area
+from shelftrace.session import build_session
+from shelftrace.sources.scratch import staging_area, store
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +41,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a training sequence. An empty text is only its end id."""
-    return packing_plan(docs)
+    """One row per piece of a document, with its ids and its place in a sequence. An empty text is only an end id."""
+    return Packer().pack(training_pieces(docs))
 
 
 STAGES = [
@@ -52,7 +57,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each result is stored as Parquet in the shared folder."""
     docs = read_corpus_table(spark, sf_dir)
-    with staging_area(spark) as store:
-        for _, stage in STAGES:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(docs)
+    *cleaning, (last_name, last) = STAGES
+    with staging_area(spark) as keep_for_now:
+        for _, stage in cleaning:
+            docs = keep_for_now(stage(spark, docs, sf_dir))
+        return store(last(spark, docs, sf_dir), new_location(spark, last_name))
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = ArgumentParser(description="Clean, deduplicate, tokenize and pack a corpus.")
+    parser.add_argument("data", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    assemble(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrace.llm.documents import original_row, texts_of
+from shelftrace.llm.documents import is_small, new_location, original_row, texts_of
 from shelftrace.llm.tokenizing import SLICE_BYTES, Tokens, library_encoder
 from shelftrace.llm.words import bounded, expand, offsets_of
-from shelftrace.sources.scratch import materialize
+from shelftrace.sources.scratch import materialize, store
 from shelftrace.sources.shipping import for_python_tasks
 
 
@@ -93,12 +93,14 @@ class Packer:
 
     def pack(self, pieces: DataFrame) -> DataFrame:
         """Rows with a ``length``, repeated ones too, each with its ``sequence_id`` and its gapless ``offset``."""
-        # Storing the rows fixes their keys for every later task attempt.
-        keyed = materialize(pieces.select(original_row(), F.monotonically_increasing_id().alias("item")))
+        # Storing the rows fixes their keys for every later task attempt, and lets the packing read only lengths.
+        keyed = pieces.select(original_row(), F.monotonically_increasing_id().alias("item"))
+        keyed = store(keyed, new_location(pieces.sparkSession, "pieces"))
         groups = max(1, -(-keyed.count() // self.group_items))
         group = F.pmod(F.xxhash64("item"), F.lit(groups)).alias("group")
         places = self._place(keyed.select("item", group, F.col("row.length").cast("long").alias("length")), groups)
         placed = F.col("row").withField("sequence_id", F.col("bin")).withField("offset", F.col("offset"))
+        places = F.broadcast(places) if is_small(keyed) else places
         return keyed.join(places, "item").select(placed.alias("row")).select("row.*")
 
     def _place(self, items: DataFrame, groups: int) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelftrace.functions.evaluation import evaluated_once
 from shelftrace.llm.documents import NON_SPACE, original_row, texts_of, whole_text, words_of
 from shelftrace.sources.locations import Location
+from shelftrace.sources.scratch import store
 
 
 @dataclass(frozen=True)
@@ -76,9 +77,7 @@ def write_ledger(docs: DataFrame, location: Location) -> DataFrame:
 
     Null and repeated ids stay as they are. A null or empty text measures zero throughout and has too few words.
     """
-    ledger = _measure(texts_of(docs), "doc_id").withColumn("failed_bits", _failed_bits())
-    ledger.write.parquet(location.path)
-    return location.spark.read.schema(ledger.schema).parquet(location.pattern)
+    return store(_measure(texts_of(docs), "doc_id").withColumn("failed_bits", _failed_bits()), location)
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:

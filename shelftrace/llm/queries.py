@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace.llm import bpe, quality_rules, toxicity
-from shelftrace.llm.documents import texts_of, words_of
+from shelftrace.llm.documents import new_location, texts_of, words_of
 from shelftrace.llm.near_duplicates import NearDuplicates
 from shelftrace.llm.packing import Packer, cut_pieces
 from shelftrace.llm.secret_scan import BASE_RULES, SecretLedger
@@ -18,8 +18,7 @@ from shelftrace.llm.token_files import read_token_files, write_token_files
 from shelftrace.llm.tokenizing import tokenizer_file
 from shelftrace.llm.warc import WarcWriter, read_archives
 from shelftrace.sources.datasets import table_path
-from shelftrace.sources.locations import Location
-from shelftrace.sources.scratch import materialize, new_folder
+from shelftrace.sources.scratch import materialize
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 
@@ -29,11 +28,6 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents")
     return spark.read.parquet(table_path(folder, name))
 
 
-def new_location(spark: SparkSession, purpose: str) -> Location:
-    """An unused place in the cluster's shared folder."""
-    return Location(spark, new_folder(spark, purpose))
-
-
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its findings of each base kind, a digest of their spans, and the spans of all kinds."""
     ledger = SecretLedger(new_location(spark, "secret-ledger"))
@@ -129,11 +123,10 @@ def quality_rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: a checksum of its ids, and its place in a training sequence."""
-    return packing_plan(read_corpus_table(spark, folder))
+    return Packer().pack(training_pieces(read_corpus_table(spark, folder)).drop("ids"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents goes in sequences of 2,048 byte-level BPE ids."""
-    packer = Packer()
-    pieces = cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER), end_id=0, capacity=packer.capacity)
-    return packer.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' byte-level BPE ids, with their checksums, in pieces that fit a training sequence."""
+    pieces = cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER), end_id=0, capacity=Packer.capacity)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
