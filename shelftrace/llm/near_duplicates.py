@@ -13,24 +13,26 @@
 No bucket is capped and no pairs are listed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrace.llm.bag_minhash import Bags
-from shelftrace.llm.documents import broadcast_if_small, identity, original_row, texts_of
-from shelftrace.llm.words import bounded, mix
+from shelftrace.llm.documents import broadcast_if_small, identity, is_small, original_row, texts_of
+from shelftrace.llm.words import bounded, expand, mix
 from shelftrace.operators.graphs import connected_components
-from shelftrace.operators.skew import lookup, shuffle_partitions
+from shelftrace.operators.skew import HeavyGroups, lookup, once_per_key, shuffle_partitions
 from shelftrace.sources.scratch import Stage, materialize, staging_area
 from shelftrace.sources.shipping import for_python_tasks
 
 # Keeps a similarity of exactly the threshold from being rounded below it.
 _ROUNDING = 1e-6
+_LABELLED = "centre long, tile long, node long, label long"
 
 
 @dataclass(frozen=True)
@@ -86,15 +88,14 @@ class NearDuplicates:
                 distinct.select("content", "sketch.*", "copies", F.monotonically_increasing_id().alias("node"))
             )
             roots = connected_components(self._links(nodes, texts, stage))
-            rooted = stage(
-                nodes.join(broadcast_if_small(roots), "node", "left").select(
-                    "content", "identity", "copies", F.coalesce("root", "node").alias("root")
-                )
+            rooted = nodes.join(broadcast_if_small(roots), "node", "left").select(
+                "content", "identity", "copies", F.coalesce("root", "node").alias("root")
             )
             classes = rooted.groupBy("root").agg(
                 F.min_by("identity", precedence).alias("first"), F.sum("copies").alias("class_size")
             )
-            by_content = lookup(rooted.select("content", "root"), classes, "root")
+            large = HeavyGroups.find(roots, ["root"])
+            by_content = lookup(rooted.select("content", "root"), classes, "root", heavy=large)
             rows = lookup(sketches.select("identity", "content"), by_content, "content")
             return materialize(rows.select("identity", "first", "class_size"))
 
@@ -115,33 +116,27 @@ class NearDuplicates:
     def _links(self, nodes: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
         """Edges ``a``, ``b`` that connect every two similar nodes that share a bucket."""
         banded = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
-        members = _neighbourhoods(banded, banded.groupBy("bucket").count().where(F.col("count") > 1), stage)
-        wanted = stage(nodes.join(members, "node", "left_semi").select("identity", "node"))
-        texts = stage(texts.join(broadcast_if_small(wanted), "identity").select("node", "text"))
+        shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
+        members = _neighbourhoods(lookup(banded, shared, "bucket"), stage)
+        wanted = nodes.join(members, "node", "left_semi").select("identity", "node")
+        wanted = F.broadcast(wanted) if is_small(members) else wanted
+        texts = stage(texts.join(wanted, "identity").select("node", "text")).dropDuplicates(["node"])
 
         sizes = members.groupBy("centre").agg(self._blocks(F.lit(True)).alias("blocks"))
         blocks = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0), F.col("blocks") - 1))
         blocks = blocks.otherwise(F.array(_dealt_into("blocks")))
-        tiles = lookup(members, sizes, "centre").select("centre", "node", F.explode(blocks).alias("tile"))
-        links = stage(self._verify(tiles, texts))
-
-        with_strays = links.where((F.col("tile") > 0) | (F.col("label") != F.col("centre"))).groupBy("centre")
-        unsettled = with_strays.agg(((F.max("tile") > 0) & F.bool_or(F.col("label") != F.col("centre"))).alias("open"))
-        crowds = stage(unsettled.where("open").select("centre"))
-        if not crowds.isEmpty():
-            crowd_links = links.join(broadcast_if_small(crowds), "centre", "left_semi")
-            links = links.unionByName(self._links_in_crowds(crowd_links, texts, stage))
+        tiles = lookup(members, sizes, "centre").select("centre", "node", F.explode(blocks).alias("tile"), "blocks")
+        links = stage(_per_tile(tiles, texts, self._label_block, f"{_LABELLED}, blocks long, common array<long>"))
+
+        strays = links.where((F.col("blocks") > 1) & (F.col("label") != F.col("centre")))
+        if not strays.isEmpty():
+            crowds = links.where(F.col("blocks") > 1).join(_distinct_centres(strays), "centre", "left_semi")
+            links = links.unionByName(self._links_in_crowds(crowds, texts, stage), allowMissingColumns=True)
         return links.select(F.col("node").alias("a"), F.col("label").alias("b"))
 
-    def _links_in_crowds(self, known: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
+    def _links_in_crowds(self, crowds: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
         """Compare the nodes of crowds across blocks. Nodes with one ``label`` are known to be connected."""
-        centres_first = F.struct(F.col("label") != F.col("centre"), "label")
-        labels = known.groupBy("node").agg(F.min_by("label", centres_first).alias("label"))
-        entries = self._rare_shingles(texts.dropDuplicates(["node"]).join(labels, "node"), stage)
-        is_mixed = (F.min("label") < F.max("label")).alias("is_mixed")
-        mixed = entries.groupBy("bucket").agg(F.count("*").alias("count"), is_mixed).where("is_mixed").drop("is_mixed")
-        members = _neighbourhoods(entries, mixed, stage)
-
+        members = _neighbourhoods(self._rare_shingle_buckets(crowds, texts, stage), stage)
         is_stray = F.col("label") != F.col("centre_label")
         sizes = members.groupBy("centre").agg(
             self._blocks(is_stray).alias("stray_blocks"), self._blocks(~is_stray).alias("settled_blocks")
@@ -150,61 +145,79 @@ class NearDuplicates:
         own = F.when(is_stray, _dealt_into("stray_blocks")).otherwise(strays + _dealt_into("settled_blocks"))
         others = F.array_remove(F.sequence(F.lit(0), F.when(is_stray, blocks).otherwise(strays) - 1), own)
         pairs = F.transform(others, lambda other: F.least(own, other) * blocks + F.greatest(own, other))
-        tiles = lookup(members, sizes, "centre").select("centre", "node", F.explode(pairs).alias("tile"))
-        return self._verify(tiles, texts)
+        unsettled = lookup(members, sizes.where(strays > 0), "centre")
+        tiles = unsettled.select("centre", "node", F.explode(pairs).alias("tile"))
+        return _per_tile(tiles, texts, self._label, _LABELLED)
 
-    def _rare_shingles(self, texts: DataFrame, stage: Stage) -> DataFrame:
-        """Buckets of nodes by shingle, in which every two similar nodes meet (the prefix filter).
+    def _rare_shingle_buckets(self, crowds: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
+        """Counted buckets by shingle, in which every two similar nodes of a crowd meet (the prefix filter).
 
-        With shingles ordered from rare to common, the overlap of two texts lies at and after the first one that
-        they share. A text joins a shingle's bucket only if enough of it is left there to be similar to the
-        lightest text in that bucket.
+        In any fixed order of the shingles, the overlap of two texts lies at and after the first one that they
+        share. So a text stays in a shingle's bucket only if enough of it is left there to be similar to the
+        lightest text in that bucket. A crowd's first block supplies an order in which common shingles come last.
         """
-
-        def list_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in bounded(batches):
-                bags = Bags.of(batch["text"], self.shingle_words)
-                rows, elements = bags.elements()
-                owners = {name: batch[name].take(rows) for name in ("node", "label")}
-                yield pa.record_batch({**owners, "weight": bags.weights[rows], "bucket": elements.view(np.int64)})
-
-        elements = stage(texts.mapInArrow(list_elements, "node long, label long, weight long, bucket long"))
-        shared = lookup(elements, elements.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-        left, weight = F.col("left") + _ROUNDING, F.col("weight")
-        ranked = shared.withColumn("left", F.row_number().over(commonest_first))
-        prefixes = stage(ranked.where(left >= self.threshold * weight))
-        bounds = lookup(prefixes, prefixes.groupBy("bucket").agg(F.min("weight").alias("lightest")), "bucket")
-        viable = bounds.where(left * (1 + self.threshold) >= self.threshold * (weight + F.col("lightest")))
-        return stage(viable.select("node", "label", "weight", "bucket"))
+        orders = crowds.where(F.col("common").isNotNull()).select("centre", "node", "common")
+        tiles = crowds.drop("common").join(orders, ["centre", "node"], "left")
+        schema = "node long, label long, weight long, left long, bucket long"
+        prefixes = stage(_per_tile(tiles, texts, self._prefixes, schema))
+        buckets = prefixes.groupBy("bucket").agg(
+            F.count("*").alias("count"),
+            F.min("weight").alias("lightest"),
+            (F.min("label") < F.max("label")).alias("is_mixed"),
+        )
+        needed = self.threshold / (1 + self.threshold) * (F.col("weight") + F.col("lightest"))
+        entries = lookup(prefixes, buckets.where("is_mixed"), "bucket").where(F.col("left") + _ROUNDING >= needed)
+        return entries.select("node", "label", "weight", "bucket", "count")
 
     def _blocks(self, counted: Column) -> Column:
         """The number of blocks for the counted members of a neighbourhood."""
         cost = F.greatest("weight", F.lit(self.block_weight / self.block_texts))
         return F.least(F.ceil(F.sum(F.when(counted, cost)) / self.block_weight), F.count_if(counted))
 
-    def _verify(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
-        """Label each node of each tile with the centre if similar texts lead there, else with their least node."""
-
-        def label_tile(tile: pa.Table) -> pa.Table:
-            nodes = tile["node"].to_numpy()
-            tile = tile.take(np.lexsort((nodes, nodes != tile["centre"].to_numpy())))
-            bags = Bags.of(tile["text"].combine_chunks(), self.shingle_words)
-            overlaps, weights = bags.overlaps(), bags.weights
-            is_similar = overlaps + _ROUNDING >= self.threshold * (weights[:, None] + weights - overlaps)
-            labels = tile["node"].take(_first_connected(is_similar))
-            return tile.select(["centre", "tile", "node"]).append_column("label", labels)
-
-        # Spark would size the tasks by their input, which says little about the work in a tile.
-        filled = tiles.join(texts.dropDuplicates(["node"]), "node")
-        groups = filled.repartition(shuffle_partitions(tiles.sparkSession), "centre", "tile").groupBy("centre", "tile")
-        return groups.applyInArrow(label_tile, "centre long, tile long, node long, label long")
-
-
-def _neighbourhoods(entries: DataFrame, buckets: DataFrame, stage: Stage) -> DataFrame:
-    """The entries of some counted buckets, once per ``centre``: the bucket's node that meets the most others."""
-    shared = lookup(entries, buckets, "bucket")
-    ranked = stage(shared.withColumn("count", F.sum("count").over(Window.partitionBy("node"))))
+    def _label(self, tile: pa.Table) -> pa.Table:
+        """Label each node of a tile with the centre if similar texts lead there, else with their least node."""
+        nodes = tile["node"].to_numpy()
+        tile = tile.take(np.lexsort((nodes, nodes != tile["centre"].to_numpy())))
+        bags = Bags.of(tile["text"].combine_chunks(), self.shingle_words)
+        overlaps, weights = bags.overlaps(), bags.weights
+        is_similar = overlaps + _ROUNDING >= self.threshold * (weights[:, None] + weights - overlaps)
+        labels = tile["node"].take(_first_connected(is_similar))
+        return tile.select(["centre", "tile", "node"]).append_column("label", labels)
+
+    def _label_block(self, block: pa.Table) -> pa.Table:
+        """Like ``_label``. In the first of several blocks, the centre lists the ``common`` shingles, rarest first."""
+        common = [None] * len(block)
+        if block["blocks"][0].as_py() > 1 and block["tile"][0].as_py() == 0:
+            _, elements = Bags.of(block["text"].combine_chunks(), self.shingle_words).elements()
+            elements, counts = np.unique(elements.view(np.int64), return_counts=True)
+            common[0] = elements[counts > 1][np.argsort(counts[counts > 1], kind="stable")]
+        labelled = self._label(block).append_column("blocks", block["blocks"])
+        return labelled.append_column("common", pa.array(common, pa.list_(pa.int64())))
+
+    def _prefixes(self, block: pa.Table) -> pa.Table:
+        """Each text's first shingles in the crowd's order, with the weight that is ``left`` from each on."""
+        bags = Bags.of(block["text"].combine_chunks(), self.shingle_words)
+        rows, elements = bags.elements()
+        ranks = pc.index_in(elements.view(np.int64), pc.list_flatten(block["common"])).fill_null(-1).to_numpy()
+        elements = elements[np.lexsort((elements, ranks, rows))]
+        weights = bags.weights[rows]
+        left = weights - expand(bags.weights)[1]
+        early = np.flatnonzero(left + _ROUNDING >= self.threshold * weights)
+        buckets = mix(elements[early] ^ np.uint64(block["centre"][0].as_py())).view(np.int64)
+        owners = {name: block[name].take(rows[early]) for name in ("node", "label")}
+        return pa.table({**owners, "weight": weights[early], "left": left[early], "bucket": buckets})
+
+
+def _per_tile(tiles: DataFrame, texts: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Give each tile's rows, with their texts, to a function."""
+    # Spark would size the tasks by their input, which says little about the work in a tile.
+    dealt = tiles.join(texts, "node").repartition(shuffle_partitions(tiles.sparkSession), "centre", "tile")
+    return dealt.groupBy("centre", "tile").applyInArrow(lambda tile: work(tile), schema)
+
+
+def _neighbourhoods(entries: DataFrame, stage: Stage) -> DataFrame:
+    """The entries of counted buckets, once per ``centre``: the node of a bucket that meets the most others."""
+    ranked = stage(entries.withColumn("count", F.sum("count").over(Window.partitionBy("node"))))
     names = {"node": "centre", "label": "centre_label"}
     most_central = F.struct("count", "weight", "node")
     centres = ranked.groupBy("bucket").agg(
@@ -213,6 +226,11 @@ def _neighbourhoods(entries: DataFrame, buckets: DataFrame, stage: Stage) -> Dat
     return stage(lookup(ranked, centres, "bucket").drop("bucket", "count").distinct())
 
 
+def _distinct_centres(stored: DataFrame) -> DataFrame:
+    centres = stored.select("centre")
+    return F.broadcast(centres) if is_small(centres) else once_per_key(centres, ["centre"])
+
+
 def _dealt_into(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(blocks))
 
