@@ -48,7 +48,7 @@ STREAM_JOBS = {
 
 
 def extract(spark: SparkSession, args: Namespace) -> bool:
-    """Turn landed search pages into CSV files. Warns of crawls cut short, and fails if a listed category has no crawl."""
+    """Turn landed search pages into CSV files. Warns of cut crawls, and fails if a listed category has no crawl."""
     pages, categories = _pages(spark, args), _categories(spark, args)
     products = extract_to_csv(pages, args.output, categories, args.max_pages, args.shop_url)
     cut_short = materialize(cut_crawls(pages, categories, args.max_pages))

@@ -120,7 +120,8 @@ def test_a_batch_rewrites_only_the_states_of_its_products_weeks(spark, warehouse
 
     before, after = files_after(snapshot(1, 0), snapshot(2, 7)), files_after(snapshot(2, 14))
     assert {file.parent.name for file in before & after} == {f"last_week={at(0).date()}"}
-    assert values(latest_state_table(warehouse).read(), "first_seen_at", "last_seen_at") == [(at(0),) * 2, (at(7), at(14))]
+    seen = values(latest_state_table(warehouse).read(), "first_seen_at", "last_seen_at")
+    assert seen == [(at(0), at(0)), (at(7), at(14))]
 
 
 def test_csv_files_are_ingested_once_each(spark, warehouse, landing, awkward_dir, csv_batches):

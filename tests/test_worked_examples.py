@@ -55,7 +55,8 @@ def test_price_rollup(check):
     rows = [snapshot(1, 0, brand="Old"), snapshot(1, 1, discount_pct=5.0)]
     rows += [snapshot(2, 0, brand="B", price_min=0.0, in_stock=None)]
     both = (2, 1, 1, 10, 10, 10)
-    expected = [("brand", "home", "cups", None, 1, 1, 1, 10, 10, 10), ("brand", "home", "cups", "B", 1, 0, 0, *[None] * 3)]
+    expected = [("brand", "home", "cups", None, 1, 1, 1, 10, 10, 10)]
+    expected += [("brand", "home", "cups", "B", 1, 0, 0, *[None] * 3)]
     expected += [("category", "home", "cups", None, *both), ("department", "home", None, None, *both)]
     check(rows, [*expected, ("total", None, None, None, *both)])
 
@@ -78,7 +79,8 @@ def test_product_price_summary(check):
 
 
 def test_price_outliers(check):
-    rows = series(1, "price_min", [2.0, 2.5, 9.0, 11.0, 49.5, 50.0]) + series(2, "price_min", [1.0, 1.0, 1.0, 99.0, 0.0])
+    rows = series(1, "price_min", [2.0, 2.5, 9.0, 11.0, 49.5, 50.0])
+    rows += series(2, "price_min", [1.0, 1.0, 1.0, 99.0, 0.0])
     check(rows, [(1, at(0), 2, 10, 0.2, "cups.csv"), (1, at(5), 50, 10, 5, "cups.csv")])
 
 
@@ -194,7 +196,8 @@ def test_ledger_reconciliation(check):
 
 
 def test_load_pending_files(check):
-    files = [{"file_path": name, "arrived_at": at(0), "csv_text": ""} for name in ("a.csv", "B.csv", "c.CSV", "d/e.csv")]
+    names = ["a.csv", "B.csv", "c.CSV", "d/e.csv"]
+    files = [{"file_path": name, "arrived_at": at(0), "csv_text": ""} for name in names]
     entries = [ledger_entry("B.csv", "merged"), ledger_entry("gone.csv", "failed")]
     entries += [ledger_entry("a.csv", "failed", chunks_completed=[0, 1], last_error="boom")]
     expected = [("dev", "B.csv", "pending", None, 0, 1), ("dev", "a.csv", "pending", None, 0, 2)]
