@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelftrace.sources.locations import Location
 from shelftrace.sources.scratch import new_folder
 
-SPACE = r"[\x20\x09-\x0D]"
 NON_SPACE = r"[^\x20\x09-\x0D]"
 WORD = f"{NON_SPACE}+"
 

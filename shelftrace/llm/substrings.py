@@ -101,7 +101,7 @@ class RepeatedPassages:
         """The anchors of whole texts, and whether their batch shares them. Only its earliest document has the key."""
         width = self.window - self.period + 1
         in_cover = np.isin(np.arange(self.period), np.mod(self.cover, self.period))
-        for batch in bounded(batches, _BATCH_BYTES):
+        for batch in map(_without_repeated_rows, bounded(batches, _BATCH_BYTES)):
             words = Words.of(batch["text"])
             row, position = expand(np.where(words.counts >= self.window, words.counts - width + 1, 0))
             chosen = in_cover[position % self.period]
@@ -120,7 +120,7 @@ class RepeatedPassages:
 
     def _extensions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The windows that start in the spans. Their hashes are null if an earlier document of the batch has them."""
-        for batch in bounded(batches, _BATCH_BYTES):
+        for batch in map(_without_repeated_rows, bounded(batches, _BATCH_BYTES)):
             words, spans = Words.of(batch["text"]), batch["spans"].flatten()
             row_of_span, _ = expand(batch["spans"].value_lengths().to_numpy())
             starts = np.maximum(spans.field("start").to_numpy(), 0)
@@ -142,6 +142,12 @@ class RepeatedPassages:
             )
 
 
+def _without_repeated_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows with the same id and text would all report the same, under the same hashes."""
+    identities = np.column_stack([batch["doc_id"], batch["text"].dictionary_encode().indices])
+    return batch.take(np.unique(identities, axis=0, return_index=True)[1])
+
+
 def _id_range(doc_ids: np.ndarray, *hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each element, the least and the greatest id among those with the same hashes."""
     order = np.argsort(hashes[0])

@@ -47,7 +47,8 @@ def test_dense_partial_matches_and_tied_ids(spark, monkeypatch, configure, broad
 
 def test_removal_keeps_the_layout_and_drops_only_emptied_rows(spark):
     passage = prose(55, 1)
-    documents = [(1, f"{passage} {passage}"), (2, f" é\n{passage}\nb\t c\n"), (3, f" {passage}"), (None, passage), (4, None)]
+    documents = [(1, f"{passage} {passage}"), (2, f" é\n{passage}\nb\t c\n"), (3, f" {passage}")]
+    documents += [(None, passage), (4, None)]
     expected = [documents[0], (2, " é\nb\t c\n"), (None, passage), (4, None)]
     assert unordered(RepeatedPassages().remove(frame(spark, documents))) == unordered(frame(spark, expected))
 

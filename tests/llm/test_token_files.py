@@ -75,7 +75,8 @@ def test_files_and_blocks_are_in_order_and_each_block_stands_alone(spark, tmp_pa
 
 def test_the_query_reads_back_the_librarys_ids(spark, corpus, documents, word_tokenizer):
     encoded = library_ids(word_tokenizer, [text or "" for _, text in documents])
-    expected = [(row[0], len(ids) + 1, zlib.crc32(np.array([*ids, 1], ID_TYPE))) for row, ids in zip(documents, encoded)]
+    ended = [np.array([*ids, 1], ID_TYPE) for ids in encoded]
+    expected = [(doc_id, len(ids), zlib.crc32(ids)) for (doc_id, _), ids in zip(documents, ended)]
     rows = sorted(range_coded_tokens(spark, corpus).collect(), key=lambda row: row.start)
     assert unordered((row.doc_id, row.n_tokens, row.ids_crc32) for row in rows) == unordered(expected)
     assert [row.start for row in rows] == list(accumulate((row.n_tokens for row in rows), initial=0))[:-1]

@@ -42,7 +42,8 @@ def frames_of(content: bytes) -> tuple[zstandard.ZstdCompressionDict, list[bytes
 def test_pages_come_back_whole(spark, archives, monkeypatch, small_groups_are_heavy, broadcast_bytes):
     monkeypatch.setattr(document_helpers, "MAX_BROADCAST_BYTES", broadcast_bytes)
     pages = [(n, f"http://example.org/{n}", "<p>the same</p>") for n in (*range(30), 29, 29)]
-    pages += [(40, None, "é\r\n\r\nWARC/1.1\r\n\x00"), (None, "", "tiny"), (41, "x", "tiny"), (42, "x", prose(50_000, 1))]
+    pages += [(40, None, "é\r\n\r\nWARC/1.1\r\n\x00"), (None, "", "tiny"), (41, "x", "tiny")]
+    pages += [(42, "x", prose(50_000, 1))]
     WarcWriter(CAPTURED_AT, min_revisit_bytes=5).write(spark.createDataFrame(pages, PAGES), archives)
     records = read_archives(archives)
     assert unordered(restore_pages(records)) == unordered(pages)
@@ -79,5 +80,6 @@ def test_the_query_describes_every_page(spark, corpus):
     for payload, ids in ids_by_payload.items():
         *others, largest = sorted(ids, key=lambda page_id: (page_id is not None, page_id))
         described = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected += [(largest, *described, "response", None), *((one, *described, "revisit", largest) for one in others)]
+        expected += [(largest, *described, "response", None)]
+        expected += [(one, *described, "revisit", largest) for one in others]
     assert unordered(archived_pages(spark, corpus)) == unordered(expected)
