@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,7 @@ def test_the_query_scores_every_row(spark, corpus, documents):
 
 
 def test_held_out_rows_are_classified_without_their_labels(spark, sample_dir, tmp_path):
-    folder = sample_dir.removesuffix("0.01") + "0.1"
+    folder = Path(sample_dir).with_name("sf0.1")
     labels = pq.read_table(f"{folder}/labels.parquet").to_pylist()
     truth = {row["doc_id"]: row["toxic"] for row in labels if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2}
     misleading = [row | {"toxic": row["toxic"] ^ (row["doc_id"] in truth)} for row in labels]
