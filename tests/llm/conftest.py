@@ -31,9 +31,14 @@ def empty_corpus(spark, tmp_path_factory) -> str:
     return _write_corpus(spark, tmp_path_factory.mktemp("empty-corpus"), [])
 
 
-@pytest.fixture(params=["sample_dir", "odd_corpus", "empty_corpus"])
+@pytest.fixture(scope="session")
+def blank_corpus(spark, tmp_path_factory) -> str:
+    return _write_corpus(spark, tmp_path_factory.mktemp("blank-corpus"), [(1, None), (2, ""), (3, ""), (None, None)])
+
+
+@pytest.fixture(params=["sample_dir", "odd_corpus", "blank_corpus", "empty_corpus"])
 def corpus(request) -> str:
-    """In turn the folder of the sample tables, of odd rows, and of no rows."""
+    """In turn the folder of the sample tables, of odd rows, of rows without text, and of no rows."""
     return request.getfixturevalue(request.param)
 
 
