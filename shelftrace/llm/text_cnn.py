@@ -7,6 +7,7 @@ greatest responses of each, and a logistic unit weighs those. One stray word thu
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import compress, pairwise
 
@@ -14,13 +15,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelftrace.llm.words import Words, bounded, expand, hash_strings, mix, offsets_of
+from shelftrace.llm.words import Words, bounded, expand, hash_strings, mix, offsets_of, run_starts
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _EDGE_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…"
 # Words are hashed into this many buckets. Only those met in training are stored; the others embed as zero, as
 # does bucket 0, which stands for a stem that a word is too short for.
 _BUCKET_BITS = 40
+# The spread of the embeddings at the start.
+_NOISE = 0.005
 # For the start: the smoothing of a feature's counts, and how close to a text's best evidence is good enough.
 _PRIOR_WORDS, _NEAR_BEST = 10, 0.7
 
@@ -49,17 +52,22 @@ class _Texts:
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Texts:
-        features, codes, known = [np.empty((0, 1 + len(_STEM_LENGTHS)), np.int64)], [], 0
-        for batch in bounded([pa.record_batch({"text": texts})], 8 << 20):
-            words = Words.of(batch["text"])
-            plain = pc.utf8_lower(pc.utf8_trim(words.vocabulary, _EDGE_PUNCTUATION)).dictionary_encode()
-            hashes, lengths = [hash_strings(plain.dictionary)], pc.utf8_length(plain.dictionary).to_numpy()
-            for length in _STEM_LENGTHS:
-                stems = pc.utf8_slice_codeunits(plain.dictionary, 0, length).dictionary_encode()
-                hashes.append(mix(hash_strings(stems.dictionary))[stems.indices.to_numpy()] * (lengths > length))
-            features.append((np.column_stack(hashes) >> (64 - _BUCKET_BITS)).view(np.int64))
-            codes += np.split(plain.indices.to_numpy()[words.codes] + known, words.offsets[1:-1])
-            known += len(plain.dictionary)
+        words = Words.of(texts)
+        plain = pc.utf8_lower(pc.utf8_trim(words.vocabulary, _EDGE_PUNCTUATION)).dictionary_encode()
+        hashes, lengths = [hash_strings(plain.dictionary)], pc.utf8_length(plain.dictionary).to_numpy()
+        for length in _STEM_LENGTHS:
+            stems = pc.utf8_slice_codeunits(plain.dictionary, 0, length).dictionary_encode()
+            hashes.append(mix(hash_strings(stems.dictionary))[stems.indices.to_numpy()] * (lengths > length))
+        buckets = (np.column_stack(hashes) >> (64 - _BUCKET_BITS)).view(np.int64)
+        return cls(buckets, np.split(plain.indices.to_numpy()[words.codes], words.offsets[1:-1]))
+
+    @classmethod
+    def joined(cls, parts: Iterable[_Texts]) -> _Texts:
+        features, codes = [], []
+        for part in parts:
+            known = sum(map(len, features))
+            codes += [text + known for text in part.codes]
+            features.append(part.features)
         return cls(np.concatenate(features), codes)
 
 
@@ -69,7 +77,7 @@ class TextCnn:
     def __init__(self, buckets: np.ndarray, training: Training, random: np.random.Generator):
         widths = np.repeat(training.widths, training.filters_per_width)
         self.buckets = buckets
-        self.embeddings = random.normal(0, 0.005, (len(buckets) + 1, training.dimensions)).astype(np.float32)
+        self.embeddings = _NOISE * random.standard_normal((len(buckets) + 1, training.dimensions), np.float32)
         self.embeddings[0] = 0
         # Indexed by tap, filter and dimension. The taps beyond a filter's width stay zero.
         self._taps = (np.arange(widths.max())[:, None] < widths)[:, :, None]
@@ -79,14 +87,19 @@ class TextCnn:
         self.bias = 0.0
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> TextCnn:
+    def fit(cls, texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, training: Training = Training()) -> TextCnn:
         """Train on texts with labels of 0 and 1. Without both kinds, every text scores as the kind there is, or 0."""
-        random, hashed = np.random.default_rng(training.seed), _Texts.of(texts)
-        model = cls(np.unique(hashed.features[hashed.features > 0]), training, random)
+        random, buckets = np.random.default_rng(training.seed), np.zeros(1, np.int64)
+        # The texts are hashed twice, a slice at a time, which takes far less memory than keeping all hashes.
+        slices = [batch["text"] for batch in bounded(pa.table({"text": texts}).to_batches())]
+        for part in slices:
+            buckets = np.sort(np.append(buckets, _Texts.of(part).features))
+            buckets = buckets[run_starts(buckets)]
+        model = cls(buckets[1:], training, random)
         if labels.all() or not labels.any():
             model.weights[:], model.bias = 0, 10.0 if labels.any() else -10.0
             return model
-        sample = model._embedding_rows(hashed)
+        sample = _Texts.joined(model._embedding_rows(_Texts.of(part)) for part in slices)
         model._start_from_evidence(sample, labels)
         epochs = max(training.epochs, -(-training.min_steps * training.batch_size // len(labels)))
         order = np.concatenate([random.permutation(len(labels)) for _ in range(epochs)])
@@ -94,6 +107,7 @@ class TextCnn:
             batch = order[start : start + training.batch_size]
             rate = training.learning_rate * (1 - start / len(order))
             model._descend(sample.features, [sample.codes[at] for at in batch], labels[batch], rate)
+        model._drop_unlearned()
         return model
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -103,6 +117,11 @@ class TextCnn:
         inputs, _, offsets = self._padded(vectors, found.codes)
         return self._probabilities(self._pool(inputs, offsets)[0])
 
+    def _drop_unlearned(self) -> None:
+        """Forget the embeddings that training has left within the noise they began with, which is most of them."""
+        learned = np.flatnonzero(np.abs(self.embeddings).max(axis=1) > 3 * _NOISE)
+        self.buckets, self.embeddings = self.buckets[learned - 1], self.embeddings[[0, *learned]]
+
     def _embedding_rows(self, hashed: _Texts) -> _Texts:
         encoded = pa.array(hashed.features.ravel()).dictionary_encode()
         distinct, inverse = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(hashed.features.shape)

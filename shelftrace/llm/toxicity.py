@@ -49,10 +49,9 @@ def fit_classifier(
         .select(F.struct("doc_id", "variant").alias("identity"), "toxic")
     )
     picked = texts.join(F.broadcast(chosen), "identity").dropDuplicates(["identity"])
-    sample = picked.select("identity.variant", "toxic", "text").toArrow()
-    sample = sample.sort_by([("variant", "ascending"), ("toxic", "ascending")])
+    sample = picked.select("identity.variant", "toxic", "text").orderBy("variant", "toxic").toArrow()
     targets = sample["toxic"].to_numpy()
-    model = TextCnn.fit(sample["text"].combine_chunks(), targets, training)
+    model = TextCnn.fit(sample["text"], targets, training)
     if targets.any() and not targets.all():
         model.bias += _log_odds(labelled.agg(F.avg("toxic")).first()[0]) - _log_odds(targets.mean())
     return model
