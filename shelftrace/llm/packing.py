@@ -2,7 +2,7 @@
 
 Pieces are dealt into groups of bounded size, and each group is packed by best-fit decreasing. Its nearly full
 bins are final. Its underfull bins become the items of the next level, where several groups are one, until a
-single group is left. Only keys and lengths are moved while packing.
+single group is left. Only keys and lengths are moved while packing; one join then gives each piece its place.
 """
 
 from bisect import bisect_left, insort
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrace.llm.documents import is_small, new_location, original_row, texts_of
+from shelftrace.llm.documents import new_location, original_row, texts_of
 from shelftrace.llm.tokenizing import SLICE_BYTES, Tokens, library_encoder
 from shelftrace.llm.words import bounded, expand, offsets_of
 from shelftrace.sources.scratch import materialize, store
@@ -100,7 +100,6 @@ class Packer:
         group = F.pmod(F.xxhash64("item"), F.lit(groups)).alias("group")
         places = self._place(keyed.select("item", group, F.col("row.length").cast("long").alias("length")), groups)
         placed = F.col("row").withField("sequence_id", F.col("bin")).withField("offset", F.col("offset"))
-        places = F.broadcast(places) if is_small(keyed) else places
         return keyed.join(places, "item").select(placed.alias("row")).select("row.*")
 
     def _place(self, items: DataFrame, groups: int) -> DataFrame:
