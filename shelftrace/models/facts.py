@@ -33,8 +33,12 @@ def keyed_fact_table(warehouse: Warehouse, name: str) -> Table:
 
 
 def high_water_mark(fact: Table) -> Column:
-    """The greatest stored ``scraped_at`` as a constant, null for an empty fact. Only the last day is read."""
-    micros = fact.read(fact.partitions()[-1:]).agg(F.unix_micros(F.max("scraped_at"))).first()[0]
+    """The greatest stored ``scraped_at`` as a constant, null for an empty fact.
+
+    Days are read from the last one back until one has rows, since a day that a refresh emptied keeps its folder.
+    """
+    newest = (fact.read([day]).agg(F.unix_micros(F.max("scraped_at"))).first()[0] for day in fact.partitions()[::-1])
+    micros = next((value for value in newest if value is not None), None)
     return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
