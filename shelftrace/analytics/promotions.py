@@ -1,9 +1,10 @@
-"""Discounts: the deepest, the doubtful, and how long they last."""
+"""Discounts: the deepest, the doubtful, how long they last and what they do to demand."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrace.analytics.snapshots import daily_listings, priced
+from shelftrace.functions.times import hours_between
 from shelftrace.operators.sequences import following, previous, product_timeline
 from shelftrace.operators.temporal import trailing_extremes
 from shelftrace.schemas import SNAPSHOT_KEY
@@ -60,3 +61,36 @@ def promotions(snapshots: DataFrame) -> DataFrame:
         F.col("last.closing.price_min").alias("price_before"),
         F.col("next.opening.price_min").alias("price_after"),
     )
+
+
+def demand_lift(snapshots: DataFrame) -> DataFrame:
+    """Per category: how many times faster products gain reviews while discounted than at their regular price.
+
+    The time from one snapshot of a product to its next belongs to the earlier one's category and discount. It is
+    left out if the product was not in stock, or if the review count is unknown, negative or falling. ``lift`` is the
+    Mantel-Haenszel rate ratio over the products seen both ways, so each is compared only with itself, and
+    discounting the best sellers does not look like an effect. It is null if nothing was gained at regular prices.
+    """
+    timeline = product_timeline(snapshots)
+    states = timeline.distinct(snapshots.select(*SNAPSHOT_KEY, "category_slug", "in_stock", "reviews", "discount_pct"))
+    intervals = timeline.scan(states, next=following("scraped_at", "reviews")).where(
+        F.col("in_stock") & F.col("reviews").between(0, F.col("next.reviews"))
+    )
+    is_promo = F.coalesce(F.col("discount_pct") > 0, F.lit(False))
+    gain, days = F.col("next.reviews") - F.col("reviews"), hours_between("scraped_at", "next.scraped_at") / 24
+    sums = {
+        f"{kind}_{name}": F.sum(F.when(is_kind, measure))
+        for kind, is_kind in (("promo", is_promo), ("regular", ~is_promo))
+        for name, measure in (("gain", gain), ("days", days))
+    }
+    products = intervals.groupBy("category_slug", "product_id").agg(*(sums[name].alias(name) for name in sums))
+    observed = F.col("promo_days") + F.col("regular_days")
+    lift = F.try_divide(
+        F.sum(F.col("promo_gain") * F.col("regular_days") / observed),
+        F.sum(F.col("regular_gain") * F.col("promo_days") / observed),
+    )
+    return (
+        products.where(observed.isNotNull())
+        .groupBy("category_slug")
+        .agg(F.count("*").alias("products"), *(F.sum(name).alias(name) for name in sums), lift.alias("lift"))
+    )

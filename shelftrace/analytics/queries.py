@@ -61,6 +61,11 @@ def doubtful_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.inflated_was_prices(read_snapshots(spark, data_dir))
 
 
+def promotion_demand_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per category how much faster the same products gain reviews while they are discounted."""
+    return promotions.demand_lift(read_snapshots(spark, data_dir))
+
+
 def promotion_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each product's promotions: their start, end and depth, and the prices before and after."""
     return promotions.promotions(read_snapshots(spark, data_dir))

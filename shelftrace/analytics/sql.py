@@ -107,6 +107,25 @@ WINDOW past AS (
 QUALIFY listing_price > price_min AND listing_price > prior_high
 """
 
+PROMOTION_DEMAND_LIFT = f"""
+WITH intervals AS (
+    SELECT category_slug, product_id, coalesce(discount_pct > 0, false) AS is_promo,
+        lead(reviews) OVER timeline - reviews AS gain,
+        (epoch_us(lead(scraped_at) OVER timeline) - epoch_us(scraped_at)) / 86400e6 AS length
+    FROM {SNAPSHOTS} {TIMELINE} QUALIFY in_stock AND reviews >= 0 AND gain >= 0
+),
+compared AS (
+    SELECT category_slug, sum(gain) FILTER (is_promo) AS gain_on, sum(length) FILTER (is_promo) AS days_on,
+        sum(gain) FILTER (NOT is_promo) AS gain_off, sum(length) FILTER (NOT is_promo) AS days_off,
+        days_on / sum(length) AS share
+    FROM intervals GROUP BY category_slug, product_id HAVING count(DISTINCT is_promo) = 2
+)
+SELECT category_slug, count(*) AS products, sum(gain_on)::BIGINT AS promo_gain, sum(days_on) AS promo_days,
+    sum(gain_off)::BIGINT AS regular_gain, sum(days_off) AS regular_days,
+    CASE WHEN regular_gain > 0 THEN sum(gain_on * (1 - share)) / sum(gain_off * share) END AS lift
+FROM compared GROUP BY category_slug
+"""
+
 PROMOTION_SPELLS = f"""
 WITH spells AS (
     SELECT product_id, run, min(scraped_at) AS started_at, count(*) AS snapshots,
