@@ -15,6 +15,7 @@ from shelftrace.extract.products import SHOP_URL
 from shelftrace.load.validation import BAD_RECORD_BUDGET
 from shelftrace.session import build_session
 from shelftrace.sources.datasets import TARGETS
+from shelftrace.streaming.ingest import EXTRACTED_CRAWLS
 from shelftrace.streaming.runner import FILES_PER_BATCH
 
 Options = Callable[[ArgumentParser], None]
@@ -50,6 +51,7 @@ def _parser() -> ArgumentParser:
     merge.add_argument("--input", required=True, help="Parquet rows with the columns of the raw table")
     compact = add(commands.compact, _warehouse_options)
     compact.add_argument("--since", type=date.fromisoformat, required=True, help="first crawl day to rewrite")
+    add(commands.repair, _warehouse_options).set_defaults(tests=True)
     build = add(commands.build, _warehouse_options, _source_option)
     build.add_argument("--full-refresh", action="store_true", help="rebuild the facts instead of appending")
     build.add_argument("--no-tests", dest="tests", action="store_false", help="write all models without testing them")
@@ -116,9 +118,10 @@ def _tests_option(parser: ArgumentParser) -> None:
 
 
 def _stream_options(parser: ArgumentParser) -> None:
-    parser.add_argument("job", choices=commands.STREAM_JOBS)
+    parser.add_argument("job", choices=[*commands.STREAM_JOBS, EXTRACTED_CRAWLS])
     parser.add_argument("--input", required=True, help="the folder in which files land")
     parser.add_argument("--recursive", action="store_true", help="csv_ingest: include subfolders")
+    parser.add_argument("--since", type=date.fromisoformat, default=date.min, help="extracted_crawls: first crawl day")
     parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     parser.add_argument("--follow", metavar="INTERVAL", help="keep looking for files, e.g. every '1 minute'")
 

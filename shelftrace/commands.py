@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from shelftrace.catalog import named_queries
 from shelftrace.extract.categories import categories_of, read_category_file
-from shelftrace.extract.job import category_report, cut_crawls, extract_to_csv, run_totals
+from shelftrace.extract.job import category_report, crawl_warnings, extract_to_csv, run_totals
 from shelftrace.inspection import tables as inspect
 from shelftrace.inspection.folders import tables_in
 from shelftrace.load.loader import Loader, any_file_failed
 from shelftrace.load.raw import merge_counts, merge_staged, raw_table
-from shelftrace.plans.build import Build, built_models, results_table, status_report
-from shelftrace.plans.daily import load_extracted
+from shelftrace.models.staging import STAGING_VIEW
+from shelftrace.plans.build import Build, built_models, model_report, results_table
+from shelftrace.plans.daily import load_and_build, load_and_build_gated, load_extracted
 from shelftrace.quality.freshness import table_freshness
+from shelftrace.quality.repair import repair_raw_table
 from shelftrace.quality.rules import run_rules
 from shelftrace.quality.suites import SUITES
 from shelftrace.schemas import CATEGORY_KEY, PAGES, RAW
@@ -26,7 +28,7 @@ from shelftrace.sources.locations import Location
 from shelftrace.sources.scratch import materialize
 from shelftrace.sources.warehouse import Warehouse
 from shelftrace.streaming.history import DIMENSION_UPDATES, PRICE_DROP_ALERTS
-from shelftrace.streaming.ingest import CSV_INGEST, RAW_UPSERT, ingest_folder
+from shelftrace.streaming.ingest import CSV_INGEST, EXTRACTED_CRAWLS, RAW_UPSERT, ingest_extracted, ingest_folder
 from shelftrace.streaming.monitors import CATEGORY_WINDOWS, LATEST_STATE
 from shelftrace.streaming.pages import PAGE_EXTRACT
 from shelftrace.streaming.runner import parquet_stream
@@ -51,10 +53,10 @@ def extract(spark: SparkSession, args: Namespace) -> bool:
     """Turn landed search pages into CSV files. Warns of cut crawls, and fails if a listed category has no crawl."""
     pages, categories = _pages(spark, args), _categories(spark, args)
     products = extract_to_csv(pages, args.output, categories, args.max_pages, args.shop_url)
-    cut_short = materialize(cut_crawls(pages, categories, args.max_pages))
+    cut_short = materialize(crawl_warnings(pages, products, categories, args.max_pages))
     if count := cut_short.count():
         log.warning("%d crawls were cut short; their earlier pages have been extracted", count)
-        _show(cut_short.orderBy("crawl_id"), args)
+        _show(cut_short.orderBy("severity", "crawl_id"), args)
     if categories is None:
         print(f"extracted {products.count()} rows")
         return True
@@ -89,6 +91,13 @@ def compact(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def repair(spark: SparkSession, args: Namespace) -> bool:
+    """Clear copies and faulty snapshots out of the raw table, then rebuild and test all models."""
+    warehouse = _warehouse(spark, args)
+    _show(repair_raw_table(warehouse).orderBy("scrape_date"), args)
+    return _run_build(Build(warehouse, raw_table(warehouse).scan(), full_refresh=True), args)
+
+
 def build(spark: SparkSession, args: Namespace) -> bool:
     """Build the models and test them. Fails if a test does; the models downstream of it are skipped."""
     warehouse = _warehouse(spark, args)
@@ -99,7 +108,8 @@ def build(spark: SparkSession, args: Namespace) -> bool:
 def check(spark: SparkSession, args: Namespace) -> bool:
     """Run all declared tests on the models as they are. Fails if one does."""
     warehouse = _warehouse(spark, args)
-    results = materialize(run_rules(built_models(warehouse, _raw(warehouse, args)), SUITES))
+    raw = _raw(warehouse, args)
+    results = materialize(run_rules({**built_models(warehouse, raw), STAGING_VIEW: raw}, SUITES))
     _show(results.orderBy("status", "model", "column_name"), args)
     return _has_no(results, "fail")
 
@@ -114,8 +124,13 @@ def freshness(spark: SparkSession, args: Namespace) -> bool:
 
 def refresh(spark: SparkSession, args: Namespace) -> bool:
     """Load CSV files, then build the models. Fails, after doing all it can, if a stage does."""
-    metrics = _loader(spark, args).load(_inbox(spark, args))
-    return all([_report_load(metrics, args), _build_loaded(spark, args)])
+    loader, inbox = _loader(spark, args), _inbox(spark, args)
+    if not args.tests:
+        return _report_load(load_and_build(loader, inbox), args)
+    outcome = load_and_build_gated(loader, inbox)
+    _report_load(outcome.metrics, args)
+    _report_tests(loader.warehouse, outcome.report, args)
+    return outcome.succeeded
 
 
 def run(spark: SparkSession, args: Namespace) -> bool:
@@ -126,9 +141,11 @@ def run(spark: SparkSession, args: Namespace) -> bool:
 
 
 def stream(spark: SparkSession, args: Namespace) -> bool:
-    """Run a streaming job on a folder in which CSV files (csv_ingest) or Parquet files (all others) land."""
-    job, warehouse = STREAM_JOBS[args.job], _warehouse(spark, args)
-    if job is CSV_INGEST:
+    """Run a streaming job on a folder in which CSV files (csv_ingest, extracted_crawls) or Parquet files land."""
+    job, warehouse = STREAM_JOBS.get(args.job), _warehouse(spark, args)
+    if args.job == EXTRACTED_CRAWLS:
+        ingest_extracted(warehouse, Location(spark, args.input), args.since, args.files_per_batch, args.follow)
+    elif job is CSV_INGEST:
         ingest_folder(warehouse, Location(spark, args.input), args.recursive, args.files_per_batch, args.follow)
     else:
         source = parquet_stream(spark, args.input, PAGES if job is PAGE_EXTRACT else RAW, args.files_per_batch)
@@ -217,11 +234,15 @@ def _run_build(job: Build, args: Namespace) -> bool:
         job.run()
         return True
     status = job.run_gated()
-    _show(results_table(job.warehouse).read().orderBy("status", "model", "column_name"), args)
-    _show(status_report(job, status), args)
+    _report_tests(job.warehouse, model_report(job, status), args)
     return set(status.values()) == {"pass"}
 
 
+def _report_tests(warehouse: Warehouse, models: DataFrame, args: Namespace) -> None:
+    _show(results_table(warehouse).read().orderBy("status", "model", "column_name"), args)
+    _show(models, args)
+
+
 def _build_loaded(spark: SparkSession, args: Namespace) -> bool:
     warehouse = _warehouse(spark, args)
     return _run_build(Build(warehouse, raw_table(warehouse).scan()), args)

@@ -1,14 +1,17 @@
 """The extraction job: landed pages in, one folder of CSV per crawl out, and a report per category."""
 
+from datetime import UTC, date, datetime, time, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelftrace.extract.chains import PAGE_CAP, audit_chains
+from shelftrace.extract.pages import parse_pages
 from shelftrace.extract.products import SHOP_URL, extract_products
 from shelftrace.functions.text import folder_name
 from shelftrace.functions.times import utc_day, utc_stamp
-from shelftrace.operators.skew import shuffle_partitions
+from shelftrace.operators.skew import broadcast_if_few, shuffle_partitions
 from shelftrace.schemas import CATEGORY_KEY, SCRAPED, struct_of
 from shelftrace.sources.csv_output import read_csv, write_csv
 from shelftrace.sources.locations import Location
@@ -46,13 +49,56 @@ def day_folders(crawled: DataFrame, output: Location) -> list[str]:
     """The existing subfolders of an output for the days on which some pages or rows were crawled."""
     if not output.exists():
         return []
-    names = (f"day={day}" for day in sorted(crawled.agg(F.collect_set(utc_day().cast("string"))).first()[0]))
+    names = (f"day={day}" for day in crawl_days(crawled))
     return [name for name in names if (output / name).exists()]
 
 
-def cut_crawls(pages: DataFrame, categories: DataFrame | None = None, page_cap: int = PAGE_CAP) -> DataFrame:
-    """The audit of each extracted crawl that ended early: at the page cap, in a loop, or at a bad or missing page."""
-    return audit_chains(_chosen(pages, categories), page_cap).where(F.col("end_reason") != "complete")
+def day_folders_since(first: date, output: Location) -> list[str]:
+    """The subfolders of an output for the crawl days from one on. The output must exist."""
+    if not output.exists():
+        raise FileNotFoundError(f"no such folder: {output.path}")
+    return sorted(folder.name for folder in output.glob("day=*") if folder.name >= f"day={first}")
+
+
+def crawl_days(crawled: DataFrame) -> list[date]:
+    """The UTC days on which some pages or rows were crawled, in order."""
+    return sorted(crawled.agg(F.collect_set(utc_day())).first()[0])
+
+
+def crawled_on(day: date) -> Column:
+    """Whether a page or row was crawled on a UTC day, as a range that reaches the Parquet scan."""
+    start = datetime.combine(day, time.min, UTC)
+    return (F.col("scraped_at") >= start) & (F.col("scraped_at") < start + timedelta(days=1))
+
+
+def crawl_warnings(
+    pages: DataFrame, products: DataFrame, categories: DataFrame | None = None, page_cap: int = PAGE_CAP
+) -> DataFrame:
+    """Per crawl that ended early: why, what it yielded, and how many products on its sound pages were left behind.
+
+    ``products`` are the rows that ``extract_to_csv`` returned for these categories. The page cap and a cursor loop
+    are a 'warning', a missing or bad page an 'error'. Only the cut crawls' pages are searched for products.
+    """
+    cut = materialize(audit_chains(_chosen(pages, categories), page_cap).where(F.col("end_reason") != "complete"))
+    cut_ids = broadcast_if_few(cut.select("crawl_id"), at_most=cut.count())
+    crawl = ["crawl_id", "department_slug", "category_slug", "scraped_at"]
+    landed = (
+        parse_pages(pages.join(cut_ids, "crawl_id", "left_semi"), ["product_id"])
+        .withColumn("item", F.explode_outer("items"))
+        .groupBy(*crawl)
+        .agg(F.count_distinct(F.when(F.col("item.is_product"), F.col("item.product_id"))).alias("landed"))
+    )
+    written = products.join(cut_ids, "crawl_id", "left_semi").groupBy("crawl_id").count()
+    rows_written = F.coalesce("count", F.lit(0))
+    severity = F.when(F.col("end_reason").isin("page_cap", "cursor_repeated"), "warning").otherwise("error")
+    return cut.join(landed, "crawl_id").join(written, "crawl_id", "left").select(
+        *crawl,
+        "end_reason",
+        severity.alias("severity"),
+        "pages_read",
+        rows_written.alias("rows_written"),
+        (F.col("landed") - rows_written).alias("products_left"),
+    )
 
 
 def crawl_id_of(file_path: Column | str) -> Column:

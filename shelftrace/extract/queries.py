@@ -18,6 +18,12 @@ def extract_crawls_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.extract_to_csv(_pages(spark, data_dir), new_folder(spark, "crawls"))
 
 
+def extract_crawl_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the configured categories, and warn of each crawl that was cut short, with the products it left."""
+    pages, categories = _pages(spark, data_dir), read_table(spark, data_dir, "crawl_categories")
+    return job.crawl_warnings(pages, job.extract_to_csv(pages, new_folder(spark, "crawls"), categories), categories)
+
+
 def extract_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each configured category of each day's run as OK, with its rows, or as FAILED."""
     pages = _pages(spark, data_dir)
@@ -88,6 +94,11 @@ def page_paging_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.keys_like(_pages(spark, data_dir))
 
 
+def paging_field_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show a real value of each field that looks like paging, and its page, to tell cursors from counters."""
+    return structure.samples_of_keys_like(_pages(spark, data_dir))
+
+
 def category_list_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the hand-kept category lists, and find the lines that make a list unusable."""
     return parse_category_lines(read_table(spark, data_dir, "category_lines"))

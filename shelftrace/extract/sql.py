@@ -142,6 +142,19 @@ SELECT crawl_id, len(numbers)::INT AS pages_landed, coalesce(page_no, 0) AS page
 FROM landed LEFT JOIN ends USING (crawl_id)
 """
 
+EXTRACT_CRAWL_WARNINGS = f"""{_WITH_PAGES},
+crawls AS (
+    SELECT DISTINCT crawl_id, department_slug, category_slug, scraped_at
+    FROM crawl_pages SEMI JOIN crawl_categories USING (department_slug, category_slug)
+),
+unwritten AS (SELECT * FROM all_items ANTI JOIN sightings USING (crawl_id, product_id) WHERE is_product)
+SELECT crawls.*, end_reason,
+    CASE WHEN end_reason IN ('page_cap', 'cursor_repeated') THEN 'warning' ELSE 'error' END AS severity, pages_read,
+    (SELECT count(*) FROM sightings WHERE crawl_id = crawls.crawl_id) AS rows_written,
+    (SELECT count(DISTINCT product_id) FROM unwritten WHERE crawl_id = crawls.crawl_id) AS products_left
+FROM crawls JOIN ({PAGE_CHAIN_AUDIT}) USING (crawl_id) WHERE end_reason <> 'complete'
+"""
+
 CURSOR_CHAIN_WALK = f"""{_WITH_PAGES},
 sizes AS (SELECT crawl_id, count(*) AS pages FROM judged GROUP BY crawl_id),
 walk AS (

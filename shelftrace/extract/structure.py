@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelftrace.extract.pages import PAGE_KEY, SEAL, sealed
 from shelftrace.functions.evaluation import evaluated_once, let
+from shelftrace.operators.skew import broadcast_if_few
 from shelftrace.sources.scratch import materialize
 
 # Words in the name of a JSON key that suggest a paging field.
@@ -36,7 +37,7 @@ _LEVELS_PER_PASS = 12
 # Spark's JSON parser accepts 1,000 levels, of which the seal takes two.
 _MAX_DEPTH = 998
 _REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
-_PLACE = [*PAGE_KEY, "path", "name", "json_type"]
+_PLACE = [*PAGE_KEY, "path", "name", "json_type", "sample_json"]
 
 
 def json_paths(pages: DataFrame) -> DataFrame:
@@ -60,18 +61,50 @@ def keys_like(pages: DataFrame, keywords: tuple[str, ...] = PAGING_KEYWORDS) ->
 
     A list is represented by its first element, if that is an object.
     """
-    matching = F.filter(F.lit(list(keywords)), lambda keyword: F.contains(F.lower("name"), F.lower(keyword)))
-    matches = _walk(pages, first_elements=True).withColumn("keyword", F.explode(matching))
+    matches = _walk(pages, first_elements=True).withColumn("keyword", F.explode(_in_name(keywords)))
     return matches.groupBy("path", "keyword").agg(F.count_distinct(*PAGE_KEY).alias("pages"))
 
 
-def _walk(pages: DataFrame, first_elements: bool) -> DataFrame:
-    """The ``count`` of values per page, ``path``, key ``name`` and ``json_type``, over all copies of the page."""
+def samples_of_keys_like(pages: DataFrame, keywords: tuple[str, ...] = PAGING_KEYWORDS) -> DataFrame:
+    """Per path and JSON type of the keys that ``keys_like`` finds: its pages, the first one, and a whole value there.
+
+    The walk over all pages keeps no values. Only the first pages are walked again for theirs.
+    """
+    field, is_match = ["path", "json_type"], F.size(_in_name(keywords)) > 0
+    fields = materialize(
+        _walk(pages, first_elements=True)
+        .where(is_match)
+        .groupBy(*field)
+        .agg(F.count_distinct(*PAGE_KEY).alias("pages"), F.min(F.struct(*PAGE_KEY)).alias("first"))
+        .select(*field, "pages", "first.*")
+    )
+    firsts = pages.join(broadcast_if_few(fields.select(*PAGE_KEY), at_most=fields.count()), PAGE_KEY, "left_semi")
+    samples = (
+        _walk(firsts.dropDuplicates(PAGE_KEY), first_elements=True, sampled=is_match)
+        .where(is_match)
+        .groupBy(*field, *PAGE_KEY)
+        .agg(F.min("sample_json").alias("sample_json"))
+    )
+    return fields.join(samples, [*field, *PAGE_KEY]).select(*fields.columns, "sample_json")
+
+
+def _in_name(keywords: tuple[str, ...]) -> Column:
+    return F.filter(F.lit(list(keywords)), lambda keyword: F.contains(F.lower("name"), F.lower(keyword)))
+
+
+def _walk(pages: DataFrame, first_elements: bool, sampled: Column | None = None) -> DataFrame:
+    """The ``count`` of values per page, ``path``, key ``name`` and ``json_type``, over all copies of the page.
+
+    Where ``sampled`` holds, the values are also told apart by their text, ``sample_json``.
+    """
     with _allowing_repeated_keys(pages.sparkSession):
         nodes, found = _roots(pages), None
         while True:
-            nodes = nodes.withColumn("json_type", F.lit(None).cast("string"))
+            nodes = nodes.withColumns(dict.fromkeys(["json_type", "sample_json"], F.lit(None).cast("string")))
             for _ in range(_LEVELS_PER_PASS):
+                if sampled is not None:
+                    text = F.coalesce("sample_json", F.when(sampled, F.to_json("value")))
+                    nodes = nodes.withColumn("sample_json", text)
                 nodes = _open_values(nodes, first_elements)
             places = nodes.groupBy(*_PLACE, F.to_json("value").alias("rest"))
             level = materialize(places.agg(F.sum("count").alias("count")))
@@ -103,9 +136,10 @@ def _open_values(nodes: DataFrame, first_elements: bool) -> DataFrame:
     json_type = """CASE WHEN value IS NULL THEN json_type WHEN members IS NOT NULL THEN 'object'
         WHEN elements IS NOT NULL THEN 'array'
         ELSE decode(schema_of_variant(value), 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number') END"""
-    itself = f"array(struct(path, name, {json_type} AS json_type, NULL AS value))"
-    member = "struct(concat(path, '.', m.key) AS path, m.key AS name, NULL AS json_type, m.value AS value)"
-    element = f"struct(concat(path, '{suffix}') AS path, NULL AS name, NULL AS json_type, e AS value)"
+    itself = f"array(struct(path, name, {json_type} AS json_type, sample_json, NULL AS value))"
+    unopened = "NULL AS json_type, NULL AS sample_json"
+    member = f"struct(concat(path, '.', m.key) AS path, m.key AS name, {unopened}, m.value AS value)"
+    element = f"struct(concat(path, '{suffix}') AS path, NULL AS name, {unopened}, e AS value)"
     children = f"coalesce(transform(members, m -> {member}), transform({elements}, e -> {element}), array())"
     opened = nodes.selectExpr(
         "*",

@@ -1,5 +1,7 @@
 """Starting a warehouse from an existing raw table and ledger."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from shelftrace.load.ledger import ledger_table
@@ -9,12 +11,12 @@ from shelftrace.sources.datasets import read_snapshots, read_table
 from shelftrace.sources.warehouse import Warehouse
 
 
-def copy_to_scratch(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse that holds copies of a data folder's raw table and ledger."""
-    warehouse = Warehouse.scratch(spark)
+def copy_to_scratch(spark: SparkSession, data_dir: str, target: str = "prod") -> Warehouse:
+    """A scratch warehouse that holds copies of a data folder's ledger and of the target's raw table."""
+    warehouse = replace(Warehouse.scratch(spark), target=target)
     run_together(
         spark,
-        lambda: raw_table(warehouse).add(read_snapshots(spark, data_dir)),
+        lambda: raw_table(warehouse).add(read_snapshots(spark, data_dir, target)),
         lambda: ledger_table(warehouse).add(read_table(spark, data_dir, "load_ledger")),
     )
     return warehouse

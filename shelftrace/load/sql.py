@@ -70,11 +70,18 @@ accepted AS (
     WHERE loads GROUP BY file_path, arrived_at, record_no
 )"""
 
-LOADED_ROWS = f"""({WITH_FILES}
-SELECT {SCRAPED_COLUMNS}, file_path AS _source_file, TIMESTAMPTZ '2026-05-04 00:00:00+00' AS _loaded_at
-FROM accepted ANTI JOIN merged USING (file_path)
-{latest("product_id, scraped_at", "file_path DESC, record_no DESC")}
-)"""
+
+def loaded_rows(target: str) -> str:
+    """The rows that a load of the waiting files merges into a target."""
+    return f"""({WITH_FILES}
+    SELECT {SCRAPED_COLUMNS}, file_path AS _source_file, TIMESTAMPTZ '2026-05-04 00:00:00+00' AS _loaded_at
+    FROM accepted ANTI JOIN load_ledger
+        ON source_file = file_path AND load_target = '{target}' AND load_status = 'merged'
+    {latest("product_id, scraped_at", "file_path DESC, record_no DESC")}
+    )"""
+
+
+LOADED_ROWS = loaded_rows("prod")
 
 LOAD_CSV_FOLDER = f"WITH loaded AS {LOADED_ROWS} SELECT * FROM {upserted('loaded')}"
 

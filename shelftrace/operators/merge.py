@@ -8,7 +8,7 @@ shuffle, whose skew adaptive execution splits.
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.operators.picks import last_per
@@ -17,7 +17,7 @@ from shelftrace.sources.scratch import staging_area
 from shelftrace.sources.tables import Table
 
 
-def upsert(table: Table, batch: DataFrame, key: list[str], newest_by: Sequence[str] = ()) -> None:
+def upsert(table: Table, batch: DataFrame, key: list[str], newest_by: Sequence[Column | str] = ()) -> None:
     """Merge a batch: its rows take the place of all stored rows with their keys.
 
     With ``newest_by``, a stored row that is greater in those columns wins instead, once. Only partitions in
@@ -89,7 +89,7 @@ def _overlap(table: Table, batch: DataFrame, key: list[str], sizes: Mapping[date
 
 
 def _merge(
-    stored: DataFrame, batch: DataFrame, keys: DataFrame, newest_by: Sequence[str]
+    stored: DataFrame, batch: DataFrame, keys: DataFrame, newest_by: Sequence[Column | str]
 ) -> tuple[DataFrame, DataFrame]:
     """The stored rows that the batch doesn't touch, and the rows that its keys end up with."""
     if newest_by:

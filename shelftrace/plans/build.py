@@ -70,7 +70,8 @@ class Build:
         warehouse's ``results_table``.
         """
         status: dict[str, str] = {}
-        models = {STAGING_VIEW: staging_model(self.raw)}
+        # Staging is tested on the values as loaded. Its casts could round a fault away, or fail on it.
+        models = {STAGING_VIEW: self.raw}
         results: list[Row] = []
         for layer in LAYERS:
             due = [name for name, inputs in layer.items() if all(status[one] == "pass" for one in inputs)]
@@ -116,9 +117,7 @@ def results_table(warehouse: Warehouse) -> Table:
 
 def read_model(warehouse: Warehouse, name: str) -> DataFrame:
     """One of the ``STORED_MODELS`` as it was last built."""
-    if name == DIMENSION:
-        return read_dimension(warehouse)
-    return (mart_table(warehouse) if name == MART else fact_table(warehouse, name)).read()
+    return read_dimension(warehouse) if name == DIMENSION else _model_table(warehouse, name).read()
 
 
 def built_models(warehouse: Warehouse, raw: DataFrame) -> dict[str, DataFrame]:
@@ -151,14 +150,32 @@ def rows_per_day(models: Models) -> DataFrame:
     )
 
 
-def status_report(build: Build, status: dict[str, str]) -> DataFrame:
-    """Per model of a gated build: its status and, unless it was skipped, its number of rows."""
+def model_report(build: Build, status: dict[str, str]) -> DataFrame:
+    """Per model of the gated build that ran last: its status, its tests' failures and the rows that it now holds.
+
+    A skipped model has null failures and its earlier rows, which are null if it was never built.
+    """
+    warehouse = build.warehouse
 
     def row(name: str) -> DataFrame:
-        if status[name] == "skipped":
-            counted = build.warehouse.spark.range(1, numPartitions=1).select(F.lit(None).cast("long").alias("count"))
+        if name == STAGING_VIEW or _model_table(warehouse, name).is_built():
+            counted = (build.raw if name == STAGING_VIEW else read_model(warehouse, name)).groupBy().count()
         else:
-            counted = (build.raw if name == STAGING_VIEW else read_model(build.warehouse, name)).groupBy().count()
-        return counted.select(F.lit(build.warehouse.target), F.lit(name), F.lit(status[name]), "count")
+            counted = warehouse.spark.range(1, numPartitions=1).select(F.lit(None).cast("long").alias("count"))
+        return counted.select(F.lit(warehouse.target), F.lit(name), F.lit(status[name]), "count")
+
+    models = reduce(DataFrame.union, map(row, status)).toDF("load_target", "model", "status", "row_count")
+    failures = results_table(warehouse).read().groupBy("model").agg(F.sum("failures").alias("failures"))
+    return models.join(failures, "model", "left").select("load_target", "model", "status", "failures", "row_count")
+
+
+def status_report(build: Build, status: dict[str, str]) -> DataFrame:
+    """Per model of a gated build: its status and, unless it was skipped, its number of rows."""
+    written = F.when(F.col("status") != "skipped", F.col("row_count"))
+    return model_report(build, status).drop("failures").withColumn("row_count", written)
+
 
-    return reduce(DataFrame.union, map(row, status)).toDF("load_target", "model", "status", "row_count")
+def _model_table(warehouse: Warehouse, name: str) -> Table:
+    if name in FACTS:
+        return fact_table(warehouse, name)
+    return dimension_table(warehouse) if name == DIMENSION else mart_table(warehouse)

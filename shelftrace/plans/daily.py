@@ -1,17 +1,32 @@
 """Runs of several stages. Each stage can be repeated, so a stopped run is simply started again."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from shelftrace.extract.job import crawl_id_of, day_folders, extract_to_csv
-from shelftrace.load.loader import Loader
+from shelftrace.load.loader import Loader, any_file_failed
 from shelftrace.load.raw import raw_table
-from shelftrace.plans.build import Build
+from shelftrace.plans.build import Build, model_report
 from shelftrace.schemas import INPUT_TABLES
 from shelftrace.sources.csv_folder import CsvFolder
 from shelftrace.sources.inbox import FileTable, Inbox
 from shelftrace.sources.locations import Location
+from shelftrace.sources.scratch import materialize
+
+
+@dataclass(frozen=True)
+class GatedRun:
+    """How a load and its tested build went: the load's ``metrics``, and each model's ``status`` and ``report`` row."""
+
+    metrics: DataFrame
+    status: dict[str, str]
+    report: DataFrame
+
+    @property
+    def succeeded(self) -> bool:
+        """Whether no file was refused and no test failed."""
+        return set(self.status.values()) == {"pass"} and not any_file_failed(self.metrics)
 
 
 def load_and_build(loader: Loader, inbox: Inbox) -> DataFrame:
@@ -21,6 +36,18 @@ def load_and_build(loader: Loader, inbox: Inbox) -> DataFrame:
     return metrics
 
 
+def load_and_build_gated(loader: Loader, inbox: Inbox) -> GatedRun:
+    """Load the waiting files, then build and test the models on top of them.
+
+    A refused file stops neither the other files nor the build. The load stands whatever the tests say, but the
+    models downstream of a failed test stay as they were published.
+    """
+    metrics = loader.load(inbox)
+    build = Build(loader.warehouse, raw_table(loader.warehouse).scan())
+    status = build.run_gated()
+    return GatedRun(metrics, status, materialize(model_report(build, status)))
+
+
 def load_extracted(loader: Loader, pages: DataFrame, csv_folder: str) -> DataFrame:
     """Load what has been extracted for the days of some pages, and list no other day. Returns the load's metrics.
 

@@ -2,11 +2,12 @@
 
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftrace.functions.times import utc_day
 from shelftrace.load.loader import Loader
 from shelftrace.load.queries import RUN_TIME
 from shelftrace.load.raw import merge_staged, raw_table
@@ -14,9 +15,11 @@ from shelftrace.load.seed import copy_to_scratch
 from shelftrace.models.dimension import read_dimension
 from shelftrace.models.mart import mart_table
 from shelftrace.plans.build import STORED_MODELS, Build, built_models, results_table, rows_per_day, status_report
-from shelftrace.plans.daily import extract_load_and_build, load_and_build
+from shelftrace.plans.daily import extract_load_and_build, load_and_build, load_and_build_gated
+from shelftrace.quality.repair import repair_raw_table
 from shelftrace.quality.rules import run_rules
 from shelftrace.quality.suites import SUITES
+from shelftrace.session import run_together
 from shelftrace.sources.datasets import TARGETS, read_snapshots, read_table
 from shelftrace.sources.inbox import FileTable
 from shelftrace.sources.scratch import new_folder
@@ -71,6 +74,32 @@ def load_then_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN
     return summary.fillna({"mart_rows": 0})
 
 
+def load_then_gated_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Load, build and test each target twice, without files and with the waiting ones, and report on each model."""
+    waiting, reports = FileTable.read(spark, data_dir), []
+
+    def run_twice(target: str) -> None:
+        loader = Loader(copy_to_scratch(spark, data_dir, target), run_time)
+        for run_no, inbox in enumerate([FileTable(waiting.files.limit(0)), waiting], start=1):
+            reports.append(load_and_build_gated(loader, inbox).report.withColumn("run_no", F.lit(run_no)))
+
+    run_together(spark, *(partial(run_twice, target) for target in TARGETS))
+    return reduce(DataFrame.union, reports).select("load_target", "run_no", "model", "status", "failures", "row_count")
+
+
+def raw_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clear copies and faulty snapshots out of the raw table, publish the models again, and account for each day."""
+    warehouse = Warehouse.scratch(spark)
+    raw_table(warehouse).add(read_snapshots(spark, data_dir))
+    fates = repair_raw_table(warehouse)
+    status = Build(warehouse, raw_table(warehouse).scan(), full_refresh=True).run_gated()
+    if set(status.values()) != {"pass"}:
+        raise RuntimeError(f"the repaired table still fails its tests: {status}")
+    start_day = utc_day("valid_from").alias("scrape_date")
+    versions = read_dimension(warehouse).groupBy(start_day).agg(F.count("*").alias("versions"))
+    return fates.join(versions, "scrape_date", "left").fillna({"versions": 0})
+
+
 def pages_to_price_mart(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run everything from landed search pages through CSV, the raw table and the models to the price mart."""
     warehouse, pages = Warehouse.scratch(spark), read_table(spark, data_dir, "crawl_pages")

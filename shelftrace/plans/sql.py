@@ -1,9 +1,9 @@
 """The results of whole builds and runs, stated in DuckDB SQL."""
 
 from shelftrace.extract.sql import EXTRACT_CRAWLS_TO_CSV
-from shelftrace.load.sql import LOADED_ROWS
+from shelftrace.load.sql import LOADED_ROWS, loaded_rows
 from shelftrace.models.sql import DIM_PRODUCTS, dimension, mart
-from shelftrace.quality.sql import KEY, PRICE_COLUMNS, REVIEW_COLUMNS, failures, report, staging_report
+from shelftrace.quality.sql import KEY, PRICE_COLUMNS, REVIEW_COLUMNS, STAR_SUM, failures, report, staging_report
 from shelftrace.sql import DAY, STAGED_WINNERS, day, latest, upserted
 
 _ROW_PER_RAW_ROW = ["stg_products", "fct_price_snapshots", "fct_review_snapshots", "fct_stock_snapshots", "price_mart"]
@@ -41,6 +41,37 @@ def _model_tests(raw: str) -> str:
     return f"WITH dim_products AS ({dimension(raw)}), price_mart AS ({mart(raw, raw)}) {tests}"
 
 
+def _two_gated_runs(target: str, raw: str) -> str:
+    runs = " UNION ALL ".join(
+        f"""SELECT {run_no} AS run_no, (SELECT sum(failures) FROM ({staging_report(table)})) AS faults,
+            (SELECT count(*) FROM {table}) AS raw_rows, (SELECT count(*) FROM ({dimension(table)})) AS versions,
+            (SELECT count(*) FROM {facts}) AS fact_rows,
+            (SELECT count(*) FROM ({failures(facts, "star_sum", "reviews")})) AS excess_stars"""
+        for run_no, table, facts in ((1, raw, raw), (2, "later_raw", "later_facts"))
+    )
+    return f"""(
+    WITH loaded AS MATERIALIZED {loaded_rows(target)}, later_raw AS MATERIALIZED {upserted("loaded", raw)},
+    first_run AS (SELECT max(failures) = 0 AS was_built FROM ({staging_report(raw)})),
+    later_facts AS (
+        SELECT * FROM {raw} WHERE (FROM first_run)
+        UNION ALL
+        SELECT * FROM later_raw WHERE NOT (FROM first_run) OR scraped_at > (SELECT max(scraped_at) FROM {raw})
+    ),
+    models AS (
+        SELECT run_no, model,
+            CASE WHEN model = 'stg_products' THEN faults WHEN faults > 0 THEN NULL
+                 WHEN model = 'fct_review_snapshots' THEN excess_stars ELSE 0 END::BIGINT AS failures,
+            CASE WHEN model = 'stg_products' THEN raw_rows WHEN faults > 0 THEN NULL
+                 WHEN model = 'dim_products' THEN versions ELSE fact_rows END AS written
+        FROM (SELECT *, unnest({[*_ROW_PER_RAW_ROW, "dim_products"]}) AS model FROM ({runs}))
+    )
+    SELECT '{target}' AS load_target, run_no, model,
+        CASE WHEN failures = 0 THEN 'pass' WHEN failures > 0 THEN 'fail' ELSE 'skipped' END AS status, failures,
+        coalesce(written, lag(written) OVER (PARTITION BY model ORDER BY run_no)) AS row_count
+    FROM models
+    )"""
+
+
 WAREHOUSE_FULL_BUILD = f"""
 SELECT model, model_date, count(*) AS row_count, count(DISTINCT product_id) AS products
 FROM (
@@ -83,6 +114,27 @@ SELECT product_id, count(*) OVER (PARTITION BY product_id) AS versions, title, c
 FROM ({dimension(upserted("loaded"))}) LEFT JOIN prices USING (product_id) QUALIFY is_current
 """
 
+LOAD_THEN_GATED_BUILD = " UNION ALL ".join(_two_gated_runs(target, raw) for target, raw in _SOURCES.items())
+
+RAW_TABLE_REPAIR = f"""
+WITH sound AS (
+    SELECT DISTINCT * FROM raw_products
+    WHERE (
+        tsin IS NULL OR title IS NULL OR least({", ".join(PRICE_COLUMNS + REVIEW_COLUMNS)}) < 0
+        OR discount_pct > 100 OR rating > 5 OR {STAR_SUM} > reviews
+    ) IS NOT TRUE
+),
+days AS (
+    SELECT {DAY} AS scrape_date, count(*) AS rows_before, count(DISTINCT ({KEY})) AS snapshots
+    FROM raw_products GROUP BY 1
+),
+kept AS (SELECT {DAY} AS scrape_date, count(*) AS staying FROM sound GROUP BY 1),
+started AS (SELECT {day("valid_from")} AS scrape_date, count(*) AS starts FROM ({dimension("sound")}) GROUP BY 1)
+SELECT scrape_date, rows_before, rows_before - snapshots AS copies_removed,
+    snapshots - coalesce(staying, 0) AS quarantined, coalesce(staying, 0) AS rows_kept, coalesce(starts, 0) AS versions
+FROM days LEFT JOIN kept USING (scrape_date) LEFT JOIN started USING (scrape_date)
+"""
+
 _EMPTY_AS_NULL = ", ".join(
     f"nullif({name}, '') AS {name}" for name in ("title", "brand", "category_slug", "category_name", "department_name")
 )

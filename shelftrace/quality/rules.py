@@ -124,6 +124,18 @@ def failing_rows(model: DataFrame, rules: Sequence[Rule], *shown: str) -> DataFr
     return suspects.selectExpr(*shown, f"inline(array({findings}))").where("is_broken").drop("is_broken")
 
 
+def broken_rules(rules: Sequence[Rule]) -> Column:
+    """The row rules that a row breaks, as an array of ``column:rule``."""
+    row_rules = (rule for rule in rules if isinstance(rule, RowRule))
+    findings = (F.when(F.expr(rule.broken_if), f"{rule.column}:{rule.name}") for rule in row_rules)
+    return F.array_compact(F.array(*findings))
+
+
+def breaks_any(rules: Sequence[Rule]) -> Column:
+    """Whether a row breaks one of the row rules. It is never null."""
+    return F.expr(" OR ".join(f"({rule.broken_if})" for rule in rules if isinstance(rule, RowRule))).eqNullSafe(True)
+
+
 def _count_failures(model: DataFrame, rules: Sequence[Rule], others: Models) -> list[DataFrame]:
     parts = [
         rule.failures(model, others).selectExpr(

@@ -39,10 +39,10 @@ STAGED_WINNERS = f"""(
 )"""
 
 
-def upserted(batch: str) -> str:
-    """The raw table after a batch with one row per key is merged into it."""
+def upserted(batch: str, raw: str = "raw_products") -> str:
+    """A raw table after a batch with one row per key is merged into it."""
     return f"""(
-        SELECT * FROM raw_products ANTI JOIN {batch} USING (product_id, scraped_at)
+        SELECT * FROM {raw} ANTI JOIN {batch} USING (product_id, scraped_at)
         UNION ALL SELECT * FROM {batch}
     )"""
 

@@ -1,11 +1,14 @@
 """Streams into the raw table. An older load never overwrites a newer one, so arrival order doesn't matter."""
 
 import time
+from collections.abc import Iterator
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shelftrace.extract.job import crawl_id_of, day_folders_since
 from shelftrace.load.raw import LOAD_ORDER, merge_staged, raw_table
 from shelftrace.load.validation import Inspection
 from shelftrace.operators.merge import upsert
@@ -20,6 +23,8 @@ from shelftrace.sources.tables import Table
 from shelftrace.sources.warehouse import Warehouse
 from shelftrace.streaming.runner import FILES_PER_BATCH, StreamJob, parquet_stream
 
+EXTRACTED_CRAWLS = "extracted_crawls"
+
 _NAMES = struct_of(file_path=StringType())
 
 
@@ -40,14 +45,39 @@ def ingest_folder(
     Only the files' names are streamed. Each batch reads its files as a load does, so their size and their names
     make no difference.
     """
-    interval = warehouse.spark.range(1).select(F.expr(f"INTERVAL '{follow}'")).first()[0] if follow else None
-    while True:
-        inbox = CsvFolder(folder, recursive)
-        job = StreamJob("csv_folder", lambda names: names, lambda target, names: _ingest(target, inbox.records(names)))
-        job.run(warehouse, _queued(warehouse, job, inbox.listing(), files_per_batch))
-        if interval is None:
-            return
+    for _ in _looks(warehouse.spark, follow):
+        _ingest_inbox(warehouse, "csv_folder", CsvFolder(folder, recursive), files_per_batch)
+
+
+def ingest_extracted(
+    warehouse: Warehouse,
+    output: Location,
+    since: date = date.min,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: str | None = None,
+) -> None:
+    """Like ``ingest_folder``, for the extraction's output folder. Crawl days before ``since`` are not listed.
+
+    Of two crawls that saw a product at the same instant, the one with the greater id wins, whichever arrives first.
+    """
+    for _ in _looks(warehouse.spark, follow):
+        if days := day_folders_since(since, output):
+            inbox = CsvFolder(output, recursive=True, within=days)
+            _ingest_inbox(warehouse, EXTRACTED_CRAWLS, inbox, files_per_batch, crawl_id_of("_source_file"))
+
+
+def _looks(spark: SparkSession, follow: str | None) -> Iterator[None]:
+    """Yield at once and, if there is a ``follow`` interval, again after each pause of that length."""
+    interval = spark.range(1).select(F.expr(f"INTERVAL '{follow}'")).first()[0] if follow else None
+    yield
+    while interval is not None:
         time.sleep(interval.total_seconds())
+        yield
+
+
+def _ingest_inbox(warehouse: Warehouse, name: str, inbox: CsvFolder, files_per_batch: int, *precedence: Column) -> None:
+    job = StreamJob(name, lambda names: names, lambda target, names: _ingest(target, inbox.records(names), *precedence))
+    job.run(warehouse, _queued(warehouse, job, inbox.listing(), files_per_batch))
 
 
 def _queued(warehouse: Warehouse, job: StreamJob, files: DataFrame, files_per_batch: int) -> DataFrame:
@@ -60,13 +90,17 @@ def _queued(warehouse: Warehouse, job: StreamJob, files: DataFrame, files_per_ba
     return parquet_stream(warehouse.spark, queue.path, files.schema, files_per_batch=1)
 
 
-def _ingest(warehouse: Warehouse, records: DataFrame) -> None:
-    """Upsert the good records of a batch of CSV files, and quarantine bad records and refused files."""
+def _ingest(warehouse: Warehouse, records: DataFrame, *precedence: Column) -> None:
+    """Upsert the good records of a batch of CSV files, and quarantine bad records and refused files.
+
+    Among the new and stored rows of a snapshot, the greatest ``precedence`` wins, then the latest load.
+    """
+    order = [*precedence, *LOAD_ORDER]
     with staging_area(warehouse.spark) as stage:
         inspection = Inspection.of(records, stage)
         rows = inspection.accepted().withColumnsRenamed({"file_path": "_source_file", "arrived_at": "_loaded_at"})
-        winners = last_per(rows, SNAPSHOT_KEY, *LOAD_ORDER, "record_no")
-        upsert(raw_table(warehouse), winners, SNAPSHOT_KEY, newest_by=LOAD_ORDER)
+        winners = last_per(rows, SNAPSHOT_KEY, *order, "record_no")
+        upsert(raw_table(warehouse), winners, SNAPSHOT_KEY, newest_by=order)
         inspection.quarantine(warehouse)
 
 

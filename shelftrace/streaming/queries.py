@@ -5,10 +5,13 @@ Each job writes to a scratch warehouse and returns the table that it maintains.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelftrace.extract.job import crawl_days, crawled_on, extract_to_csv
 from shelftrace.load.raw import raw_table
 from shelftrace.models.dimension import read_dimension
 from shelftrace.schemas import INPUT_TABLES
 from shelftrace.sources.datasets import read_snapshots, read_table, table_path
+from shelftrace.sources.locations import Location
+from shelftrace.sources.scratch import new_folder
 from shelftrace.sources.warehouse import Warehouse
 from shelftrace.streaming import history, ingest, monitors, pages
 from shelftrace.streaming.runner import StreamJob, parquet_stream
@@ -21,6 +24,16 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, files_per_batch: int =
     return raw_table(warehouse).read()
 
 
+def stream_extracted_crawls(spark: SparkSession, data_dir: str, files_per_batch: int = 200) -> DataFrame:
+    """Extract landed pages day by day, and feed the raw table from that output as each day's files appear."""
+    warehouse, pages = Warehouse.scratch(spark), read_table(spark, data_dir, "crawl_pages")
+    output = Location(spark, new_folder(spark, "crawls"))
+    for day in crawl_days(pages):
+        extract_to_csv(pages.where(crawled_on(day)), output.path)
+        ingest.ingest_extracted(warehouse, output, since=day, files_per_batch=files_per_batch)
+    return raw_table(warehouse).read()
+
+
 def stream_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract products from search pages as they land, even when a crawl's pages come out of order."""
     return pages.sightings_table(_run(spark, pages.PAGE_EXTRACT, data_dir, "crawl_pages")).read()

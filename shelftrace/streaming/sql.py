@@ -1,8 +1,9 @@
 """What the streaming jobs' tables hold once all input has arrived, stated in DuckDB SQL."""
 
-from shelftrace.extract.sql import FIRST_SIGHTINGS
+from shelftrace.extract.sql import EXTRACT_CRAWLS_TO_CSV, FIRST_SIGHTINGS
 from shelftrace.load.sql import WITH_FILES
 from shelftrace.models.sql import DIM_PRODUCTS
+from shelftrace.schemas import SCRAPED
 from shelftrace.sql import PRICED, SCRAPED_COLUMNS, SNAPSHOTS, TIMELINE, latest, upserted
 
 STREAM_CSV_INGEST = f"""{WITH_FILES}
@@ -10,6 +11,16 @@ SELECT {SCRAPED_COLUMNS}, file_path AS _source_file, arrived_at AS _loaded_at FR
 {latest("product_id, scraped_at", "arrived_at DESC, file_path DESC, record_no DESC")}
 """
 
+_EMPTY_AS_NULL = ", ".join(
+    f"nullif({field.name}, '') AS {field.name}" if field.dataType.typeName() == "string" else field.name
+    for field in SCRAPED
+)
+
+# The scraped columns of the extracted crawls once they are loaded. Their files' names and times differ by run.
+EXTRACTED_SNAPSHOTS = f"""
+SELECT {_EMPTY_AS_NULL} FROM ({EXTRACT_CRAWLS_TO_CSV}) {latest("product_id, scraped_at", "crawl_id DESC")}
+"""
+
 STREAM_PAGE_EXTRACT = FIRST_SIGHTINGS
 
 STREAM_RAW_UPSERT = f"""

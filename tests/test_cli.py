@@ -62,6 +62,22 @@ def test_a_tested_refresh_publishes_nothing_on_top_of_bad_rows(call, tmp_path):
     assert code == 1 and "|price_mart|skipped|NULL|" in output
 
 
+def test_a_repair_lets_a_blocked_warehouse_be_published(call, tmp_path):
+    write_files(tmp_path / "in", {"a.csv": csv_text([snapshot(1, 0, price_min=-1.0), snapshot(2, 0)])})
+    assert call("refresh --input ~/in --warehouse ~/wh")[0] == 0
+    assert call("check --warehouse ~/wh")[0] == 1
+    code, output = call("repair --warehouse ~/wh")
+    assert code == 0 and "|2026-03-02|2|0|1|1|" in output and "|price_mart|pass|0|1|" in output
+
+
+def test_the_extracted_folder_is_streamed_from_a_day_on(call, pages, tmp_path):
+    assert call("extract --pages ~/pages.parquet --output ~/csv")[0] == 0
+    assert call("stream extracted_crawls --input ~/csv --warehouse ~/wh --since 2026-03-03")[0] == 0
+    assert not (tmp_path / "wh").exists()
+    assert call("stream extracted_crawls --input ~/csv --warehouse ~/wh")[0] == 0
+    assert "|raw_products|2|30|" in call("tables --data ~/wh/dev")[1]
+
+
 def test_load_signals_a_refused_file_after_loading_the_others(call, tmp_path):
     write_files(tmp_path / "in", {"good.csv": csv_text([snapshot(1, 0)]), "narrow.csv": "title\nMug\n"})
     assert call("load --input ~/in --warehouse ~/wh --dry-run")[0] == 1

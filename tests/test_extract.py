@@ -1,6 +1,9 @@
 """Reading landed pages. The pages are made up, and the broken ones are broken on purpose."""
 
 import csv
+import json
+from collections import defaultdict
+from contextlib import suppress
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -12,7 +15,7 @@ from shelftrace.extract.items import page_verdicts
 from shelftrace.extract.job import extract_to_csv
 from shelftrace.extract.products import extract_products
 from shelftrace.extract.sql import CURSOR_CHAIN_WALK
-from shelftrace.extract.structure import json_paths, keys_like
+from shelftrace.extract.structure import PAGING_KEYWORDS, json_paths, keys_like, samples_of_keys_like
 from shelftrace.schemas import CATEGORY_KEY, PAGES, SCRAPED
 from shelftrace.sources.datasets import read_table
 from tests.builders import body, data_files, frame, item, page, values, write_files
@@ -160,3 +163,31 @@ def test_structure_takes_repeated_keys_but_no_trailing_text(spark):
     bodies = ['{"a": 1, "a": 2, "b": "{}"}', '{"c": 1} x', '{"c": 1}, {"d": 1}']
     pages = frame(spark, [page(1, number, text) for number, text in enumerate(bodies)], PAGES)
     assert values(json_paths(pages), "path", "json_type") == [("root.a", "number"), ("root.b", "string")]
+
+
+def paging_fields(value, path="root"):
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    for key, member in value.items() if isinstance(value, dict) else ():
+        if any(keyword.lower() in key.lower() for keyword in PAGING_KEYWORDS):
+            yield (f"{path}.{key}", kinds.get(type(member), "number")), member
+        is_list = isinstance(member, list) and member
+        yield from paging_fields(member[0], f"{path}.{key}[0]") if is_list else paging_fields(member, f"{path}.{key}")
+
+
+def test_paging_samples_are_whole_values_of_the_first_page(spark, sample_dir):
+    odd = {"Next": None, "page": {"total": [1, 2.5], "x": 'é"\n' * 3000}, "a": [{"limit": "7"}, {"offset": 1}]}
+    deep = '{"pages":' * 30 + "true" + "}" * 30
+    texts = [json.dumps(odd), '{"Next": 1e-7, "page": {}}', deep, '[{"count": 1}]', '{"count": 1} x', None]
+    landed = read_table(spark, sample_dir, "crawl_pages").toArrow().to_pylist()
+    landed += [page(-1, page_no, text) for page_no, text in enumerate(texts, start=1)] * 2
+    expected = defaultdict(dict)
+    for row in landed:
+        with suppress(json.JSONDecodeError):
+            for field, value in paging_fields(json.loads(row["body"] or "")):
+                expected[field][row["crawl_id"], row["page_no"]] = value
+
+    found = samples_of_keys_like(frame(spark, landed, PAGES)).collect()
+    assert sorted(row[:2] for row in found) == sorted(expected)
+    for path, json_type, pages, *first, sample in found:
+        by_page = expected[path, json_type]
+        assert (pages, tuple(first), json.loads(sample)) == (len(by_page), min(by_page), by_page[min(by_page)])

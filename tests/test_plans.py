@@ -6,14 +6,28 @@ from shelftrace.catalog import named_queries
 from shelftrace.extract.job import extract_to_csv
 from shelftrace.load.loader import Loader
 from shelftrace.models.dimension import DIMENSION
-from shelftrace.models.facts import PRICE_FACT, REVIEW_FACT, fact_table
+from shelftrace.models.facts import PRICE_FACT, REVIEW_FACT, append_newer, fact_table, rebuild
 from shelftrace.models.mart import MART
-from shelftrace.models.staging import STAGING_VIEW
+from shelftrace.models.staging import STAGING_VIEW, staging_model
 from shelftrace.plans.build import STORED_MODELS, Build, read_model, results_table
-from shelftrace.plans.daily import extract_load_and_build
+from shelftrace.plans.daily import extract_load_and_build, load_and_build_gated
 from shelftrace.schemas import PAGES
+from shelftrace.sources.csv_folder import CsvFolder
+from shelftrace.sources.locations import Location
 from shelftrace.sources.warehouse import Warehouse
-from tests.builders import at, body, data_files, frame, item, page, snapshot, values, write_data_folder
+from tests.builders import (
+    at,
+    body,
+    csv_text,
+    data_files,
+    frame,
+    item,
+    page,
+    snapshot,
+    values,
+    write_data_folder,
+    write_files,
+)
 
 
 def with_status(status, wanted):
@@ -40,6 +54,32 @@ def test_only_models_that_read_a_failed_one_are_skipped(spark, warehouse):
     assert [without_product_1[name] for name in (DIMENSION, PRICE_FACT, MART)] == ["pass", "fail", "skipped"]
 
 
+@pytest.mark.parametrize("fault", [{"price_min": -1e-10}, {"reviews": -3_000_000_000}])
+def test_the_gate_judges_values_as_they_were_loaded(spark, warehouse, fault):
+    assert Build(warehouse, frame(spark, [snapshot(1, 0, **fault)])).run_gated()[STAGING_VIEW] == "fail"
+
+
+def test_a_gated_run_loads_whatever_the_tests_say_and_reports_what_stays_published(spark, warehouse, tmp_path):
+    def run_after(texts):
+        inbox = CsvFolder(Location(spark, str(write_files(tmp_path / "in", texts))))
+        outcome = load_and_build_gated(Loader(warehouse), inbox)
+        report = {row[0]: row[1:] for row in values(outcome.report, "model", "status", "failures", "row_count")}
+        return outcome.succeeded, report[STAGING_VIEW], report[MART]
+
+    assert run_after({"a.csv": csv_text([snapshot(1, 5)])}) == (True, ("pass", 0, 1), ("pass", 0, 1))
+    late_and_refused = {"b.csv": csv_text([snapshot(2, 0), snapshot(3, 6)]), "narrow.csv": "title\nMug\n"}
+    assert run_after(late_and_refused) == (False, ("pass", 0, 3), ("pass", 0, 2))
+    faulty = {"c.csv": csv_text([snapshot(4, 7, rating=6.0, title=None)])}
+    assert run_after(faulty) == (False, ("fail", 2, 4), ("skipped", None, 2))
+
+
+def test_a_fact_grows_again_after_a_refresh_has_emptied_its_last_day(spark, warehouse):
+    fact = fact_table(warehouse, PRICE_FACT)
+    for write, days in ((rebuild, [0, 1]), (rebuild, [0]), (append_newer, [0, 2])):
+        write(fact, staging_model(frame(spark, [snapshot(1, day) for day in days])))
+    assert values(fact.read(), "scraped_at") == [at(0), at(2)]
+
+
 def test_a_full_refresh_replaces_the_facts(spark, warehouse):
     Build(warehouse, frame(spark, [snapshot(1, 5)])).run()
     Build(warehouse, frame(spark, [snapshot(2, 0)]), full_refresh=True).run()

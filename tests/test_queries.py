@@ -11,7 +11,9 @@ from shelftrace.operators.skew import MIN_HEAVY_ROWS
 from tests.comparison import assert_same_table, run_sql
 
 QUERIES = named_queries()
-NEED_CATEGORIES = {"extract_run_summary", "extract_run_totals"}
+NEED_CATEGORIES = {"extract_run_summary", "extract_run_totals", "extract_crawl_warnings"}
+# These return file names, load times or JSON in free spelling. Their own tests compare all that is fixed.
+PARTLY_OPEN = {"stream_extracted_crawls", "paging_field_samples"}
 
 
 def statement_of(name: str) -> str | None:
@@ -34,8 +36,9 @@ SETTINGS = {
 CASES = [(folder, name) for folder in SETTINGS for name in (QUERIES if folder == "empty_dir" else EXACT)]
 
 
-def test_only_estimates_and_fitted_models_lack_a_statement():
+def test_only_estimates_fitted_models_and_partly_open_results_lack_a_statement():
     assert set(QUERIES) - set(EXACT) == {
+        *PARTLY_OPEN,
         "approx_distinct_products",
         "approx_price_quantiles",
         "fixed_effects_price_index",

@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelftrace.extract.job import extract_to_csv
 from shelftrace.load.raw import raw_table
 from shelftrace.load.validation import quarantine_table
 from shelftrace.models.dimension import dimension_table, product_dimension, read_dimension
-from shelftrace.schemas import INPUT_TABLES, PAGES, RAW
+from shelftrace.schemas import INPUT_TABLES, PAGES, RAW, SCRAPED
 from shelftrace.sources.datasets import read_snapshots
 from shelftrace.sources.inbox import FileTable
 from shelftrace.sources.locations import Location
@@ -23,7 +24,7 @@ from shelftrace.streaming.history import DIMENSION_UPDATES, PRICE_DROP_ALERTS, a
 from shelftrace.streaming.ingest import RAW_UPSERT
 from shelftrace.streaming.monitors import CATEGORY_WINDOWS, LATEST_STATE, latest_state_table, windows_table
 from shelftrace.streaming.pages import PAGE_EXTRACT, sightings_table
-from shelftrace.streaming.queries import stream_csv_ingest
+from shelftrace.streaming.queries import stream_csv_ingest, stream_extracted_crawls
 from shelftrace.streaming.runner import parquet_stream
 from tests.awkward import awkward_tables
 from tests.builders import arrow_table, at, body, csv_text, data_files, frame, item, page, snapshot, values, write_files
@@ -83,8 +84,8 @@ def csv_batches(monkeypatch):
     """The files of each batch that is ingested. The job dies after storing a batch whose number is in ``fatal``."""
     batches, store = SimpleNamespace(files=[], fatal=()), ingest._ingest
 
-    def note_and_store(warehouse, records):
-        store(warehouse, records)
+    def note_and_store(warehouse, records, *precedence):
+        store(warehouse, records, *precedence)
         batches.files.append(values(records.select("file_path").distinct(), "file_path"))
         if len(batches.files) in batches.fatal:
             raise RuntimeError("stopped on purpose")
@@ -100,6 +101,31 @@ def test_the_csv_query_takes_a_bounded_number_of_files_per_batch(spark, sample_d
     assert_same_table(result, run_sql(sql.STREAM_CSV_INGEST, sample_dir))
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_streamed_crawls_reach_the_raw_table_unchanged(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    loaded = stream_extracted_crawls(spark, data_dir).dropna(subset=["_source_file", "_loaded_at"])
+    assert_same_table(loaded.select(*SCRAPED.names), run_sql(sql.EXTRACTED_SNAPSHOTS, data_dir))
+
+
+def test_each_extracted_file_is_loaded_once_and_the_greater_crawl_wins(spark, warehouse, landing, csv_batches):
+    def extract(*crawls):
+        pages = [page(crawl, 1, body([item(1, prices=[crawl]), item(crawl, prices=[crawl])])) for crawl in crawls]
+        extract_to_csv(frame(spark, pages, PAGES), str(landing))
+
+    run = partial(ingest.ingest_extracted, warehouse, Location(spark, str(landing)), files_per_batch=1)
+    extract(10)
+    run()
+    extract(8, 9, 10)
+    csv_batches.fatal = [2]
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        run()
+    run()
+    first, stopped, replayed, last = csv_batches.files
+    assert stopped == replayed and len({*first, *stopped, *last}) == 3
+    assert values(raw_table(warehouse).read(), "product_id", "price_min") == [(1, 10), (8, 8), (9, 9), (10, 10)]
+
+
 def test_a_followed_folder_gives_hidden_nested_and_later_files(spark, warehouse, landing, monkeypatch):
     def land_one_more_and_then_stop(seconds):
         if (landing / ".x.csv").exists():

@@ -235,3 +235,41 @@ def test_dq_price_contradictions(check):
 def test_load_delay_profile(check):
     rows = [snapshot(n, 0.9, _loaded_at=at(loaded)) for n, loaded in enumerate([1 - MICROSECOND, 1, 3.5, 3])]
     check(rows, [(day(0), 0, 1, 0.25), (day(0), 1, 1, 0.5), (day(0), 3, 2, 1)])
+
+
+def test_promotion_demand_lift(check):
+    rows = [
+        snapshot(1, 0, reviews=0, discount_pct=10.0),
+        snapshot(1, 1, reviews=6, discount_pct=0.0),
+        snapshot(1, 4, reviews=9, in_stock=False),
+        snapshot(1, 5, reviews=50),
+        snapshot(1, 6, reviews=49),
+        snapshot(2, 0, reviews=1),
+        snapshot(2, 1, reviews=3, discount_pct=5.0),
+        snapshot(2, 2, reviews=4, category_slug="tea"),
+        *series(3, "reviews", [0, 100], discount_pct=50.0),
+        *series(4, "discount_pct", [5.0, None, None], category_slug=None),
+    ]
+    lift = (6 * 3 / 4 + 1 / 2) / (3 / 4 + 2 / 2)
+    check(rows, [("cups", 2, 7, 2.0, 5, 4.0, lift), (None, 1, 0, 1.0, 0, 1.0, None)])
+
+
+def test_extract_crawl_warnings(check):
+    pages = [
+        page(1, 1, body([item(1)])),
+        page(2, 1, body([item(1)], "a")),
+        page(2, 3, body([item(1), item(0), item(0), item(None), item(5, kind="banner")])),
+        *(page(3, page_no, body([item(page_no)], "a")) for page_no in (1, 2, 3)),
+        page(4, 1, None),
+        *(page(5, page_no, body([item(page_no)], f"c{page_no}")) for page_no in range(1, 203)),
+        page(6, 1, None, category_slug="Cups"),
+    ]
+    endings = {
+        2: ("missing_page", "error", 1, 1, 1),
+        3: ("cursor_repeated", "warning", 2, 2, 1),
+        4: ("bad_page", "error", 0, 0, 0),
+        5: ("page_cap", "warning", 200, 200, 2),
+    }
+    expected = [(crawl, "home", "cups", at(0.5), *ending) for crawl, ending in endings.items()]
+    listed = [{"department_slug": "home", "category_slug": "cups"}]
+    check([], expected, crawl_pages=pages * 2, crawl_categories=listed * 2)
