@@ -16,7 +16,6 @@ from shelftrace.load.validation import BAD_RECORD_BUDGET
 from shelftrace.session import build_session
 from shelftrace.sources.datasets import TARGETS
 from shelftrace.streaming.ingest import EXTRACTED_CRAWLS
-from shelftrace.streaming.runner import FILES_PER_BATCH
 
 Options = Callable[[ArgumentParser], None]
 
@@ -122,7 +121,7 @@ def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="the folder in which files land")
     parser.add_argument("--recursive", action="store_true", help="csv_ingest: include subfolders")
     parser.add_argument("--since", type=date.fromisoformat, default=date.min, help="extracted_crawls: first crawl day")
-    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    parser.add_argument("--files-per-batch", type=int, help="a fixed bound; by default, CSV batches grow with the stream")
     parser.add_argument("--follow", metavar="INTERVAL", help="keep looking for files, e.g. every '1 minute'")
 
 

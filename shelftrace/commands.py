@@ -31,7 +31,7 @@ from shelftrace.streaming.history import DIMENSION_UPDATES, PRICE_DROP_ALERTS
 from shelftrace.streaming.ingest import CSV_INGEST, EXTRACTED_CRAWLS, RAW_UPSERT, ingest_extracted, ingest_folder
 from shelftrace.streaming.monitors import CATEGORY_WINDOWS, LATEST_STATE
 from shelftrace.streaming.pages import PAGE_EXTRACT
-from shelftrace.streaming.runner import parquet_stream
+from shelftrace.streaming.runner import FILES_PER_BATCH, parquet_stream
 
 log = logging.getLogger(__name__)
 
@@ -148,7 +148,8 @@ def stream(spark: SparkSession, args: Namespace) -> bool:
     elif job is CSV_INGEST:
         ingest_folder(warehouse, Location(spark, args.input), args.recursive, args.files_per_batch, args.follow)
     else:
-        source = parquet_stream(spark, args.input, PAGES if job is PAGE_EXTRACT else RAW, args.files_per_batch)
+        schema = PAGES if job is PAGE_EXTRACT else RAW
+        source = parquet_stream(spark, args.input, schema, args.files_per_batch or FILES_PER_BATCH)
         job.run(warehouse, source, args.follow)
     return True
 

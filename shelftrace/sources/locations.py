@@ -54,7 +54,11 @@ class Location:
 
     def has_match(self, pattern: str) -> bool:
         """Whether anything below this folder matches a wildcard pattern. No names are fetched."""
-        return len(self._matches(pattern)) > 0
+        return self.count_matches(pattern) > 0
+
+    def count_matches(self, pattern: str) -> int:
+        """How many paths below this folder match a wildcard pattern. No names are fetched."""
+        return len(self._matches(pattern))
 
     def modified_at(self) -> datetime:
         """When a file was last changed."""

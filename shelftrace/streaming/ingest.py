@@ -1,5 +1,11 @@
-"""Streams into the raw table. An older load never overwrites a newer one, so arrival order doesn't matter."""
+"""Streams into the raw table. An older load never overwrites a newer one, so arrival order doesn't matter.
 
+A batch rewrites every stored day in which one of its keys matches, so a backlog cut into batches of one small size
+takes quadratic time. Unless ``files_per_batch`` fixes their size, the batches of a CSV stream therefore grow with
+it: each takes up to about half as many files as the stream has seen, and never more than 50,000.
+"""
+
+import math
 import time
 from collections.abc import Iterator
 from datetime import date
@@ -21,14 +27,16 @@ from shelftrace.sources.locations import Location, fresh_attempt
 from shelftrace.sources.scratch import materialize, staging_area
 from shelftrace.sources.tables import Table
 from shelftrace.sources.warehouse import Warehouse
-from shelftrace.streaming.runner import FILES_PER_BATCH, StreamJob, parquet_stream
+from shelftrace.streaming.runner import StreamJob, parquet_stream
 
 EXTRACTED_CRAWLS = "extracted_crawls"
 
 _NAMES = struct_of(file_path=StringType())
+_FILES_PER_CHUNK = 200
+_MAX_CHUNKS_PER_BATCH = 250
 
 
-def ingest_table(warehouse: Warehouse, files: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> None:
+def ingest_table(warehouse: Warehouse, files: DataFrame, files_per_batch: int | None = None) -> None:
     """Ingest the CSV files that a table holds and that are new to the warehouse, a bounded number per batch."""
     CSV_INGEST.run(warehouse, _queued(warehouse, CSV_INGEST, files.where(is_input_file()), files_per_batch))
 
@@ -37,7 +45,7 @@ def ingest_folder(
     warehouse: Warehouse,
     folder: Location,
     recursive: bool = False,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     follow: str | None = None,
 ) -> None:
     """Ingest a folder's new CSV files, a bounded number per batch, and look again every ``follow`` interval.
@@ -53,7 +61,7 @@ def ingest_extracted(
     warehouse: Warehouse,
     output: Location,
     since: date = date.min,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     follow: str | None = None,
 ) -> None:
     """Like ``ingest_folder``, for the extraction's output folder. Crawl days before ``since`` are not listed.
@@ -75,19 +83,23 @@ def _looks(spark: SparkSession, follow: str | None) -> Iterator[None]:
         yield
 
 
-def _ingest_inbox(warehouse: Warehouse, name: str, inbox: CsvFolder, files_per_batch: int, *precedence: Column) -> None:
+def _ingest_inbox(
+    warehouse: Warehouse, name: str, inbox: CsvFolder, files_per_batch: int | None, *precedence: Column
+) -> None:
     job = StreamJob(name, lambda names: names, lambda target, names: _ingest(target, inbox.records(names), *precedence))
     job.run(warehouse, _queued(warehouse, job, inbox.listing(), files_per_batch))
 
 
-def _queued(warehouse: Warehouse, job: StreamJob, files: DataFrame, files_per_batch: int) -> DataFrame:
-    """Add the rows of new files to a job's stored queue, one Parquet file per batch, and stream that queue."""
+def _queued(warehouse: Warehouse, job: StreamJob, files: DataFrame, files_per_batch: int | None) -> DataFrame:
+    """Add the rows of new files to a job's stored queue, one Parquet file per chunk of them, and stream that queue."""
     queue = warehouse.folder / "progress" / f"{job.name}_queue"
     names = materialize(files.select("file_path").join(Table(queue, _NAMES).read(), "file_path", "left_anti"))
     if (count := names.count()) or not queue.exists():
         new = files.join(broadcast_if_few(names, at_most=count), "file_path", "left_semi").hint("rebalance")
-        new.write.mode("append").options(maxRecordsPerFile=files_per_batch, **fresh_attempt()).parquet(queue.path)
-    return parquet_stream(warehouse.spark, queue.path, files.schema, files_per_batch=1)
+        chunk = files_per_batch or _FILES_PER_CHUNK
+        new.write.mode("append").options(maxRecordsPerFile=chunk, **fresh_attempt()).parquet(queue.path)
+    chunks = 1 if files_per_batch else min(math.ceil(queue.count_matches("part-*") / 2), _MAX_CHUNKS_PER_BATCH)
+    return parquet_stream(warehouse.spark, queue.path, files.schema, files_per_batch=max(chunks, 1))
 
 
 def _ingest(warehouse: Warehouse, records: DataFrame, *precedence: Column) -> None:

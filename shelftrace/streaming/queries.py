@@ -17,14 +17,14 @@ from shelftrace.streaming import history, ingest, monitors, pages
 from shelftrace.streaming.runner import StreamJob, parquet_stream
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, files_per_batch: int = 200) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Ingest CSV files into the raw table as they arrive, each exactly once."""
     warehouse = Warehouse.scratch(spark)
     ingest.ingest_table(warehouse, read_table(spark, data_dir, "scrape_files"), files_per_batch)
     return raw_table(warehouse).read()
 
 
-def stream_extracted_crawls(spark: SparkSession, data_dir: str, files_per_batch: int = 200) -> DataFrame:
+def stream_extracted_crawls(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Extract landed pages day by day, and feed the raw table from that output as each day's files appear."""
     warehouse, pages = Warehouse.scratch(spark), read_table(spark, data_dir, "crawl_pages")
     output = Location(spark, new_folder(spark, "crawls"))

@@ -15,7 +15,7 @@ from shelftrace.extract.job import extract_to_csv
 from shelftrace.load.raw import raw_table
 from shelftrace.load.validation import quarantine_table
 from shelftrace.models.dimension import dimension_table, product_dimension, read_dimension
-from shelftrace.schemas import INPUT_TABLES, PAGES, RAW, SCRAPED
+from shelftrace.schemas import FILES, INPUT_TABLES, PAGES, RAW, SCRAPED
 from shelftrace.sources.datasets import read_snapshots
 from shelftrace.sources.inbox import FileTable
 from shelftrace.sources.locations import Location
@@ -27,7 +27,20 @@ from shelftrace.streaming.pages import PAGE_EXTRACT, sightings_table
 from shelftrace.streaming.queries import stream_csv_ingest, stream_extracted_crawls
 from shelftrace.streaming.runner import parquet_stream
 from tests.awkward import awkward_tables
-from tests.builders import arrow_table, at, body, csv_text, data_files, frame, item, page, snapshot, values, write_files
+from tests.builders import (
+    arrow_table,
+    at,
+    body,
+    csv_text,
+    data_files,
+    frame,
+    item,
+    page,
+    snapshot,
+    values,
+    write_data_folder,
+    write_files,
+)
 from tests.comparison import assert_same_table, run_sql
 
 CASES = [
@@ -101,6 +114,27 @@ def test_the_csv_query_takes_a_bounded_number_of_files_per_batch(spark, sample_d
     assert_same_table(result, run_sql(sql.STREAM_CSV_INGEST, sample_dir))
 
 
+def backlog(files):
+    texts = (csv_text([snapshot(product, 0)]) for product in range(files))
+    return [{"file_path": f"{n}.csv", "arrived_at": at(1), "csv_text": text} for n, text in enumerate(texts)]
+
+
+def test_a_backlog_is_ingested_in_few_batches(spark, tmp_path, csv_batches):
+    result = stream_csv_ingest(spark, write_data_folder(tmp_path, scrape_files=backlog(1_200)))
+    assert list(map(len, csv_batches.files)) == [600, 600]
+    assert values(result, "product_id") == list(range(1_200))
+
+
+def test_grown_batches_stay_bounded_and_keep_their_size_after_a_restart(spark, warehouse, csv_batches, monkeypatch):
+    monkeypatch.setattr(ingest, "_MAX_CHUNKS_PER_BATCH", 2)
+    run, csv_batches.fatal = partial(ingest.ingest_table, warehouse, frame(spark, backlog(1_200), FILES)), [1]
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        run()
+    run()
+    assert list(map(len, csv_batches.files)) == [400] * 4
+    assert values(raw_table(warehouse).read(), "product_id") == list(range(1_200))
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_streamed_crawls_reach_the_raw_table_unchanged(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
