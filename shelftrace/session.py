@@ -1,7 +1,10 @@
-"""The Spark session of the command line, and running independent writes side by side."""
+"""The Spark session of the command line, settings for single steps, and running independent writes side by side."""
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,6 +21,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lowering = Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_former_values: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. The settings affect speed only; any session gives the same results."""
@@ -25,6 +32,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def lowered(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
+    """Hold a session's size or count setting at or below a limit, until the last of the overlapping blocks ends."""
+    key = spark, setting
+    as_number = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    with _lowering:
+        _former_values.setdefault(key, spark.conf.get(setting, None))
+        spark.conf.set(setting, min(limit, as_number(spark.conf.get(setting))))
+        _open_blocks[key] += 1
+    try:
+        yield
+    finally:
+        with _lowering:
+            _open_blocks[key] -= 1
+            if not _open_blocks[key]:
+                del _open_blocks[key]
+                if (former := _former_values.pop(key)) is None:
+                    spark.conf.unset(setting)
+                else:
+                    spark.conf.set(setting, former)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Submit independent actions at once, wait for all of them, and raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

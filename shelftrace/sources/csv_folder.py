@@ -15,11 +15,12 @@ from shelftrace.functions.evaluation import evaluated_once
 from shelftrace.operators.sequences import Sequences, before
 from shelftrace.operators.skew import broadcast_if_few, lookup
 from shelftrace.sources.inbox import FileTable, column_positions, header_names, is_input_file
-from shelftrace.sources.locations import Location
+from shelftrace.sources.locations import Location, listing_in_bulk
 from shelftrace.sources.scratch import materialize, new_folder
 
 # So many chosen files are named in the scan's filter. More are narrowed down by their age, and then by a join.
 _MAX_NAMED_FILES = 100_000
+_BYTES_PER_TASK = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -55,9 +56,13 @@ class CsvFolder:
         return records
 
     def _visible_records(self, chosen: DataFrame) -> DataFrame:
-        count, largest, oldest = chosen.agg(F.count("*"), F.max("bytes"), F.unix_micros(F.min("arrived_at"))).first()
+        count, size, largest, oldest = chosen.agg(
+            F.count("*"), F.sum("bytes"), F.max("bytes"), F.unix_micros(F.min("arrived_at"))
+        ).first()
         # Spark applies filters on file metadata while it plans, so the other files are never opened.
-        if count <= _MAX_NAMED_FILES:
+        if count == self._file_count:
+            may_be_chosen = F.lit(True)
+        elif count <= _MAX_NAMED_FILES:
             hashes = chosen.agg(F.concat_ws(",", F.lit("0"), F.collect_list(F.col("uri_hash").cast("string")))).first()
             may_be_chosen = F.expr(f"xxhash64(_metadata.file_path) IN ({hashes[0]})")
         else:
@@ -67,7 +72,7 @@ class CsvFolder:
 
         empty = chosen.where(F.col("bytes").isNull()).select("file_path", "arrived_at", F.lit("").alias("csv_text"))
         text = F.col("content").cast("string").alias("csv_text")
-        small = self._files.where(may_be_chosen & is_small).select(*self._identity(), text)
+        small = _packed(self._files.where(may_be_chosen & is_small).select(*self._identity(), text), size or 0)
         records = FileTable(small.join(names, "file_path", "semi").unionByName(empty)).records()
         if (largest or 0) <= self.whole_file_bytes:
             return records
@@ -105,6 +110,8 @@ class CsvFolder:
     def _hidden_paths(self) -> list[str]:
         if not self.location.is_folder():
             return [self.location.name] if self.location.name.startswith(("_", ".")) else []
+        if sum(top.count_files() for top in self._tops) == self._file_count:
+            return []
         found = []
         for top in self._tops:
             level = ""
@@ -118,14 +125,19 @@ class CsvFolder:
     def _files(self) -> DataFrame:
         return self._read("binaryFile")
 
+    @cached_property
+    def _file_count(self) -> int:
+        """The number of files that Spark has listed, empty ones included."""
+        return len(self._files._jdf.inputFiles())
+
     @cached_property
     def _listing(self) -> DataFrame:
         """One row per file. Only files that Spark can scan have a time, ``bytes`` and a ``uri_hash``."""
         spark = self.location.spark
         metadata = F.col("_metadata.file_size").alias("bytes"), F.xxhash64("_metadata.file_path").alias("uri_hash")
-        files = materialize(self._files.select(*self._identity(), *metadata))
+        files = materialize(_packed(self._files.select(*self._identity(), *metadata)))
         # Scans pass over empty files. If there are any, their names come from the list that Spark planned with.
-        if files.count() < len(self._files._jdf.inputFiles()):
+        if files.count() < self._file_count:
             uris = spark.createDataFrame(pa.table({"uri": pa.array(self._files.inputFiles(), pa.string())}))
             files = materialize(uris.select(self._relative_path(F.col("uri"))).join(files, "file_path", "left"))
         if self.location.is_folder() and not self.recursive:
@@ -141,7 +153,8 @@ class CsvFolder:
         if self.location.is_folder():
             # Without recursion, one subfolder named like a partition would make Spark hide all other files.
             reader = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-        return reader.load([top.pattern for top in self._tops])
+        with listing_in_bulk(self.location.spark):
+            return reader.load([top.pattern for top in self._tops])
 
     def _identity(self) -> list[Column]:
         arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
@@ -152,6 +165,11 @@ class CsvFolder:
         return F.substr(path, F.lit(len(self._root.absolute_path().rstrip("/")) + 2)).alias("file_path")
 
 
+def _packed(files: DataFrame, bytes_read: int = 0) -> DataFrame:
+    """Size the tasks of a scan by what they read. Spark reckons 4 MB for each file, however small it is."""
+    return files.coalesce(max(files.sparkSession.sparkContext.defaultParallelism, bytes_read // _BYTES_PER_TASK))
+
+
 def _records_from_lines(lines: DataFrame) -> DataFrame:
     """Put lines together to records. A line starts one if an even number of quotes come before it."""
     files = Sequences.fit(lines, ["file_path"], ["block", "line_id"])

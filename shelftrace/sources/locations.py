@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import secrets
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
@@ -11,6 +12,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from shelftrace.session import lowered
+
 
 @dataclass(frozen=True)
 class Location:
@@ -60,6 +63,10 @@ class Location:
         """How many paths below this folder match a wildcard pattern. No names are fetched."""
         return len(self._matches(pattern))
 
+    def count_files(self) -> int:
+        """How many files lie below this folder, at any depth. No names are fetched."""
+        return self._file_system.getContentSummary(self._path).getFileCount()
+
     def modified_at(self) -> datetime:
         """When a file was last changed."""
         return datetime.fromtimestamp(self._file_system.getFileStatus(self._path).getModificationTime() / 1000, UTC)
@@ -110,6 +117,12 @@ def fresh_attempt() -> dict[str, int]:
     return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
 
 
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Readers made in this block list folders with a task per core. By default, each folder would get its own."""
+    tasks = spark.sparkContext.defaultParallelism
+    return lowered(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
 def stream_options(files_per_batch: int) -> dict[str, int | str]:
     """Options of a file stream. By default, it would pass over files that land with a week-old time stamp."""
     return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
