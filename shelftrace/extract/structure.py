@@ -1,7 +1,8 @@
 """The structure that landed JSON really has, for noticing when the search service changes.
 
-Bodies are parsed as variants and taken apart level by level, all within the scan. Only counts per page and path
-are shuffled, so the copies of a page are divided out afterwards.
+Bodies are parsed as variants and taken apart level by level. The values are counted per page and path, and the
+copies of a page are divided out afterwards. Bodies and counts compress so well that Spark would give a task far
+too many, so pages are dealt out by the length of their text.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelftrace.extract.pages import PAGE_KEY, SEAL, sealed
 from shelftrace.functions.evaluation import evaluated_once, let
-from shelftrace.operators.skew import broadcast_if_few
+from shelftrace.operators.skew import HeavyGroups, broadcast_if_few
 from shelftrace.sources.scratch import materialize
 
 # Words in the name of a JSON key that suggest a paging field.
@@ -34,6 +35,7 @@ PAGING_KEYWORDS = (
 )
 
 _LEVELS_PER_PASS = 12
+_JSON_BYTES_PER_TASK = 16 * 2**20
 # Spark's JSON parser accepts 1,000 levels, of which the seal takes two.
 _MAX_DEPTH = 998
 _REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
@@ -97,8 +99,12 @@ def _walk(pages: DataFrame, first_elements: bool, sampled: Column | None = None)
 
     Where ``sampled`` holds, the values are also told apart by their text, ``sample_json``.
     """
+    if piles := HeavyGroups.find(pages, PAGE_KEY):
+        pages = pages.where(piles.is_light).union(pages.where(piles.is_heavy).distinct())
+    size = pages.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    tasks = max(pages.sparkSession.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK + 1)
     with _allowing_repeated_keys(pages.sparkSession):
-        nodes, found = _roots(pages), None
+        nodes, found = _roots(pages.repartition(tasks, *PAGE_KEY)), None
         while True:
             nodes = nodes.withColumns(dict.fromkeys(["json_type", "sample_json"], F.lit(None).cast("string")))
             for _ in range(_LEVELS_PER_PASS):
@@ -111,8 +117,8 @@ def _walk(pages: DataFrame, first_elements: bool, sampled: Column | None = None)
             done, deeper = level.where(F.col("rest").isNull()), level.where(F.col("rest").isNotNull())
             found = done if found is None else found.union(done)
             if deeper.isEmpty():
-                return found.drop("rest")
-            nodes = deeper.withColumn("value", F.parse_json("rest"))
+                return found.drop("rest").repartition(tasks, *PAGE_KEY)
+            nodes = deeper.repartition(tasks, *PAGE_KEY).withColumn("value", F.parse_json("rest"))
 
 
 def _roots(pages: DataFrame) -> DataFrame:
