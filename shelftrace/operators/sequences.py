@@ -26,6 +26,7 @@ Fold = Callable[[Column | str], Column]
 _SLICE = "_slice"
 _CUTS_PER_SHARE = 32
 _MAX_CUTS = 50_000
+_ROWS_PER_TASK = 250_000
 _WITH_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _FOLD_OF_TWO = {F.min: F.least, F.max: F.greatest, F.sum: lambda a, b: F.coalesce(a + b, a, b)}
 
@@ -119,10 +120,15 @@ class Sequences:
 
         This shares its shuffle with the windows that follow. Only if there is a pile of copies does it get
         a shuffle of its own, before which each task drops the copies that it holds.
+
+        Many rows get tasks by their number. Spark would go by their compressed size, which says little about
+        the memory that a hash table, sorts and windows need for them in one task.
         """
-        if self.has_pile:
-            return self.thinned(rows)
-        return self._sliced(rows).repartition(*self._parts).dropDuplicates([*self._parts, *self.order])
+        tasks = int(self.heavy.total_rows // _ROWS_PER_TASK) + 1
+        sliced = self._sliced(self.thinned(rows))
+        is_large = tasks > rows.sparkSession.sparkContext.defaultParallelism
+        dealt = sliced.repartition(tasks, *self._parts) if is_large else sliced.repartition(*self._parts)
+        return dealt if self.has_pile else dealt.dropDuplicates([*self._parts, *self.order])
 
     def thinned(self, rows: DataFrame) -> DataFrame:
         """The rows without piles, though maybe with a few copies: enough where copies change no result."""

@@ -35,6 +35,8 @@ class HeavyGroups:
     identity: Column
     values: tuple
     row_limit: float
+    # The estimated rows of all groups together; 0 if they are too few to hold a heavy one.
+    total_rows: float = 0
 
     def __bool__(self) -> bool:
         return bool(self.values)
@@ -60,8 +62,9 @@ class HeavyGroups:
             .limit(shares + 1)
             .collect()
         )
-        row_limit = max(min_rows, largest[0].size / shares) if largest else min_rows
-        return cls(identity, tuple(group.value for group in largest[1:] if group.size > row_limit), row_limit)
+        total = largest[0].size if largest else 0
+        row_limit = max(min_rows, total / shares)
+        return cls(identity, tuple(group.value for group in largest[1:] if group.size > row_limit), row_limit, total)
 
     @property
     def is_heavy(self) -> Column:
