@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 
 from shelftrace.functions.numbers import discount_pct
 from shelftrace.functions.times import utc_day
+from shelftrace.operators.key_sets import KeyFilter
 from shelftrace.operators.skew import once_per_key
 from shelftrace.schemas import SCRAPED, SNAPSHOT_KEY
+from shelftrace.sources.scratch import materialize
 
 
 def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and snapshot key with several rows: how many there are, how many differ, and their files.
 
-    One variant means harmless copies; more mean a conflict. Only the key columns of other rows are shuffled.
+    One variant means harmless copies; more mean a conflict. Repeated keys are found from the key columns, and
+    a filter of them drops nearly all other rows as they are scanned.
     """
 
     def repeated(name: str, table: DataFrame) -> DataFrame:
-        keys = table.groupBy(*SNAPSHOT_KEY).count().where(F.col("count") > 1)
-        rows = table.join(once_per_key(keys, SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
+        keys = materialize(table.groupBy(*SNAPSHOT_KEY).count().where(F.col("count") > 1).drop("count"))
+        rows = KeyFilter.of(keys).candidates(table).join(keys, SNAPSHOT_KEY, "left_semi")
         return rows.withColumn("table_name", F.lit(name))
 
     suspects = reduce(DataFrame.unionByName, (repeated(name, table) for name, table in tables.items()))

@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -42,6 +43,11 @@ def snapshot(product_id: int, days: float, **values: object) -> dict:
     }
 
 
+def noise(seed: int) -> str:
+    """2,000 characters that a shuffle cannot compress."""
+    return Random(seed).randbytes(1_000).hex()
+
+
 def item(product_id: int | None, kind: str = "product_views", core: dict | None = None, **offer: object) -> dict:
     """A search result. Keywords go to its offer summary."""
     details = {"core": {"id": product_id, "title": "Mug", "slug": "mug", **(core or {})}, "buybox_summary": offer}

@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Counters are kept up to date after every task, so that tests can read them at once.
+        "spark.ui.liveUpdate.period": "0",
     }
     # Four cores, and as on a cluster a second attempt for a task that fails.
     session = build_session("local[4,2]", settings)
