@@ -16,7 +16,7 @@ def copy_to_scratch(spark: SparkSession, data_dir: str, target: str = "prod") ->
     warehouse = replace(Warehouse.scratch(spark), target=target)
     run_together(
         spark,
-        lambda: raw_table(warehouse).add(read_snapshots(spark, data_dir, target)),
+        lambda: raw_table(warehouse).copy_in(read_snapshots(spark, data_dir, target)),
         lambda: ledger_table(warehouse).add(read_table(spark, data_dir, "load_ledger")),
     )
     return warehouse

@@ -10,8 +10,10 @@ from pyspark.sql.types import BooleanType, StringType, TimestampType
 from shelftrace.functions.keys import fingerprint
 from shelftrace.models.staging import staging_columns
 from shelftrace.models.versions import BY_CLOSING_WEEK, LAST_SEEN, VALIDITY, refresh_versions, versions
+from shelftrace.operators.key_sets import KeyFilter
 from shelftrace.operators.sequences import Sequences, before, previous, product_timeline
 from shelftrace.schemas import SNAPSHOT_KEY, struct_of
+from shelftrace.sources.scratch import staging_area
 from shelftrace.sources.tables import Table
 from shelftrace.sources.warehouse import Warehouse
 
@@ -56,9 +58,24 @@ def product_dimension(
         derived = versions(timed, tracked, {"last": F.max}, timeline=timeline).select("*", "last.*")
     else:
         raise ValueError("untracked must be 'least' or 'last'")
-    product_key = fingerprint("product_id", F.unix_micros("valid_from"))
-    keyed = derived.withColumns({"product_key": product_key, "is_current": F.col("valid_to").isNull()})
-    return keyed.select(*_STORED.names)
+    return _keyed(derived)
+
+
+def rebuild_dimension(warehouse: Warehouse, snapshots: DataFrame, timeline: Sequences | None = None) -> None:
+    """Replace the stored dimension by that of a whole history, which is read twice.
+
+    The versions are found from a 64-bit hash of the tracked texts. The texts themselves are then fetched from each
+    version's first snapshot, so those of most snapshots are never shuffled.
+    """
+    others = [name for name in ATTRIBUTES if name not in TRACKED]
+    state = F.xxhash64(*TRACKED, *(F.isnull(name) for name in TRACKED)).alias("state")
+    hashed = snapshots.select(*SNAPSHOT_KEY, *others, state)
+    with staging_area(warehouse.spark) as stage:
+        bare = stage(versions(hashed, ["state"], dict.fromkeys(others, F.min), timeline=timeline).drop("state"))
+        start = ["product_id", "valid_from"]
+        openers = KeyFilter.of(bare.select(*start)).candidates(snapshots.withColumnRenamed("scraped_at", "valid_from"))
+        texts = openers.select(F.struct(*start).alias("start"), *TRACKED).dropDuplicates(["start"])
+        dimension_table(warehouse).overwrite(_keyed(bare.withColumn("start", F.struct(*start)).join(texts, "start")))
 
 
 def refresh_dimension(warehouse: Warehouse, history: Table, batch: DataFrame) -> None:
@@ -93,3 +110,9 @@ def change_causes(snapshots: DataFrame, tracked: Sequence[str] = TRACKED) -> Dat
         .groupBy(F.concat_ws(",", *changed).alias("changed_columns"))
         .agg(F.count("*").alias("versions"), F.count_distinct("product_id").alias("products"))
     )
+
+
+def _keyed(derived: DataFrame) -> DataFrame:
+    product_key = fingerprint("product_id", F.unix_micros("valid_from"))
+    keyed = derived.withColumns({"product_key": product_key, "is_current": F.col("valid_to").isNull()})
+    return keyed.select(*_STORED.names)

@@ -18,6 +18,7 @@ from shelftrace.models.dimension import (
     dimension_table,
     product_dimension,
     read_dimension,
+    rebuild_dimension,
 )
 from shelftrace.models.facts import FACTS, PRICE_FACT, append_newer, fact_table, rebuild
 from shelftrace.models.mart import MART, MART_SCHEMA, mart_from_staging, mart_table, prices_with_current_version
@@ -100,7 +101,7 @@ class Build:
         if name == STAGING_VIEW:
             staging_view(self.raw)
         elif name == DIMENSION:
-            dimension_table(warehouse).overwrite(product_dimension(staging_model(self.raw), timeline=self._timeline))
+            rebuild_dimension(warehouse, staging_model(self.raw), self._timeline)
         elif name == MART:
             current = dimension_table(warehouse).read([STILL_OPEN])
             prices = read_model(warehouse, PRICE_FACT)

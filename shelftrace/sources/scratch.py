@@ -39,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame, location: Location) -> DataFrame:
     """Write rows to a new Parquet folder, and return the stored copy."""
-    rows.write.parquet(location.path)
+    rows.write.parquet(location.path, compression="zstd")
     return location.spark.read.schema(rows.schema).parquet(location.pattern)
 
 

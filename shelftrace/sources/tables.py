@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, StructType
 
 from shelftrace.functions.times import utc_day
 from shelftrace.schemas import struct_of
+from shelftrace.session import lowered
 from shelftrace.sources.locations import Location, OwnFolder, fresh_attempt
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 _ROWS, _INTENT, _SETTLED, _SUCCESS = "rows", "intent.json", "settled", "_SUCCESS"
 # Tables rely on Spark's success markers, so their writes make them whatever the session says.
 _WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# A writing task sorts its rows, which take some ten times their stored size in memory. With more, it would spill.
+_BYTES_PER_WRITER = 32 * 2**20
+_MIN_ROWS_PER_FILE = 10_000
 
 
 @dataclass(frozen=True)
@@ -106,6 +110,10 @@ class Table:
         """Add rows directly. A stopped job may leave a part of them, so the caller must be repeatable."""
         self._write(rows, "append")
 
+    def copy_in(self, stored: DataFrame) -> None:
+        """Like ``add``, for rows that are cheap to read twice: they are shuffled only if that avoids small files."""
+        self._write(stored, "append", grouped=self.partitioning is not None and self._is_grouped(stored))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows so that, after ``recover``, the table has all of them or none."""
         self._change({"action": "append"}, rows)
@@ -183,9 +191,20 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, grouped: bool = False) -> None:
         writer = self._arranged(rows.to(self.schema), grouped).write.mode(mode)
+        writer = writer.options(partitionOverwriteMode="dynamic", compression="zstd", **_WITH_MARKER, **fresh_attempt())
         if self.partitioning:
             writer = writer.partitionBy(self.partitioning.name)
-        writer.options(partitionOverwriteMode="dynamic", **_WITH_MARKER, **fresh_attempt()).parquet(self.location.path)
+        with (
+            lowered(self.spark, "spark.sql.files.maxPartitionBytes", _BYTES_PER_WRITER),
+            lowered(self.spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _BYTES_PER_WRITER),
+        ):
+            writer.parquet(self.location.path)
+
+    def _is_grouped(self, rows: DataFrame) -> bool:
+        """Whether the tasks that read these rows would write files of a fair size on average."""
+        files = rows.groupBy(F.spark_partition_id(), self.partitioning.value()).count()
+        with lowered(self.spark, "spark.sql.files.maxPartitionBytes", _BYTES_PER_WRITER):
+            return (files.agg(F.avg("count")).first()[0] or 0) >= _MIN_ROWS_PER_FILE
 
     def _arranged(self, rows: DataFrame, grouped: bool) -> DataFrame:
         """Rows laid out for few files of even size. A large partition is written by many tasks."""
