@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType
 
-from shelftrace.functions.times import utc_day
+from shelftrace.functions.times import utc_day, utc_week
 from shelftrace.models.staging import staging_columns
 from shelftrace.operators.picks import last_per
 from shelftrace.operators.sequences import Sequences, product_timeline
@@ -15,6 +15,7 @@ from shelftrace.sources.warehouse import Warehouse
 
 MART = "price_mart"
 
+_MAX_DAYS_PER_WRITER = 100
 _LABELS = ["title", "brand", "category_slug", "category_name", "department_name"]
 MART_SCHEMA = struct_of(
     *staging_columns("product_id", *_LABELS, "scraped_at"),
@@ -34,6 +35,18 @@ def prices_with_current_version(prices: DataFrame, current: DataFrame, heavy: He
     return labelled.withColumn("scrape_date", utc_day()).select(*MART_SCHEMA.names)
 
 
+def rebuild_mart(warehouse: Warehouse, prices: Table, current: DataFrame, heavy: HeavyGroups | None = None) -> None:
+    """Replace the stored price mart.
+
+    The tasks of the join write their rows themselves, a file per day each. Over a long history those files would
+    be tiny, so the rows are first regrouped by week: a product's rows then travel together, and its labels compress.
+    """
+    labelled = prices_with_current_version(prices.read(), current, heavy)
+    if len(prices.partitions()) > _MAX_DAYS_PER_WRITER:
+        labelled = labelled.withColumn("_week", utc_week()).hint("rebalance", "_week")
+    mart_table(warehouse).overwrite(labelled, grouped=True)
+
+
 def mart_from_staging(staging: DataFrame) -> DataFrame:
     """The price mart without stored models. A product's current version has its latest snapshot's labels."""
     current = last_per(staging.select(*SNAPSHOT_KEY, *_LABELS), ["product_id"], "scraped_at")

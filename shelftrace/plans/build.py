@@ -21,7 +21,7 @@ from shelftrace.models.dimension import (
     rebuild_dimension,
 )
 from shelftrace.models.facts import FACTS, PRICE_FACT, append_newer, fact_table, rebuild
-from shelftrace.models.mart import MART, MART_SCHEMA, mart_from_staging, mart_table, prices_with_current_version
+from shelftrace.models.mart import MART, MART_SCHEMA, mart_from_staging, mart_table, rebuild_mart
 from shelftrace.models.staging import STAGING_VIEW, staging_model, staging_view
 from shelftrace.models.versions import LAST_SEEN, STILL_OPEN
 from shelftrace.operators.sequences import Sequences, product_timeline
@@ -104,8 +104,7 @@ class Build:
             rebuild_dimension(warehouse, staging_model(self.raw), self._timeline)
         elif name == MART:
             current = dimension_table(warehouse).read([STILL_OPEN])
-            prices = read_model(warehouse, PRICE_FACT)
-            mart_table(warehouse).overwrite(prices_with_current_version(prices, current, self._timeline.heavy))
+            rebuild_mart(warehouse, fact_table(warehouse, PRICE_FACT), current, self._timeline.heavy)
         else:
             write = rebuild if self.full_refresh else append_newer
             write(fact_table(warehouse, name), staging_model(self.raw))

@@ -53,7 +53,7 @@ def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame
     """Build, merge the staged rows, build again on top of the stored facts, and return the price mart."""
     warehouse = Warehouse.scratch(spark)
     raw = raw_table(warehouse)
-    raw.add(read_snapshots(spark, data_dir))
+    raw.copy_in(read_snapshots(spark, data_dir))
     Build(warehouse, raw.scan()).run()
     merge_staged(raw, read_table(spark, data_dir, "staged_products"))
     Build(warehouse, raw.scan()).run()

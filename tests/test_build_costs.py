@@ -1,10 +1,14 @@
 """Builds shuffle as little of the history's text as they can."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from shelftrace.load.raw import raw_table
+from shelftrace.models import mart
 from shelftrace.models.dimension import dimension_table, product_dimension, rebuild_dimension
+from shelftrace.models.facts import PRICE_FACT, fact_table
+from shelftrace.models.staging import staging_model
 from shelftrace.sources.datasets import read_snapshots
 from tests.builders import data_files, frame, noise, snapshot, values
 from tests.costs import shuffled_bytes
@@ -36,3 +40,16 @@ def test_a_rebuild_gives_the_versions_of_all_snapshots(spark, warehouse, awkward
     rebuild_dimension(warehouse, history)
     expected = product_dimension(history)
     assert values(dimension_table(warehouse).read(), *expected.columns) == values(expected, *expected.columns)
+
+
+@pytest.mark.parametrize("days_per_writer", [7, 100])
+def test_the_mart_does_not_shuffle_its_labels_once_per_price(spark, warehouse, configure, monkeypatch, days_per_writer):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(mart, "_MAX_DAYS_PER_WRITER", days_per_writer)
+    rows, prices = [snapshot(n, day) for day in range(14) for n in range(200)], fact_table(warehouse, PRICE_FACT)
+    prices.add(staging_model(frame(spark, rows)))
+    current = frame(spark, [snapshot(n, 0, title=noise(n)) for n in range(200)])
+    assert shuffled_bytes(spark, lambda: mart.rebuild_mart(warehouse, prices, current)) < 1_000 * len(rows)
+    stored = mart.mart_table(warehouse)
+    assert values(stored.read(), "product_id", "title") == [(n, noise(n)) for n in range(200) for _ in range(14)]
+    assert stored.partitions() == prices.partitions()
