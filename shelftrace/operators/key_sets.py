@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftrace.operators.skew import MAX_BROADCAST_KEYS
 from shelftrace.sources.scratch import materialize
 
 _WORDS = 2**20
@@ -50,3 +51,29 @@ def _place(key: list[str]) -> tuple[Column, Column]:
     places = (F.shiftrightunsigned(hashed, 58 - 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     return F.pmod(hashed, _WORDS), reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """Counted keys. Few are broadcast; of more, a filter is, and only the rows that pass it are shuffled."""
+
+    keys: DataFrame
+    sieve: KeyFilter | None = None
+
+    @classmethod
+    def of(cls, keys: DataFrame, at_most: int) -> KeySet:
+        """The set of these keys, which may repeat."""
+        return cls(F.broadcast(keys)) if at_most <= MAX_BROADCAST_KEYS else cls(keys, KeyFilter.of(keys))
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return (self.sieve.candidates(rows) if self.sieve else rows).join(self.keys, self.keys.columns, "left_semi")
+
+    def remaining(self, rows: DataFrame, group: Column | None = None) -> DataFrame:
+        """The rows that have none of the keys. Those that had to be shuffled are brought together by ``group``."""
+        if not self.sieve:
+            return rows.join(self.keys, self.keys.columns, "left_anti")
+        cleared = self.sieve.candidates(rows).join(self.keys, self.keys.columns, "left_anti")
+        if group is not None:
+            cleared = cleared.withColumn("_group", group).hint("rebalance", "_group").drop("_group")
+        return cleared.unionByName(self.sieve.others(rows))

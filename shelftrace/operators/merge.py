@@ -1,8 +1,8 @@
 """Keyed changes of stored tables. Keys are never null, and a row's key determines its partition.
 
 A typical batch has many rows for new days and a few for old ones. The old days are large, so they are not
-shuffled for those few: the batch's keys are counted and broadcast to them. Too many keys are joined by a
-shuffle, whose skew adaptive execution splits.
+shuffled for those few: the batch's keys are counted and broadcast to them. Of too many keys, a filter is
+broadcast instead, and only the stored rows that pass it are joined by a shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,8 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftrace.operators.key_sets import KeySet
 from shelftrace.operators.picks import last_per
 from shelftrace.operators.skew import broadcast_if_few
+from shelftrace.schemas import struct_of
 from shelftrace.sources.scratch import staging_area
 from shelftrace.sources.tables import Table
 
@@ -27,18 +29,18 @@ def upsert(table: Table, batch: DataFrame, key: list[str], newest_by: Sequence[C
     with staging_area(table.spark) as stage:
         batch = stage(batch.to(table.schema))
         if table.partitioning is None:
-            keys = broadcast_if_few(batch.select(*key), at_most=batch.count())
-            if table.read().join(keys, key, "left_semi").isEmpty():
+            keys = KeySet.of(batch.select(*key), at_most=batch.count())
+            if keys.matching(table.read()).isEmpty():
                 table.append(batch)
             else:
-                kept, winners = _merge(table.read(), batch, keys, newest_by)
+                kept, winners = _merge(table, table.read(), batch, keys, newest_by)
                 table.replace(kept.unionByName(winners))
             return
         keys, matches = _overlap(table, batch, key, table.partitions_of(batch))
         contested = list(table.partitions_of(matches))
         is_contested = table.partitioning.value().isin(contested)
         if contested:
-            kept, winners = _merge(table.read(contested), batch.where(is_contested), keys, newest_by)
+            kept, winners = _merge(table, table.read(contested), batch.where(is_contested), keys, newest_by)
             table.replace(kept.unionByName(_grouped(table, winners)), grouped=True)
         table.add(batch.where(~is_contested))
 
@@ -80,20 +82,21 @@ def _grouped(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn("_day", table.partitioning.value()).hint("rebalance", "_day").drop("_day")
 
 
-def _overlap(table: Table, batch: DataFrame, key: list[str], sizes: Mapping[date, int]) -> tuple[DataFrame, DataFrame]:
+def _overlap(table: Table, batch: DataFrame, key: list[str], sizes: Mapping[date, int]) -> tuple[KeySet, DataFrame]:
     """The batch's keys that fall in stored partitions, and the stored rows that have such a key."""
     shared = sizes.keys() & table.partitions()
-    keys = batch.where(table.partitioning.value().isin(shared)).select(*key)
-    keys = broadcast_if_few(keys, at_most=sum(sizes[day] for day in shared))
-    return keys, table.read(shared).join(keys, key, "left_semi")
+    key_schema = struct_of(*(table.schema[name] for name in key))
+    inside = batch.where(table.partitioning.value().isin(shared)).to(key_schema)
+    keys = KeySet.of(inside, at_most=sum(sizes[day] for day in shared))
+    return keys, keys.matching(table.read(shared))
 
 
 def _merge(
-    stored: DataFrame, batch: DataFrame, keys: DataFrame, newest_by: Sequence[Column | str]
+    table: Table, stored: DataFrame, batch: DataFrame, keys: KeySet, newest_by: Sequence[Column | str]
 ) -> tuple[DataFrame, DataFrame]:
     """The stored rows that the batch doesn't touch, and the rows that its keys end up with."""
     if newest_by:
-        rivals = stored.join(keys, keys.columns, "left_semi").withColumn("_is_new", F.lit(False))
+        rivals = keys.matching(stored).withColumn("_is_new", F.lit(False))
         contest = rivals.unionByName(batch.withColumn("_is_new", F.lit(True)))
-        batch = last_per(contest, keys.columns, *newest_by, "_is_new").drop("_is_new")
-    return stored.join(keys, keys.columns, "left_anti"), batch
+        batch = last_per(contest, keys.keys.columns, *newest_by, "_is_new").drop("_is_new")
+    return keys.remaining(stored, table.partitioning and table.partitioning.value()), batch
