@@ -90,7 +90,7 @@ def load_then_gated_build(spark: SparkSession, data_dir: str, run_time: datetime
 def raw_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear copies and faulty snapshots out of the raw table, publish the models again, and account for each day."""
     warehouse = Warehouse.scratch(spark)
-    raw_table(warehouse).add(read_snapshots(spark, data_dir))
+    raw_table(warehouse).copy_in(read_snapshots(spark, data_dir))
     fates = repair_raw_table(warehouse)
     status = Build(warehouse, raw_table(warehouse).scan(), full_refresh=True).run_gated()
     if set(status.values()) != {"pass"}:

@@ -11,8 +11,8 @@ from pyspark.sql.types import ArrayType, StringType
 from shelftrace.functions.times import utc_day
 from shelftrace.load.raw import LOAD_ORDER, raw_table, winning_rows
 from shelftrace.models.staging import STAGING_VIEW
+from shelftrace.operators.key_sets import KeySet
 from shelftrace.operators.merge import insert_missing
-from shelftrace.operators.skew import broadcast_if_few
 from shelftrace.quality.rules import breaks_any, broken_rules, stars_within_reviews
 from shelftrace.quality.suites import SUITES
 from shelftrace.schemas import RAW, SNAPSHOT_KEY, struct_of
@@ -46,15 +46,15 @@ def repair_raw_table(warehouse: Warehouse) -> DataFrame:
         judged = history.groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("rows"), F.max(is_faulty).alias("is_faulty"))
         suspects = stage(judged.where((F.col("rows") > 1) | F.col("is_faulty")).drop("is_faulty"))
         sizes = quarantine.partitions_of(suspects)
-        suspects = broadcast_if_few(suspects, at_most=sum(sizes.values()))
+        keys = KeySet.of(suspects.select(*SNAPSHOT_KEY), at_most=sum(sizes.values()))
         touched = raw.read(sizes) if raw.partitioning else history
-        singles = stage(winning_rows(touched.join(suspects, SNAPSHOT_KEY)).withColumn(_DAY, utc_day()))
+        singles = stage(winning_rows(keys.matching(touched)).join(suspects, SNAPSHOT_KEY).withColumn(_DAY, utc_day()))
         fates = materialize(_fates(history, singles))
         if sizes:
             faulty = singles.where(is_faulty).withColumn("reasons", broken_rules(SNAPSHOT_RULES))
             insert_missing(quarantine, faulty, [*SNAPSHOT_KEY, *LOAD_ORDER])
             sound = singles.where(~is_faulty).hint("rebalance", _DAY).select(*RAW.names)
-            raw.replace(touched.join(suspects, SNAPSHOT_KEY, "left_anti").unionByName(sound), sizes, grouped=True)
+            raw.replace(keys.remaining(touched, utc_day()).unionByName(sound), sizes, grouped=True)
         return fates
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from shelftrace.load.raw import merge_staged, raw_table
 from shelftrace.operators import key_sets, skew
+from shelftrace.quality.repair import repair_raw_table
 from tests.builders import frame, noise, snapshot, values
 from tests.costs import shuffled_bytes
 
@@ -31,3 +32,9 @@ def test_rows_that_pass_the_filter_by_chance_are_kept(spark, table, monkeypatch)
     monkeypatch.setattr(key_sets, "_WORDS", 1)
     merge_staged(table, frame(spark, [snapshot(n, 0) for n in range(30)]))
     assert values(table.read(), "product_id", "title") == [(n, "Mug" if n < 30 else noise(n)) for n in range(500)]
+
+
+def test_a_repair(spark, warehouse, table):
+    table.add(frame(spark, [*ROWS[:2], snapshot(500, 0, title=None)]))
+    assert shuffled_bytes(spark, lambda: repair_raw_table(warehouse)) < 100_000
+    assert values(table.read(), "product_id") == list(range(500))
