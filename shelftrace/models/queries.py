@@ -42,8 +42,8 @@ def dim_products_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = read_snapshots(spark, data_dir)
     run_together(
         spark,
-        lambda: history.add(snapshots),
-        lambda: dimension.dimension_table(warehouse).overwrite(dimension.product_dimension(snapshots)),
+        lambda: history.copy_in(snapshots),
+        lambda: dimension.rebuild_dimension(warehouse, snapshots),
     )
     merge_staged(history, staged)
     dimension.refresh_dimension(warehouse, history, staged)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelftrace.operators.key_sets import KeySet
 from shelftrace.operators.picks import last_per
-from shelftrace.operators.skew import broadcast_if_few
 from shelftrace.schemas import struct_of
 from shelftrace.sources.scratch import staging_area
 from shelftrace.sources.tables import Table
@@ -68,9 +67,10 @@ def exchange(table: Table, old: DataFrame, new: DataFrame, key: list[str]) -> No
         balances = signed[0].union(signed[1]).groupBy(*table.schema.names).agg(F.sum("_sign").alias("_sign"))
         changes = stage(balances.where(F.col("_sign") != 0))
         if sizes := table.partitions_of(changes):
-            gone = broadcast_if_few(changes.where(F.col("_sign") < 0).select(*key), at_most=sum(sizes.values()))
+            gone = KeySet.of(changes.where(F.col("_sign") < 0).select(*key), at_most=sum(sizes.values()))
             added = _grouped(table, changes.where(F.col("_sign") > 0).drop("_sign"))
-            table.replace(table.read(sizes).join(gone, key, "left_anti").unionByName(added), clear=sizes, grouped=True)
+            kept = gone.remaining(table.read(sizes), table.partitioning.value())
+            table.replace(kept.unionByName(added), clear=sizes, grouped=True)
 
 
 def matching_rows(table: Table, batch: DataFrame, key: list[str]) -> DataFrame:

@@ -4,7 +4,9 @@ import pytest
 
 from shelftrace.load.raw import merge_staged, raw_table
 from shelftrace.operators import key_sets, skew
+from shelftrace.operators.merge import exchange
 from shelftrace.quality.repair import repair_raw_table
+from shelftrace.schemas import SNAPSHOT_KEY
 from tests.builders import frame, noise, snapshot, values
 from tests.costs import shuffled_bytes
 
@@ -38,3 +40,9 @@ def test_a_repair(spark, warehouse, table):
     table.add(frame(spark, [*ROWS[:2], snapshot(500, 0, title=None)]))
     assert shuffled_bytes(spark, lambda: repair_raw_table(warehouse)) < 100_000
     assert values(table.read(), "product_id") == list(range(500))
+
+
+def test_an_exchange(spark, table):
+    old, new = frame(spark, ROWS[:2]), frame(spark, [snapshot(500, 0)])
+    assert shuffled_bytes(spark, lambda: exchange(table, old, new, SNAPSHOT_KEY)) < 100_000
+    assert values(table.read(), "product_id") == list(range(2, 501))
