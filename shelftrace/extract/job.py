@@ -11,9 +11,9 @@ from shelftrace.extract.pages import parse_pages
 from shelftrace.extract.products import SHOP_URL, extract_products
 from shelftrace.functions.text import folder_name
 from shelftrace.functions.times import utc_day, utc_stamp
-from shelftrace.operators.skew import broadcast_if_few, shuffle_partitions
+from shelftrace.operators.skew import broadcast_if_few
 from shelftrace.schemas import CATEGORY_KEY, SCRAPED, struct_of
-from shelftrace.sources.csv_output import read_csv, write_csv
+from shelftrace.sources.csv_output import append_csv_per_group, read_csv
 from shelftrace.sources.locations import Location
 from shelftrace.sources.scratch import materialize
 
@@ -38,10 +38,8 @@ def extract_to_csv(
     crawl = F.format_string("%s_%d", utc_stamp("scraped_at"), "crawl_id")
     folders = {"day": utc_day().cast("string"), "category": folder_name(F.col("category_slug")), "crawl": crawl}
     placed = _not_yet_written(products.withColumns(folders), output)
-    # The cost here is per file, not per byte, so the number of tasks is fixed rather than left to Spark.
-    by_crawl = placed.repartition(shuffle_partitions(pages.sparkSession), "crawl_id")
-    in_order = by_crawl.sortWithinPartitions(*_LAYOUT, "page_no", "item_no")
-    write_csv(in_order.select(*_WRITTEN.names), output, _LAYOUT, append=True)
+    order = ["page_no", "item_no"]
+    append_csv_per_group(placed.select(*_WRITTEN.names, *order), output, _LAYOUT, order)
     return products.select("crawl_id", *SCRAPED.names)
 
 

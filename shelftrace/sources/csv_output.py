@@ -1,11 +1,18 @@
 """CSV output that reads back without loss."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelftrace.sources.locations import Location, fresh_attempt
+from shelftrace.operators.skew import shuffle_partitions
+from shelftrace.sources.locations import Location, fresh_attempt, listing_in_bulk
 
 # RFC 4180 quoting in UTF-8. Lines end in LF: with CRLF, Spark would also rewrite line breaks inside cells.
 _DIALECT = {
@@ -28,11 +35,47 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), ap
     writer.partitionBy(*partition_by).csv(folder)
 
 
+def append_csv_per_group(rows: DataFrame, folder: str, layout: Sequence[str], order: Sequence[str]) -> None:
+    """Add one file per group to the subfolder that its ``layout`` columns name, whose values must need no escaping.
+
+    A file holds the columns outside ``layout`` and ``order``, and appears whole or not at all. On a mounted file
+    system, Spark's writer may start several processes for each file and moves them all in the driver, so there
+    the tasks store the lines themselves. A repeated task writes the same files again.
+    """
+    spark = rows.sparkSession
+    root, names = Location(spark, folder), [name for name in rows.columns if name not in (*layout, *order)]
+    # The cost here is per file, not per byte, so the number of tasks is fixed rather than left to Spark.
+    in_order = rows.repartition(shuffle_partitions(spark), *layout).sortWithinPartitions(*layout, *order)
+    if not root.uri().startswith("file:"):
+        write_csv(in_order.select(*names, *layout), folder, layout, append=True)
+        return
+    top, header, file_name = root.absolute_path(), ",".join(names), f"part-{uuid4().hex}.csv"
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        placed = (pair for batch in batches for pair in zip(*(column.to_pylist() for column in batch.columns)))
+        for subfolder, lines in groupby(placed, itemgetter(0)):
+            draft = Path(top, subfolder, f"_draft-{uuid4().hex}")
+            draft.parent.mkdir(parents=True, exist_ok=True)
+            with draft.open("xb") as file:
+                file.write(f"{header}\n".encode())
+                file.writelines(line + b"\n" for _, line in lines)
+            draft.replace(draft.with_name(file_name))
+        return iter(())
+
+    place = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in layout))
+    record = F.to_csv(F.struct(*names), _DIALECT).cast("binary")
+    stored = in_order.select(place.alias("subfolder"), record.alias("line")).mapInArrow(store, "subfolder string")
+    stored.write.format("noop").mode("append").save()
+    if not (root / "_SUCCESS").exists():
+        (root / "_SUCCESS").write_marker()
+
+
 def read_csv(spark: SparkSession, folder: str, schema: StructType, subfolders: Sequence[str] = ()) -> DataFrame:
     """Read what ``write_csv`` wrote, or some of its partitions. Empty text is null; a damaged record fails the job."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
     root = Location(spark, folder)
     if subfolders:
         reader = reader.option("basePath", folder)
-    # By default, the parser takes NUL for a second escape character and drops it before a quote.
-    return reader.csv([(root / name).pattern for name in subfolders] or root.pattern, charToEscapeQuoteEscaping='"')
+    with listing_in_bulk(spark):
+        # By default, the parser takes NUL for a second escape character and drops it before a quote.
+        return reader.csv([(root / name).pattern for name in subfolders] or root.pattern, charToEscapeQuoteEscaping='"')
