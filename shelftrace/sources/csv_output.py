@@ -27,12 +27,14 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+# Cells may hold line breaks, so a file can only be read back whole, by one task.
+_ROWS_PER_FILE = 100_000
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), append: bool = False) -> None:
     """Write files with a header each. Nothing is overwritten: an existing folder is an error or is added to."""
     writer = rows.write.mode("append" if append else "errorifexists").options(**_DIALECT, **fresh_attempt())
-    writer.partitionBy(*partition_by).csv(folder)
+    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).partitionBy(*partition_by).csv(folder)
 
 
 def append_csv_per_group(rows: DataFrame, folder: str, layout: Sequence[str], order: Sequence[str]) -> None:
