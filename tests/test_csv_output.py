@@ -1,10 +1,11 @@
 """One CSV file per group. The awkward texts are made up for the tests."""
 
+from shelftrace.extract import queries
 from shelftrace.extract.job import extract_to_csv
 from shelftrace.schemas import PAGES
 from shelftrace.sources.csv_output import append_csv_per_group
 from shelftrace.sources.locations import Location
-from tests.builders import body, data_files, frame, item, page, snapshot
+from tests.builders import body, data_files, frame, item, page, snapshot, values, write_data_folder
 
 TITLES = [None, "", " padded ", 'a "b", c', "two\nlines", "two\r\nlines\r", "back\\", "#1", "NA", "é茶😀", 'nul\0"']
 
@@ -25,3 +26,13 @@ def test_mounted_and_remote_folders_get_the_same_bytes(spark, tmp_path, monkeypa
     mounted = written("mounted [1] %20")
     monkeypatch.setattr(Location, "uri", lambda self: f"hdfs://store{self.path}")
     assert mounted == written("remote") and len(mounted) == 2
+
+
+def test_a_run_with_warnings_writes_one_file_per_crawl_whether_cut_or_not(spark, tmp_path, monkeypatch):
+    pages = [page(1, 1, body([item(1)])), page(2, 1, body([item(1)], "a")), page(2, 3, body([item(2)]))]
+    listed = [{"department_slug": "home", "category_slug": "cups"}]
+    data_dir = write_data_folder(tmp_path, crawl_pages=pages, crawl_categories=listed)
+    monkeypatch.setattr(queries, "new_folder", lambda spark, purpose: str(tmp_path / purpose))
+    warnings = queries.extract_crawl_warnings(spark, data_dir)
+    assert values(warnings, "crawl_id", "end_reason", "rows_written", "products_left") == [(2, "missing_page", 1, 1)]
+    assert [len(list(folder.iterdir())) for folder in tmp_path.rglob("crawl=*")] == [1, 1]
