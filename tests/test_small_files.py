@@ -2,10 +2,14 @@
 
 from uuid import uuid4
 
+from shelftrace.load.loader import Loader
+from shelftrace.models.mart import mart_table
+from shelftrace.plans.daily import extract_load_and_build
+from shelftrace.schemas import PAGES
 from shelftrace.session import lowered
 from shelftrace.sources.csv_folder import CsvFolder
 from shelftrace.sources.locations import Location
-from tests.builders import csv_text, snapshot, write_files
+from tests.builders import body, csv_text, frame, item, page, snapshot, values, write_files
 
 
 def widest_stage(spark, action):
@@ -38,3 +42,10 @@ def test_a_lowered_setting_returns_when_the_last_block_ends(spark, configure):
             assert spark.conf.get(setting) == "2048"
         assert spark.conf.get(setting) == "2048"
     assert spark.conf.get(setting) == "2k"
+
+
+def test_many_crawls_reach_the_mart_without_a_task_each(spark, warehouse, tmp_path, configure):
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": "32"})
+    pages = frame(spark, [page(crawl, 1, body([item(crawl)])) for crawl in range(100)], PAGES)
+    assert widest_stage(spark, lambda: extract_load_and_build(Loader(warehouse), pages, str(tmp_path / "csv"))) < 50
+    assert values(mart_table(warehouse).read(), "product_id") == list(range(100))
