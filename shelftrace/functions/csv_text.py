@@ -30,7 +30,8 @@ def split_records(text: Column | str) -> Column:
 
 def split_cells(record: Column | str) -> Column:
     """The cells of a record, still quoted. An empty cell may follow the last one."""
-    return F.regexp_extract_all(record, F.lit(_CELL), 1)
+    has_quotes = F.contains(record, F.lit('"'))
+    return F.when(has_quotes, F.regexp_extract_all(record, F.lit(_CELL), 1)).otherwise(F.split(record, ","))
 
 
 def unquote(cell: Column) -> Column:

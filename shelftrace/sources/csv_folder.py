@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import os
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace.functions.evaluation import evaluated_once
@@ -21,6 +23,8 @@ from shelftrace.sources.scratch import materialize, new_folder
 # So many chosen files are named in the scan's filter. More are narrowed down by their age, and then by a join.
 _MAX_NAMED_FILES = 100_000
 _BYTES_PER_TASK = 32 * 2**20
+# A level of a tree with more folders than this is searched by tasks.
+_MAX_FOLDERS_WITHOUT_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -110,6 +114,15 @@ class CsvFolder:
     def _hidden_paths(self) -> list[str]:
         if not self.location.is_folder():
             return [self.location.name] if self.location.name.startswith(("_", ".")) else []
+        if self.location.is_mounted():
+            found = _hidden_on_mount(self.location.spark, [top.absolute_path() for top in self._tops], self.recursive)
+        else:
+            found = self._hidden_in_store()
+        start = len(self._root.absolute_path().rstrip("/")) + 1
+        return [path[start:] for path in found]
+
+    def _hidden_in_store(self) -> list[str]:
+        """A remote store counts its files in bulk, so it is searched only if Spark has left some out."""
         if sum(top.count_files() for top in self._tops) == self._file_count:
             return []
         found = []
@@ -118,8 +131,7 @@ class CsvFolder:
             while level == "" or self.recursive and top.has_match(f"{level}*"):
                 found += top.glob(f"{level}{{[_.]*,}}.csv")
                 level += "[^_.]*/"
-        start = len(self._root.absolute_path().rstrip("/")) + 1
-        return [file.absolute_path()[start:] for file in found if not file.is_folder()]
+        return [file.absolute_path() for file in found if not file.is_folder()]
 
     @cached_property
     def _files(self) -> DataFrame:
@@ -165,6 +177,33 @@ class CsvFolder:
         return F.substr(path, F.lit(len(self._root.absolute_path().rstrip("/")) + 2)).alias("file_path")
 
 
+def _hidden_on_mount(spark: SparkSession, tops: list[str], recursive: bool) -> list[str]:
+    """The CSV files of some mounted folders whose names start with ``_`` or ``.``. No other name is collected."""
+
+    def search(level: list[str], widest: float = math.inf) -> tuple[list[str], list[str]]:
+        """The files above the first level that is too wide, and the folders of that level."""
+        files = []
+        while 0 < len(level) <= widest:
+            folders, level = level, []
+            for entry in (entry for folder in folders for entry in os.scandir(folder)):
+                if entry.name.startswith(("_", ".")):
+                    if entry.name.endswith(".csv") and entry.is_file():
+                        files.append(entry.path)
+                elif recursive and entry.is_dir():
+                    level.append(entry.path)
+        return files, level
+
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"path": pa.array(search(batch["path"].to_pylist())[0], pa.string())})
+
+    found, rest = search(tops, _MAX_FOLDERS_WITHOUT_TASKS)
+    if rest:
+        deeper = spark.createDataFrame(pa.table({"path": rest})).mapInArrow(search_all, "path string")
+        found += [row.path for row in deeper.collect()]
+    return found
+
+
 def _packed(files: DataFrame, bytes_read: int = 0) -> DataFrame:
     """Size the tasks of a scan by what they read. Spark reckons 4 MB for each file, however small it is."""
     return files.coalesce(max(files.sparkSession.sparkContext.defaultParallelism, bytes_read // _BYTES_PER_TASK))

@@ -48,7 +48,7 @@ def append_csv_per_group(rows: DataFrame, folder: str, layout: Sequence[str], or
     root, names = Location(spark, folder), [name for name in rows.columns if name not in (*layout, *order)]
     # The cost here is per file, not per byte, so the number of tasks is fixed rather than left to Spark.
     in_order = rows.repartition(shuffle_partitions(spark), *layout).sortWithinPartitions(*layout, *order)
-    if not root.uri().startswith("file:"):
+    if not root.is_mounted():
         write_csv(in_order.select(*names, *layout), folder, layout, append=True)
         return
     top, header, file_name = root.absolute_path(), ",".join(names), f"part-{uuid4().hex}.csv"

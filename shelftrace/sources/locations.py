@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import secrets
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
@@ -14,6 +15,9 @@ from pyspark.sql import SparkSession
 
 from shelftrace.session import lowered
 
+# So many sibling folders are listed one after the other. More are shared among tasks, with all that lies below them.
+_FEW_FOLDERS = 8
+
 
 @dataclass(frozen=True)
 class Location:
@@ -43,6 +47,10 @@ class Location:
         """Whether there is a folder at this path."""
         return self._file_system.isDirectory(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether the path lies on a file system that Python can open directly."""
+        return self.uri().startswith("file:")
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme and host."""
         return self._file_system.makeQualified(self._path).toUri().getPath()
@@ -117,10 +125,18 @@ def fresh_attempt() -> dict[str, int]:
     return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
 
 
-def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Readers made in this block list folders with a task per core. By default, each folder would get its own."""
+@contextmanager
+def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """Readers made in this block list a tree of folders in few jobs, with a task per core.
+
+    By default, each folder with many subfolders would get a job of its own, and each of those subfolders a task.
+    """
     tasks = spark.sparkContext.defaultParallelism
-    return lowered(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+    with (
+        lowered(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", _FEW_FOLDERS),
+        lowered(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks),
+    ):
+        yield
 
 
 def stream_options(files_per_batch: int) -> dict[str, int | str]:

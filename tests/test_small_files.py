@@ -1,7 +1,10 @@
 """Folders of many small files cost few tasks."""
 
+from itertools import product
 from uuid import uuid4
 
+import pytest
+
 from shelftrace.load.loader import Loader
 from shelftrace.models.mart import mart_table
 from shelftrace.plans.daily import extract_load_and_build
@@ -12,16 +15,21 @@ from shelftrace.sources.locations import Location
 from tests.builders import body, csv_text, frame, item, page, snapshot, values, write_files
 
 
-def widest_stage(spark, action):
-    """The greatest number of tasks in a stage that the action runs."""
+def jobs_of(spark, action):
+    """The ids of the jobs that the action runs."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         action()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    tracker = context.statusTracker()
-    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
+def widest_stage(spark, action):
+    """The greatest number of tasks in a stage that the action runs."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = (stage for job in jobs_of(spark, action) for stage in tracker.getJobInfo(job).stageIds)
     return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
 
 
@@ -49,3 +57,27 @@ def test_many_crawls_reach_the_mart_without_a_task_each(spark, warehouse, tmp_pa
     pages = frame(spark, [page(crawl, 1, body([item(crawl)])) for crawl in range(100)], PAGES)
     assert widest_stage(spark, lambda: extract_load_and_build(Loader(warehouse), pages, str(tmp_path / "csv"))) < 50
     assert values(mart_table(warehouse).read(), "product_id") == list(range(100))
+
+
+def test_a_tree_of_crawls_is_listed_without_a_job_per_category(spark, tmp_path, configure):
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": "32"})
+    names = [f"day=1/category={category}/crawl={crawl}/a.csv" for category, crawl in product(range(24), range(33))]
+    inbox = CsvFolder(Location(spark, str(write_files(tmp_path, dict.fromkeys(names, "x")))), recursive=True)
+    assert len(jobs_of(spark, inbox.listing)) < 10
+    assert values(inbox.listing(), "file_path") == sorted(names)
+
+
+@pytest.mark.parametrize("folders", [2, 40])
+def test_hidden_files_on_a_mount_are_found_without_a_serial_walk(spark, tmp_path, monkeypatch, folders):
+    def listed():
+        return values(CsvFolder(Location(spark, str(root)), recursive=True).listing(), "file_path")
+
+    taken = sorted([f"{n}/crawl/a.csv" for n in range(folders)] + ["_b.csv", "0/.csv", "1/crawl/.c d%.csv"])
+    left_out = ["_temporary/_a.csv", "0/.staging/a.csv", "1/_folder.csv/_a.csv", "1/crawl/_draft-1"]
+    root = write_files(tmp_path / "in [1] %20", dict.fromkeys(taken + left_out, "x"))
+    with monkeypatch.context() as remote:
+        remote.setattr(Location, "uri", lambda self: f"hdfs://store{self.path}")
+        assert listed() == taken
+    for walk in ("count_files", "glob"):
+        monkeypatch.delattr(Location, walk)
+    assert listed() == taken
