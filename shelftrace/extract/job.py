@@ -1,8 +1,10 @@
 """The extraction job: landed pages in, one folder of CSV per crawl out, and a report per category."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -13,12 +15,15 @@ from shelftrace.functions.text import folder_name
 from shelftrace.functions.times import utc_day, utc_stamp
 from shelftrace.operators.skew import broadcast_if_few
 from shelftrace.schemas import CATEGORY_KEY, SCRAPED, struct_of
+from shelftrace.session import lowered
 from shelftrace.sources.csv_output import append_csv_per_group, read_csv
 from shelftrace.sources.locations import Location
 from shelftrace.sources.scratch import materialize
 
 _LAYOUT = ["day", "category", "crawl"]
 _WRITTEN = struct_of(*SCRAPED, **dict.fromkeys(_LAYOUT, StringType()))
+# Stored pages unpack to some 25 times their size in JSON, so tasks of Spark's usual size would be few and long.
+_BYTES_PER_TASK = 8 * 2**20
 
 
 def extract_to_csv(
@@ -34,12 +39,15 @@ def extract_to_csv(
     folder has already are not written again: a rerun adds nothing, and a crawl whose last pages landed late gets
     a second file. Only the pages' own days are listed for that.
     """
-    products = materialize(extract_products(_chosen(pages, categories), page_cap, shop_url))
+    with _in_short_tasks(pages.sparkSession):
+        # The chains were followed by crawl, so keeping each crawl together takes no further shuffle.
+        products = materialize(extract_products(_chosen(pages, categories), page_cap, shop_url).repartition("crawl_id"))
     crawl = F.format_string("%s_%d", utc_stamp("scraped_at"), "crawl_id")
     folders = {"day": utc_day().cast("string"), "category": folder_name(F.col("category_slug")), "crawl": crawl}
-    placed = _not_yet_written(products.withColumns(folders), output)
+    placed = products.withColumns(folders)
+    due = _not_yet_written(placed, output)
     order = ["page_no", "item_no"]
-    append_csv_per_group(placed.select(*_WRITTEN.names, *order), output, _LAYOUT, order)
+    append_csv_per_group(due.select(*_WRITTEN.names, *order), output, _LAYOUT, order, grouped=due is placed)
     return products.select("crawl_id", *SCRAPED.names)
 
 
@@ -77,7 +85,8 @@ def crawl_warnings(
     ``products`` are the rows that ``extract_to_csv`` returned for these categories. The page cap and a cursor loop
     are a 'warning', a missing or bad page an 'error'. Only the cut crawls' pages are searched for products.
     """
-    cut = materialize(audit_chains(_chosen(pages, categories), page_cap).where(F.col("end_reason") != "complete"))
+    with _in_short_tasks(pages.sparkSession):
+        cut = materialize(audit_chains(_chosen(pages, categories), page_cap).where(F.col("end_reason") != "complete"))
     cut_ids = broadcast_if_few(cut.select("crawl_id"), at_most=cut.count())
     crawl = ["crawl_id", "department_slug", "category_slug", "scraped_at"]
     landed = (
@@ -132,6 +141,16 @@ def run_totals(report: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _in_short_tasks(spark: SparkSession) -> Iterator[None]:
+    with (
+        lowered(spark, "spark.sql.files.maxPartitionBytes", _BYTES_PER_TASK),
+        lowered(spark, "spark.sql.files.openCostInBytes", _BYTES_PER_TASK // 32),
+        lowered(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 2 * _BYTES_PER_TASK),
+    ):
+        yield
+
+
 def _not_yet_written(placed: DataFrame, output: str) -> DataFrame:
     spark = placed.sparkSession
     if not (days := day_folders(placed, Location(spark, output))):
@@ -140,7 +159,10 @@ def _not_yet_written(placed: DataFrame, output: str) -> DataFrame:
 
 
 def _chosen(pages: DataFrame, categories: DataFrame | None) -> DataFrame:
-    return pages if categories is None else pages.join(_configured(categories), CATEGORY_KEY, "left_semi")
+    """The pages of some categories. The list is broadcast, or each category's bodies would go to a single task."""
+    if categories is None:
+        return pages
+    return pages.join(broadcast_if_few(_configured(categories), at_most=categories.count()), CATEGORY_KEY, "left_semi")
 
 
 def _configured(categories: DataFrame) -> DataFrame:

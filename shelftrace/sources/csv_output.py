@@ -7,6 +7,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,36 +38,50 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), ap
     writer.option("maxRecordsPerFile", _ROWS_PER_FILE).partitionBy(*partition_by).csv(folder)
 
 
-def append_csv_per_group(rows: DataFrame, folder: str, layout: Sequence[str], order: Sequence[str]) -> None:
+def append_csv_per_group(
+    rows: DataFrame, folder: str, layout: Sequence[str], order: Sequence[str], grouped: bool = False
+) -> None:
     """Add one file per group to the subfolder that its ``layout`` columns name, whose values must need no escaping.
 
     A file holds the columns outside ``layout`` and ``order``, and appears whole or not at all. On a mounted file
     system, Spark's writer may start several processes for each file and moves them all in the driver, so there
     the tasks store the lines themselves. A repeated task writes the same files again.
+
+    Rows that are ``grouped`` already, so that no group spans two partitions, need no shuffle.
     """
     spark = rows.sparkSession
     root, names = Location(spark, folder), [name for name in rows.columns if name not in (*layout, *order)]
-    # The cost here is per file, not per byte, so the number of tasks is fixed rather than left to Spark.
-    in_order = rows.repartition(shuffle_partitions(spark), *layout).sortWithinPartitions(*layout, *order)
+    if not grouped:
+        # The cost here is per file, not per byte, so the number of tasks is fixed rather than left to Spark.
+        rows = rows.repartition(shuffle_partitions(spark), *layout)
     if not root.is_mounted():
-        write_csv(in_order.select(*names, *layout), folder, layout, append=True)
+        write_csv(rows.sortWithinPartitions(*layout, *order).select(*names, *layout), folder, layout, append=True)
         return
     top, header, file_name = root.absolute_path(), ",".join(names), f"part-{uuid4().hex}.csv"
 
+    def passages(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+        """Each subfolder of a batch with its lines in one piece."""
+        runs, lines = pc.run_end_encode(batch["subfolder"]), batch["line"]
+        listed = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], lines)
+        return zip(runs.values.to_pylist(), pc.binary_join(listed, pa.scalar(b"\n", lines.type)).to_pylist())
+
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        placed = (pair for batch in batches for pair in zip(*(column.to_pylist() for column in batch.columns)))
-        for subfolder, lines in groupby(placed, itemgetter(0)):
+        placed = (pair for batch in batches for pair in passages(batch))
+        for subfolder, texts in groupby(placed, itemgetter(0)):
             draft = Path(top, subfolder, f"_draft-{uuid4().hex}")
             draft.parent.mkdir(parents=True, exist_ok=True)
             with draft.open("xb") as file:
                 file.write(f"{header}\n".encode())
-                file.writelines(line + b"\n" for _, line in lines)
+                file.writelines(text + b"\n" for _, text in texts)
             draft.replace(draft.with_name(file_name))
         return iter(())
 
     place = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in layout))
     record = F.to_csv(F.struct(*names), _DIALECT).cast("binary")
-    stored = in_order.select(place.alias("subfolder"), record.alias("line")).mapInArrow(store, "subfolder string")
+    # Subfolders start alike and are slow to compare, so their hashes lead the sort.
+    formatted = rows.select(place.alias("subfolder"), record.alias("line"), *order)
+    in_order = formatted.withColumn("_hash", F.xxhash64("subfolder")).sortWithinPartitions("_hash", "subfolder", *order)
+    stored = in_order.select("subfolder", "line").mapInArrow(store, "subfolder string")
     stored.write.format("noop").mode("append").save()
     if not (root / "_SUCCESS").exists():
         (root / "_SUCCESS").write_marker()

@@ -2,10 +2,14 @@
 
 from shelftrace.extract import queries
 from shelftrace.extract.job import extract_to_csv
+from shelftrace.extract.products import extract_products
 from shelftrace.schemas import PAGES
 from shelftrace.sources.csv_output import append_csv_per_group
+from shelftrace.sources.datasets import read_table
 from shelftrace.sources.locations import Location
-from tests.builders import body, data_files, frame, item, page, snapshot, values, write_data_folder
+from shelftrace.sources.scratch import materialize
+from tests.builders import body, data_files, frame, item, noise, page, snapshot, values, write_data_folder
+from tests.costs import shuffled_bytes
 
 TITLES = [None, "", " padded ", 'a "b", c', "two\nlines", "two\r\nlines\r", "back\\", "#1", "NA", "é茶😀", 'nul\0"']
 
@@ -36,3 +40,31 @@ def test_a_run_with_warnings_writes_one_file_per_crawl_whether_cut_or_not(spark,
     warnings = queries.extract_crawl_warnings(spark, data_dir)
     assert values(warnings, "crawl_id", "end_reason", "rows_written", "products_left") == [(2, "missing_page", 1, 1)]
     assert [len(list(folder.iterdir())) for folder in tmp_path.rglob("crawl=*")] == [1, 1]
+
+
+def test_writing_crawls_adds_no_shuffle_to_their_extraction(spark, tmp_path):
+    landed = [page(crawl, 1, body([item(1, core={"title": noise(crawl)})])) for crawl in range(100)]
+    pages = read_table(spark, write_data_folder(tmp_path, crawl_pages=landed), "crawl_pages")
+    extraction = shuffled_bytes(spark, lambda: materialize(extract_products(pages)))
+    assert shuffled_bytes(spark, lambda: extract_to_csv(pages, str(tmp_path / "crawls"))) < 1.2 * extraction
+
+
+def test_choosing_categories_shuffles_no_bodies(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pages = [page(crawl, 1, body([item(1)], "a", unread=[noise(crawl), noise(-crawl - 100)])) for crawl in range(100)]
+    listed = [{"department_slug": "home", "category_slug": "cups"}]
+    data_dir = write_data_folder(tmp_path, crawl_pages=pages, crawl_categories=listed)
+
+    def run():
+        assert values(queries.extract_crawl_warnings(spark, data_dir), "crawl_id") == list(range(100))
+
+    assert shuffled_bytes(spark, run) < sum(len(landed["body"]) for landed in pages) / 4
+
+
+def test_a_crawl_whose_pages_lie_scattered_gets_one_file_in_order(spark, tmp_path, configure, either_way):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    landed = [page(crawl, n, body([item(20 - n), item(n)], f"c{n}")) for n in (3, 1, 2) for crawl in range(6)]
+    extract_to_csv(frame(spark, landed + landed[:1] * 20, PAGES).repartition(7), str(tmp_path))
+    ids = [[line.split(",")[0] for line in file.read_text().splitlines()] for file in data_files(tmp_path)]
+    assert ids == [["product_id", "19", "1", "18", "2", "17", "3"]] * 6
